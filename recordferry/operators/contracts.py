@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from itertools import starmap
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +24,14 @@ CONTRACT_SCHEMA = """
 # Integer types by their length in bytes. One byte is unsigned, so it needs a smallint.
 INTEGER_TYPES = {1: "smallint", 2: "smallint", 4: "int", 8: "bigint"}
 # Contract types that are not converted from text.
-OPAQUE_TYPES = {"boolean": "boolean", "bit": "boolean", "binary": "binary", "image": "binary", "geography": "binary", "hierarchyid": "binary"}
+OPAQUE_TYPES = {
+    "boolean": "boolean",
+    "bit": "boolean",
+    "binary": "binary",
+    "image": "binary",
+    "geography": "binary",
+    "hierarchyid": "binary",
+}
 RUN_TIME_DEFAULTS = ("GETDATE()", "SYSDATETIME()")
 
 
@@ -111,13 +121,14 @@ def violations(rows: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
     def finding(column_name: str, violation: str) -> list[Column]:
         return [F.lit(column_name).alias("column_name"), F.lit(violation).alias("violation")]
 
-    findings = [
-        F.when(broken, F.struct(*finding(attribute.attribute, violation)))
+    checks = [
+        (broken, F.struct(*finding(attribute.attribute, violation)))
         for attribute in attributes
         for violation, broken in _checks(rows, attribute).items()
     ]
-    listed = F.array(*findings).cast("array<struct<column_name: string, violation: string>>")
-    found = rows.select(*key, F.inline(listed)).where(F.col("violation").isNotNull())
+    offending = rows.where(reduce(or_, [broken for broken, _ in checks], F.lit(False)))
+    listed = F.array(*starmap(F.when, checks)).cast("array<struct<column_name: string, violation: string>>")
+    found = offending.select(*key, F.inline(listed)).where(F.col("violation").isNotNull())
     by_value = found.groupBy(*key, "column_name", "violation").agg(F.count("*").alias("row_count"))
     if not key:
         return by_value

@@ -34,10 +34,12 @@ def follow_links(links: DataFrame) -> DataFrame:
             F.coalesce("ahead.done", F.lit(True)).alias("done"),
         )
         open_before = open_walks
-        walks, open_walks = measuring(save, walks.where("done").unionByName(advanced).hint("rebalance"), F.count_if(is_open))
+        all_walks = walks.where("done").unionByName(advanced).hint("rebalance")
+        walks, open_walks = measuring(save, all_walks, F.count_if(is_open))
         if open_walks == open_before:
             break
-    return walks.select("node", F.when(~is_open, F.col("target")).alias("end"), F.when(~is_open, F.col("hops")).alias("hops"))
+    result = F.when(~is_open, F.struct("target", "hops"))
+    return walks.select("node", result["target"].alias("end"), result["hops"].alias("hops"))
 
 
 def _with_least_neighbour(edges: DataFrame, end: str, other_end: str) -> DataFrame:
@@ -83,7 +85,7 @@ def _depths_in_task(edges: pa.Table) -> pa.Table:
                 nodes.append(child)
                 depths.append(depth + 1)
     graph = pa.repeat(edges["graph"][0], len(nodes))
-    return pa.table({"graph": graph, "node": pa.array(nodes, edges["child"].type), "depth": pa.array(depths, pa.int32())})
+    return pa.table({"graph": graph, "node": pa.array(nodes, graph.type), "depth": pa.array(depths, pa.int32())})
 
 
 def _depths_by_peeling(edges: DataFrame) -> DataFrame:
@@ -112,7 +114,8 @@ def dependency_depths(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT)
     """
     edges = checkpoint(edges.select("graph", "child", "parent"))
     sizes = edges.groupBy("graph").count()
-    large, large_count = measuring(checkpoint, sizes.where(F.col("count") > task_edge_limit).select("graph"), F.count("*"))
+    oversized = sizes.where(F.col("count") > task_edge_limit).select("graph")
+    large, large_count = measuring(checkpoint, oversized, F.count("*"))
     small = edges.join(large, "graph", "left_anti") if large_count else edges
     depths = small.groupBy("graph").applyInArrow(_depths_in_task, "graph string, node string, depth int")
     return depths.unionByName(_depths_by_peeling(edges.join(large, "graph", "left_semi"))) if large_count else depths

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -56,28 +56,37 @@ class Hierarchy:
         return StructType([*head, *plain, *nested])
 
 
+def _lists(rows: DataFrame, group: list[str], levels: Sequence[Level], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of the first level as one sorted list per group, each with the lists of the deeper levels."""
+    level, *deeper = levels
+    members = [level.key, *level.columns]
+    if deeper:
+        inner = deeper[0].item
+        rows = rows.join(_lists(tables[inner], [level.key], deeper, tables), level.key, "left")
+        members.append(F.coalesce(inner, F.array()).alias(inner))
+    return rows.groupBy(group).agg(F.sort_array(F.collect_list(F.struct(*members))).alias(level.item))
+
+
 def nest(tables: Mapping[str, DataFrame], hierarchy: Hierarchy) -> DataFrame:
-    """One document per starting row and page. Lists are in key order, and rows without a parent are left out."""
+    """One document per starting row and page. Lists are in key order, and rows without a parent are left out.
+
+    Pages look up their parent rather than the other way around, which keeps a large parent's pages spread out.
+    """
     above, root, below = hierarchy.split()
     roots = tables[root.item]
     for level in reversed(above):
         roots = join_lookup(roots, tables[level.item], [level.key], "left", spread_by=[root.key])
-
-    rows, inner = tables[below[-1].item], []
-    for level, parent in zip(reversed(below), reversed((root, *below[:-1])), strict=True):
-        group = [parent.key]
-        if parent is root:
-            page = F.floor((F.col("_position") - 1) / hierarchy.page_size).cast("int")
-            rows = number_rows(rows, [level.key], group, "_position").withColumn(PAGE, page)
-            group = [parent.key, PAGE]
-        members = F.sort_array(F.collect_list(F.struct(level.key, *level.columns, *inner)))
-        lists = rows.groupBy(*group).agg(members.alias(level.item))
-        parents = roots if parent is root else tables[parent.item]
-        rows = parents.join(lists, parent.key, "left").withColumn(level.item, F.coalesce(level.item, F.array()))
-        inner = [level.item]
-
     plain = [name for level in (root, *reversed(above)) for name in level.columns]
-    return rows.select(root.key, F.coalesce(PAGE, F.lit(0)).alias(PAGE), *plain, *inner)
+    roots = roots.select(root.key, *plain)
+
+    paged = below[0]
+    children = tables[paged.item].select(root.key, paged.key, *paged.columns)
+    page = F.floor((F.col("_position") - 1) / hierarchy.page_size).cast("int")
+    numbered = number_rows(children, [paged.key], [root.key], "_position").withColumn(PAGE, page)
+    pages = join_lookup(_lists(numbered, [root.key, PAGE], below, tables), roots, [root.key], spread_by=[PAGE])
+    childless = roots.join(numbered.select(root.key).distinct(), root.key, "left_anti")
+    documents = pages.unionByName(childless.withColumns({PAGE: F.lit(0), paged.item: F.array()}))
+    return documents.select(root.key, PAGE, *plain, paged.item)
 
 
 def flatten(documents: DataFrame, hierarchy: Hierarchy) -> DataFrame:

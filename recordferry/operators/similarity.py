@@ -36,7 +36,7 @@ def _at_least(size: Column, share: Fraction) -> Column:
 
 
 def _sets_and_copies(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct sets, each under its least item, and every item with that ``leader`` and its set's size."""
+    """The distinct sets, each under its least item, and every item with that ``leader``."""
     members = members.select("item", "token").distinct()
     frequencies = members.groupBy("token").agg(F.count("*").alias("frequency"))
     ranked = join_lookup(members, frequencies, ["token"], spread_by=["item"])
@@ -45,7 +45,7 @@ def _sets_and_copies(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     items = save(items)
     distinct = items.groupBy("digest").agg(F.min("item").alias("item"), F.first("tokens").alias("tokens"))
     sets = save(distinct.withColumn("size", F.size("tokens")))
-    leaders = sets.select("digest", F.col("item").alias("leader"), "size")
+    leaders = sets.select("digest", F.col("item").alias("leader"))
     copies = salted_join(items.select("item", "digest"), leaders, ["digest"], "inner", ["item"])
     return sets.drop("digest"), copies.drop("digest")
 
@@ -67,10 +67,12 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = (
         firsts.where(as_larger <= WIDE_SET)
         .select("*", F.posexplode(F.slice("prefix", F.col("at") + 2, size)).alias("gap", "second"))
-        .select("item", "size", F.xxhash64("first", "second").alias("signature"), (size - F.col("at") - F.col("gap")).alias("reach"))
+        .withColumns({"signature": F.xxhash64("first", "second"), "reach": size - F.col("at") - F.col("gap")})
+        .select(singles.columns)
     )
     in_reach = F.col("reach") >= as_smaller
-    return singles.withColumn("indexed", in_reach).unionByName(pairs.withColumn("indexed", in_reach & (size <= WIDE_SET)))
+    narrow_index = pairs.withColumn("indexed", in_reach & (size <= WIDE_SET))
+    return singles.withColumn("indexed", in_reach).unionByName(narrow_index)
 
 
 def _candidates(probes: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
@@ -79,7 +81,8 @@ def _candidates(probes: DataFrame, index: DataFrame, threshold: Fraction) -> Dat
     needed = _at_least(F.col("size") + F.col("other.size"), threshold / (1 + threshold))
     return (
         salted_join(probes, smaller, ["signature"], "inner", ["item"])
-        .where((F.struct("size", "item") > F.struct("other.size", "other.item")) & (F.least("reach", "other.reach") >= needed))
+        .where(F.struct("size", "item") > F.struct("other.size", "other.item"))
+        .where(F.least("reach", "other.reach") >= needed)
         .select(F.col("item").alias("a"), F.col("other.item").alias("b"))
     )
 
@@ -90,7 +93,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
         pairs = pairs.join(sets.select(F.col("item").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
     counted = pairs.withColumn("shared", F.size(F.array_intersect("tokens_a", "tokens_b")))
     either = F.size("tokens_a") + F.size("tokens_b") - F.col("shared")
-    similar = counted.where(F.col("shared") >= _at_least(F.size("tokens_a") + F.size("tokens_b"), threshold / (1 + threshold)))
+    similar = counted.where(F.col("shared") >= _at_least(either, threshold))
     return similar.select("a", "b", "shared", (F.col("shared") / either).alias("similarity"))
 
 
@@ -103,10 +106,10 @@ def similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
     share = _checked(threshold)
     sets, copies = _sets_and_copies(members)
     signatures = _signatures(sets, share)
-    equal = sets.select(F.col("item").alias("a"), F.col("item").alias("b"), F.col("size").alias("shared"), F.lit(1.0).alias("similarity"))
-    pairs = _verified(_candidates(signatures, signatures, share), sets, share).unionByName(equal)
-    for side in ("a", "b"):
-        pairs = pairs.join(copies.select(F.col("leader").alias(side), F.col("item").alias(f"item_{side}")), side)
+    equal = sets.select("item", "item", "size", F.lit(1.0)).toDF("a", "b", "shared", "similarity")
+    found = _verified(_candidates(signatures, signatures, share), sets, share).unionByName(equal)
+    firsts = save(copies.select("leader", "item").toDF("a", "item_a").join(found, "a").hint("rebalance", "item_a"))
+    pairs = salted_join(firsts, copies.select("leader", "item").toDF("b", "item_b"), ["b"], "inner", ["item_a"])
     return pairs.where((F.col("a") != F.col("b")) | (F.col("item_a") < F.col("item_b"))).select(
         F.least("item_a", "item_b").alias("a"), F.greatest("item_a", "item_b").alias("b"), "shared", "similarity"
     )

@@ -44,7 +44,8 @@ def range_boundaries(rows: DataFrame, key: str, ranges: int, sample_keys: int =
     drawn, size = measuring(checkpoint, keys.where(is_drawn).distinct(), F.count("*"))
     places = [(number, -(-number * size // ranges)) for number in range(1, ranges)]
     wanted = literal_table(rows.sparkSession, places, "boundary_number int, position bigint")
-    return number_rows(drawn, ["boundary_key"]).join(F.broadcast(wanted), "position").select("boundary_number", "boundary_key")
+    boundaries = number_rows(drawn, ["boundary_key"]).join(F.broadcast(wanted), "position")
+    return boundaries.select("boundary_number", "boundary_key")
 
 
 def text_statistics(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
@@ -53,7 +54,7 @@ def text_statistics(rows: DataFrame, keys: Sequence[str], text: str) -> DataFram
     Both sketches have a bounded size and merge across tasks. Values are hashed first because the
     distinct-count sketch would skip empty text.
     """
-    summaries = rows.where(F.col(text).isNotNull()).select(*keys, F.xxhash64(text).alias("hash"), F.length(text).alias("length"))
+    summaries = rows.dropna(subset=text).withColumns({"hash": F.xxhash64(text), "length": F.length(text)})
     sketched = summaries.groupBy(*keys).agg(
         F.count("*").alias("value_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg("hash", 13)).alias("distinct_estimate"),

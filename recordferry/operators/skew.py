@@ -13,6 +13,8 @@ from recordferry.workspace import checkpoint, measuring
 
 # Any key beyond this many hotter ones holds under a thousandth of the rows.
 TRACKED_KEYS = 1024
+# Spark's broadcast limit is meant for compressed files. The same rows as JSON text are about this much larger.
+TEXT_EXPANSION = 10
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -67,6 +69,6 @@ def join_lookup(
     if is_small(lookup):
         return facts.join(lookup, list(on), how)
     lookup, size = measuring(checkpoint, lookup, F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))
-    if (size or 0) <= broadcast_limit(facts.sparkSession):
+    if (size or 0) <= TEXT_EXPANSION * broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how, spread_by)

@@ -42,7 +42,8 @@ def _tables_by_kind(catalog: DataFrame) -> DataFrame:
     """Each table with its key names and other names. Tables of one ``kind`` are interchangeable as parents."""
     name, is_key = F.col("column_name"), F.col("type_name").endswith("IDENTITY")
     tables = table_columns(catalog).groupBy(TABLE).agg(
-        F.sort_array(F.collect_set(F.when(is_key, name))).alias("keys"), F.collect_set(F.when(~is_key, name)).alias("others")
+        F.sort_array(F.collect_set(F.when(is_key, name))).alias("keys"),
+        F.collect_set(F.when(~is_key, name)).alias("others"),
     )
     kind = F.to_json(F.struct("keys", F.arrays_overlap("keys", "others").alias("names_own_key")))
     return tables.withColumns({"node": F.to_json(F.struct("schema_name", "table_name")), "kind": kind})
@@ -56,10 +57,10 @@ def load_levels(catalog: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> D
     by thousands of tables costs thousands of links rather than millions. Each level is two such links.
     """
     tables = save(_tables_by_kind(catalog))
-    kinds = tables.groupBy("database_name", F.col("kind").alias("parent_kind"), "keys").agg(F.count("*").alias("members"))
+    kinds = tables.groupBy("database_name", F.col("kind").alias("parent_kind"), "keys").count()
     offered = kinds.withColumn("name", F.explode("keys")).drop("keys")
     wanted = tables.select("database_name", "node", "kind", F.explode("others").alias("name"))
-    others = F.col("members") - (F.col("kind") == F.col("parent_kind")).cast("int")
+    others = F.col("count") - (F.col("kind") == F.col("parent_kind")).cast("int")
     links = save(
         salted_join(wanted, offered, ["database_name", "name"], "inner", ["node"])
         .select("database_name", "node", "parent_kind", others.alias("parents"))

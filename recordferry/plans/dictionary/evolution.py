@@ -31,7 +31,7 @@ def _timelines(dictionary: DataFrame) -> DataFrame:
         is_adjacent = F.lead("version_number", steps).over(timeline) == F.col(version)
         return F.when(is_adjacent, F.lead("definition", steps).over(timeline))
 
-    return definitions.join(_version_neighbours(dictionary), "version_number").withColumns(
+    return definitions.join(F.broadcast(_version_neighbours(dictionary)), "version_number").withColumns(
         {"before": neighbour(-1, "previous_version"), "after": neighbour(1, "next_version")}
     )
 

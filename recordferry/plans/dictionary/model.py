@@ -126,7 +126,7 @@ class RecordModel:
         return self._fields().drop("widened_type")
 
     def widened_types(self) -> DataFrame:
-        """Each field's first type, and VARCHAR in its place where a date, time or char is text elsewhere in the file."""
+        """Each field's first type, widened to VARCHAR where a date, time or char is text elsewhere in the file."""
         return self._fields().select(*FIELD, F.col("data_type").alias("first_type"), "widened_type")
 
     def accessors(self) -> DataFrame:

@@ -13,9 +13,9 @@ from recordferry.plans.dictionary import audits, entities, evolution, publishing
 from recordferry.plans.dictionary.entities import Release
 from recordferry.plans.dictionary.model import RecordModel
 from recordferry.plans.dictionary.publishing import RELEASE_TABLES, VERSION_INDEX, VERSIONED_TABLES
-from recordferry.plans.dictionary.stage_contract import write_stage_contract
+from recordferry.plans.dictionary.stage_contract import export_stage_schema, stage_schema_texts, write_stage_contract
 from recordferry.plans.dictionary.vocabulary import COLUMN, DEFAULT_VERSION, LEGACY_SOURCE, snapshot
-from recordferry.sources.datasets import Dataset
+from recordferry.sources.datasets import Dataset, Folder
 from recordferry.sources.inputs import InputFolder, read_table
 from recordferry.sources.keyed import KeyedStore
 from recordferry.workspace import scratch_path, side_by_side
@@ -126,6 +126,13 @@ def stage_contract(spark: SparkSession, data_dir: str, version: int = 260) -> Da
     return write_stage_contract(store, Dataset.scratch(spark, "contract"), version).drop("datastore", "schema_name")
 
 
+def stage_schema_export(spark: SparkSession, data_dir: str, version: int = 260) -> DataFrame:
+    """Write the stage contract as schema text, and list each source's part of it."""
+    texts = stage_schema_texts(stage_contract(spark, data_dir, version))
+    export_stage_schema(texts, version, Folder.scratch(spark, "schema"))
+    return texts
+
+
 def record_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole record model, and count each file's rows in each of its parts."""
     parts = published_model(spark, data_dir).write(scratch_path(spark, "model"))

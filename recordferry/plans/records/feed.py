@@ -80,7 +80,8 @@ def field_changes(feed: DataFrame) -> DataFrame:
     old, new = F.col("previous.pairs"), F.col("pairs")
 
     def both_sides(name: Column) -> Column:
-        return F.struct(name.alias("field_name"), field_values(old, name).alias("old"), field_values(new, name).alias("new"))
+        sides = field_values(old, name).alias("old"), field_values(new, name).alias("new")
+        return F.struct(name.alias("field_name"), *sides)
 
     fields = F.filter(F.transform(field_names(F.concat(old, new)), both_sides), lambda f: f["old"] != f["new"])
     return (

@@ -1,19 +1,19 @@
 """Matching records with their layouts, either value by value or as table rows.
 
-Each function has one join. All other reshaping happens inside the record's own row, so the many values
-of a record are never shuffled to be put back together.
+Each function has one join, of whole records with tables. All other reshaping happens inside the
+record's own row, so the many values of a record are never shuffled to be put back together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordferry.functions.occurrences import field_values, get_occurrence, lined_up, longest, set_occurrence
 from recordferry.operators.skew import join_lookup
-from recordferry.plans.records.feed import CHILD_AUDIT, RECORD, record_fields
+from recordferry.plans.records.feed import CHILD_AUDIT, RECORD
 from recordferry.plans.records.layouts import DESTINATION, LAYOUT, NO_LAYOUT, ROUTED, data_columns, layout_tables
 from recordferry.sources.table_sets import QUARANTINE
 
@@ -32,17 +32,22 @@ ROW_HEADER = [
 ]
 
 
-def column_occurrences(records: DataFrame, columns: DataFrame) -> DataFrame:
-    """One row per record, layout column and ``occurrence`` of the column's field, with its ``raw_value``."""
-    matched = join_lookup(record_fields(records), columns, [*LAYOUT, "field_name"], spread_by=["change_id"])
-    values = matched.select("*", F.posexplode("field_values").alias("index", "raw_value"))
-    return values.withColumn("occurrence", F.col("index") + 1).drop("index", "field_values")
+def column_occurrences(records: DataFrame, columns: DataFrame, *attributes: str) -> DataFrame:
+    """One row per record, data column and ``occurrence`` of its field, with the ``raw_value`` and ``attributes``."""
 
+    def with_values(column: Column) -> Column:
+        return column.withField("values", field_values(F.col("field_pairs"), column["field_name"]))
 
-def mapped_values(records: DataFrame, columns: DataFrame) -> DataFrame:
+    placed = join_lookup(records, layout_tables(columns, *attributes), LAYOUT, spread_by=["change_id"])
+    filled = placed.select("*", F.inline(F.transform("columns", with_values))).drop("columns", "field_pairs")
+    values = filled.select("*", F.posexplode("values").alias("index", "raw_value"))
+    return values.withColumn("occurrence", F.col("index") + 1).drop("index", "values")
+
+
+def mapped_values(records: DataFrame, columns: DataFrame, *attributes: str) -> DataFrame:
     """The non-null values that columns take: a base column the first occurrence, a child column all."""
     is_mapped = F.col("is_child") | (F.col("occurrence") == 1)
-    return column_occurrences(records, columns).where(is_mapped & F.col("raw_value").isNotNull())
+    return column_occurrences(records, columns, *attributes).where(is_mapped & F.col("raw_value").isNotNull())
 
 
 def route(records: DataFrame, destinations: DataFrame, on: Sequence[str] = DESTINATION) -> DataFrame:
@@ -52,7 +57,7 @@ def route(records: DataFrame, destinations: DataFrame, on: Sequence[str] = DESTI
 
 
 def table_rows(placed: DataFrame) -> DataFrame:
-    """Turn each record and table into rows of ``column_values``: one for a base table, one per occurrence for a child."""
+    """Rows of ``column_values`` for each record and table: one for a base table, one per occurrence for a child."""
     fields = F.transform("columns", lambda column: field_values(F.col("field_pairs"), column["field_name"]))
     count = F.when(F.col("is_child"), longest(F.col("fields"))).otherwise(1)
     rows = F.posexplode(lined_up(F.col("fields"), count)).alias("index", "column_values")

@@ -54,7 +54,9 @@ def inferred_types(records: DataFrame) -> DataFrame:
     fits = {name: within_bits(F.col("number"), bits) for name, bits in INTEGER_BITS.items()}
     fits |= {kind.sql_type: canonical_text(value, kind.spec()).isNotNull() for kind in OTHER_CANDIDATES}
     fits["varchar"] = F.lit(True)
-    tallies = [F.struct(F.lit(name).alias("inferred_type"), F.count_if(fit).alias("valid_count")) for name, fit in fits.items()]
+    tallies = [
+        F.struct(F.lit(name).alias("inferred_type"), F.count_if(fit).alias("valid_count")) for name, fit in fits.items()
+    ]
     counted = values.groupBy(FIELD).agg(F.count("*").alias("value_count"), F.array(*tallies).alias("tallies"))
     fitting = F.filter("tallies", lambda tally: tally["valid_count"] * 100 >= F.col("value_count") * FIT_PERCENT)
     return counted.withColumn("best", fitting[0]).select(*FIELD, "value_count", "best.*")
@@ -72,7 +74,9 @@ def undeclared_fields(records: DataFrame, layouts: DataFrame, max_distance: int
     is_declared = F.array_contains("declared", name)
     distances = F.transform(
         "declared",
-        lambda other: F.struct(F.levenshtein(F.upper(name), F.upper(other), max_distance).alias("distance"), other.alias("nearest_name")),
+        lambda other: F.struct(
+            F.levenshtein(F.upper(name), F.upper(other), max_distance).alias("distance"), other.alias("nearest_name")
+        ),
     )
     nearest = F.when(~is_declared, F.array_min(F.filter(distances, lambda match: match["distance"] >= 0)))
     judged = (

@@ -79,7 +79,9 @@ def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.current_beside_history(stored)
 
 
-def migrate_record_values(spark: SparkSession, data_dir: str, conversions: Conversions = STANDARD_CONVERSIONS) -> DataFrame:
+def migrate_record_values(
+    spark: SparkSession, data_dir: str, conversions: Conversions = STANDARD_CONVERSIONS
+) -> DataFrame:
     """Decode, convert, type and store all values, and account per column for those lost on the way."""
     target, rules = _table_set(spark), read_table(spark, data_dir, "conversion_rules")
     tables.migrate_records(_feed(spark, data_dir), _layouts(spark, data_dir), rules, conversions, target)

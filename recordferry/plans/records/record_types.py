@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordferry.functions.occurrences import field_names
-from recordferry.operators.dedupe import window_over
 from recordferry.operators.skew import join_lookup
 from recordferry.plans.records.feed import RECORD
-from recordferry.plans.records.layouts import LAYOUT
 from recordferry.sources.datasets import Dataset
 from recordferry.workspace import save
 

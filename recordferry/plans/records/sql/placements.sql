@@ -5,5 +5,6 @@ WITH judged AS (
     ELSE 'routed' END AS status
   FROM live_records LEFT JOIN layouts USING (file_source, tag))
 SELECT *, ends_with(layout_table, '_REOCCUR') AS is_child,
-  if(is_history AND status = 'routed', regexp_replace(layout_table, '(_REOCCUR)?$', '_HIST\1'), layout_table) AS table_name
+  if(is_history AND status = 'routed', regexp_replace(layout_table, '(_REOCCUR)?$', '_HIST\1'), layout_table)
+    AS table_name
 FROM (SELECT *, unnest(if(status = 'routed', table_names, [''])) AS layout_table FROM judged)

@@ -5,7 +5,8 @@ WITH asked(raw, kind, size, scale) AS (
   UNION SELECT converted, kind, column_length, decimal_places FROM converted_values
   UNION SELECT raw_value, new_kind, new_length, new_places
     FROM mapped_values JOIN retyped_columns USING (file_source, tag, table_name, column_name)
-  UNION SELECT raw_value, unnest(['smallint', 'int', 'bigint', 'decimal', 'date', 'time', 'datetime2', 'varchar']), 38, 10
+  UNION SELECT raw_value,
+    unnest(['smallint', 'int', 'bigint', 'decimal', 'date', 'time', 'datetime2', 'varchar']), 38, 10
     FROM (SELECT DISTINCT raw_value FROM occurrences)),
 pieces AS (
   SELECT *, trim(raw, ' ') AS bare, if(size >= 0, size, 38) AS digits, if(scale >= 0, scale, 0) AS places,

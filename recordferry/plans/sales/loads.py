@@ -112,7 +112,8 @@ def control_totals(store: KeyedStore) -> DataFrame:
     def group(level: str, key: Column) -> Column:
         return F.struct(F.lit(level).alias("level"), key.alias("group_key"))
 
-    groups = F.array(group("customer", F.col(ROW_KEY)), group("category", F.col(PARTITION_KEY)), group("all", F.lit("")))
+    levels = {"customer": F.col(ROW_KEY), "category": F.col(PARTITION_KEY), "all": F.lit("")}
+    groups = F.array(*[group(level, key) for level, key in levels.items()])
     reached = store["customers"].read().select(KEYS).join(per_customer, ROW_KEY, "left").select("*", F.inline(groups))
     always_overall = literal_table(store.spark, [("all", "")], "level string, group_key string")
     return reached.unionByName(always_overall, allowMissingColumns=True).groupBy("level", "group_key").agg(*totals)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,26 @@ from recordferry.sources.inputs import Tables
 from recordferry.workspace import save
 
 
+class Relation(NamedTuple):
+    """A link from an item of the hierarchy to an input table."""
+
+    name: str
+    children: str
+    child_id: str
+    link: str
+    parents: str
+    parent_id: str
+
+
+CATEGORY_ID = "customer_category_id"
+RELATIONS = (
+    Relation("customer_category", "customers", "customer_id", CATEGORY_ID, "customer_categories", CATEGORY_ID),
+    Relation("customer_city", "customers", "customer_id", "delivery_city_id", "cities", "city_id"),
+    Relation("order_customer", "orders", "order_id", "customer_id", "trade_customers", "customer_id"),
+    Relation("line_order", "lines", "order_line_id", "order_id", "trade_orders", "order_id"),
+)
+
+
 def hierarchy_tables(tables: Tables) -> dict[str, DataFrame]:
     """The current rows of each item of the sales hierarchy."""
     return {
@@ -26,55 +48,43 @@ def hierarchy_tables(tables: Tables) -> dict[str, DataFrame]:
 def orphans(tables: Tables) -> DataFrame:
     """The rows whose parent or lookup row doesn't exist, per ``relation``. A null link is broken too."""
     current = hierarchy_tables(tables)
-    # Each relation's children with their id and link, then its parents with their id.
-    relations = {
-        "customer_category": ("customers", "customer_id", "customer_category_id", "customer_categories", "customer_category_id"),
-        "customer_city": ("customers", "customer_id", "delivery_city_id", "cities", "city_id"),
-        "order_customer": ("orders", "order_id", "customer_id", "trade_customers", "customer_id"),
-        "line_order": ("lines", "order_line_id", "order_id", "trade_orders", "order_id"),
-    }
 
-    def broken(relation: str) -> DataFrame:
-        children, child_id, link, parents, parent_id = relations[relation]
-        links = current[children].select(F.col(child_id).alias("child_id"), F.col(link).alias("parent_id"))
-        known = tables[parents].select(F.col(parent_id).alias("parent_id")).distinct()
+    def broken(relation: Relation) -> DataFrame:
+        links = current[relation.children].select(relation.child_id, relation.link).toDF("child_id", "parent_id")
+        known = tables[relation.parents].select(F.col(relation.parent_id).alias("parent_id")).distinct()
         lost = salted_join(links, known, ["parent_id"], "left_anti", ["child_id"])
-        return lost.select(F.lit(relation).alias("relation"), "child_id", "parent_id")
-
-    return union_all(map(broken, relations))
+        return lost.select(F.lit(relation.name).alias("relation"), "child_id", "parent_id")
 
+    return union_all(map(broken, RELATIONS))
 
-def _chain_ends(rows: DataFrame, key: str, link: str) -> DataFrame:
-    """Each ``node`` with the last existing node on its chain, the ``hops`` to it and whether that one ``dangles``.
 
-    ``end`` and ``hops`` are null for a chain that runs into a loop.
-    """
-    nodes = save(rows.select(F.col(key).alias("node"), F.col(link).alias("target")))
+def _links(nodes: DataFrame, how: str) -> DataFrame:
+    """The links whose target exists (``left_semi``) or doesn't (``left_anti``)."""
     existing = nodes.select(F.col("node").alias("target"))
-    links = nodes.where(F.col("target").isNotNull())
-    walks = follow_links(salted_join(links, existing, ["target"], "left_semi", ["node"]))
-    broken = salted_join(links, existing, ["target"], "left_anti", ["node"])
+    return salted_join(nodes.dropna(subset="target"), existing, ["target"], how, ["node"])
+
+
+def _chain_ends(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with the last existing node on its chain and the ``hops`` to that ``end``; nulls for a loop."""
+    walks = follow_links(_links(nodes, "left_semi")).select("node", F.struct("end", "hops").alias("walk"))
     stays = F.struct(F.col("node").alias("end"), F.lit(0).cast("bigint").alias("hops"))
-    ends = (
-        nodes.join(walks.select("node", F.struct("end", "hops").alias("walk")), "node", "left")
-        .withColumn("walk", F.coalesce("walk", stays))
-        .select("node", "walk.end", F.col("walk.hops").cast("int").alias("hops"))
-    )
-    dangling = broken.select(F.col("node").alias("end"), F.lit(True).alias("dangles"))
-    return salted_join(ends, dangling, ["end"], "left", ["node"])
+    ended = nodes.join(walks, "node", "left").withColumn("walk", F.coalesce("walk", stays))
+    return ended.select("node", "walk.end", F.col("walk.hops").cast("int").alias("hops"))
 
 
 def backorder_chains(extract: DataFrame) -> DataFrame:
     """For each order: whether its backorder chain is ``complete``, ``dangling`` or a ``loop``, and where it ends."""
+    nodes = save(latest_orders(extract).select("order_id", "backorder_order_id").toDF("node", "target"))
+    dangling = _links(nodes, "left_anti").select(F.col("node").alias("end"), F.lit(True).alias("dangles"))
+    ends = join_lookup(_chain_ends(nodes), dangling, ["end"], "left", spread_by=["node"])
     outcome = F.when(F.col("end").isNull(), "loop").when(F.col("dangles"), "dangling").otherwise("complete")
-    ends = _chain_ends(latest_orders(extract), "order_id", "backorder_order_id")
     return ends.select("node", outcome, "end", "hops").toDF("order_id", "outcome", "final_order_id", "hops")
 
 
 def billing_roots(customers: DataFrame) -> DataFrame:
     """For each customer: the head office that finally pays, how far up it is and the size of its family."""
     payer = F.nullif("bill_to_customer_id", "customer_id")
-    ends = _chain_ends(customers.withColumn("payer", payer), "customer_id", "payer")
+    ends = save(_chain_ends(customers.select("customer_id", payer).toDF("node", "target")))
     sizes = ends.groupBy("end").agg(F.count("*").alias("family_size"))
     families = salted_join(ends, sizes, ["end"], "left", ["node"]).select("node", "end", "hops", "family_size")
     return families.toDF("customer_id", "root_customer_id", "depth", "family_size")

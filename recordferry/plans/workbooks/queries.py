@@ -1,7 +1,4 @@
-"""The workbook jobs, each run on the ``workbooks`` table of a folder of input tables.
-
-For a folder of ``.xlsx`` files, pass ``sources.workbooks.read_workbook_folder`` to the same jobs.
-"""
+"""The workbook jobs, each run on the workbooks of an input folder."""
 
 from __future__ import annotations
 
@@ -12,10 +9,7 @@ from recordferry.plans.dictionary.vocabulary import DEFAULT_ENVIRONMENT
 from recordferry.plans.workbooks import sheets
 from recordferry.sources.datasets import Dataset
 from recordferry.sources.inputs import read_table
-
-
-def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "workbooks")
+from recordferry.sources.workbooks import read_workbooks
 
 
 def _stored_rows(scan: DataFrame) -> DataFrame:
@@ -24,34 +18,34 @@ def _stored_rows(scan: DataFrame) -> DataFrame:
 
 def workbook_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every workbook's dictionary sheet, read by header."""
-    return _stored_rows(sheets.scan_by_header(_workbooks(spark, data_dir)))
+    return _stored_rows(sheets.scan_by_header(read_workbooks(spark, data_dir)))
 
 
 def workbook_dictionary_shred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary columns of every workbook's first sheet, read by position."""
-    return _stored_rows(sheets.scan_by_position(_workbooks(spark, data_dir)))
+    return _stored_rows(sheets.scan_by_position(read_workbooks(spark, data_dir)))
 
 
 def combination_counts(
     spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("file", "rectype", "stype")
 ) -> DataFrame:
     """How many sheet rows there are per version and combination of ``columns``."""
-    rows = _stored_rows(sheets.scan_by_header(_workbooks(spark, data_dir), columns))
+    rows = _stored_rows(sheets.scan_by_header(read_workbooks(spark, data_dir), columns))
     return sheets.combination_counts(rows, ["version_number", *columns])
 
 
 def sheet_to_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source entity that each row of each first sheet stands for."""
-    rows = sheets.data_rows(sheets.scan_by_position(_workbooks(spark, data_dir), ["file", "rectype"]))
+    rows = sheets.data_rows(sheets.scan_by_position(read_workbooks(spark, data_dir), ["file", "rectype"]))
     return sheets.source_candidates(rows, DEFAULT_ENVIRONMENT)
 
 
 def version_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary version that each workbook's file name states."""
-    paths = _workbooks(spark, data_dir).select("path")
+    paths = read_workbooks(spark, data_dir).select("path")
     return paths.withColumn("version_number", version_in_file_name(paths["path"]))
 
 
 def workbook_dictionary_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns on which workbooks and dictionary disagree."""
-    return sheets.reconcile(_workbooks(spark, data_dir), read_table(spark, data_dir, "data_dictionary"))
+    return sheets.reconcile(read_workbooks(spark, data_dir), read_table(spark, data_dir, "data_dictionary"))

@@ -95,7 +95,8 @@ def source_candidates(rows: DataFrame, environment: str) -> DataFrame:
 def reconcile(workbooks: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Where the workbooks disagree with the dictionary, for the versions and files that they cover."""
     column = [*FILE_VERSION, *WITHIN_FILE]
-    rows = data_rows(scan_by_header(workbooks, ["file", *WITHIN_FILE, "stype"])).withColumnRenamed("file", "file_source")
+    scan = scan_by_header(workbooks, ["file", *WITHIN_FILE, "stype"])
+    rows = data_rows(scan).withColumnRenamed("file", "file_source")
     kept = save(rows.select(*column, "stype").dropna(subset=column))
     covered = kept.select(FILE_VERSION).distinct()
     declared = join_lookup(dictionary, covered, FILE_VERSION, "left_semi", spread_by=WITHIN_FILE)

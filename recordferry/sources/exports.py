@@ -1,10 +1,10 @@
-"""Files for other systems: sorted Parquet and one text document per name."""
+"""Files for other systems: sorted Parquet and text documents."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from recordferry.operators.frames import task_slots
 from recordferry.operators.ordering import number_rows
@@ -20,15 +20,23 @@ def export_in_order(rows: DataFrame, order_by: Sequence[str], target: Dataset) -
     return target.replace(numbered.sortWithinPartitions("position"))
 
 
+def _write_text(writer: DataFrameWriter, target: Folder) -> str:
+    folder = target.new_subfolder()
+    writer.option("maxRecordsPerFile", 0).text(f"{target.path}/{folder}")
+    target.make_current([folder])
+    return f"{target.path}/{folder}"
+
+
+def export_text_in_order(sections: DataFrame, order_by: Sequence[str], target: Folder) -> str:
+    """Write the sections' ``text`` to files that make one document in name order, and return their folder."""
+    return _write_text(sections.orderBy(*order_by).select("text").write, target)
+
+
 def export_documents(sections: DataFrame, name: str, target: Folder) -> str:
     """Write one text file per value of the column ``name``, and return the folder that holds them.
 
     A file has the ``text`` of its sections in ``position`` order. Sections are streamed to it from a
     sort that can spill, so no document is ever held in memory.
     """
-    folder = target.new_subfolder()
-    path = f"{target.path}/{folder}"
     ordered = sections.repartition(task_slots(target.spark), name).sortWithinPartitions(name, "position")
-    ordered.select(name, "text").write.partitionBy(name).option("maxRecordsPerFile", 0).text(path)
-    target.make_current([folder])
-    return path
+    return _write_text(ordered.select(name, "text").write.partitionBy(name), target)

@@ -115,9 +115,8 @@ class KeyedTable:
         folder = self.folder.new_subfolder()
         stored, changed = self._write(changes, folder, buckets, keep_deletions=bool(folders))
         if changed or not folders:
-            self.folder.make_current(
-                [*folders, folder], sizes=[*sizes, stored], buckets=buckets, schema=schema.jsonValue()
-            )
+            folders, sizes = [*folders, folder], [*sizes, stored]
+        self.folder.make_current(folders, sizes=sizes, buckets=buckets, schema=schema.jsonValue())
         return changed
 
     def _write(self, rows: DataFrame, folder: str, buckets: int, keep_deletions: bool) -> tuple[int, int]:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from recordferry.operators.frames import is_small
+from recordferry.operators.frames import is_small, literal_table
 from recordferry.sources import xlsx
+from recordferry.sources.datasets import path_exists
+from recordferry.sources.inputs import read_table
 
 LOADED = "loaded"
 NO_SHEET = "no_sheet"
@@ -25,8 +30,22 @@ def as_workbooks(files: DataFrame) -> DataFrame:
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.xlsx`` files below a folder. Spark's file source passes over files of zero bytes."""
-    return as_workbooks(spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(folder))
+    """The ``.xlsx`` files below a folder.
+
+    Spark's scan passes over files of zero bytes, so those are added from its listing to be reported too.
+    """
+    files = as_workbooks(spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(folder))
+    listed = [(unquote(uri).replace(":///", ":/", 1), b"") for uri in files.inputFiles()]
+    empty = literal_table(spark, listed, "path string, content binary").join(files.select("path"), "path", "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True)
+
+
+def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files below ``<data_dir>/workbooks`` or, without that folder, the input table that holds their bytes."""
+    folder = f"{data_dir}/workbooks"
+    if path_exists(spark, folder):
+        return read_workbook_folder(spark, folder)
+    return read_table(spark, data_dir, "workbooks")
 
 
 def _read_sheet(content: bytes, sheet: str | None, wanted: Sequence[str | int]) -> tuple[str, list[int], list[list]]:
@@ -57,7 +76,8 @@ def scan_sheets(workbooks: DataFrame, columns: Mapping[str, str | int], sheet: s
     workbook one more with a null ``sheet_row``, so that files without rows are accounted for too.
     """
     wanted = list(columns.values())
-    schema = pa.schema({"path": pa.string(), "status": pa.string(), "sheet_row": pa.int32(), "cells": pa.list_(pa.string())})
+    shape = StructType.fromDDL("path string, status string, sheet_row int, cells array<string>")
+    schema = to_arrow_schema(shape)
 
     def scan(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
@@ -70,6 +90,6 @@ def scan_sheets(workbooks: DataFrame, columns: Mapping[str, str | int], sheet: s
     if is_small(files):
         # A few megabytes make one input split, yet are minutes of parsing.
         files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
-    scanned = files.mapInArrow(scan, "path string, status string, sheet_row int, cells array<string>")
+    scanned = files.mapInArrow(scan, shape)
     named = [F.col("cells")[index].alias(name) for index, name in enumerate(columns)]
     return scanned.select("path", "status", "sheet_row", *named)

@@ -10,7 +10,16 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 # What damaged archives, foreign files and malformed parts raise.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError)
+UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 Cells = dict[int, str]
 

@@ -7,7 +7,8 @@ A message is one change of the feed, with its header in attributes and its field
       <field name="SHIP_NAME" value="Aurora"/><field name="CARGO_CD"/>
     </change>
 
-An absent attribute is null. Values are attributes too, so that their spaces survive and null differs from empty.
+An absent attribute is null. Values are attributes too, so that their spaces survive and null differs
+from empty. A value with control characters, which XML cannot hold, comes in the attribute ``base64``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from recordferry.functions.conversions import base64_bytes, utf8_text
 from recordferry.functions.keys import entity_keys
 from recordferry.plans.records.staging import stage_rows, stage_tables
 from recordferry.sources import schemas
@@ -40,25 +42,31 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Each ``message`` as a row of the change feed. A message that isn't one comes back as ``malformed``."""
     header = [field for field in StructType.fromDDL(schemas.LEGACY_RECORDS) if field.name != "field_pairs"]
     attributes = ", ".join(f"_{field.name} string" for field in header)
-    shape = f"{attributes}, field array<struct<_name: string, _value: string>>, _corrupt_record string"
+    shape = f"{attributes}, field array<struct<_name: string, _value: string, _base64: string>>, _corrupt_record string"
     options = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "valueTag": "text"}
     change = F.col("change")
 
-    def typed(name: str, data_type: str) -> Column:
-        return change[f"_{name}"].try_cast(data_type)
+    def pair(field: Column) -> Column:
+        value = F.coalesce(field["_value"], utf8_text(base64_bytes(field["_base64"])))
+        return F.struct(field["_name"].alias("name"), value.alias("value"))
 
-    values = {field.name: typed(field.name, field.dataType.simpleString()) for field in header}
-    is_sound = change["_corrupt_record"].isNull()
+    def is_garbled(field: Column) -> Column:
+        return field["_base64"].isNotNull() & pair(field)["value"].isNull()
+
+    values = {field.name: change[f"_{field.name}"].try_cast(field.dataType) for field in header}
+    is_sound = change["_corrupt_record"].isNull() & ~F.exists(change["field"], is_garbled).eqNullSafe(True)
     for name, value in values.items():
         is_sound &= value.isNotNull() if name in REQUIRED else value.isNotNull() | change[f"_{name}"].isNull()
     return messages.withColumn("change", F.from_xml("message", shape, options)).select(
         *[value.alias(name) for name, value in values.items()],
-        change["field"].cast("array<struct<name: string, value: string>>").alias("field_pairs"),
+        F.transform(change["field"], pair).alias("field_pairs"),
         F.when(~is_sound, F.coalesce("message", F.lit(""))).alias("malformed"),
     )
 
 
-def shred_messages(messages: DataFrame, dictionary: DataFrame, version: int, store: KeyedStore, run: Run) -> StreamingQuery:
+def shred_messages(
+    messages: DataFrame, dictionary: DataFrame, version: int, store: KeyedStore, run: Run
+) -> StreamingQuery:
     """Keep each record's latest message in its stage tables. Malformed messages go to ``dead_letters``."""
     tables, malformed = save(stage_tables(dictionary, version)), F.col("malformed")
 
