@@ -3,7 +3,7 @@
 A column's type is data: ``spec`` is any struct with a lower-cased ``sql_type``, ``column_length`` and
 ``decimal_places``. One plan therefore converts the columns of all files, and with a constant spec
 Catalyst folds the other branches away. Spelling is checked before casting because Spark's casts are
-lenient: they round, accept exponents and complete partial dates.
+lenient: they drop digits, accept exponents and complete partial dates.
 """
 
 from __future__ import annotations
@@ -17,9 +17,19 @@ INTEGER_BITS = {"smallint": 16, "int": 32, "bigint": 64}
 CONVERTED_TYPES = (*INTEGER_BITS, "decimal", "date", "time", "datetime2")
 MAX_DIGITS = 38
 CELL_PLACES = 10
-
+CELL_SLOTS = {
+    "text": "string",
+    "integer": "bigint",
+    "decimal": f"decimal({MAX_DIGITS},{CELL_PLACES})",
+    "date": "date",
+    "timestamp": "timestamp_ntz",
+}
+
+_INTEGER = "[+-]?0*[0-9]{1,19}"
+_DECIMAL = r"[+-]?[0-9]++(?:\.[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DATETIME = rf"{_DATE} {_TIME}(?:\.[0-9]{{1,7}})?"
 
 
 class ColumnType(NamedTuple):
@@ -56,9 +66,9 @@ def _spelled(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def whole_number(text: Column) -> Column:
-    """Trimmed text as a bigint, if it is a sign and ASCII digits within 64 bits."""
-    return F.when(_spelled(text, "[+-]?0*[0-9]{1,19}"), text.try_cast("bigint"))
+def whole_number(text: Column, type_name: str = "bigint") -> Column:
+    """Trimmed text as an integer, if it is a sign and ASCII digits within the range of that type."""
+    return F.when(_spelled(text, _INTEGER), text.try_cast(type_name))
 
 
 def within_bits(number: Column, bits: int) -> Column:
@@ -66,10 +76,6 @@ def within_bits(number: Column, bits: int) -> Column:
     return number.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1)
 
 
-def _integer_text(text: Column, bits: int) -> Column:
-    return F.when(within_bits(whole_number(text), bits), text.try_cast("bigint").cast("string"))
-
-
 def _decimal_shape(spec: Column) -> tuple[Column, Column]:
     """The digits allowed before and after the point."""
     digits = F.when(spec["column_length"] >= 0, spec["column_length"]).otherwise(MAX_DIGITS)
@@ -77,28 +83,32 @@ def _decimal_shape(spec: Column) -> tuple[Column, Column]:
     return digits - places, places
 
 
-def _decimal_text(text: Column, spec: Column) -> Column:
-    before, places = _decimal_shape(spec)
+def _significant_digits(text: Column) -> tuple[Column, Column]:
+    """The digits before and after the point, without the zeros that lead or end them."""
     whole = F.ltrim(F.substring_index(text, ".", 1), F.lit("+-0"))
-    fraction = F.when(text.contains("."), F.rtrim(F.substring_index(text, ".", -1), F.lit("0"))).otherwise("")
-    fits = _spelled(text, r"[+-]?[0-9]++(?:\.[0-9]++)?") & (F.length(whole) <= before) & (F.length(fraction) <= places)
-    return F.when(
-        fits,
-        F.concat(
-            F.when(text.startswith("-") & text.rlike("[1-9]"), "-").otherwise(""),
-            F.when(whole == "", "0").otherwise(whole),
-            F.when(places > 0, F.concat(F.lit("."), F.rpad(fraction, places, "0"))).otherwise(""),
-        ),
+    return whole, F.when(text.contains("."), F.rtrim(F.substring_index(text, ".", -1), F.lit("0"))).otherwise("")
+
+
+def _is_decimal(text: Column, spec: Column) -> Column:
+    (before, places), (whole, fraction) = _decimal_shape(spec), _significant_digits(text)
+    return _spelled(text, _DECIMAL) & (F.length(whole) <= before) & (F.length(fraction) <= places)
+
+
+def _decimal_text(text: Column, spec: Column) -> Column:
+    (_, places), (whole, fraction) = _decimal_shape(spec), _significant_digits(text)
+    return F.concat(
+        F.when(text.startswith("-") & text.rlike("[1-9]"), "-").otherwise(""),
+        F.when(whole == "", "0").otherwise(whole),
+        F.when(places > 0, F.concat(F.lit("."), F.rpad(fraction, places, "0"))).otherwise(""),
     )
 
 
-def _starts_with_real_day(text: Column) -> Column:
-    return F.substring(text, 1, 10).try_cast("date").isNotNull()
+def _on_real_day(text: Column, pattern: str) -> Column:
+    return _spelled(text, pattern) & F.substring(text, 1, 10).try_cast("date").isNotNull()
 
 
-def _datetime_text(text: Column) -> Column:
-    valid = _spelled(text, rf"{_DATE} {_TIME}(?:\.[0-9]{{1,7}})?") & _starts_with_real_day(text)
-    return F.when(valid, F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0")))
+def _is_text(kind: Column) -> Column:
+    return kind.isNull() | ~kind.isin(*CONVERTED_TYPES)
 
 
 def canonical_text(raw: Column, spec: Column) -> Column:
@@ -108,14 +118,15 @@ def canonical_text(raw: Column, spec: Column) -> Column:
     of a second is cut off. Any other type is text, which stays as it is.
     """
     kind, text = spec["sql_type"], F.trim(raw)
-    choice = F.when(kind.isNull() | ~kind.isin(*CONVERTED_TYPES), raw)
-    for name, bits in INTEGER_BITS.items():
-        choice = choice.when(kind == name, _integer_text(text, bits))
+    moment = F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+    choice = F.when(_is_text(kind), raw)
+    for name in INTEGER_BITS:
+        choice = choice.when(kind == name, whole_number(text, name).cast("string"))
     return (
-        choice.when(kind == "decimal", _decimal_text(text, spec))
-        .when((kind == "date") & _spelled(text, _DATE) & _starts_with_real_day(text), text)
+        choice.when((kind == "decimal") & _is_decimal(text, spec), _decimal_text(text, spec))
+        .when((kind == "date") & _on_real_day(text, _DATE), text)
         .when((kind == "time") & _spelled(text, _TIME), text)
-        .when(kind == "datetime2", _datetime_text(text))
+        .when((kind == "datetime2") & _on_real_day(text, _DATETIME), moment)
     )
 
 
@@ -135,23 +146,29 @@ def is_too_long(raw: Column, spec: Column) -> Column:
     return F.coalesce(spec["sql_type"].isin("char", "varchar") & (limit > 0) & (F.length(raw) > limit), F.lit(False))
 
 
-def typed_cell(canonical: Column, spec: Column) -> Column:
-    """A converted value in the one slot of a fixed struct that suits its type.
+def typed_cell(raw: Column, spec: Column) -> Column:
+    """The typed value in the one of the ``CELL_SLOTS`` that suits it; null wherever ``canonical_text`` is.
 
     Cells let thousands of differently shaped tables share one typed Parquet schema. A decimal column
     that is too wide for the decimal slot keeps its exact text instead.
     """
-    kind = spec["sql_type"]
+    vacant = {slot: F.lit(None).cast(data_type).alias(slot) for slot, data_type in CELL_SLOTS.items()}
+
+    def cell(slot: str, value: Column) -> Column:
+        return F.struct(*(vacant | {slot: value.try_cast(CELL_SLOTS[slot]).alias(slot)}).values())
+
+    kind, text = spec["sql_type"], F.trim(raw)
     before, places = _decimal_shape(spec)
-    is_integer = kind.isin(*INTEGER_BITS)
-    is_decimal = (kind == "decimal") & (before <= MAX_DIGITS - CELL_PLACES) & (places <= CELL_PLACES)
-    has_slot = is_integer | is_decimal | kind.isin("date", "datetime2")
-    return F.struct(
-        F.when(is_integer, canonical.try_cast("bigint")).alias("integer"),
-        F.when(is_decimal, canonical.try_cast(f"decimal({MAX_DIGITS},{CELL_PLACES})")).alias("decimal"),
-        F.when(kind == "date", canonical.try_cast("date")).alias("date"),
-        F.when(kind == "datetime2", canonical.try_cast("timestamp_ntz")).alias("timestamp"),
-        F.when(has_slot, None).otherwise(canonical).alias("text"),
+    fits_slot = (before <= MAX_DIGITS - CELL_PLACES) & (places <= CELL_PLACES)
+    decimal = F.when(fits_slot, cell("decimal", text)).otherwise(cell("text", _decimal_text(text, spec)))
+    choice = F.when(raw.isNull(), None).when(_is_text(kind), cell("text", raw))
+    for name in INTEGER_BITS:
+        choice = choice.when((kind == name) & whole_number(text, name).isNotNull(), cell("integer", text))
+    return (
+        choice.when((kind == "decimal") & _is_decimal(text, spec), decimal)
+        .when((kind == "date") & _on_real_day(text, _DATE), cell("date", text))
+        .when((kind == "time") & _spelled(text, _TIME), cell("text", text))
+        .when((kind == "datetime2") & _on_real_day(text, _DATETIME), cell("timestamp", text))
     )
 
 
@@ -162,7 +179,7 @@ def cell_value(cell: Column, spark_type: str) -> Column:
     elif spark_type.startswith("decimal"):
         slots = ["decimal", "text"]
     elif spark_type == "string":
-        slots = ["text", "integer", "decimal", "date", "timestamp"]
+        slots = list(CELL_SLOTS)
     else:
         slots = ["date" if spark_type == "date" else "timestamp"]
     return F.coalesce(*[cell[slot].cast(spark_type) for slot in slots])

@@ -7,14 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+KEY_HASH = "_key_hash"
 
-def window_over(keys: Sequence[str]) -> WindowSpec:
-    """A window per key.
+
+def hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """The same groups as ``keys``, but several times faster to sort.
 
     Spark sorts on an eight-byte prefix of the first column and compares whole rows on ties. Leading a
-    composite key with its hash makes ties rare, and the sort several times faster.
+    composite key with its hash makes ties between groups rare.
     """
-    return Window.partitionBy(F.xxhash64(*keys), *keys) if len(keys) > 1 else Window.partitionBy(*keys)
+    return [F.xxhash64(*keys).alias(KEY_HASH), *keys] if len(keys) > 1 else list(keys)
+
+
+def window_over(keys: Sequence[str]) -> WindowSpec:
+    """A window per key."""
+    return Window.partitionBy(*hash_first(keys))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:

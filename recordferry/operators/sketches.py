@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordferry.operators.dedupe import KEY_HASH, hash_first
 from recordferry.operators.frames import literal_table
 from recordferry.operators.ordering import number_rows
 from recordferry.workspace import checkpoint, measuring
@@ -55,10 +56,10 @@ def text_statistics(rows: DataFrame, keys: Sequence[str], text: str) -> DataFram
     distinct-count sketch would skip empty text.
     """
     summaries = rows.dropna(subset=text).withColumns({"hash": F.xxhash64(text), "length": F.length(text)})
-    sketched = summaries.groupBy(*keys).agg(
+    sketched = summaries.groupBy(hash_first(keys)).agg(
         F.count("*").alias("value_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg("hash", 13)).alias("distinct_estimate"),
         F.percentile_approx("length", [0.5, 0.99], 1000).alias("lengths"),
     )
     lengths = F.col("lengths")
-    return sketched.withColumns({"median_length": lengths[0], "p99_length": lengths[1]}).drop("lengths")
+    return sketched.withColumns({"median_length": lengths[0], "p99_length": lengths[1]}).drop(KEY_HASH, "lengths")

@@ -72,10 +72,15 @@ def table_rows(placed: DataFrame) -> DataFrame:
     )
 
 
+def cells_of(values: str) -> Column:
+    """A table row's list of values as ``cells``, a map from column name to value that leaves out nulls."""
+    named = F.map_from_arrays("columns.column_name", values)
+    return F.map_filter(named, lambda _, value: value.isNotNull()).alias("cells")
+
+
 def raw_rows(placed: DataFrame, *extra: str) -> DataFrame:
-    """Table rows whose ``cells`` map column names to the raw text of their non-null values."""
-    cells = F.map_filter(F.map_from_arrays("columns.column_name", "column_values"), lambda _, value: value.isNotNull())
-    return table_rows(placed).select(*ROW_HEADER, *extra, cells.alias("cells"))
+    """Table rows whose ``cells`` hold raw text."""
+    return table_rows(placed).select(*ROW_HEADER, *extra, cells_of("column_values"))
 
 
 def child_rows(records: DataFrame, layouts: DataFrame) -> DataFrame:
