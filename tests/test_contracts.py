@@ -91,7 +91,8 @@ def test_a_rerun_replaces_only_the_chosen_datastores(spark, tmp_path):
     target = Dataset(spark, tmp_path)
     write_contract(catalog(spark, *[(name, "T", "old", "int") for name in "ABC"]), target)
     later = catalog(spark, ("A", "T", "new", "int"), ("B", "T", "new", "int"))
-    assert_rows(write_contract(later, target, ["A", "C"]).select("datastore", "attribute"), [("A", "new"), ("B", "old")])
+    stored = write_contract(later, target, ["A", "C"])
+    assert_rows(stored.select("datastore", "attribute"), [("A", "new"), ("B", "old")])
 
 
 def test_each_datastore_gets_one_framed_schema_file(spark, any_size, tmp_path):

@@ -92,7 +92,8 @@ def test_the_stage_schema_lists_the_record_type_once_and_nests_the_child(spark,
     rows += [column("N", "T_REOCCUR", legacy_easy_data_type="int")]
     publishing.publish_tables(release(spark, *rows), store, ["sources", "stage_entities"])
     contract = stage_contract.write_stage_contract(store, Dataset(spark, tmp_path / "contract"), 242)
-    folder = stage_contract.export_stage_schema(stage_contract.stage_schema_texts(contract), 242, Folder(spark, tmp_path))
+    texts = stage_contract.stage_schema_texts(contract)
+    folder = stage_contract.export_stage_schema(texts, 242, Folder(spark, tmp_path))
     opening = ["DTS_DTTMSP integer", "KIND string length 255"]
     closing = ["SOURCEDELETED boolean", "Create_TS datetime length 7", "Modify_TS datetime length 7"]
     closing += ["Modify_ID string length 20"]

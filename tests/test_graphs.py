@@ -47,7 +47,8 @@ def test_components_of_a_shuffled_path_and_random_edges(spark):
 @pytest.mark.parametrize("task_edge_limit", [100, 2])
 def test_depth_is_the_longest_path_and_cycles_have_none(spark, task_edge_limit):
     edges = [("x", *pair) for pair in ("ba", "cb", "ca", "dc", "da", "pq", "qp", "rp", "ra")] + [("y", "a", "b")]
-    depths = dependency_depths(literal_table(spark, edges, "graph string, child string, parent string"), task_edge_limit)
+    graphs = literal_table(spark, edges, "graph string, child string, parent string")
+    depths = dependency_depths(graphs, task_edge_limit)
     assert_rows(depths, [("x", "a", 0), ("x", "b", 1), ("x", "c", 2), ("x", "d", 3), ("y", "b", 0), ("y", "a", 1)])
 
 
@@ -71,7 +72,7 @@ def members(spark, sets):
 
 def all_similar(sets, threshold):
     counted = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
-    return [(a, b, shared, shared / either) for a, b, shared, either in counted if Fraction(shared, either) >= threshold]
+    return [(a, b, both, both / either) for a, b, both, either in counted if Fraction(both, either) >= threshold]
 
 
 @pytest.mark.parametrize("threshold", ["0.55", "0.7", "1"])

@@ -28,7 +28,7 @@ DICTIONARY = [
 # Made-up records with deliberately malformed values.
 FEED = [
     change(1, BIG_KEY, ("DATE", "1999-01-01"), ("N", "9")),
-    change(2, BIG_KEY, ("N", "1"), ("DATE", "2024-02-29"), None, ("AMT", "1.5"), ("N", None), ("N", "x"), ("EXTRA", "e")),
+    change(2, BIG_KEY, ("N", "1"), ("DATE", "2024-02-29"), None, ("AMT", "1.5"), ("N", None), ("N", "x"), ("E", "e")),
     change(3, 2, ("DATE", " "), ("F_TAG", "one"), ("F_TAG", "two"), ("N", None), is_history=True),
     change(4, 3, record_type="B", field_pairs=None),
     change(5, 3, ("A", "a"), record_type="B", is_history=True),
@@ -126,7 +126,8 @@ def test_stage_tables_keep_deletes_and_raw_text(spark, changes, tmp_path):
 
 
 def test_callers_supply_conversions_and_a_strict_run_needs_them_all(spark, tmp_path):
-    rules = table(spark, "conversion_rules", [{"conversion_rule": name, "function_name": name} for name in ("Flip", "Idle")])
+    named = [{"conversion_rule": name, "function_name": name} for name in ("Flip", "Idle")]
+    rules = table(spark, "conversion_rules", named)
     rows = [column("N", "T_REOCCUR", sql_type="int", translation_rule="Flip", is_base64=1)]
     layouts = layout_columns(table(spark, "data_dictionary", rows), 242)
     # Made-up base64 of "21", of a space and of "x", and something that isn't base64.
@@ -139,13 +140,15 @@ def test_callers_supply_conversions_and_a_strict_run_needs_them_all(spark, tmp_p
         tables.migrate_records(changes, layouts, rules, conversions, target)
         assert_rows(tables.value_counts(target), [("F", "T_REOCCUR", "N", *counts)])
     assert_rows(tables.read_typed_table(target, "T_REOCCUR").select("N").dropna(), [(12,)])
-    assert_rows(tables.failed_values(target).select("reason", "raw_value"), [("invalid_value", "eA=="), ("bad_encoding", "?")])
+    failed = tables.failed_values(target).select("reason", "raw_value")
+    assert_rows(failed, [("invalid_value", "eA=="), ("bad_encoding", "?")])
 
 
 def test_instalments_in_any_order_merge_to_the_same_records(spark, any_size, store):
     chance = random.Random(6)
     rows = [
-        change(number, chance.choice([0, number % 17]), modification_count=chance.randrange(4), source_deleted=number % 3 == 0)
+        change(number, chance.choice([0, number % 17]), modification_count=chance.randrange(4))
+        | {"source_deleted": number % 3 == 0}
         for number in range(90)
     ]
     shuffled = chance.sample(rows, len(rows))
@@ -160,8 +163,9 @@ def test_instalments_in_any_order_merge_to_the_same_records(spark, any_size, sto
 
 
 def test_misspelled_fields_are_measured_in_code_points(spark, layouts):
-    strays = table(spark, "legacy_records", [change(1, 1, ("date", None), ("DAT📦", "1"), ("UNRELATED", "1"), ("N", "1"))])
-    found = profiling.undeclared_fields(feed.live_records(strays), layouts).select("field_name", "nearest_name", "distance")
+    pairs = [("date", None), ("DAT📦", "1"), ("UNRELATED", "1"), ("N", "1")]
+    strays = feed.live_records(table(spark, "legacy_records", [change(1, 1, *pairs)]))
+    found = profiling.undeclared_fields(strays, layouts).select("field_name", "nearest_name", "distance")
     assert_rows(found, [("date", "DATE", 0), ("DAT📦", "DATE", 1), ("UNRELATED", None, None)])
 
 
@@ -177,7 +181,8 @@ def test_record_types_are_inferred_for_lost_types_and_empty_records(spark, tmp_p
 
 def test_inferred_record_types_halve_the_misses_of_the_commonest_type(spark, data_dir):
     given = InputFolder(spark, data_dir)
-    rows = record_types.examples(feed.live_records(given["legacy_records"]), layout_columns(given["data_dictionary"], 242))
+    layouts = layout_columns(given["data_dictionary"], 242)
+    rows = record_types.examples(feed.live_records(given["legacy_records"]), layouts)
     seen = defaultdict(Counter)
     for row in rows.where("known_tag IS NOT NULL AND modify_ts < '2024-10-01'").collect():
         seen[row.file_source][row.known_tag] += 1

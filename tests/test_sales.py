@@ -32,7 +32,8 @@ def test_loads_report_their_counts_and_totals_add_up(sales, store):
     assert reports == [("customer_categories", 1, 1), ("customers", 3, 2), ("orders", 8, 4), ("order_lines", 3, 3)]
     assert_rows(store["customers"].read().select("row_key", "credit_limit"), [("1", "0.00"), ("2", None)])
     groups = [("customer", "1"), ("category", "5"), ("all", "")]
-    assert_rows(loads.control_totals(store), [("customer", "2", 0, 0, 0, 0), *[(*group, 3, 2, 5, -1) for group in groups]])
+    totals = [(*group, 3, 2, 5, -1) for group in groups]
+    assert_rows(loads.control_totals(store), [*totals, ("customer", "2", 0, 0, 0, 0)])
 
 
 def test_empty_sources_give_zeros(spark, store):
@@ -63,7 +64,12 @@ def test_documents_are_paged_in_key_order_and_keep_childless_parents(any_size, s
     lines = [(1, None, -2, Decimal("0.5")), (2, None, 7, None)]
     assert_rows(
         documents.drop("customer_name"),
-        [(1, 0, "Shop", [(1, None, []), (2, None, lines)]), (1, 1, "Shop", [(10, None, [])]), (2, 0, "Shop", []), (3, 0, None, [])],
+        [
+            (1, 0, "Shop", [(1, None, []), (2, None, lines)]),
+            (1, 1, "Shop", [(10, None, [])]),
+            (2, 0, "Shop", []),
+            (3, 0, None, []),
+        ],
     )
 
 

@@ -27,14 +27,16 @@ def assert_close(statistics, values):
     assert count == len(values)
     assert distinct == pytest.approx(len(set(values)), rel=0.05, abs=2)
     for share, length in zip((0.5, 0.99), quantiles):
-        assert any(found == length and abs(at - share * count) <= count / 100 + 1 for at, found in enumerate(lengths, 1))
+        places = [at for at, found in enumerate(lengths, 1) if found == length]
+        assert min(abs(at - share * count) for at in places) <= count / 100 + 1
 
 
 def test_heavy_values_are_counted_exactly(spark):
     values = ["hot"] * 3000 + ["edge"] * 100 + ["under"] * 99 + [str(number) for number in range(6801)]
     rows = [("a", value) for value in values + [None] * 5000] + [("b", "")]
     heavy = heavy_values(literal_table(spark, rows, "series string, value string"), 0.01)
-    assert_rows(heavy, [("a", value, count) for value, count in Counter(values).items() if count >= 100] + [("b", "", 1)])
+    frequent = [("a", value, count) for value, count in Counter(values).items() if count >= 100]
+    assert_rows(heavy, [*frequent, ("b", "", 1)])
 
 
 def test_boundaries_ignore_repeats_even_when_sampling(spark):
@@ -57,7 +59,8 @@ def test_row_key_ranges_of_the_dictionary_are_even(spark, data_dir):
 
 def test_text_statistics_of_many_and_of_only_empty_values(spark):
     chance = random.Random(4)
-    groups = {"many": ["📦" * chance.randrange(40) + str(chance.randrange(900)) for _ in range(40_000)], "blank": [""] * 9}
+    many = ["📦" * chance.randrange(40) + str(chance.randrange(900)) for _ in range(40_000)]
+    groups = {"many": many, "blank": [""] * 9}
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]] + [("nulls", None)]
     found = text_statistics(literal_table(spark, rows, "grp string, value string"), ["grp"], "value").collect()
     assert {row.grp for row in found} == set(groups)

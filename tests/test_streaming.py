@@ -91,7 +91,8 @@ def test_lines_wait_for_their_orders_and_follow_later_edits(spark, any_size, tmp
 
 
 def test_streamed_tables_equal_a_split_of_the_whole_feed(spark, tmp_path, store, run, stop_and_resume):
-    inbox, layouts = Inbox(spark, tmp_path, "legacy_records"), layout_columns(table(spark, "data_dictionary", DICTIONARY), 242)
+    inbox = Inbox(spark, tmp_path, "legacy_records")
+    layouts = layout_columns(table(spark, "data_dictionary", DICTIONARY), 242)
 
     def start():
         return records.keep_record_tables(inbox.stream, layouts, store, run)

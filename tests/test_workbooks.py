@@ -71,7 +71,8 @@ def test_first_sheets_are_read_by_position(spark, folder):
 def test_bad_workbooks_are_listed(spark, folder):
     skipped = sheets.skipped_workbooks(sheets.scan_by_header(read_workbooks(spark, folder))).collect()
     unreadable = [(f"{name}.xlsx", "unreadable") for name in ("cut file", "cut sheet", "empty é", "foreign")]
-    assert_rows([(path.split("/")[-1], status) for path, status in skipped], [("renamed.xlsx", "no_sheet"), *unreadable])
+    by_name = [(path.split("/")[-1], status) for path, status in skipped]
+    assert_rows(by_name, [("renamed.xlsx", "no_sheet"), *unreadable])
 
 
 def test_combinations_keep_null_groups(spark, folder):
