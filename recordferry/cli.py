@@ -204,8 +204,9 @@ def scan_workbooks(spark: SparkSession, args: Namespace) -> None:
 @command("query", "input", "output")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Store the result of a query, such as an audit or a profile."""
-    subject, _, name = args.query.partition(".")
-    query = pkgutil.resolve_name(f"recordferry.plans.{subject}.queries:{name}")
+    subject, _, name = args.query.rpartition(".")
+    module = subject if "." in subject else f"{subject}.queries"
+    query = pkgutil.resolve_name(f"recordferry.plans.{module}:{name}")
     Dataset(spark, args.output).replace(query(spark, args.input)).show()
 
 

@@ -33,7 +33,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate. It starts from file sizes, ignores filters and multiplies across joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate, which starts from file sizes, is within the broadcast limit."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= broadcast_limit(rows.sparkSession)
+    """Whether Spark would broadcast these rows of its own accord."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

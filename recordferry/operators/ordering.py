@@ -14,21 +14,28 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from recordferry.operators.dedupe import first_per_key, window_over
-from recordferry.operators.frames import is_small, literal_table
-from recordferry.operators.skew import hot_keys
+from recordferry.operators.frames import broadcast_limit, estimated_bytes, literal_table, task_slots
+from recordferry.operators.skew import PIECES_PER_TASK, hot_keys
 from recordferry.workspace import checkpoint
 
 RANGE = "_range"
 SERIAL = "_serial"
+# Adaptive execution gives this much to a single task however it is partitioned.
+ONE_TASK_BYTES = 2**20
 
 
 def _groups_fit_tasks(rows: DataFrame, within: Sequence[str]) -> bool:
-    return bool(within) and (is_small(rows) or not hot_keys(rows, within))
+    is_tiny = estimated_bytes(rows) <= min(ONE_TASK_BYTES, broadcast_limit(rows.sparkSession))
+    return bool(within) and (is_tiny or not hot_keys(rows, within))
 
 
-def _sorted_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` with the number of their range and a serial number that counts up within the range."""
-    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+def _sorted_ranges(rows: DataFrame, keys: Sequence[str], per_task: int | None = None) -> DataFrame:
+    """``rows`` with the number of their range and a serial number that counts up within the range.
+
+    Ranges that will be hashed to tasks again should be several ``per_task``, so that collisions even out.
+    """
+    count = [] if per_task is None else [per_task * task_slots(rows.sparkSession)]
+    ranged = rows.repartitionByRange(*count, *keys).sortWithinPartitions(*keys)
     return checkpoint(ranged.withColumns({RANGE: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}))
 
 
@@ -75,7 +82,7 @@ def with_earlier_max(
     """Add the greatest ``value`` among the earlier rows of the group; null for the first row."""
     if _groups_fit_tasks(rows, within):
         return rows.withColumn(name, F.max(value).over(_earlier(within, order_by)))
-    ranged = _sorted_ranges(rows, [*within, *order_by])
+    ranged = _sorted_ranges(rows, [*within, *order_by], PIECES_PER_TASK)
     peaks = ranged.groupBy(RANGE, *within).agg(F.max(value).alias("_peak"))
     carried = peaks.select(RANGE, *within, F.max("_peak").over(_earlier(within, [RANGE])).alias("_carried"))
     local = ranged.withColumn(name, F.max(value).over(_earlier([RANGE, *within], order_by)))
@@ -100,7 +107,7 @@ def with_previous(
         is_copy = F.col(name).isNotNull() & previous_place.eqNullSafe(F.struct(*order_by))
         return rows.withColumn(name, lagged(image, within, order_by)).where(~is_copy)
     keys = [*within, *order_by]
-    ranged = _sorted_ranges(first_per_key(rows, keys, order_by), keys)
+    ranged = _sorted_ranges(first_per_key(rows, keys, order_by), keys, PIECES_PER_TASK)
     # The last row of each range also opens the next one, as a predecessor that is dropped afterwards.
     numbers = sorted(row[RANGE] for row in ranged.select(RANGE).distinct().collect())
     following = literal_table(rows.sparkSession, zip(numbers, numbers[1:]), f"{RANGE} int, _next int")

@@ -105,7 +105,7 @@ def similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
     """
     share = _checked(threshold)
     sets, copies = _sets_and_copies(members)
-    signatures = _signatures(sets, share)
+    signatures = save(_signatures(sets, share))
     equal = sets.select("item", "item", "size", F.lit(1.0)).toDF("a", "b", "shared", "similarity")
     found = _verified(_candidates(signatures, signatures, share), sets, share).unionByName(equal)
     firsts = save(copies.select("leader", "item").toDF("a", "item_a").join(found, "a").hint("rebalance", "item_a"))
@@ -129,7 +129,7 @@ def similarity_families(members: DataFrame, threshold: float, crowd: int = CROWD
     """
     share = _checked(threshold)
     sets, copies = _sets_and_copies(members)
-    signatures = _signatures(sets, share)
+    signatures = save(_signatures(sets, share))
     crowds = signatures.groupBy("signature").agg(F.count("*").alias("sets"), F.min("item").alias("hub"))
     hubs, crowded_signatures = measuring(save, crowds.where(F.col("sets") > crowd).drop("sets"), F.count("*"))
     quiet = signatures.join(hubs, "signature", "left_anti")

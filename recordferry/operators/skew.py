@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,8 +12,13 @@ from pyspark.sql import functions as F
 from recordferry.operators.frames import broadcast_limit, is_small, literal_table, task_slots
 from recordferry.workspace import checkpoint, measuring
 
+# Lookup rows get repeated, so no join may return the unmatched ones.
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
 # Any key beyond this many hotter ones holds under a thousandth of the rows.
 TRACKED_KEYS = 1024
+# Hot keys are cut into pieces smaller than a task's share, since several may hash to one task.
+PIECES_PER_TASK = 4
 # Spark's broadcast limit is meant for compressed files. The same rows as JSON text are about this much larger.
 TEXT_EXPANSION = 10
 
@@ -27,17 +33,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     largest = counts.observe(totals, F.sum("size").alias("rows")).orderBy(F.desc("size")).limit(TRACKED_KEYS).collect()
     if not largest:
         return {}
-    fair_share = math.ceil(totals.get["rows"] / (4 * task_slots(rows.sparkSession)))
+    fair_share = math.ceil(totals.get["rows"] / (PIECES_PER_TASK * task_slots(rows.sparkSession)))
     return {key: math.ceil(size / fair_share) for key, size in largest if size > fair_share}
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType, spread_by: Sequence[str]
 ) -> DataFrame:
     """A shuffle join in which the facts of each hot key are spread over several tasks.
 
-    Only the lookup rows of hot keys are repeated. The salt is a hash of ``spread_by``, not a random
-    number, so a recomputed task sends every row where it went the first time.
+    Only the lookup rows of hot keys are repeated. The salt is a hash of ``spread_by`` and of the input
+    partition, which spreads even exact copies. It depends on neither chance nor row order, so a
+    recomputed task sends every row where it went the first time.
     """
     hot = {} if is_small(lookup) else hot_keys(facts, on)
     if not hot:
@@ -48,24 +55,22 @@ def salted_join(
     def with_ways(side: DataFrame) -> DataFrame:
         return side.withColumn("_key", F.xxhash64(*on)).join(ways, "_key", "left").drop("_key")
 
-    spread = with_ways(facts).withColumn("_salt", F.pmod(F.hash(*spread_by), salts)).drop("_ways")
+    salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts)
+    spread = with_ways(facts).withColumn("_salt", salt).drop("_ways")
     same_types = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in on})
     repeated = with_ways(same_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_ways")
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a lookup with few rows per key that may be any size.
 
     A lookup that Spark already knows to be small is left to the planner. Any other is computed once
     and measured: within the session's broadcast limit it is broadcast, beyond it the join is salted.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``spread_by`` names fact columns
-    that vary within a key.
+    ``spread_by`` names fact columns that vary within a key.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup join cannot be of type {how!r}")
     if is_small(lookup):
         return facts.join(lookup, list(on), how)
     lookup, size = measuring(checkpoint, lookup, F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))

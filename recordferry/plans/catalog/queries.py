@@ -34,8 +34,8 @@ def catalog_schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables that a contract describes."""
-    return contract.table_columns(_catalog(spark, data_dir)).select(TABLE).distinct()
+    """The tables that a contract describes, in name order."""
+    return contract.table_columns(_catalog(spark, data_dir)).select(TABLE).distinct().orderBy(TABLE)
 
 
 def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:

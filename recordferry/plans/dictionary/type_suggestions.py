@@ -38,7 +38,8 @@ def typed_columns(dictionary: DataFrame, version: int) -> DataFrame:
 
 def added_columns(dictionary: DataFrame, version: int, since: int) -> DataFrame:
     """The typed columns of ``version`` that the version ``since`` lacks."""
-    return typed_columns(dictionary, version).join(snapshot(dictionary, since).select(COLUMN), COLUMN, "left_anti")
+    earlier = snapshot(dictionary, since).select(COLUMN).distinct()
+    return typed_columns(dictionary, version).join(earlier, COLUMN, "left_anti")
 
 
 def _contexts() -> Column:

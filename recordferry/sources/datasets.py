@@ -14,11 +14,12 @@ import uuid
 from collections.abc import Sequence
 from typing import Any, Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordferry.workspace import scratch_path
+from recordferry.workspace import on_file_system, scratch_path
 
 BUCKET = "_bucket"
 WRITE = "_write"
@@ -35,28 +36,21 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at a path on any Hadoop file system."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
-
-
 class Folder:
     """A location on any Hadoop file system whose current subfolders are named by numbered pointer files."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._root = on_file_system(spark, self.path)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
         """An unused location in the shared working folder."""
         return cls(spark, scratch_path(spark, label))
 
-    def _pointer(self, number: int):
-        return self._hadoop_path(f"{self.path}/_current/{number:010d}.json")
+    def _pointer(self, number: int) -> JavaObject:
+        return self._root.suffix(f"/_current/{number:010d}.json")
 
     def _last_number(self) -> int:
         """Pointers are numbered without gaps, so bisection finds the last one without listing them."""
@@ -89,7 +83,7 @@ class Folder:
 
     def make_current(self, folders: Sequence[str], **details: Any) -> None:
         """Complete a write by pointing at ``folders``."""
-        draft = self._hadoop_path(f"{self.path}/_current/draft-{uuid.uuid4().hex}")
+        draft = self._root.suffix(f"/_current/draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps({"folders": list(folders), **details}).encode())
@@ -107,7 +101,7 @@ class Folder:
     def unused_folders(self) -> list[str]:
         """Paths left by replaced or unfinished writes. They may be removed while no job uses this location."""
         in_use = set(self.current()["folders"]) if self.exists() else set()
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{WRITE}=*")) or []
+        found = self._files.globStatus(self._root.suffix(f"/{WRITE}=*")) or []
         names = {status.getPath().getName() for status in found}
         return [f"{self.path}/{name}" for name in sorted(names - in_use)]
 

@@ -5,7 +5,7 @@ scan opens one folder, a row key range skips row groups by their statistics, and
 most of the table is still written by many tasks.
 
 A table is a full snapshot followed by sets of changes, so that an upsert writes only what it changes.
-Once the changes outgrow the snapshot, the next write folds them into a new one.
+Many small sets are merged into one, and the snapshot is rewritten only once the changes outgrow it.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from recordferry.workspace import checkpoint, scratch_path
 log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
+IS_NEW = "_new"
 MAX_CHANGE_SETS = 32
 
 
@@ -46,8 +47,23 @@ def _merged_schema(stored: StructType, offered: StructType) -> StructType:
     return StructType([*stored.fields, *[field for field in offered if field.name not in stored.names]])
 
 
-def _checked_key(name: str) -> Column:
-    return F.coalesce(F.col(name), F.raise_error(f"An entity has a null {name}"))
+def _as_changes(entities: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
+    """Entities and deleted keys as one set of changes. A null key fails the write."""
+    sides = [] if entities is None else [entities.withColumn(DELETED, F.lit(False))]
+    sides += [] if deleted is None else [deleted.select(*KEYS, F.lit(True).alias(DELETED))]
+    changes = sides[0] if len(sides) == 1 else sides[0].unionByName(sides[1], allowMissingColumns=True)
+    if any(dict(changes.dtypes).get(key) != "string" for key in KEYS):
+        raise TypeError(f"Entities need the text columns {PARTITION_KEY} and {ROW_KEY}")
+    checked = {key: F.coalesce(key, F.raise_error(f"An entity has a null {key}")) for key in KEYS}
+    return changes.withColumns({**checked, IS_NEW: F.lit(True)})
+
+
+def _folders_to_keep(sizes: Sequence[int]) -> int:
+    """How many of a table's folders the next write leaves alone. It folds the others into its own."""
+    snapshot, *changes = sizes
+    if sum(changes) > snapshot:
+        return 0
+    return 1 if len(changes) >= MAX_CHANGE_SETS else len(sizes)
 
 
 class KeyedTable:
@@ -61,6 +77,9 @@ class KeyedTable:
         """Whether the table has been created."""
         return self.folder.exists()
 
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.folder.scan(folders, StructType([*schema.fields]).add(DELETED, "boolean").add(BUCKET, "integer"))
+
     def read(self, partition: str | None = None, prefix: str | None = None) -> DataFrame:
         """All entities, or those of one partition, or those under a row key prefix."""
         current = self.folder.current()
@@ -72,11 +91,10 @@ class KeyedTable:
         if prefix is not None:
             wanted &= in_prefix_range(F.col(ROW_KEY), prefix)
 
-        on_disk = StructType([*schema.fields]).add(DELETED, "boolean").add(BUCKET, "integer")
         snapshot_folder, *change_folders = current["folders"]
-        entities = self.folder.scan([snapshot_folder], on_disk).where(wanted)
+        entities = self._scan([snapshot_folder], schema).where(wanted)
         if change_folders:
-            changes = self.folder.scan(change_folders, on_disk).where(wanted)
+            changes = self._scan(change_folders, schema).where(wanted)
             latest = changes if len(change_folders) == 1 else greatest_per_key(changes, KEYS, [WRITE])
             entities = entities.join(changes.select(KEYS), KEYS, "left_anti").unionByName(latest.where(~F.col(DELETED)))
         return entities.select(*schema.names)
@@ -95,22 +113,17 @@ class KeyedTable:
 
         No key may occur twice in the two together; ``upsert`` is for rows that may repeat one.
         """
-        sides = [] if entities is None else [entities.withColumn(DELETED, F.lit(False))]
-        sides += [] if deleted is None else [deleted.select(*KEYS, F.lit(True).alias(DELETED))]
-        changes = sides[0] if len(sides) == 1 else sides[0].unionByName(sides[1], allowMissingColumns=True)
-        if any(dict(changes.dtypes).get(key) != "string" for key in KEYS):
-            raise TypeError(f"Entities need the text columns {PARTITION_KEY} and {ROW_KEY}")
-        schema = changes.drop(DELETED).schema
-        changes = changes.withColumns({key: _checked_key(key) for key in KEYS}).withColumn("_new", F.lit(True))
-
+        changes = _as_changes(entities, deleted)
+        schema = changes.drop(DELETED, IS_NEW).schema
         folders, sizes, buckets = [], [], self._new_buckets
         if self.exists():
             current = self.folder.current()
-            folders, sizes, buckets = current["folders"], current["sizes"], current["buckets"]
             schema = _merged_schema(StructType.fromJson(current["schema"]), schema)
-            if len(folders) > MAX_CHANGE_SETS or sum(sizes[1:]) > sizes[0]:
-                stacked = changes.unionByName(self.read(), allowMissingColumns=True)
-                changes, folders, sizes = greatest_per_key(stacked, KEYS, ["_new"]), [], []
+            kept = _folders_to_keep(current["sizes"])
+            folders, sizes, buckets = current["folders"][:kept], current["sizes"][:kept], current["buckets"]
+            if folded := current["folders"][kept:]:
+                stacked = changes.unionByName(self._scan(folded, schema), allowMissingColumns=True)
+                changes = greatest_per_key(stacked, KEYS, [IS_NEW, WRITE]).drop(WRITE)
 
         folder = self.folder.new_subfolder()
         stored, changed = self._write(changes, folder, buckets, keep_deletions=bool(folders))
@@ -122,14 +135,14 @@ class KeyedTable:
     def _write(self, rows: DataFrame, folder: str, buckets: int, keep_deletions: bool) -> tuple[int, int]:
         """Write sorted key ranges; return the number of rows stored and the number of new changes."""
         order = [BUCKET, *KEYS]
-        kept = F.lit(keep_deletions) | ~F.col(DELETED).eqNullSafe(True)
+        kept = F.lit(keep_deletions) | ~F.col(DELETED)
         counts = Observation()
         (
             rows.withColumn(BUCKET, bucket_of(F.col(PARTITION_KEY), buckets))
             .repartitionByRange(*order)
-            .observe(counts, F.count(F.when(kept, 1)).alias("stored"), F.count("_new").alias("changed"))
+            .observe(counts, F.count(F.when(kept, 1)).alias("stored"), F.count(IS_NEW).alias("changed"))
             .where(kept)
-            .drop("_new")
+            .drop(IS_NEW)
             .sortWithinPartitions(*order)
             .write.partitionBy(BUCKET)
             .parquet(f"{self.folder.path}/{folder}")

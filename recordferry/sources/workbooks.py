@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from recordferry.operators.frames import is_small, literal_table
 from recordferry.sources import xlsx
-from recordferry.sources.datasets import path_exists
 from recordferry.sources.inputs import read_table
+from recordferry.workspace import on_file_system
 
 LOADED = "loaded"
 NO_SHEET = "no_sheet"
@@ -43,7 +43,8 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files below ``<data_dir>/workbooks`` or, without that folder, the input table that holds their bytes."""
     folder = f"{data_dir}/workbooks"
-    if path_exists(spark, folder):
+    files, location = on_file_system(spark, folder)
+    if files.exists(location):
         return read_workbook_folder(spark, folder)
     return read_table(spark, data_dir, "workbooks")
 

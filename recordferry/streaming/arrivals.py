@@ -10,15 +10,24 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from recordferry.sources import schemas
+from recordferry.workspace import temporary_steps
+
+# Spark ignores files that are a week older than the newest one it has seen, yet a copied file keeps its date.
+ANY_FILE_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of every file that lands below a folder, however old it is."""
+    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **limits)
 
 
 def arriving_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the declared schema of an input table."""
-    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schemas.BY_TABLE[table]).options(recursiveFileLookup=True, **limits).parquet(folder)
+    return file_stream(spark, files_per_batch).schema(schemas.BY_TABLE[table]).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -35,7 +44,8 @@ class Run:
         """Start calling ``apply`` with each batch of ``rows``."""
 
         def apply_batch(batch: DataFrame, _number: int) -> None:
-            apply(batch)
+            with temporary_steps(batch.sparkSession):
+                apply(batch)
 
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
         writer = rows.writeStream.outputMode(mode).foreachBatch(apply_batch).trigger(**trigger)

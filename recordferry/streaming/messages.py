@@ -23,7 +23,7 @@ from recordferry.functions.keys import entity_keys
 from recordferry.plans.records.staging import stage_rows, stage_tables
 from recordferry.sources import schemas
 from recordferry.sources.keyed import KeyedStore
-from recordferry.streaming.arrivals import Run
+from recordferry.streaming.arrivals import Run, file_stream
 from recordferry.streaming.records import apply_changes
 from recordferry.workspace import measuring, save
 
@@ -34,8 +34,7 @@ REQUIRED = ("change_id", "file_source", "record_key", "is_history", "modificatio
 
 def arriving_messages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of ``message`` texts from files that hold one per line."""
-    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.options(recursiveFileLookup=True, **limits).text(folder).toDF("message")
+    return file_stream(spark, files_per_batch).text(folder).toDF("message")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from recordferry.plans.records.feed import CHANGE_ORDER, RECORD, as_entities, re
 from recordferry.plans.records.layouts import TYPE, destinations, layout_tables
 from recordferry.plans.records.mapping import route
 from recordferry.plans.records.tables import typed_rows
+from recordferry.session import overridden
 from recordferry.sources.keyed import KeyedStore, KeyedTable
 from recordferry.streaming.arrivals import Run
 from recordferry.workspace import save
@@ -55,24 +56,42 @@ def stored_rows(store: KeyedStore, table_name: str | None = None) -> DataFrame:
     return store[TABLE_ROWS].read(table_name).drop(*KEYS)
 
 
-def count_changes(feed: DataFrame, table: KeyedTable, run: Run) -> StreamingQuery:
+def _add_to_days(changes: DataFrame, table: KeyedTable) -> None:
+    """Add a batch's new changes to the stored counts. A day remembers its last ``batch``, so a repeat adds nothing."""
+    day = [*KEYS, "file_source", "day"]
+    counts = {"change_count": F.lit(1), "delete_count": F.col("source_deleted"), "history_count": F.col("is_history")}
+    totals = [*[F.sum(name).alias(name) for name in counts], F.max("last_modify_ts").alias("last_modify_ts")]
+    ones = changes.withColumns({name: flag.cast("bigint") for name, flag in counts.items()})
+    dated = ones.withColumn("day", F.to_date("modify_ts")).withColumnRenamed("modify_ts", "last_modify_ts")
+    keyed = dated.select(*entity_keys(F.col("file_source"), F.col("day")), "*")
+    days = save(keyed.groupBy(day).agg(*totals, F.max("batch").alias("batch")))
+    if table.exists():
+        stored = table.lookup(days).withColumnRenamed("batch", "counted")
+        merged = days.unionByName(stored, allowMissingColumns=True).groupBy(day)
+        days = merged.agg(*totals, F.max("batch").alias("batch"), F.max("counted").alias("counted"))
+        days = days.where(~F.equal_null("batch", "counted")).drop("counted")
+    table.apply(days)
+
+
+def count_changes(feed: DataFrame, table: KeyedTable, run: Run, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the number of changes per file and day, counting each change once however late it comes again.
 
-    Change ids are never forgotten, so the state lives in RocksDB rather than on the heap. A batch
-    writes only the days that it altered, as totals, which makes repeating it harmless.
+    A change is new if it has been seen in only one batch; batches are told apart by their time, which
+    a repeated batch keeps. Unlike ``dropDuplicates``, this aggregation merges copies before the shuffle.
+    Change ids are never forgotten, so the state lives in RocksDB rather than on the heap. The first run
+    fixes the number of ``state_partitions``, by default at the session's number of shuffle partitions.
     """
-    changes = feed.select("change_id", "file_source", "modify_ts", "source_deleted", "is_history")
-    days = changes.dropDuplicates(["change_id"]).groupBy("file_source", F.to_date("modify_ts").alias("day")).agg(
-        F.count("*").alias("change_count"),
-        F.count_if("source_deleted").alias("delete_count"),
-        F.count_if("is_history").alias("history_count"),
-        F.max("modify_ts").alias("last_modify_ts"),
+    stamped = feed.withColumn("batch", F.unix_micros(F.current_timestamp()))
+    sightings = stamped.groupBy("change_id", "file_source", "modify_ts", "source_deleted", "is_history").agg(
+        F.min("batch").alias("first_batch"), F.max("batch").alias("batch")
     )
-    entities = days.select(*entity_keys(F.col("file_source"), F.col("day")), "*")
-    settings = feed.sparkSession.conf
-    provider = settings.get(STATE_STORE_SETTING)
-    settings.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        return run.start(entities, lambda batch: table.apply(save(batch)), mode="update")
-    finally:
-        settings.set(STATE_STORE_SETTING, provider)
+    state = {STATE_STORE_SETTING: ROCKSDB}
+    if state_partitions is not None:
+        state["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with overridden(feed.sparkSession, state):
+        return run.start(sightings.where("first_batch = batch"), lambda new: _add_to_days(new, table), mode="update")
+
+
+def daily_counts(table: KeyedTable) -> DataFrame:
+    """The counts that ``count_changes`` has stored."""
+    return table.read().drop(*KEYS, "batch")

@@ -10,17 +10,17 @@ from recordferry.functions.keys import KEYS, entity_keys
 from recordferry.plans.workbooks.sheets import data_rows, scan_by_header
 from recordferry.sources.keyed import KeyedStore
 from recordferry.sources.workbooks import BINARY_FILE_SCHEMA, FOLDER_OPTIONS, as_workbooks
-from recordferry.streaming.arrivals import Run
+from recordferry.streaming.arrivals import Run, file_stream
 from recordferry.workspace import save
 
 SHEET_ROWS = "sheet_rows"
 LEDGER = "workbook_ledger"
 
 
-def arriving_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def arriving_workbooks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The ``.xlsx`` files that land below a folder, as a stream."""
-    files = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**FOLDER_OPTIONS)
-    return as_workbooks(files.load(folder))
+    files = file_stream(spark, files_per_batch).format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    return as_workbooks(files.options(**FOLDER_OPTIONS).load(folder))
 
 
 def apply_workbooks(workbooks: DataFrame, store: KeyedStore) -> None:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +19,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_written_steps: ContextVar[list[str] | None] = ContextVar("written_steps", default=None)
+
+
+def on_file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -49,9 +60,25 @@ def save(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
+    if (written := _written_steps.get()) is not None:
+        written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the tables that ``save`` created in it, which a stream would pile up."""
+    written: list[str] = []
+    token = _written_steps.set(written)
+    try:
+        yield
+    finally:
+        _written_steps.reset(token)
+        for path in written:
+            files, location = on_file_system(spark, path)
+            files.delete(location, True)
+
+
 def measuring(keep: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """``checkpoint`` or ``save`` the rows, and evaluate one aggregate over them in the same pass."""
     observation = Observation()

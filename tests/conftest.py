@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from recordferry.session import build_session
+from recordferry.session import build_session, overridden
 from recordferry.sources.keyed import KeyedStore
 
 pytest.register_assert_rewrite("tests.support")
@@ -34,11 +34,8 @@ def data_dir(data_root):
 
 @pytest.fixture
 def large_inputs(spark):
-    for name, value in LARGE_INPUT_SETTINGS.items():
-        spark.conf.set(name, value)
-    yield
-    for name in LARGE_INPUT_SETTINGS:
-        spark.conf.unset(name)
+    with overridden(spark, LARGE_INPUT_SETTINGS):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from recordferry.functions.keys import KEYS
 from recordferry.operators.frames import literal_table
+from recordferry.sources import keyed
 from recordferry.sources.batches import deliver, dry_run
 from recordferry.sources.datasets import Dataset, Folder
 from recordferry.sources.exports import export_in_order
-from recordferry.workspace import CHECKPOINT_SETTING, scratch_path, shared_folder
+from recordferry.workspace import CHECKPOINT_SETTING, save, scratch_path, shared_folder, temporary_steps
 from tests.support import assert_rows, plan_of
 
 
@@ -37,11 +38,14 @@ def test_empty_writes_create_the_table_and_its_properties(store, entities):
     assert (table.read().columns, table.read().count(), table.largest_partition()) == ([*KEYS, "a", "b"], 0, None)
 
 
-def test_any_series_of_writes_behaves_like_a_dictionary(store, entities):
+def test_any_series_of_writes_behaves_like_a_dictionary(store, entities, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_CHANGE_SETS", 2)
     chance, table, expected = random.Random(5), store["t"], {}
     for step, action in enumerate(["upsert", "upsert", "delete", "replace"] * 3):
         partition = chance.choice("pq")
-        rows = {(partition, str(chance.randrange(12))): step for _ in range(20 if step == 0 else 4)}
+        rows = {(partition, str(chance.randrange(12))): step for _ in range(4)}
+        if step == 0:
+            rows |= {("untouched", str(number)): 0 for number in range(12)}
         offered = entities(*[(*key, value) for key, value in rows.items()])
         if action == "upsert":
             table.upsert(offered)
@@ -53,7 +57,7 @@ def test_any_series_of_writes_behaves_like_a_dictionary(store, entities):
             table.replace_partition(partition, offered)
             expected = {key: value for key, value in expected.items() if key[0] != partition} | rows
         assert_rows(table.read(), [(*key, value) for key, value in expected.items()])
-    assert len(table.folder.current()["folders"]) < 6
+        assert len(table.folder.current()["folders"]) <= 3
 
 
 def test_a_failed_or_unfinished_write_changes_nothing(store, entities, monkeypatch):
@@ -137,3 +141,13 @@ def test_scratch_paths_lie_in_the_folder_that_the_session_names(spark):
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark)
     assert scratch_path(spark, "a").startswith(folder)
     assert scratch_path(spark, "a") != scratch_path(spark, "a")
+
+
+def test_only_the_steps_saved_in_a_block_are_removed_after_it(spark):
+    def folder_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).parent
+
+    lasting = folder_of(save(spark.range(1)))
+    with temporary_steps(spark):
+        passing = folder_of(save(spark.range(1)))
+    assert (lasting.exists(), passing.exists()) == (True, False)

@@ -1,5 +1,6 @@
 """Streams end where a batch run would, whatever the order of arrival and wherever they were stopped."""
 
+import os
 import uuid
 from datetime import date, datetime
 
@@ -128,7 +129,7 @@ def test_daily_counts_ignore_redeliveries_and_take_late_days(spark, tmp_path, st
     start().awaitTermination()
     inbox.receive(change(1, 1), change(3, 1, source_deleted=True))
     stop_and_resume(start, "days")
-    counts = store["days"].read().select("day", "change_count", "delete_count")
+    counts = records.daily_counts(store["days"]).select("day", "change_count", "delete_count")
     assert_rows(counts, [(date(2024, 1, 1), 2, 1), (december.date(), 1, 0)])
 
 
@@ -145,6 +146,7 @@ def test_each_landed_workbook_is_ingested_once(spark, tmp_path, store, run, stop
     (folder / "v2.xlsx").write_bytes(content[:99])
     start().awaitTermination()
     (folder / "v3.xlsx").write_bytes(content)
+    os.utime(folder / "v3.xlsx", (0, 0))
     (folder / "other.xlsx").write_bytes(workbook({"Other": {}}))
     stop_and_resume(start, workbooks.SHEET_ROWS)
     entries = [(1, "loaded", 3, 1), (2, "unreadable", 0, 0), (3, "loaded", 3, 1), (None, "no_sheet", 0, 0)]
