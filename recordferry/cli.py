@@ -50,13 +50,15 @@ OPTIONS = {
     "single-table": {"action": "store_true", "help": "also publish the folded stage tables"},
     "mode": {"required": True, "choices": publishing.DELETE_MODES, "help": "only this version, or all from it on"},
     "file": {"required": True, "help": "name of a source file"},
-    "table": {"required": True, "help": "name of a warehouse table"},
+    "table": {"required": True, "help": "name of a table"},
     "exclude": {"nargs": "+", "default": (), "help": "source files to leave out"},
     "databases": {"nargs": "+", "help": "databases to describe (default: all)"},
     "loads": {"nargs": "+", "choices": loads.LOADS, "default": list(loads.LOADS), "help": "default: all"},
     "conversions": {"type": pkgutil.resolve_name, "default": {}, "help": "further conversions, as module:mapping"},
     "strict": {"action": "store_true", "help": "stop if the dictionary names an unknown conversion"},
-    "raw": {"action": "store_true", "help": "keep values as raw text, so that records can be rebuilt"},
+    "raw": {"action": "store_true", "help": "keep values as raw text, so that records come back exactly"},
+    "stage": {"action": "store_true", "help": "the tables are stage tables"},
+    "streamed": {"action": "store_true", "help": "the tables are in a store that a stream keeps"},
     "settings": {"required": True, "type": Path, "help": "JSON file with JDBC 'options' and 'queries' per table"},
     "query": {"required": True, "help": "subject and name of a query, such as records.record_feed_audit"},
 }
@@ -183,15 +185,18 @@ def migrate_records(spark: SparkSession, args: Namespace) -> None:
     log.info("%d values could not be stored", tables.failed_values(target).count())
 
 
-@command("tables", "table", "output")
+@command("tables", "table", "output", "stage", "streamed")
 def export_table(spark: SparkSession, args: Namespace) -> None:
-    """Write one typed table as plain Parquet into a new folder."""
-    tables.read_typed_table(TableSet(spark, args.tables), args.table).write.parquet(args.output)
+    """Write one table, with its own columns, as plain Parquet into a new folder."""
+    layer = records.STAGE if args.stage else records.WAREHOUSE
+    read = staging.read_stage_table if args.stage else tables.read_typed_table
+    streamed = records.StreamedTables(KeyedStore(spark, args.tables), layer)
+    read(streamed if args.streamed else TableSet(spark, args.tables), args.table).write.parquet(args.output)
 
 
 @command("tables", "output")
 def rebuild_records(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the records from tables that were split with raw values."""
+    """Rebuild the records from their tables."""
     Dataset(spark, args.output).replace(assembly.rebuild_records(TableSet(spark, args.tables)))
 
 

@@ -174,12 +174,10 @@ def typed_cell(raw: Column, spec: Column) -> Column:
 
 def cell_value(cell: Column, spark_type: str) -> Column:
     """The value of a typed cell as ``spark_type``. Every cell can be read as a string."""
-    if spark_type in INTEGER_BITS:
-        slots = ["integer"]
-    elif spark_type.startswith("decimal"):
-        slots = ["decimal", "text"]
-    elif spark_type == "string":
-        slots = list(CELL_SLOTS)
-    else:
-        slots = ["date" if spark_type == "date" else "timestamp"]
-    return F.coalesce(*[cell[slot].cast(spark_type) for slot in slots])
+    if spark_type == "string":
+        decimal = F.regexp_replace(cell["decimal"].try_cast("string"), r"\.?0+\z", "")
+        others = [cell[slot].cast("string") for slot in CELL_SLOTS if slot != "decimal"]
+        return F.coalesce(*others, decimal)
+    if spark_type.startswith("decimal"):
+        return F.coalesce(cell["decimal"].cast(spark_type), cell["text"].cast(spark_type))
+    return cell[{"date": "date", "timestamp_ntz": "timestamp"}.get(spark_type, "integer")].cast(spark_type)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from recordferry.functions.occurrences import field_values, get_occurrence, lined_up, longest, set_occurrence
 from recordferry.operators.skew import join_lookup
@@ -83,6 +84,11 @@ def raw_rows(placed: DataFrame, *extra: str) -> DataFrame:
     return table_rows(placed).select(*ROW_HEADER, *extra, cells_of("column_values"))
 
 
+def has_raw_cells(rows: DataFrame) -> bool:
+    """Whether stored rows hold raw text rather than typed values."""
+    return isinstance(rows.schema["cells"].dataType.valueType, StringType)
+
+
 def child_rows(records: DataFrame, layouts: DataFrame) -> DataFrame:
     """The repeating fields of each record lined up by occurrence, under the layout's child table."""
     children = layout_tables(layouts.where("is_child"))

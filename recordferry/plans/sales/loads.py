@@ -17,7 +17,7 @@ from recordferry.plans.sales.entities import EDITED
 from recordferry.sources.batches import BATCH_SIZE
 from recordferry.sources.inputs import Tables
 from recordferry.sources.keyed import KeyedStore, KeyedTable, LoadReport
-from recordferry.workspace import checkpoint
+from recordferry.workspace import save
 
 
 class Load(NamedTuple):
@@ -70,18 +70,18 @@ def merge_order_extract(extract: DataFrame, orders: KeyedTable) -> DataFrame:
     if not orders.exists():
         orders.apply(offered)
         return orders.read().select(ROW_KEY, F.lit("inserted").alias("action"))
-    stored = orders.read().select("order_id", F.struct(*KEYS, EDITED).alias("stored"))
+    stored = entities.latest_orders(orders.read()).select("order_id", F.struct(PARTITION_KEY, EDITED).alias("stored"))
     action = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored")[EDITED] >= F.col(EDITED), "ignored")
         .when(F.col("stored")[PARTITION_KEY] != F.col(PARTITION_KEY), "moved")
         .otherwise("updated")
     )
-    decided = checkpoint(offered.join(stored, "order_id", "left").withColumn("action", action))
-    orders.apply(
-        decided.where("action != 'ignored'").select(*offered.columns),
-        deleted=decided.where("action = 'moved'").select("stored.*"),
-    )
+    decided = save(offered.join(stored, "order_id", "left").select(*offered.columns, action.alias("action")))
+    written = decided.where("action != 'ignored'").drop("action")
+    # Plain upserts may have left an order under several customers.
+    homes = written.select(ROW_KEY, F.col(PARTITION_KEY).alias("home"))
+    orders.apply(written, deleted=orders.read().join(homes, ROW_KEY).where(F.col(PARTITION_KEY) != F.col("home")))
     return decided.select(ROW_KEY, "action")
 
 

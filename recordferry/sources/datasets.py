@@ -67,13 +67,13 @@ class Folder:
         return self._files.exists(self._pointer(1))
 
     def current(self) -> dict[str, Any]:
-        """What the last completed write recorded. ``folders`` lists the subfolders in use."""
+        """The ``number`` of the last completed write and what it recorded, such as the ``folders`` in use."""
         number = self._last_number()
         if not number:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         stream = self._files.open(self._pointer(number))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return {**json.loads(bytes(stream.readAllBytes())), "number": number}
         finally:
             stream.close()
 
@@ -81,15 +81,16 @@ class Folder:
         """A fresh subfolder name that sorts after those of all completed writes."""
         return f"{WRITE}={self._last_number() + 1:010d}-{uuid.uuid4().hex[:12]}"
 
-    def make_current(self, folders: Sequence[str], **details: Any) -> None:
-        """Complete a write by pointing at ``folders``."""
+    def make_current(self, folders: Sequence[str], based_on: int | None = None, **details: Any) -> None:
+        """Complete a write by pointing at ``folders``. It fails if another has followed the one it is ``based_on``."""
+        pointer = self._pointer((self._last_number() if based_on is None else based_on) + 1)
         draft = self._root.suffix(f"/_current/draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps({"folders": list(folders), **details}).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._pointer(self._last_number() + 1)):
+        if self._files.exists(pointer) or not self._files.rename(draft, pointer):
             raise OSError(f"Could not complete the write to {self.path}; is another job writing there?")
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:

@@ -60,10 +60,9 @@ def _as_changes(entities: DataFrame | None, deleted: DataFrame | None) -> DataFr
 
 def _folders_to_keep(sizes: Sequence[int]) -> int:
     """How many of a table's folders the next write leaves alone. It folds the others into its own."""
-    snapshot, *changes = sizes
-    if sum(changes) > snapshot:
+    if sum(sizes[1:]) > sum(sizes[:1]):
         return 0
-    return 1 if len(changes) >= MAX_CHANGE_SETS else len(sizes)
+    return 1 if len(sizes) > MAX_CHANGE_SETS else len(sizes)
 
 
 class KeyedTable:
@@ -115,21 +114,21 @@ class KeyedTable:
         """
         changes = _as_changes(entities, deleted)
         schema = changes.drop(DELETED, IS_NEW).schema
-        folders, sizes, buckets = [], [], self._new_buckets
-        if self.exists():
-            current = self.folder.current()
-            schema = _merged_schema(StructType.fromJson(current["schema"]), schema)
-            kept = _folders_to_keep(current["sizes"])
-            folders, sizes, buckets = current["folders"][:kept], current["sizes"][:kept], current["buckets"]
-            if folded := current["folders"][kept:]:
-                stacked = changes.unionByName(self._scan(folded, schema), allowMissingColumns=True)
-                changes = greatest_per_key(stacked, KEYS, [IS_NEW, WRITE]).drop(WRITE)
+        blank = {"number": 0, "folders": [], "sizes": [], "buckets": self._new_buckets, "schema": schema.jsonValue()}
+        current = self.folder.current() if self.exists() else blank
+        schema, buckets = _merged_schema(StructType.fromJson(current["schema"]), schema), current["buckets"]
+
+        kept = _folders_to_keep(current["sizes"])
+        folders, sizes = current["folders"][:kept], current["sizes"][:kept]
+        if folded := current["folders"][kept:]:
+            stacked = changes.unionByName(self._scan(folded, schema), allowMissingColumns=True)
+            changes = greatest_per_key(stacked, KEYS, [IS_NEW, WRITE]).drop(WRITE)
 
         folder = self.folder.new_subfolder()
         stored, changed = self._write(changes, folder, buckets, keep_deletions=bool(folders))
-        if changed or not folders:
+        if changed or folded or not folders:
             folders, sizes = [*folders, folder], [*sizes, stored]
-        self.folder.make_current(folders, sizes=sizes, buckets=buckets, schema=schema.jsonValue())
+        self.folder.make_current(folders, current["number"], sizes=sizes, buckets=buckets, schema=schema.jsonValue())
         return changed
 
     def _write(self, rows: DataFrame, folder: str, buckets: int, keep_deletions: bool) -> tuple[int, int]:

@@ -24,7 +24,7 @@ from recordferry.plans.records.staging import stage_rows, stage_tables
 from recordferry.sources import schemas
 from recordferry.sources.keyed import KeyedStore
 from recordferry.streaming.arrivals import Run, file_stream
-from recordferry.streaming.records import apply_changes
+from recordferry.streaming.records import STAGE, StreamedTables
 from recordferry.workspace import measuring, save
 
 DEAD_LETTERS = "dead_letters"
@@ -67,7 +67,8 @@ def shred_messages(
     messages: DataFrame, dictionary: DataFrame, version: int, store: KeyedStore, run: Run
 ) -> StreamingQuery:
     """Keep each record's latest message in its stage tables. Malformed messages go to ``dead_letters``."""
-    tables, malformed = save(stage_tables(dictionary, version)), F.col("malformed")
+    tables, malformed = StreamedTables(store, STAGE), F.col("malformed")
+    columns = tables.declare(stage_tables(dictionary, version))
 
     def apply(batch: DataFrame) -> None:
         parsed, failures = measuring(save, parse_messages(batch), F.count(malformed))
@@ -75,6 +76,6 @@ def shred_messages(
             keys = entity_keys(F.lit("malformed"), F.sha2(malformed, 256))
             store[DEAD_LETTERS].upsert(parsed.where(malformed.isNotNull()).select(*keys, malformed.alias("message")))
         changes = parsed.where(malformed.isNull()).drop("malformed")
-        apply_changes(changes, lambda newest: stage_rows(newest, tables), store)
+        tables.apply(changes, lambda newest: stage_rows(newest, columns))
 
     return run.start(messages, apply)

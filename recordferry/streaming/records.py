@@ -14,46 +14,67 @@ from recordferry.plans.records.layouts import TYPE, destinations, layout_tables
 from recordferry.plans.records.mapping import route
 from recordferry.plans.records.tables import typed_rows
 from recordferry.session import overridden
+from recordferry.sources.datasets import Dataset
 from recordferry.sources.keyed import KeyedStore, KeyedTable
 from recordferry.streaming.arrivals import Run
 from recordferry.workspace import save
 
-TABLE_ROWS = "table_rows"
+# The two layers of tables that one store can hold.
+STAGE = "stage"
+WAREHOUSE = "warehouse"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def apply_changes(changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame], store: KeyedStore) -> None:
-    """Replace all stored rows of each record that ``changes`` brings further than it was.
+class StreamedTables:
+    """Record tables that a stream keeps current. They are read with the same functions as a ``TableSet``."""
 
-    Rows are partitioned by table name, with rejected changes in the quarantine partition. New rows and
-    the removal of obsolete ones are one write. How far each record has come, deletes included, is
-    recorded only afterwards, so a batch that stopped in between is applied again.
-    """
-    rows, progress = store[TABLE_ROWS], store["applied_changes"]
-    newest = save(progress.newer(as_entities(changes), CHANGE_ORDER))
-    keys = entity_keys(F.col("table_name"), composite_key(record_id(), "occurrence"))
-    fresh, obsolete = save(to_rows(newest.drop(*KEYS)).select(*keys, "*")), None
-    if rows.exists():
-        replaced = rows.read().join(newest.select(RECORD), RECORD, "left_semi")
-        obsolete = replaced.join(fresh.select(KEYS), KEYS, "left_anti")
-    rows.apply(fresh, obsolete)
-    progress.apply(newest.select(*KEYS, *CHANGE_ORDER))
+    def __init__(self, store: KeyedStore, layer: str = WAREHOUSE):
+        self._rows = store[f"{layer}_rows"]
+        self._progress = store[f"{layer}_progress"]
+        self._columns = Dataset(store.spark, f"{store.path}/{layer}_columns")
+
+    def rows(self, table_name: str | None = None) -> DataFrame:
+        """The current rows of all tables and the quarantine, or those of one table."""
+        return self._rows.read(table_name).drop(*KEYS)
+
+    def columns(self) -> DataFrame:
+        """The tables' column lists."""
+        return self._columns.read()
+
+    def declare(self, columns: DataFrame) -> DataFrame:
+        """Store the column lists on the first run and return the stored ones, so that all rows follow the same."""
+        return self.columns() if self._columns.exists() else self._columns.replace(columns)
+
+    def apply(self, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all stored rows of each record that ``changes`` brings further than it was.
+
+        Rows are partitioned by table name, with rejected changes in the quarantine partition. New rows
+        and the removal of obsolete ones are one write. How far each record has come, deletes included,
+        is recorded only afterwards, so a batch that stopped in between is applied again.
+        """
+        newest = save(self._progress.newer(as_entities(changes), CHANGE_ORDER))
+        keys = entity_keys(F.col("table_name"), composite_key(record_id(), "occurrence"))
+        fresh, obsolete = save(to_rows(newest.drop(*KEYS)).select(*keys, "*")), None
+        if self._rows.exists():
+            replaced = self._rows.read().join(newest.select(RECORD), RECORD, "left_semi")
+            obsolete = replaced.join(fresh.select(KEYS), KEYS, "left_anti")
+        self._rows.apply(fresh, obsolete)
+        self._progress.apply(newest.select(*KEYS, *CHANGE_ORDER))
 
 
 def keep_record_tables(feed: DataFrame, layouts: DataFrame, store: KeyedStore, run: Run) -> StreamingQuery:
-    """Keep typed base, child and history rows equal to what splitting the whole feed so far would give."""
-    places = save(destinations(layout_tables(layouts, *TYPE)))
+    """Keep typed base, child and history rows equal to what splitting the whole feed so far would give.
+
+    The layouts of the first run stay in force. Another dictionary version needs another store.
+    """
+    tables = StreamedTables(store)
+    places = tables.declare(destinations(layout_tables(layouts, *TYPE)))
 
     def to_rows(changes: DataFrame) -> DataFrame:
         return typed_rows(route(still_live(changes), places))
 
-    return run.start(feed, lambda batch: apply_changes(batch, to_rows, store))
-
-
-def stored_rows(store: KeyedStore, table_name: str | None = None) -> DataFrame:
-    """The current rows of all tables and the quarantine, or those of one table."""
-    return store[TABLE_ROWS].read(table_name).drop(*KEYS)
+    return run.start(feed, lambda batch: tables.apply(batch, to_rows))
 
 
 def _add_to_days(changes: DataFrame, table: KeyedTable) -> None:

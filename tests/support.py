@@ -107,7 +107,7 @@ def assert_matches_statement(spark, query, data_dir):
     with duckdb.connect() as database:
         for name in schemas.BY_TABLE:
             database.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir) / name}.parquet'")
-        expected = database.execute(statement_for(query)).to_arrow_table()
+        expected = database.sql(statement_for(query)).to_arrow_table()
     actual = query(spark, str(data_dir))
     assert actual.columns == expected.column_names
     assert expected.num_rows > 0

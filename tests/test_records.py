@@ -84,6 +84,7 @@ def test_exactly_the_mapped_values_come_back_from_the_tables(spark, any_size, ch
     twice_mapped = [*DICTIONARY, column("FIRST_N", "U", legacy_column_name="N")]
     stored = TableSet(spark, tmp_path)
     assembly.store_raw_tables(changes, layout_columns(table(spark, "data_dictionary", twice_mapped), 242), stored)
+    assert_rows(tables.read_typed_table(stored, "T_HIST").select("DATE_R", "F_TAG"), [(" ", "one")])
     assert_rows(
         assembly.rebuild_records(stored).select("record_key", "fields", "record_tag"),
         [
@@ -94,6 +95,20 @@ def test_exactly_the_mapped_values_come_back_from_the_tables(spark, any_size, ch
     )
 
 
+def test_typed_tables_give_their_valid_values_back_as_text(split):
+    rebuilt = assembly.rebuild_records(split).where(F.col("record_key") > 10).select(F.inline("fields"))
+    assert_rows(rebuilt, [("AMT", ["1.5"]), ("DATE", ["2024-02-29"]), ("N", ["1"])])
+
+
+def test_a_column_that_record_types_disagree_on_is_read_as_text(spark, tmp_path):
+    rows = [column("X", record_type=kind, sql_type=kind) for kind in ("decimal", "date")]
+    texts = {"0": "decimal", "100": "decimal", "2024-01-02": "date"}
+    records = [change(key, key, ("X", text), record_type=kind) for key, (text, kind) in enumerate(texts.items())]
+    target, layouts = TableSet(spark, tmp_path), layout_columns(table(spark, "data_dictionary", rows), 242)
+    tables.split_records(table(spark, "legacy_records", records), layouts, target)
+    assert_rows(tables.read_typed_table(target, "T").select("X"), zip(texts))
+
+
 def test_assembly_keeps_gaps_and_accounts_for_unplaceable_children(spark):
     base = spark.sql("VALUES (1), (2) AS t(record_key)")
     children = spark.sql(

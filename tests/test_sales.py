@@ -6,6 +6,7 @@ import pytest
 from recordferry.operators.nesting import flatten, nest
 from recordferry.plans.sales import loads, relations
 from recordferry.plans.sales.contract import HIERARCHY
+from recordferry.plans.sales.entities import keyed_orders
 from tests.support import assert_rows, inputs, line, order, table
 
 
@@ -59,6 +60,13 @@ def test_extracts_move_update_and_ignore_orders_and_can_be_replayed(spark, store
     assert loads.reconcile_orders(orders.read(), first.union(second)).count() == 0
 
 
+def test_a_newer_edit_leaves_an_order_under_one_customer_only(spark, store):
+    orders = store["orders"]
+    orders.upsert(keyed_orders(table(spark, "trade_orders", [order(1, customer, customer) for customer in (1, 2, 3)])))
+    assert_rows(loads.merge_order_extract(table(spark, "trade_orders", [order(1, 2, 9)]), orders), [("1", "moved")])
+    assert_rows(orders.read().select("partition_key", "row_key"), [("2", "1")])
+
+
 def test_documents_are_paged_in_key_order_and_keep_childless_parents(any_size, sales):
     documents = nest(relations.hierarchy_tables(sales), replace(HIERARCHY, page_size=2))
     lines = [(1, None, -2, Decimal("0.5")), (2, None, 7, None)]

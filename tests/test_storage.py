@@ -60,6 +60,21 @@ def test_any_series_of_writes_behaves_like_a_dictionary(store, entities, monkeyp
         assert len(table.folder.current()["folders"]) <= 3
 
 
+def test_an_empty_write_that_folds_change_sets_keeps_them(store, entities, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_CHANGE_SETS", 1)
+    for rows in ([("p", "1", 1), ("p", "2", 2)], [("p", "2", 3)], []):
+        store["t"].upsert(entities(*rows))
+    assert_rows(store["t"].read(), [("p", "1", 1), ("p", "2", 3)])
+
+
+def test_a_write_that_was_overtaken_fails_rather_than_undoing_the_other(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    folder.make_current(["winner"], based_on=0)
+    with pytest.raises(OSError, match="another job"):
+        folder.make_current(["loser"], based_on=0)
+    assert folder.current()["folders"] == ["winner"]
+
+
 def test_a_failed_or_unfinished_write_changes_nothing(store, entities, monkeypatch):
     table = store["t"]
     table.upsert(entities(("p", "1", 1)))

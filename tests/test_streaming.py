@@ -112,11 +112,14 @@ def test_streamed_tables_equal_a_split_of_the_whole_feed(spark, tmp_path, store,
     inbox.receive(*first)
     start().awaitTermination()
     inbox.receive(*second, *first)
-    stop_and_resume(start, records.TABLE_ROWS)
+    stop_and_resume(start, "warehouse_rows")
     whole = TableSet(spark, tmp_path / "whole")
     tables.split_records(table(spark, "legacy_records", first + second), layouts, whole)
-    assert_rows(records.stored_rows(store), whole.rows())
-    assert_rows(records.stored_rows(store, "T_REOCCUR").select("change_id", "occurrence"), [(11, 1), (5, 1), (5, 2)])
+    streamed = records.StreamedTables(store)
+    assert_rows(streamed.rows(), whole.rows())
+    repeating = tables.read_typed_table(streamed, "T_REOCCUR").select("record_key", "N")
+    assert_rows(repeating, [(1, "shrunk"), (5, "a"), (5, "b")])
+    assert_rows(tables.rejected_records(streamed).select("change_id"), [(14,)])
 
 
 def test_daily_counts_ignore_redeliveries_and_take_late_days(spark, tmp_path, store, run, stop_and_resume):
@@ -173,6 +176,6 @@ def test_messages_are_shredded_and_malformed_ones_set_aside(spark, tmp_path, sto
     (tmp_path / "queue" / "messages.txt").write_text("\n".join([sound, *malformed] * 2))
     queued = messages.arriving_messages(spark, str(tmp_path / "queue"))
     messages.shred_messages(queued, table(spark, "data_dictionary", DICTIONARY), 242, store, run).awaitTermination()
-    landed = records.stored_rows(store, "T_REOCCUR").select("occurrence", "cells.N")
+    landed = records.StreamedTables(store, records.STAGE).rows("T_REOCCUR").select("occurrence", "cells.N")
     assert_rows(landed, enumerate([" a&\nb ", "", None, "\x01", "null"], 1))
     assert_rows(store[messages.DEAD_LETTERS].read().select("message"), zip(malformed))
