@@ -41,6 +41,7 @@ OPTIONS = {
     "store": {"required": True, "help": "folder of the keyed store"},
     "output": {"required": True, "help": "folder to write to"},
     "tables": {"required": True, "help": "folder of tables that an earlier command wrote"},
+    "path": {"required": True, "help": "folder of one output or keyed table"},
     "folder": {"required": True, "help": "folder in which the files arrive"},
     "progress": {"required": True, "help": "folder in which the stream keeps its progress"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
@@ -215,6 +216,13 @@ def report(spark: SparkSession, args: Namespace) -> None:
     Dataset(spark, args.output).replace(query(spark, args.input)).show()
 
 
+@command("path")
+def list_unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the subfolders of an output or keyed table that replaced or unfinished writes left behind."""
+    for folder in Folder(spark, args.path).unused_folders():
+        print(folder)
+
+
 @command("folder", "store", "progress", "interval")
 def stream_orders(spark: SparkSession, args: Namespace) -> None:
     """Keep the stored orders current from arriving extracts."""

@@ -98,14 +98,16 @@ def publish_conversion_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_delete_versions(spark: SparkSession, data_dir: str, version: int = DEFAULT_VERSION) -> DataFrame:
     """Delete a version from a full store in each mode, and count what each deletion leaves."""
+    full = published_store(spark, data_dir, None, *VERSIONED_TABLES)
+    stores = {"exact": full, "from": full.copy_to(KeyedStore.scratch(spark), VERSIONED_TABLES)}
 
     def remaining(mode: str) -> DataFrame:
-        store = published_store(spark, data_dir, None, *VERSIONED_TABLES)
+        store = stores[mode]
         publishing.delete_version(store, version, mode)
         counts = publishing.entity_counts(store, [*VERSIONED_TABLES, VERSION_INDEX])
         return counts.select(F.lit(mode).alias("mode"), "*")
 
-    return union_all(side_by_side(spark, remaining, publishing.DELETE_MODES))
+    return union_all(side_by_side(spark, remaining, stores))
 
 
 def entity_prefix_scan(

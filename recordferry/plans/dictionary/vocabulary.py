@@ -20,8 +20,7 @@ BLANK_RECTYPE = "Blank Rectype"
 RECTYPE_COLUMN = "RECTYPE"
 
 RECORD_KEY = "RECORD_KEY"
-# Bookkeeping columns that exist only in the warehouse, and then all bookkeeping columns.
-UNSTAGED_COLUMNS = ("Distributed_KEY", "Modification_Count")
+# The columns that the load adds for its own bookkeeping.
 BOOKKEEPING_COLUMNS = (
     "Create_TS",
     "Modify_ID",
@@ -32,8 +31,11 @@ BOOKKEEPING_COLUMNS = (
     "SOURCEDELETED",
     "DTS_DTTMSP",
     "HASH",
-    *UNSTAGED_COLUMNS,
+    "Distributed_KEY",
+    "Modification_Count",
 )
+# Those of them that exist only in the warehouse.
+UNSTAGED_COLUMNS = ("Modification_Count", "Distributed_KEY")
 
 # What identifies a warehouse column within a version.
 COLUMN = ["file_source", "table_name", "column_name"]

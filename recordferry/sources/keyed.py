@@ -22,7 +22,7 @@ from recordferry.functions.keys import KEYS, PARTITION_KEY, ROW_KEY, in_prefix_r
 from recordferry.operators.dedupe import greatest_per_key
 from recordferry.operators.skew import join_lookup
 from recordferry.sources.datasets import BUCKET, WRITE, Dataset, Folder, bucket_of, default_buckets
-from recordferry.workspace import checkpoint, scratch_path
+from recordferry.workspace import checkpoint, scratch_path, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -219,3 +219,8 @@ class KeyedStore:
         report = LoadReport(name, rows_read, self[name].apply(entities))
         log.info("%s: read %d rows, wrote %d entities", *report)
         return report
+
+    def copy_to(self, other: KeyedStore, names: Sequence[str]) -> KeyedStore:
+        """Upsert the named tables into another store, for instance to try a deletion there, and return that store."""
+        side_by_side(self.spark, lambda name: other[name].apply(self[name].read()), names)
+        return other

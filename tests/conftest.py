@@ -15,6 +15,10 @@ LARGE_INPUT_SETTINGS = {
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--scale", default="sf0.01", help="the input folder under TEST_DATA_DIR that queries run on")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("tests", "local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "2g"})
@@ -28,8 +32,8 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+def data_dir(data_root, pytestconfig):
+    return str(data_root / pytestconfig.getoption("scale"))
 
 
 @pytest.fixture

@@ -133,7 +133,7 @@ def test_stage_tables_keep_deletes_and_raw_text(spark, changes, tmp_path):
     staging.land_records(changes, table(spark, "data_dictionary", DICTIONARY), 242, target)
     repeating = staging.read_stage_table(target, "T_REOCCUR").where("N IS NOT NULL")
     assert_rows(
-        repeating.select("F_RECORD_KEY", "occurrence", "source_deleted", "N"),
+        repeating.select("F_RECORD_KEY", "OCCNO", "SOURCEDELETED", "N"),
         [(BIG_KEY, 1, False, "1"), (BIG_KEY, 3, False, "x"), (4, 1, False, "1"), (6, 1, True, "1")],
     )
     assert "DATE_R" in staging.read_stage_table(target, "T").columns
