@@ -10,22 +10,49 @@ from recordferry.functions.names import HISTORY_SUFFIX
 from recordferry.operators.frames import union_all
 from recordferry.operators.similarity import similar_pairs, similarity_families
 from recordferry.operators.skew import join_lookup, salted_join
+from recordferry.plans.dictionary import entities
 from recordferry.plans.dictionary.entities import Release
 from recordferry.plans.dictionary.lookups import HISTORY_MATCH, offering_history, seeking_history
-from recordferry.plans.dictionary.publishing import TABLES
 from recordferry.plans.dictionary.vocabulary import COLUMN, holds_data
 from recordferry.workspace import save
 
 NEAR_COPY = 0.7
 
+CANDIDATES = {
+    "sources": entities.source_candidates,
+    "stage_entities": entities.stage_candidates,
+    "stage_single_table": entities.single_table_candidates,
+    "dw_sources": entities.warehouse_source_candidates,
+}
 
-def key_collisions(release: Release) -> DataFrame:
-    """The row keys that different candidates claim, and so lose all but one of them when published."""
 
-    def claims(name: str) -> DataFrame:
-        return TABLES[name].candidates(release).distinct().select(F.lit(name).alias("store_table"), ROW_KEY)
+def _warehouse_claims(release: Release) -> DataFrame:
+    """Each distinct warehouse column with its number of ``candidates``: history tables times program types.
+
+    The combinations are counted, never listed. Rows that differ only in how they spell a missing record
+    type make one column, which has the history tables of all those spellings.
+    """
+    rows = seeking_history(entities.warehouse_columns(release)).withColumn("history_table_name", F.lit(""))
+    identity = [*entities.warehouse_properties(release), "version_number", "history_file"]
+    columns = rows.groupBy(*identity, F.size("program_types").alias("types")).agg(
+        F.sort_array(F.collect_set("history_type")).alias("spellings")
+    )
+    match = [name for name in HISTORY_MATCH if name != "history_type"] + ["spellings"]
+    sought = columns.select(match).dropna().distinct().withColumn("history_type", F.explode("spellings"))
+    offered = offering_history(release.rows()).select(*HISTORY_MATCH, "table_name").distinct()
+    found = sought.join(offered, HISTORY_MATCH, "left").select(*match, "table_name").distinct()
+    counted = join_lookup(columns, found.groupBy(match).count(), match, "left", spread_by=[ROW_KEY])
+    return counted.withColumn("candidates", F.coalesce("count", F.lit(1)) * F.col("types"))
+
 
-    counted = union_all(map(claims, TABLES)).groupBy("store_table", ROW_KEY).agg(F.count("*").alias("candidate_count"))
+def key_collisions(release: Release) -> DataFrame:
+    """The row keys that different candidates claim, and so lose all but one of them when published."""
+    claims = {name: made(release).distinct().withColumn("candidates", F.lit(1)) for name, made in CANDIDATES.items()}
+    claims["dw_entities"] = _warehouse_claims(release)
+    stacked = union_all(
+        rows.select(F.lit(name).alias("store_table"), ROW_KEY, "candidates") for name, rows in claims.items()
+    )
+    counted = stacked.groupBy("store_table", ROW_KEY).agg(F.sum("candidates").alias("candidate_count"))
     return counted.where("candidate_count > 1")
 
 

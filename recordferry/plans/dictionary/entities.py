@@ -1,8 +1,7 @@
 """The keyed entities that describe a dictionary version.
 
-Row keys are coarser than dictionary rows, so several *candidates* can claim one key. Each table has a
-function for its candidates and one for its entities, which settles every key by a fixed rule. What is
-published therefore never depends on the order of the input.
+Row keys are coarser than dictionary rows, so several *candidates* can claim one key. Each table settles
+its keys by a fixed rule, so what is published never depends on the order of the input.
 """
 
 from __future__ import annotations
@@ -133,16 +132,16 @@ def single_table_entities(release: Release) -> DataFrame:
     return greatest_per_key(single_table_candidates(release), KEYS)
 
 
-def warehouse_candidates(release: Release, every_match: bool = True) -> DataFrame:
-    """The map from stage columns to warehouse columns.
-
-    Without ``every_match``, only the greatest history table and override of each row are joined. That
-    keeps the join one-to-one and loses no candidate that could win its key.
-    """
+def warehouse_columns(release: Release) -> DataFrame:
+    """The legacy dictionary rows with their group flags, conversion function and program type."""
     rows = lookups.with_group_flags(release.rows(LEGACY_SOURCE))
     rows = lookups.with_function_name(rows, release.tables["conversion_rules"])
-    rows = lookups.with_program_type(rows, release.tables["type_overrides"], every_match)
-    return lookups.with_history_table(rows, release.rows(), every_match).select(
+    return lookups.with_program_type(rows, release.tables["type_overrides"])
+
+
+def warehouse_properties(release: Release) -> list[Column | str]:
+    """The keys and properties of a warehouse entity, from a warehouse column with its history table."""
+    return [
         *warehouse_keys(release),
         "file_source",
         or_default(F.col("record_type"), NO_RECTYPE).alias("record_type"),
@@ -165,12 +164,16 @@ def warehouse_candidates(release: Release, every_match: bool = True) -> DataFram
         "decimal_places",
         "occurrence_flag",
         "java_data_type",
-    )
+    ]
 
 
 def warehouse_entities(release: Release) -> DataFrame:
-    """The greatest warehouse candidate of each key."""
-    return greatest_per_key(warehouse_candidates(release, every_match=False), KEYS)
+    """The map from stage columns to warehouse columns: the greatest candidate of each key.
+
+    Only a row's greatest history table and program type can win, so the others are never joined.
+    """
+    rows = lookups.with_history_table(warehouse_columns(release), among=release.rows())
+    return greatest_per_key(rows.select(warehouse_properties(release)), KEYS)
 
 
 def warehouse_source_candidates(release: Release) -> DataFrame:

@@ -15,7 +15,7 @@ from recordferry.operators.skew import join_lookup
 from recordferry.plans.dictionary.vocabulary import NO_RECTYPE, RECTYPE_COLUMN
 
 FILE_VERSION = ["version_number", "file_source"]
-HISTORY_MATCH = ["version_number", "_history_file", "column_name", "occurrence_flag", "_history_type"]
+HISTORY_MATCH = ["version_number", "history_file", "column_name", "occurrence_flag", "history_type"]
 # Columns that vary among the rows of a file.
 WITHIN_FILE = ["table_name", "column_name"]
 
@@ -32,26 +32,22 @@ def with_function_name(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return joined.withColumn("function_name", F.coalesce("function_name", F.lit(NO_RULE)))
 
 
-def with_program_type(rows: DataFrame, overrides: DataFrame, every_match: bool = False) -> DataFrame:
+def with_program_type(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     """Add ``java_data_type``: the column's override if it has one, else its declared type, in upper case.
 
-    Of conflicting overrides the greatest result counts; with ``every_match`` each gives a row.
+    Overrides can conflict. ``program_types`` lists their distinct results, of which the greatest counts.
     """
-    keys, override = ["file_source", "column_name"], F.upper("data_type")
-    if every_match:
-        choices = overrides.select(*keys, override.alias("_override"), override.isNull().alias("_untyped")).distinct()
-    else:
-        choices = overrides.groupBy(keys).agg(
-            F.max(override).alias("_override"), F.bool_or(override.isNull()).alias("_untyped")
-        )
-    declared = F.when(~F.col("_untyped").eqNullSafe(False), F.upper("sql_type"))
+    keys, declared = ["file_source", "column_name"], F.upper("sql_type")
+    choices = overrides.groupBy(keys).agg(F.collect_set(F.struct(F.upper("data_type").alias("name"))).alias("_choices"))
+    results = F.array_distinct(F.transform("_choices.name", lambda name: F.coalesce(name, declared)))
     joined = join_lookup(rows, choices, keys, "left", spread_by=WITHIN_FILE)
-    return joined.withColumn("java_data_type", F.greatest("_override", declared)).drop("_override", "_untyped")
+    typed = joined.withColumn("program_types", F.coalesce(results, F.array(declared))).drop("_choices")
+    return typed.withColumn("java_data_type", F.array_max("program_types"))
 
 
 def _with_history_match(rows: DataFrame, history_file: Column) -> DataFrame:
     # Null and empty record types are different here, unlike anywhere else.
-    return rows.withColumns({"_history_file": history_file, "_history_type": F.coalesce("record_type", F.lit("blank"))})
+    return rows.withColumns({"history_file": history_file, "history_type": F.coalesce("record_type", F.lit("blank"))})
 
 
 def seeking_history(rows: DataFrame) -> DataFrame:
@@ -65,16 +61,11 @@ def offering_history(rows: DataFrame) -> DataFrame:
     return _with_history_match(rows.where(F.col("is_history_table") == "Y"), F.col("file_source"))
 
 
-def with_history_table(rows: DataFrame, among: DataFrame, every_match: bool = False) -> DataFrame:
-    """Add ``history_table_name``, the table that keeps the column's history, found in ``among``.
-
-    Of several such tables the greatest counts; with ``every_match`` each gives a row.
-    """
-    offers = offering_history(among).select(*HISTORY_MATCH, F.col("table_name").alias("history_table_name"))
-    greatest = offers.groupBy(HISTORY_MATCH).agg(F.max("history_table_name").alias("history_table_name"))
-    tables = offers.distinct() if every_match else greatest
+def with_history_table(rows: DataFrame, among: DataFrame) -> DataFrame:
+    """Add ``history_table_name``: the greatest of the tables in ``among`` that keep the column's history."""
+    tables = offering_history(among).groupBy(HISTORY_MATCH).agg(F.max("table_name").alias("history_table_name"))
     joined = join_lookup(seeking_history(rows), tables, HISTORY_MATCH, "left", spread_by=["file_source", "table_name"])
-    return joined.drop("_history_file", "_history_type")
+    return joined.drop("history_file", "history_type")
 
 
 def with_repeating_flag(rows: DataFrame) -> DataFrame:

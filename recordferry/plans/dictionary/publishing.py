@@ -7,8 +7,7 @@ stored. A stopped run is therefore completed by running it again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,20 +23,12 @@ from recordferry.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
-
-class PublishedTable(NamedTuple):
-    """How the candidates and the entities of one keyed table are derived."""
-
-    candidates: Callable[[Release], DataFrame]
-    entities: Callable[[Release], DataFrame]
-
-
 TABLES = {
-    "sources": PublishedTable(entities.source_candidates, entities.sources),
-    "stage_entities": PublishedTable(entities.stage_candidates, entities.stage_entities),
-    "stage_single_table": PublishedTable(entities.single_table_candidates, entities.single_table_entities),
-    "dw_entities": PublishedTable(entities.warehouse_candidates, entities.warehouse_entities),
-    "dw_sources": PublishedTable(entities.warehouse_source_candidates, entities.warehouse_sources),
+    "sources": entities.sources,
+    "stage_entities": entities.stage_entities,
+    "stage_single_table": entities.single_table_entities,
+    "dw_entities": entities.warehouse_entities,
+    "dw_sources": entities.warehouse_sources,
 }
 # The tables whose row keys begin with the version, and all tables of a regular release.
 VERSIONED_TABLES = ("stage_entities", "dw_entities", "dw_sources")
@@ -51,7 +42,7 @@ def publish_tables(release: Release, store: KeyedStore, names: Sequence[str]) ->
     rows_read = release.rows().count()
     if not rows_read:
         log.warning("The dictionary has no rows of version %s", release.version)
-    return side_by_side(store.spark, lambda name: store.load(name, TABLES[name].entities(release), rows_read), names)
+    return side_by_side(store.spark, lambda name: store.load(name, TABLES[name](release), rows_read), names)
 
 
 def publish(release: Release, store: KeyedStore, names: Sequence[str] = RELEASE_TABLES) -> list[LoadReport]:

@@ -52,6 +52,14 @@ def test_conflicting_overrides_collide_and_the_greatest_result_wins(spark):
     assert_rows(entities.warehouse_entities(published).select("java_data_type"), [("VARCHAR",)])
 
 
+def test_collisions_count_every_combination_of_history_table_and_type_once(spark):
+    rows = [column("A", has_history_group="Y", record_type=none) for none in (None, "", "No Rectype")]
+    rows += [column("A", name, record_type=none, **HISTORY) for name, none in (("H", None), ("H", ""), ("I", ""))]
+    overrides = [{"file_source": "F", "column_name": "A", "data_type": name} for name in ("int", "varchar", None)]
+    collisions = audits.key_collisions(release(spark, *rows, type_overrides=overrides))
+    assert_rows(collisions.where("row_key = '242-F-T-001'"), [("dw_entities", "242-F-T-001", 3 * 2)])
+
+
 def test_a_backfill_equals_publishing_one_version_at_a_time(spark, store, tmp_path):
     rows = [column(name, version_number=version, sequence_number=ord(name)) for version in (99, 1000) for name in "AB"]
     publishing.publish(release(spark, *rows, version=None), store)
