@@ -42,9 +42,9 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join in which the facts of each hot key are spread over several tasks.
 
-    Only the lookup rows of hot keys are repeated. The salt is a hash of ``spread_by`` and of the input
-    partition, which spreads even exact copies. It depends on neither chance nor row order, so a
-    recomputed task sends every row where it went the first time.
+    Only the lookup rows of hot keys are repeated. The salt is a hash of ``spread_by`` plus the number of
+    the input partition, which spreads even exact copies. It depends on neither chance nor row order, so
+    a recomputed task sends every row where it went the first time.
     """
     hot = {} if is_small(lookup) else hot_keys(facts, on)
     if not hot:
@@ -55,7 +55,7 @@ def salted_join(
     def with_ways(side: DataFrame) -> DataFrame:
         return side.withColumn("_key", F.xxhash64(*on)).join(ways, "_key", "left").drop("_key")
 
-    salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts)
+    salt = F.pmod(F.pmod(F.hash(*spread_by), salts) + F.spark_partition_id(), salts)
     spread = with_ways(facts).withColumn("_salt", salt).drop("_ways")
     same_types = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in on})
     repeated = with_ways(same_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_ways")

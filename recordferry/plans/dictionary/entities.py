@@ -133,8 +133,8 @@ def single_table_entities(release: Release) -> DataFrame:
 
 
 def warehouse_columns(release: Release) -> DataFrame:
-    """The legacy dictionary rows with their group flags, conversion function and program type."""
-    rows = lookups.with_group_flags(release.rows(LEGACY_SOURCE))
+    """The distinct legacy dictionary rows with their group flags, conversion function and program type."""
+    rows = lookups.with_group_flags(release.rows(LEGACY_SOURCE).distinct())
     rows = lookups.with_function_name(rows, release.tables["conversion_rules"])
     return lookups.with_program_type(rows, release.tables["type_overrides"])
 

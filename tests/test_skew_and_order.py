@@ -78,6 +78,14 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, large_inputs, skewed):
     assert len({task for group, task in placed if group == "hot"}) > 1
 
 
+def test_exact_copies_are_joined_by_several_tasks_too(spark, large_inputs):
+    copies = spark.range(0, 800, numPartitions=8).select((F.col("id") < 0).alias("grp"))
+    joined = join_lookup(copies, literal_table(spark, [(False,)], "grp boolean"), ["grp"], spread_by=["grp"])
+    tasks = [row[0] for row in joined.select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 800
+    assert len(set(tasks)) > 1
+
+
 def test_a_lookup_of_unknown_size_is_measured_before_it_is_broadcast(spark):
     many = spark.range(3_000_000).withColumn("grp", F.col("id") % 3)
     joined = join_lookup(many, many.groupBy("grp").count(), ["grp"], spread_by=["id"])
