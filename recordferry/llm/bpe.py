@@ -6,7 +6,7 @@ executors map into memory. Only the remaining words are merged as they come, wit
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from recordferry.llm.arrays import (
     text_bytes,
     text_slices,
 )
-from recordferry.llm.documents import valid_text
+from recordferry.llm.documents import valid_text, with_results
 from recordferry.llm.lexicon import Lexicon, compile_lexicon
 from recordferry.llm.merges import Merger
 from recordferry.llm.parcels import save_and_release
@@ -97,6 +97,13 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets, ids[ranges(starts[uses], lengths[uses])])
 
 
+def _task_encoder(docs: DataFrame, vocabulary: Vocabulary, lexicon_path: str | None) -> Callable[[], Encoder]:
+    """Have every executor fetch the lexicon once, and return what a task calls to map it."""
+    lexicon_path = lexicon_path or build_lexicon(docs, vocabulary)
+    docs.sparkSession.sparkContext.addFile(lexicon_path)
+    return lambda: Encoder(vocabulary, Lexicon.map_file(SparkFiles.get(lexicon_path.rpartition("/")[2])))
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, lexicon_path: str | None = None) -> DataFrame:
     """Add ``token_ids``, equal to what the tokenizers library gives without added special tokens.
 
@@ -107,19 +114,32 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, lexicon_path: str
     padded, however long a text or word. Each row is encoded alone, so ids, repeats and order do not matter.
     An empty table gives an empty table, and other columns are kept as ``documents`` describes.
     """
-    lexicon_path = lexicon_path or build_lexicon(docs, vocabulary)
-    docs.sparkSession.sparkContext.addFile(lexicon_path)
-    file_name = lexicon_path.rpartition("/")[2]
+    open_encoder = _task_encoder(docs, vocabulary, lexicon_path)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary, Lexicon.map_file(SparkFiles.get(file_name)))
+        encoder = open_encoder()
         for texts in batches:
-            yield pa.concat_arrays([encoder(texts[rows]) for rows in text_slices(texts, 2 * SLICE_BYTES)])
+            yield from (encoder(texts[rows]) for rows in text_slices(texts))
 
     return docs.withColumn("token_ids", encode(valid_text()))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, lexicon_path: str | None = None) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one Python worker per task instead of two."""
+    open_encoder, names = _task_encoder(docs, vocabulary, lexicon_path), ["token_ids", "decoded"]
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = open_encoder()
+        for texts in batches:
+            for rows in text_slices(texts):
+                id_lists = encoder(texts[rows])
+                yield pa.StructArray.from_arrays([id_lists, _decoded(id_lists, vocabulary.tokens)], names)
+
+    return with_results(docs, round_trip(valid_text()), lambda found: {name: found[name] for name in names})
+
+
 def _decoded(id_lists: pa.Array, tokens: pa.Array) -> pa.Array:
     ids = id_lists.flatten().fill_null(-1).to_numpy()
     data, token_offsets = text_bytes(tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))))

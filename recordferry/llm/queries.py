@@ -106,9 +106,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again."""
-    vocabulary = Vocabulary.load()
-    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), Vocabulary.load()).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
