@@ -3,57 +3,71 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from recordferry.operators.frames import broadcast_limit, is_small, literal_table, task_slots
+from recordferry.operators.frames import broadcast_limit, is_small, task_slots
 from recordferry.workspace import checkpoint, measuring
 
 # Lookup rows get repeated, so no join may return the unmatched ones.
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
-# Any key beyond this many hotter ones holds under a thousandth of the rows.
-TRACKED_KEYS = 1024
 # Hot keys are cut into pieces smaller than a task's share, since several may hash to one task.
 PIECES_PER_TASK = 4
-# Spark's broadcast limit is meant for compressed files. The same rows as JSON text are about this much larger.
-TEXT_EXPANSION = 10
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each key that would overfill a task: its ``xxhash64`` and the number of tasks it needs.
 
-    This reads only the key columns, counts them map-side and returns at most ``TRACKED_KEYS`` entries.
+    This reads only the key columns and counts them map-side. A hot key holds more than one piece's share
+    of the rows, so there are fewer hot keys than pieces and none is missed.
     """
-    totals = Observation()
+    totals, pieces = Observation(), PIECES_PER_TASK * task_slots(rows.sparkSession)
     counts = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("size"))
-    largest = counts.observe(totals, F.sum("size").alias("rows")).orderBy(F.desc("size")).limit(TRACKED_KEYS).collect()
+    largest = counts.observe(totals, F.sum("size").alias("rows")).orderBy(F.desc("size")).limit(pieces).collect()
     if not largest:
         return {}
-    fair_share = math.ceil(totals.get["rows"] / (PIECES_PER_TASK * task_slots(rows.sparkSession)))
+    fair_share = math.ceil(totals.get["rows"] / pieces)
     return {key: math.ceil(size / fair_share) for key, size in largest if size > fair_share}
 
 
+def _ways(key_hash: str, hot: dict[int, int]) -> Column:
+    """How many salts a key gets. Rounding up to a power of two leaves a few set lookups per row, and no join."""
+    by_ways = defaultdict(list)
+    for key, tasks in hot.items():
+        by_ways[1 << (tasks - 1).bit_length()].append(f"{key}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {ways}" for ways, keys in by_ways.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType, spread_by: Sequence[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: JoinType,
+    spread_by: Sequence[str],
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which the facts of each hot key are spread over several tasks.
 
     Only the lookup rows of hot keys are repeated. The salt is a hash of ``spread_by`` plus the number of
     the input partition, which spreads even exact copies. It depends on neither chance nor row order, so
     a recomputed task sends every row where it went the first time.
+
+    Hot keys are counted in the facts. Where those are costly to compute, ``keys_from`` names a cheaper table
+    with the same keys, such as the stored rows that a chain of joins starts from.
     """
-    hot = {} if is_small(lookup) else hot_keys(facts, on)
+    hot = {} if is_small(lookup) else hot_keys(facts if keys_from is None else keys_from, on)
     if not hot:
         return facts.join(lookup, list(on), how)
-    ways = F.broadcast(literal_table(facts.sparkSession, hot.items(), "_key bigint, _ways int"))
-    salts = F.coalesce("_ways", F.lit(1))
+    salts = F.col("_ways")
 
     def with_ways(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*on)).join(ways, "_key", "left").drop("_key")
+        return side.withColumn("_key", F.xxhash64(*on)).withColumn("_ways", _ways("_key", hot)).drop("_key")
 
     salt = F.pmod(F.pmod(F.hash(*spread_by), salts) + F.spark_partition_id(), salts)
     spread = with_ways(facts).withColumn("_salt", salt).drop("_ways")
@@ -63,17 +77,23 @@ def salted_join(
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner", *, spread_by: Sequence[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: JoinType = "inner",
+    *,
+    spread_by: Sequence[str],
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a lookup with few rows per key that may be any size.
 
     A lookup that Spark already knows to be small is left to the planner. Any other is computed once
-    and measured: within the session's broadcast limit it is broadcast, beyond it the join is salted.
-    ``spread_by`` names fact columns that vary within a key.
+    and measured as text: within the session's broadcast limit it is broadcast, beyond it the join is
+    salted. ``spread_by`` names fact columns that vary within a key.
     """
     if is_small(lookup):
         return facts.join(lookup, list(on), how)
-    lookup, size = measuring(checkpoint, lookup, F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))
-    if (size or 0) <= TEXT_EXPANSION * broadcast_limit(facts.sparkSession):
+    lookup, size = measuring(checkpoint, lookup, F.sum(F.octet_length(F.struct(*lookup.columns).cast("string"))))
+    if (size or 0) <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how, spread_by)
+    return salted_join(facts, lookup, on, how, spread_by, keys_from)
