@@ -9,6 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from recordferry.functions.lists import equal_runs, find_sorted, let
+
+# Up to this many pairs or names, one scan per name is faster than sorting. Both ways give the same lists.
+FEW = 48
+
 
 def field_names(pairs: Column) -> Column:
     """The distinct names among a record's pairs. Null pairs and null names belong to no field."""
@@ -20,12 +25,32 @@ def field_values(pairs: Column, name: Column) -> Column:
     return F.coalesce(F.filter(pairs, lambda pair: pair["name"] == name)["value"], F.array())
 
 
+def _sorted_fields(pairs: Column) -> Column:
+    def numbered(pair: Column, index: Column) -> Column:
+        return F.struct(pair["name"].alias("name"), index.alias("index"), pair["value"].alias("value"))
+
+    named = F.filter(F.transform(pairs, numbered), lambda pair: pair["name"].isNotNull())
+    runs = equal_runs(F.sort_array(named), "name")
+    return F.transform(runs, lambda run: F.struct(run[0]["name"].alias("name"), run["value"].alias("values")))
+
+
+def values_by_name(pairs: Column, names: Column) -> Column:
+    """``field_values`` for each of a list of names. A wide record is sorted once instead of scanned for each."""
+
+    def look_up(fields: Column) -> Column:
+        return F.transform(names, lambda name: F.coalesce(find_sorted(fields, "name", name)["values"], F.array()))
+
+    scanned = F.transform(names, lambda name: field_values(pairs, name))
+    return F.when((F.size(pairs) > FEW) & (F.size(names) > FEW), let(_sorted_fields(pairs), look_up)).otherwise(scanned)
+
+
 def grouped_fields(pairs: Column) -> Column:
     """The record's fields, each as a struct of ``field_name`` and ``field_values``."""
-    return F.transform(
-        field_names(pairs),
-        lambda name: F.struct(name.alias("field_name"), field_values(pairs, name).alias("field_values")),
-    )
+
+    def field(name: Column, values: Column) -> Column:
+        return F.struct(name.alias("field_name"), values.alias("field_values"))
+
+    return let(field_names(pairs), lambda names: F.zip_with(names, values_by_name(pairs, names), field))
 
 
 def get_occurrence(values: Column, occurrence: Column | int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from recordferry.functions.occurrences import field_values, get_occurrence, lined_up, longest, set_occurrence
+from recordferry.functions.occurrences import get_occurrence, lined_up, longest, set_occurrence, values_by_name
 from recordferry.operators.skew import join_lookup
 from recordferry.plans.records.feed import CHILD_AUDIT, RECORD
 from recordferry.plans.records.layouts import DESTINATION, LAYOUT, NO_LAYOUT, ROUTED, data_columns, layout_tables
@@ -33,14 +33,19 @@ ROW_HEADER = [
 ]
 
 
-def column_occurrences(records: DataFrame, columns: DataFrame, *attributes: str) -> DataFrame:
-    """One row per record, data column and ``occurrence`` of its field, with the ``raw_value`` and ``attributes``."""
+def _column_fields() -> Column:
+    return values_by_name(F.col("field_pairs"), F.col("columns.field_name"))
+
 
-    def with_values(column: Column) -> Column:
-        return column.withField("values", field_values(F.col("field_pairs"), column["field_name"]))
+def filled_columns() -> Column:
+    """A placed record's ``columns``, each with all ``values`` of its field."""
+    return F.zip_with("columns", _column_fields(), lambda column, values: column.withField("values", values))
 
+
+def column_occurrences(records: DataFrame, columns: DataFrame, *attributes: str) -> DataFrame:
+    """One row per record, data column and ``occurrence`` of its field, with the ``raw_value`` and ``attributes``."""
     placed = join_lookup(records, layout_tables(columns, *attributes), LAYOUT, spread_by=["change_id"])
-    filled = placed.select("*", F.inline(F.transform("columns", with_values))).drop("columns", "field_pairs")
+    filled = placed.select("*", F.inline(filled_columns())).drop("columns", "field_pairs")
     values = filled.select("*", F.posexplode("values").alias("index", "raw_value"))
     return values.withColumn("occurrence", F.col("index") + 1).drop("index", "values")
 
@@ -59,13 +64,12 @@ def route(records: DataFrame, destinations: DataFrame, on: Sequence[str] = DESTI
 
 def table_rows(placed: DataFrame) -> DataFrame:
     """Rows of ``column_values`` for each record and table: one for a base table, one per occurrence for a child."""
-    fields = F.transform("columns", lambda column: field_values(F.col("field_pairs"), column["field_name"]))
     count = F.when(F.col("is_child"), longest(F.col("fields"))).otherwise(1)
     rows = F.posexplode(lined_up(F.col("fields"), count)).alias("index", "column_values")
     unplaced_pairs = F.when(F.col("table_name") == QUARANTINE, F.col("field_pairs"))
     base_count = F.when(~F.col("is_child"), F.col("modification_count"))
     return (
-        placed.withColumn("fields", fields)
+        placed.withColumn("fields", _column_fields())
         .withColumns({"field_pairs": unplaced_pairs, "modification_count": base_count})
         .select("*", rows)
         .withColumn("occurrence", F.col("index") + 1)
@@ -98,10 +102,11 @@ def child_rows(records: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def edit_occurrences(records: DataFrame, layouts: DataFrame, read_at: int, write_at: int, value: str) -> DataFrame:
     """For every repeating field of every record's layout: one occurrence, and all after replacing another."""
-    repeating = data_columns(layouts).where("is_child").select(*LAYOUT, "field_name").dropna().distinct()
-    fields = join_lookup(records, repeating, LAYOUT, spread_by=["change_id"])
+    named = data_columns(layouts).where("is_child AND field_name IS NOT NULL")
+    repeating = named.groupBy(LAYOUT).agg(F.collect_set(F.struct("field_name")).alias("columns"))
+    placed = join_lookup(records, repeating, LAYOUT, spread_by=["change_id"])
     values = F.col("values")
-    return fields.withColumn("values", field_values(F.col("field_pairs"), F.col("field_name"))).select(
+    return placed.select(*RECORD, F.inline(filled_columns())).select(
         *RECORD,
         "field_name",
         get_occurrence(values, read_at).alias("read_value"),

@@ -84,8 +84,7 @@ def migrate_record_values(
 ) -> DataFrame:
     """Decode, convert, type and store all values, and account per column for those lost on the way."""
     target, rules = _table_set(spark), read_table(spark, data_dir, "conversion_rules")
-    tables.migrate_records(_feed(spark, data_dir), _layouts(spark, data_dir), rules, conversions, target)
-    return tables.value_counts(target)
+    return tables.migrate_records(_feed(spark, data_dir), _layouts(spark, data_dir), rules, conversions, target)
 
 
 def load_typed_table(

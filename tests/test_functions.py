@@ -140,3 +140,16 @@ def test_gaps_between_occurrences_become_nulls(apply):
     entries = [[(1,), (2,)], [(2,), (5,)], []]
     placed = apply(lambda some: occurrences.with_gaps(some)["occurrence"], entries, "array<struct<occurrence: int>>")
     assert placed == [[1, 2], [None, 2, None, None, 5], []]
+
+
+@pytest.mark.parametrize("width", [1, 49, 64, 65, 300])
+def test_wide_records_give_the_same_fields_as_a_scan(apply, width):
+    pairs = [None, (None, "stray")] * 30 + [(f"F{n * 7 % width}", str(n) if n % 5 else None) for n in range(2 * width)]
+    names = [None, "", "absent", "F0", *(f"F{n}" for n in range(width + 60))]
+
+    def fields(column):
+        return occurrences.values_by_name(column, F.lit(names))
+
+    scanned = [[pair[1] for pair in pairs if pair and name is not None and pair[0] == name] for name in names]
+    found = apply(fields, [pairs, pairs[:60], None], "array<struct<name: string, value: string>>")
+    assert found == [scanned, [[]] * len(names), [[]] * len(names)]

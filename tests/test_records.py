@@ -152,8 +152,13 @@ def test_callers_supply_conversions_and_a_strict_run_needs_them_all(spark, tmp_p
 
     target = TableSet(spark, tmp_path)
     for conversions, counts in ((STANDARD_CONVERSIONS, (4, 1, 3, 0, 0, 0)), ({"Flip": F.reverse}, (4, 1, 0, 1, 1, 1))):
-        tables.migrate_records(changes, layouts, rules, conversions, target)
-        assert_rows(tables.value_counts(target), [("F", "T_REOCCUR", "N", *counts)])
+        counted = tables.migrate_records(changes, layouts, rules, conversions, target)
+        assert_rows(counted, [("F", "T_REOCCUR", "N", *counts)])
+    # A layout without a base table takes no record, although the values are counted.
+    assert_rows(target.rows().select("table_name", "status"), [("", "no_layout")])
+
+    layouts = layout_columns(table(spark, "data_dictionary", [*rows, column("A")]), 242)
+    assert_rows(tables.migrate_records(changes, layouts, rules, conversions, target), counted)
     assert_rows(tables.read_typed_table(target, "T_REOCCUR").select("N").dropna(), [(12,)])
     failed = tables.failed_values(target).select("reason", "raw_value")
     assert_rows(failed, [("invalid_value", "eA=="), ("bad_encoding", "?")])
