@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordferry.operators.frames import union_all
 from recordferry.operators.skew import salted_join
-from recordferry.workspace import checkpoint, measuring, save
-
-TASK_EDGE_LIMIT = 50_000
+from recordferry.workspace import measuring, save
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -71,51 +67,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _depths_in_task(edges: pa.Table) -> pa.Table:
-    children, waiting = defaultdict(list), defaultdict(int)
-    for child, parent in zip(edges["child"].to_pylist(), edges["parent"].to_pylist()):
-        children[parent].append(child)
-        waiting[child] += 1
-    nodes = [node for node in children if node not in waiting]
-    depths = [0] * len(nodes)
-    for node, depth in zip(nodes, depths):
-        for child in children[node]:
-            waiting[child] -= 1
-            if not waiting[child]:
-                nodes.append(child)
-                depths.append(depth + 1)
-    graph = pa.repeat(edges["graph"][0], len(nodes))
-    return pa.table({"graph": graph, "node": pa.array(nodes, graph.type), "depth": pa.array(depths, pa.int32())})
-
-
-def _depths_by_peeling(edges: DataFrame) -> DataFrame:
-    """Take off the nodes without a remaining parent, one level per pass."""
-    ends = edges.select("graph", F.col("parent").alias("child"), F.lit(None).cast("string").alias("parent"))
-    # Every node also has a row without a parent, so that it is still there once its edges are gone.
-    markers = ends.unionByName(edges.withColumn("parent", F.lit(None).cast("string"))).distinct()
-    remaining, levels = edges.unionByName(markers), []
-    while True:
-        parentless = remaining.groupBy("graph", "child").agg(F.count("parent").alias("parents")).where("parents = 0")
-        free, found = measuring(save, parentless.select("graph", "child"), F.count("*"))
-        levels.append(free.select("graph", F.col("child").alias("node"), F.lit(len(levels)).alias("depth")))
-        if not found:
-            return union_all(levels)
-        blocked = remaining.withColumn("blocker", F.coalesce("parent", "child"))
-        freed = free.withColumnRenamed("child", "blocker")
-        rest = salted_join(blocked, freed, ["graph", "blocker"], "left_anti", ["child"])
-        remaining = save(rest.drop("blocker").hint("rebalance"))
-
-
-def dependency_depths(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def dependency_depths(edges: DataFrame) -> DataFrame:
     """For many graphs of ``graph``, ``child`` and ``parent``: each ``node`` with its longest path to a root.
 
-    Nodes on or below a cycle have no ``depth`` and are left out. Graphs are counted first: each one of
-    at most ``task_edge_limit`` edges is sorted inside a task, and larger ones are peeled by joins.
+    Nodes on or below a cycle have no ``depth`` and are left out. The edges are saved once. Each node counts
+    the parents it is still waiting for, and a pass settles one level of all graphs (Kahn, 1962).
     """
-    edges = checkpoint(edges.select("graph", "child", "parent"))
-    sizes = edges.groupBy("graph").count()
-    oversized = sizes.where(F.col("count") > task_edge_limit).select("graph")
-    large, large_count = measuring(checkpoint, oversized, F.count("*"))
-    small = edges.join(large, "graph", "left_anti") if large_count else edges
-    depths = small.groupBy("graph").applyInArrow(_depths_in_task, "graph string, node string, depth int")
-    return depths.unionByName(_depths_by_peeling(edges.join(large, "graph", "left_semi"))) if large_count else depths
+    edges, key = save(edges.select("graph", "child", F.col("parent").alias("node"))), ["graph", "node"]
+    waiting = F.col("waiting")
+
+    def children(links: DataFrame, change: int) -> DataFrame:
+        return links.select("graph", F.col("child").alias("node"), F.lit(change).alias("waiting"))
+
+    nodes = edges.select(*key, F.lit(0).alias("waiting"), F.lit(None).cast("int").alias("depth"))
+    changes = children(edges, 1)
+    for level in count():
+        merged = nodes.unionByName(changes, allowMissingColumns=True).groupBy(key)
+        counted = merged.agg(F.sum(waiting).alias("waiting"), F.max("depth").alias("depth"))
+        placed = counted.withColumn("depth", F.coalesce("depth", F.when(waiting == 0, level)))
+        nodes, settled = measuring(save, placed, F.count_if(F.col("depth") == level))
+        if not settled:
+            return nodes.where(waiting == 0).drop("waiting")
+        newest = nodes.where(F.col("depth") == level).select(key)
+        changes = children(salted_join(edges, newest, key, "left_semi", ["child"]), -1)

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from recordferry.operators.dedupe import KEY_HASH, hash_first
 from recordferry.operators.frames import literal_table
 from recordferry.operators.ordering import number_rows
-from recordferry.workspace import checkpoint, measuring
+from recordferry.workspace import measuring, save
 
 HASH_CELLS = 16_384
-SAMPLE_KEYS = 200_000
-DRAWS = 2**40
 
 
 def heavy_values(values: DataFrame, share: float) -> DataFrame:
@@ -32,20 +30,13 @@ def heavy_values(values: DataFrame, share: float) -> DataFrame:
     return counted.where(F.col("count") >= F.col("needed")).select("series", "value", F.col("count").alias("rows"))
 
 
-def range_boundaries(rows: DataFrame, key: str, ranges: int, sample_keys: int = SAMPLE_KEYS) -> DataFrame:
-    """The keys that cut the distinct values of ``key`` into ``ranges`` nearly even ranges.
-
-    Keys are drawn by their hash, so a repeated key is no likelier than any other and only the drawn
-    keys are shuffled. With the default sample a boundary is off by about a thousandth of the keys, and
-    with fewer keys than that it is exact.
-    """
-    keys = rows.select(F.col(key).alias("boundary_key")).where(F.col("boundary_key").isNotNull())
-    estimate = keys.agg(F.approx_count_distinct("boundary_key")).first()[0]
-    is_drawn = F.pmod(F.xxhash64("boundary_key"), F.lit(DRAWS)) < DRAWS * min(1, sample_keys / max(estimate, 1))
-    drawn, size = measuring(checkpoint, keys.where(is_drawn).distinct(), F.count("*"))
+def range_boundaries(rows: DataFrame, key: str, ranges: int) -> DataFrame:
+    """The keys that cut the distinct values of ``key`` into ``ranges`` ranges, as even as their number allows."""
+    present = rows.select(F.col(key).alias("boundary_key")).where(F.col("boundary_key").isNotNull())
+    keys, size = measuring(save, present.distinct(), F.count("*"))
     places = [(number, -(-number * size // ranges)) for number in range(1, ranges)]
     wanted = literal_table(rows.sparkSession, places, "boundary_number int, position bigint")
-    boundaries = number_rows(drawn, ["boundary_key"]).join(F.broadcast(wanted), "position")
+    boundaries = number_rows(keys, ["boundary_key"]).join(F.broadcast(wanted), "position")
     return boundaries.select("boundary_number", "boundary_key")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordferry.functions import names
 from recordferry.operators.compare import Side, differences
-from recordferry.operators.graphs import TASK_EDGE_LIMIT, dependency_depths
+from recordferry.operators.graphs import dependency_depths
 from recordferry.operators.skew import salted_join
 from recordferry.plans.catalog.contract import TABLE, cleaned, table_columns
 from recordferry.workspace import save
@@ -49,7 +49,7 @@ def _tables_by_kind(catalog: DataFrame) -> DataFrame:
     return tables.withColumns({"node": F.to_json(F.struct("schema_name", "table_name")), "kind": kind})
 
 
-def load_levels(catalog: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def load_levels(catalog: DataFrame) -> DataFrame:
     """Each table's number of parents and its ``load_level``, which is null on or below a cycle.
 
     A parent is another table of the database whose identity column shares its name with a plain column
@@ -69,7 +69,7 @@ def load_levels(catalog: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> D
     )
     memberships = tables.where(F.size("keys") > 0).select("database_name", "kind", "node")
     edges = links.drop("parents").union(memberships).toDF("graph", "child", "parent")
-    depths = dependency_depths(edges, task_edge_limit).withColumnRenamed("graph", "database_name")
+    depths = dependency_depths(edges).withColumnRenamed("graph", "database_name")
     table = ["database_name", "node"]
     counts = links.groupBy(table).agg(F.sum("parents").cast("int").alias("parent_count"))
     level = F.when(F.col("parent_count").isNull(), 0).otherwise((F.col("depth") / 2).cast("int"))

@@ -44,11 +44,10 @@ def test_components_of_a_shuffled_path_and_random_edges(spark):
     assert_rows(components, [(node, label) for node, label in labels.items() if node != label])
 
 
-@pytest.mark.parametrize("task_edge_limit", [100, 2])
-def test_depth_is_the_longest_path_and_cycles_have_none(spark, task_edge_limit):
+def test_depth_is_the_longest_path_and_cycles_have_none(spark, any_size):
     edges = [("x", *pair) for pair in ("ba", "cb", "ca", "dc", "da", "pq", "qp", "rp", "ra")] + [("y", "a", "b")]
     graphs = literal_table(spark, edges, "graph string, child string, parent string")
-    depths = dependency_depths(graphs, task_edge_limit)
+    depths = dependency_depths(graphs)
     assert_rows(depths, [("x", "a", 0), ("x", "b", 1), ("x", "c", 2), ("x", "d", 3), ("y", "b", 0), ("y", "a", 1)])
 
 

@@ -42,7 +42,7 @@ def test_heavy_values_are_counted_exactly(spark):
 def test_boundaries_ignore_repeats_even_when_sampling(spark):
     keys = [f"k{number}" for number in range(60_000)] + ["k7"] * 30_000
     rows = literal_table(spark, zip(keys + [None]), "key string")
-    assert_even(range_boundaries(rows, "key", 16, sample_keys=30_000), keys, tolerance=0.01)
+    assert_even(range_boundaries(rows, "key", 16), keys, tolerance=0)
 
 
 def test_few_keys_repeat_as_boundaries_and_none_give_none(spark):
