@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, TimestampNTZType, TimestampType
 
 from recordferry.functions.typed_values import ColumnType, canonical_text, is_invalid
 from recordferry.operators.ordering import number_rows
@@ -23,7 +24,7 @@ CONTRACT_SCHEMA = """
 
 # Integer types by their length in bytes. One byte is unsigned, so it needs a smallint.
 INTEGER_TYPES = {1: "smallint", 2: "smallint", 4: "int", 8: "bigint"}
-# Contract types that are not converted from text.
+# Contract types that no dictionary type stands for.
 OPAQUE_TYPES = {
     "boolean": "boolean",
     "bit": "boolean",
@@ -32,9 +33,24 @@ OPAQUE_TYPES = {
     "geography": "binary",
     "hierarchyid": "binary",
 }
+# Catalog types that contracts pass through. Case matters, because "Float" is the contract's label for money.
+FLOATING_TYPES = ("FLOAT", "REAL")
+GUID = r"(?i)\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
+FLOATING_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 RUN_TIME_DEFAULTS = ("GETDATE()", "SYSDATETIME()")
 
 
+def _spelling(value: Column, actual_type: DataType, wanted: str) -> Column:
+    """A value as the text that is typed, without what only its old type added: an exponent, ``.0`` or midnight."""
+    text = value.cast("string")
+    if isinstance(actual_type, FractionalType) and wanted not in ("string", "double"):
+        exact = text.try_cast("decimal(38,18)")
+        return F.regexp_replace(F.when(exact == value, exact.try_cast("string")).otherwise(text), r"\.0+\z", "")
+    if isinstance(actual_type, TimestampType | TimestampNTZType) and wanted == "date":
+        return F.regexp_replace(text, r" 00:00:00\z", "")
+    return text
+
+
 class Attribute(NamedTuple):
     """One row of a contract. Catalog and stage contracts lack the last fields, which then don't apply."""
 
@@ -62,8 +78,26 @@ class Attribute(NamedTuple):
 
     def spark_type(self) -> str:
         """The Spark type of the attribute's values."""
+        if self.data_type in FLOATING_TYPES:
+            return "double"
         return OPAQUE_TYPES.get(self.data_type.lower()) or self.column_type().spark_type()
 
+    def typed(self, value: Column, actual_type: DataType) -> Column:
+        """A value in the attribute's type; null if it is blank or does not fit. Nothing is rounded."""
+        wanted, name = self.spark_type(), self.data_type.lower()
+        text = _spelling(value, actual_type, wanted)
+        if wanted == actual_type.simpleString() and name != "time":
+            typed = value
+        elif wanted == "double":
+            typed = F.when(F.trim(text).rlike(FLOATING_NUMBER), text.try_cast(wanted))
+        elif wanted in OPAQUE_TYPES.values():
+            typed = text.try_cast(wanted)
+        else:
+            typed = canonical_text(text, self.column_type().spec()).try_cast(wanted)
+        if name == "guid":
+            return F.when(F.trim(typed).rlike(GUID), F.trim(typed))
+        return F.when(typed.between(0, 255), typed) if (name, self.length) == ("integer", 1) else typed
+
     def text_limit(self) -> int | None:
         """The most characters a text may have: the precision if there is one, else the length."""
         limit = self.precision or self.length or 0
@@ -80,6 +114,10 @@ class Attribute(NamedTuple):
         """Whether values come from an identity or a sequence."""
         return self.identity_seed is not None or self.default().upper().startswith("NEXT VALUE FOR")
 
+    def counter(self) -> tuple[int, int]:
+        """The first value and the step of a counted attribute."""
+        return 1 if self.identity_seed is None else self.identity_seed, self.identity_step or 1
+
 
 def attributes_of(contract: DataFrame, item: str) -> list[Attribute]:
     """One item's attributes in order. This fetches a column list, never data."""
@@ -95,17 +133,16 @@ def attributes_of(contract: DataFrame, item: str) -> list[Attribute]:
 
 def _checks(rows: DataFrame, attribute: Attribute) -> dict[str, Column]:
     """The conditions under which a value breaks its attribute, by the name of the violation."""
-    actual_type = dict(rows.dtypes).get(attribute.attribute)
-    if actual_type is None:
+    if attribute.attribute not in rows.columns:
         return {"missing": F.lit(True)} if attribute.required else {}
     value, checks = F.col(f"`{attribute.attribute}`"), {}
     if attribute.required:
         checks["missing"] = value.isNull()
     if attribute.text_limit():
         checks["too_long"] = F.length(value.cast("string")) > attribute.text_limit()
-    if actual_type != attribute.spark_type() or attribute.data_type.lower() == "time":
-        text = value.cast("string")
-        checks["wrong_type"] = is_invalid(text, canonical_text(text, attribute.column_type().spec()))
+    typed = attribute.typed(value, rows.schema[attribute.attribute].dataType)
+    if typed is not value:
+        checks["wrong_type"] = is_invalid(value.cast("string"), typed)
     return checks
 
 
@@ -141,11 +178,21 @@ def _name_based_uuid(name: Column) -> Column:
     return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
 
 
+def _with_counter_continued(rows: DataFrame, attribute: Attribute, order_by: Sequence[str]) -> DataFrame:
+    """Number the nulls of a counted column, from its seed or past the furthest value in use."""
+    value, (seed, step) = F.col(f"`{attribute.attribute}`"), attribute.counter()
+    furthest = rows.agg((F.max if step > 0 else F.min)(value.try_cast("bigint"))).first()[0]
+    used_steps = 0 if furthest is None else max((furthest - seed) // step + 1, 0)
+    numbered = number_rows(rows.where(value.isNull()), order_by, name="_position")
+    counted = (seed + (used_steps + F.col("_position") - 1) * step).cast(rows.schema[attribute.attribute].dataType)
+    return rows.where(value.isNotNull()).union(numbered.withColumn(attribute.attribute, counted).drop("_position"))
+
+
 def _default_value(attribute: Attribute, run_time: datetime, run_id: str) -> Column:
     default, position = attribute.default(), F.col("_position")
     if attribute.is_counted():
-        seed = 1 if attribute.identity_seed is None else attribute.identity_seed
-        return seed + (position - 1) * (attribute.identity_step or 1)
+        seed, step = attribute.counter()
+        return seed + (position - 1) * step
     if default.upper() == "NEWID()":
         return _name_based_uuid(F.concat(F.lit(f"{run_id}/{attribute.item}/{attribute.attribute}/"), position))
     if default.upper() in RUN_TIME_DEFAULTS:
@@ -166,12 +213,14 @@ def with_defaults(
     """The contract's columns, with absent ones (and nulls, if asked) filled from their defaults.
 
     A default is a literal, the run time, a new identifier, or a counter that follows ``order_by``.
-    Identifiers differ between runs as long as ``run_id`` does.
+    A counter never repeats a value that is already there. Identifiers differ between runs as long as ``run_id`` does.
     """
     columns, needs_positions = [], False
     for attribute in attributes:
         name, is_present = attribute.attribute, attribute.attribute in rows.columns
-        if is_present and not (fill_nulls and (attribute.default() or attribute.is_counted())):
+        if is_present and fill_nulls and attribute.is_counted():
+            rows = _with_counter_continued(rows, attribute, order_by)
+        if is_present and (attribute.is_counted() or not (fill_nulls and attribute.default())):
             columns.append(F.col(f"`{name}`"))
             continue
         needs_positions |= attribute.is_counted() or attribute.default().upper() == "NEWID()"

@@ -115,8 +115,7 @@ def test_each_datastore_gets_one_framed_schema_file(spark, any_size, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("task_edge_limit", [100, 1])
-def test_load_levels_with_shared_key_names_own_keys_and_cycles(spark, task_edge_limit):
+def test_load_levels_with_shared_key_names_own_keys_and_cycles(spark, any_size):
     # Each table's key columns and plain columns.
     tables = {"A": ("k", ""), "B": ("kj", ""), "C": ("c", "kj"), "D": ("d", "dc"), "P": ("p", "p"), "Q": ("p", "p")}
     tables |= {"R": ("", "pk")}
@@ -127,6 +126,37 @@ def test_load_levels_with_shared_key_names_own_keys_and_cycles(spark, task_edge_
         for column in group
     ]
     assert_rows(
-        load_levels(catalog(spark, *columns), task_edge_limit).drop("database_name", "schema_name"),
+        load_levels(catalog(spark, *columns)).drop("database_name", "schema_name"),
         [("A", 0, 0), ("B", 0, 0), ("C", 2, 1), ("D", 1, 2), ("P", 1, None), ("Q", 1, None), ("R", 4, None)],
     )
+
+
+@pytest.mark.parametrize(
+    "declared, actual_type, fitting, misfitting",
+    [
+        (("FLOAT", 8, 15), "double", [1.5, 1e300], []),
+        (("REAL",), "string", ["1.5", " -2e3 "], ["1,5", "1d"]),
+        (("Float", 21, 19, 4), "string", ["1.5"], ["1.00001"]),
+        (("Boolean",), "string", ["true", "0"], ["maybe"]),
+        (("Guid",), "string", ["0000000A-0000-0000-0000-00000000000b"], ["zz"]),
+        (("Integer", 1), "smallint", [0, 255], [300, -1]),
+        (("Integer", 8), "double", [17.0, 0.0, 1e12], [0.5, 1e-30, float("nan")]),
+        (("DATE",), "timestamp_ntz", [NOW], [NOW.replace(hour=1)]),
+    ],
+)
+def test_values_must_fit_their_declared_type(spark, declared, actual_type, fitting, misfitting):
+    rows = literal_table(spark, enumerate([*misfitting, *fitting, None]), f"id int, value {actual_type}")
+    attributes = [Attribute("T", 1, "id", "Integer", 4, key_position=1), Attribute("T", 2, "value", *declared)]
+    assert_rows(violations(rows, attributes), [(n, "value", "wrong_type", 1) for n in range(len(misfitting))])
+
+
+@pytest.mark.parametrize("seed, step, filled", [(1, 1, [3, 4]), (10, 5, [10, 15]), (0, 3, [3, 6]), (9, -1, [1, 0])])
+def test_counters_continue_past_existing_keys_and_floats_keep_their_fraction(spark, seed, step, filled):
+    rows = literal_table(spark, [("a", 2), ("b", None), ("c", None)], "name string, id int")
+    attributes = [
+        Attribute("T", 1, "name", "String"),
+        Attribute("T", 2, "id", "Integer", 4, identity_seed=seed, identity_step=step),
+        Attribute("T", 3, "share", "FLOAT", 8, 15, default_value="((0.5))"),
+    ]
+    completed = with_defaults(rows, attributes, ["name"], NOW, "run", fill_nulls=True)
+    assert_rows(completed, zip("abc", [2, *filled], [0.5] * 3))
