@@ -6,15 +6,15 @@ its keys by a fixed rule, so what is published never depends on the order of the
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from recordferry.functions.keys import KEYS, ROW_KEY, composite_key, entity_keys, zero_padded
 from recordferry.functions.names import folded_stage_table, or_default
 from recordferry.operators.dedupe import greatest_per_key
-from recordferry.operators.frames import union_all
+from recordferry.operators.frames import is_small, union_all
 from recordferry.operators.ordering import number_rows
 from recordferry.plans.dictionary import lookups
 from recordferry.plans.dictionary.vocabulary import (
@@ -30,6 +30,7 @@ from recordferry.plans.dictionary.vocabulary import (
 )
 from recordferry.sources.batches import BATCH_SIZE
 from recordferry.sources.inputs import Tables
+from recordferry.workspace import save
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,25 @@ class Release:
     tables: Tables
     version: int | None = DEFAULT_VERSION
     environment: str = DEFAULT_ENVIRONMENT
+    saved_rows: DataFrame | None = None
 
     def rows(self, source_environment: str | None = None) -> DataFrame:
         """The dictionary rows of the release."""
-        return snapshot(self.tables["data_dictionary"], self.version, source_environment)
+        rows = self.tables["data_dictionary"] if self.saved_rows is None else self.saved_rows
+        return snapshot(rows, self.version, source_environment)
+
+    def distinct_rows(self, source_environment: str | None = None) -> DataFrame:
+        """``rows`` without repeats."""
+        rows = self.rows(source_environment)
+        return rows.distinct() if self.saved_rows is None else rows
+
+    def prepared(self) -> tuple[Release, int]:
+        """The release with its distinct rows saved, unless reading them again is cheaper, and its number of rows."""
+        if is_small(self.rows()):
+            return self, self.rows().count()
+        read = Observation()
+        copies = self.rows().groupBy(self.rows().columns).count().observe(read, F.sum("count").alias("rows"))
+        return replace(self, saved_rows=save(copies.drop("count"))), read.get["rows"] or 0
 
     def keys(self, *parts: Column | str) -> list[Column]:
         """Entity keys whose row key is the version, the file and ``parts``."""
@@ -134,9 +150,9 @@ def single_table_entities(release: Release) -> DataFrame:
 
 def warehouse_columns(release: Release) -> DataFrame:
     """The distinct legacy dictionary rows with their group flags, conversion function and program type."""
-    rows = lookups.with_group_flags(release.rows(LEGACY_SOURCE).distinct())
-    rows = lookups.with_function_name(rows, release.tables["conversion_rules"])
-    return lookups.with_program_type(rows, release.tables["type_overrides"])
+    plain = release.distinct_rows(LEGACY_SOURCE)
+    rows = lookups.with_function_name(lookups.with_group_flags(plain), release.tables["conversion_rules"], plain)
+    return lookups.with_program_type(rows, release.tables["type_overrides"], plain)
 
 
 def warehouse_properties(release: Release) -> list[Column | str]:
@@ -172,7 +188,7 @@ def warehouse_entities(release: Release) -> DataFrame:
 
     Only a row's greatest history table and program type can win, so the others are never joined.
     """
-    rows = lookups.with_history_table(warehouse_columns(release), among=release.rows())
+    rows = lookups.with_history_table(warehouse_columns(release), release.rows(), release.distinct_rows(LEGACY_SOURCE))
     return greatest_per_key(rows.select(warehouse_properties(release)), KEYS)
 
 

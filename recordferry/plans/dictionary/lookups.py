@@ -1,7 +1,8 @@
 """What the publishers add to dictionary rows from the lookups and from other rows of the dictionary.
 
 Every step takes rows of any number of versions and matches within a version. Each lookup side is
-reduced to its distinct keys before the join, so repeated rows never multiply.
+reduced to its distinct keys before the join, so repeated rows never multiply. In a chain of steps,
+``keys_from`` names the rows that it starts from, so that looking for hot keys repeats no earlier step.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from recordferry.functions.conversions import NO_RULE
 from recordferry.functions.names import HISTORY_SUFFIX, or_default, suffixed
+from recordferry.operators.dedupe import window_over
 from recordferry.operators.skew import join_lookup
 from recordferry.plans.dictionary.vocabulary import NO_RECTYPE, RECTYPE_COLUMN
 
@@ -25,14 +27,14 @@ def yes_no(condition: Column) -> Column:
     return F.when(condition, "Y").otherwise("N")
 
 
-def with_function_name(rows: DataFrame, rules: DataFrame) -> DataFrame:
+def with_function_name(rows: DataFrame, rules: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the ``function_name`` of each row's rule, active or not, or else ``No Rule``."""
     functions = rules.select(F.col("conversion_rule").alias("translation_rule"), "function_name")
-    joined = join_lookup(rows, functions, ["translation_rule"], "left", spread_by=WITHIN_FILE)
+    joined = join_lookup(rows, functions, ["translation_rule"], "left", spread_by=WITHIN_FILE, keys_from=keys_from)
     return joined.withColumn("function_name", F.coalesce("function_name", F.lit(NO_RULE)))
 
 
-def with_program_type(rows: DataFrame, overrides: DataFrame) -> DataFrame:
+def with_program_type(rows: DataFrame, overrides: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add ``java_data_type``: the column's override if it has one, else its declared type, in upper case.
 
     Overrides can conflict. ``program_types`` lists their distinct results, of which the greatest counts.
@@ -40,7 +42,7 @@ def with_program_type(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     keys, declared = ["file_source", "column_name"], F.upper("sql_type")
     choices = overrides.groupBy(keys).agg(F.collect_set(F.struct(F.upper("data_type").alias("name"))).alias("_choices"))
     results = F.array_distinct(F.transform("_choices.name", lambda name: F.coalesce(name, declared)))
-    joined = join_lookup(rows, choices, keys, "left", spread_by=WITHIN_FILE)
+    joined = join_lookup(rows, choices, keys, "left", spread_by=WITHIN_FILE, keys_from=keys_from)
     typed = joined.withColumn("program_types", F.coalesce(results, F.array(declared))).drop("_choices")
     return typed.withColumn("java_data_type", F.array_max("program_types"))
 
@@ -61,10 +63,11 @@ def offering_history(rows: DataFrame) -> DataFrame:
     return _with_history_match(rows.where(F.col("is_history_table") == "Y"), F.col("file_source"))
 
 
-def with_history_table(rows: DataFrame, among: DataFrame) -> DataFrame:
+def with_history_table(rows: DataFrame, among: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add ``history_table_name``: the greatest of the tables in ``among`` that keep the column's history."""
     tables = offering_history(among).groupBy(HISTORY_MATCH).agg(F.max("table_name").alias("history_table_name"))
-    joined = join_lookup(seeking_history(rows), tables, HISTORY_MATCH, "left", spread_by=["file_source", "table_name"])
+    keys, varying = seeking_history(rows if keys_from is None else keys_from), ["file_source", "table_name"]
+    joined = join_lookup(seeking_history(rows), tables, HISTORY_MATCH, "left", spread_by=varying, keys_from=keys)
     return joined.drop("history_file", "history_type")
 
 
@@ -81,19 +84,17 @@ def with_group_flags(rows: DataFrame) -> DataFrame:
     """Add ``Y``/``N`` flags that describe each row's record type and file.
 
     ``rectype_reoccur_yn`` and ``is_memory_optimized`` are per raw record type, ``stage_reoccur_yn`` per
-    file. They are aggregated and joined back, because a window would send a large file to one task.
+    file. They are aggregated and joined back, because a window over the rows would send a large file to one task.
     """
     keyed = rows.withColumn("_raw_type", F.struct("record_type"))
     per_type = keyed.groupBy(*FILE_VERSION, "_raw_type").agg(
         yes_no(F.bool_or(F.col("table_name").endswith("REOCCUR"))).alias("rectype_reoccur_yn"),
         yes_no(F.bool_or(F.col("is_memory_optimized") == 1)).alias("is_memory_optimized"),
+        F.bool_or(F.col("legacy_table_name").endswith("REOCCUR")).alias("stage_reoccur_yn"),
     )
-    per_file = rows.groupBy(FILE_VERSION).agg(
-        yes_no(F.bool_or(F.col("legacy_table_name").endswith("REOCCUR"))).alias("stage_reoccur_yn")
-    )
-    keyed = keyed.drop("is_memory_optimized")
-    flagged = join_lookup(keyed, per_type, [*FILE_VERSION, "_raw_type"], spread_by=WITHIN_FILE).drop("_raw_type")
-    return join_lookup(flagged, per_file, FILE_VERSION, spread_by=WITHIN_FILE)
+    in_file = yes_no(F.bool_or("stage_reoccur_yn").over(window_over(FILE_VERSION)))
+    flags, on = per_type.withColumn("stage_reoccur_yn", in_file), [*FILE_VERSION, "_raw_type"]
+    return join_lookup(keyed.drop("is_memory_optimized"), flags, on, spread_by=WITHIN_FILE).drop("_raw_type")
 
 
 def registered_rectype_columns(rows: DataFrame, stage_tables: DataFrame) -> DataFrame:

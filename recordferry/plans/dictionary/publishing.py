@@ -39,7 +39,7 @@ DELETE_MODES = ("exact", "from")
 
 def publish_tables(release: Release, store: KeyedStore, names: Sequence[str]) -> list[LoadReport]:
     """Upsert the release's entities into some of the ``TABLES``. They are independent, so they load at once."""
-    rows_read = release.rows().count()
+    release, rows_read = release.prepared()
     if not rows_read:
         log.warning("The dictionary has no rows of version %s", release.version)
     return side_by_side(store.spark, lambda name: store.load(name, TABLES[name](release), rows_read), names)

@@ -92,7 +92,7 @@ def union_current_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def composite_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys under which each warehouse column is published."""
     release = _all_versions(spark, data_dir)
-    return release.rows().select(*VERSIONED_COLUMN, *entities.warehouse_keys(release))
+    return release.rows(LEGACY_SOURCE).select(*VERSIONED_COLUMN, *entities.warehouse_keys(release))
 
 
 def null_blank_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
