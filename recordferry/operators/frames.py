@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# What Spark's plans call a data source, and one that consists of files.
+FILE_LEAF, FILES = "LogicalRelation", "HadoopFsRelation"
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Constant rows as a local relation, whose size the planner knows and which starts no Python worker."""
@@ -38,6 +41,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest set of files that the rows are read from; 0 if they come from none."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    relations = [leaf.relation() for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == FILE_LEAF]
+    return max((files.sizeInBytes() for files in relations if files.getClass().getSimpleName() == FILES), default=0)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast these rows of its own accord."""
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordferry.functions.keys import KEYS, PARTITION_KEY, composite_key, entity_keys
-from recordferry.functions.occurrences import field_names, field_values, grouped_fields
+from recordferry.functions.lists import let
+from recordferry.functions.occurrences import field_names, grouped_fields, values_by_name
 from recordferry.operators.dedupe import greatest_per_key
 from recordferry.operators.ordering import with_earlier_max, with_previous
-from recordferry.operators.skew import salted_join
 from recordferry.plans.dictionary.vocabulary import tag_of
 from recordferry.sources.keyed import KeyedStore
 
@@ -63,7 +63,7 @@ def merge_changes(feed: DataFrame, store: KeyedStore) -> None:
     images, known = as_entities(feed), ledger.read()
     if records.exists():
         images = images.unionByName(records.lookup(images).drop("change_count"))
-        known = salted_join(known, seen.select(PARTITION_KEY).distinct(), [PARTITION_KEY], "left_semi", KEYS)
+        known = ledger.find(seen.select(PARTITION_KEY))
     counts = known.groupBy(PARTITION_KEY).count().toDF("row_key", "change_count")
     records.apply(greatest_per_key(images, ["row_key"], CHANGE_ORDER).join(counts, "row_key"))
 
@@ -79,11 +79,11 @@ def field_changes(feed: DataFrame) -> DataFrame:
     images = feed.select(*RECORD, *CHANGE_ORDER, "modify_id", pairs.alias("pairs"))
     old, new = F.col("previous.pairs"), F.col("pairs")
 
-    def both_sides(name: Column) -> Column:
-        sides = field_values(old, name).alias("old"), field_values(new, name).alias("new")
-        return F.struct(name.alias("field_name"), *sides)
+    def both_sides(names: Column) -> Column:
+        sides = F.arrays_zip(names, values_by_name(old, names), values_by_name(new, names))
+        return sides.cast("array<struct<field_name: string, old: array<string>, new: array<string>>>")
 
-    fields = F.filter(F.transform(field_names(F.concat(old, new)), both_sides), lambda f: f["old"] != f["new"])
+    fields = F.filter(let(field_names(F.concat(old, new)), both_sides), lambda field: field["old"] != field["new"])
     return (
         with_previous(images, ["pairs"], CHANGE_ORDER, RECORD)
         .where(old != new)

@@ -37,11 +37,17 @@ LOADS = {
 
 
 def load_sales(tables: Tables, store: KeyedStore, names: Collection[str] = tuple(LOADS)) -> list[LoadReport]:
-    """Upsert the chosen tables, parents first. Running it again completes a stopped run and changes nothing else."""
+    """Upsert the chosen tables, parents first. Running it again completes a stopped run and changes nothing else.
+
+    A customer, order or line that has changed its parent since an earlier load is kept only under the new one.
+    """
     if unknown := set(names) - set(LOADS):
         raise ValueError(f"Unknown loads: {', '.join(sorted(unknown))}")
     chosen = {name: load for name, load in LOADS.items() if name in names}
-    return [store.load(name, load.entities(tables), tables[load.source].count()) for name, load in chosen.items()]
+    return [
+        store.load(name, load.entities(tables), tables[load.source].count(), may_move=True)
+        for name, load in chosen.items()
+    ]
 
 
 def store_summary(store: KeyedStore, reports: Sequence[LoadReport]) -> DataFrame:
@@ -70,7 +76,8 @@ def merge_order_extract(extract: DataFrame, orders: KeyedTable) -> DataFrame:
     if not orders.exists():
         orders.apply(offered)
         return orders.read().select(ROW_KEY, F.lit("inserted").alias("action"))
-    stored = entities.latest_orders(orders.read()).select("order_id", F.struct(PARTITION_KEY, EDITED).alias("stored"))
+    known = save(orders.find(entities.keyed_orders(extract).select(ROW_KEY)))
+    stored = entities.latest_orders(known).select("order_id", F.struct(PARTITION_KEY, EDITED).alias("stored"))
     action = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored")[EDITED] >= F.col(EDITED), "ignored")
@@ -81,7 +88,7 @@ def merge_order_extract(extract: DataFrame, orders: KeyedTable) -> DataFrame:
     written = decided.where("action != 'ignored'").drop("action")
     # Plain upserts may have left an order under several customers.
     homes = written.select(ROW_KEY, F.col(PARTITION_KEY).alias("home"))
-    orders.apply(written, deleted=orders.read().join(homes, ROW_KEY).where(F.col(PARTITION_KEY) != F.col("home")))
+    orders.apply(written, deleted=known.join(homes, ROW_KEY).where(F.col(PARTITION_KEY) != F.col("home")))
     return decided.select(ROW_KEY, "action")
 
 

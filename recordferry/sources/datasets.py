@@ -19,16 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recordferry.operators.frames import input_bytes
 from recordferry.workspace import on_file_system, scratch_path
 
 BUCKET = "_bucket"
 WRITE = "_write"
-MAX_DEFAULT_BUCKETS = 1024
+BUCKET_BYTES = 2**29
+MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """One folder per core of the cluster, which keeps files large on a small one."""
-    return min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
+def buckets_for(rows: DataFrame) -> int:
+    """One folder per ``BUCKET_BYTES`` of the files that the rows come from, within bounds."""
+    return min(max(input_bytes(rows) // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
 
 
 def bucket_of(key: Column, buckets: int) -> Column:

@@ -20,15 +20,19 @@ from pyspark.sql.types import StructType
 
 from recordferry.functions.keys import KEYS, PARTITION_KEY, ROW_KEY, in_prefix_range
 from recordferry.operators.dedupe import greatest_per_key
-from recordferry.operators.skew import join_lookup
-from recordferry.sources.datasets import BUCKET, WRITE, Dataset, Folder, bucket_of, default_buckets
-from recordferry.workspace import checkpoint, scratch_path, side_by_side
+from recordferry.operators.skew import join_lookup, salted_join
+from recordferry.sources.datasets import BUCKET, WRITE, Dataset, Folder, bucket_of, buckets_for
+from recordferry.workspace import checkpoint, measuring, save, scratch_path, side_by_side
 
 log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
 IS_NEW = "_new"
 MAX_CHANGE_SETS = 32
+# About this many wanted values are named in a scan's filter. More are only bounded there, and all are joined.
+LISTED_VALUES = 256
+# Parquet sizes each Bloom filter to its row group, choosing among this many sizes.
+SIZED_BLOOM_FILTERS = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.bloom.filter.candidates.number": 8}
 
 
 class LoadReport(NamedTuple):
@@ -65,12 +69,30 @@ def _folders_to_keep(sizes: Sequence[int]) -> int:
     return 1 if len(sizes) > MAX_CHANGE_SETS else len(sizes)
 
 
+def _scan_filter(wanted: DataFrame, buckets: int) -> Column:
+    """A condition that scans can push down, and that every row with one of the ``wanted`` values meets."""
+    names, bucket = wanted.columns, bucket_of(F.col(PARTITION_KEY), buckets)
+    bounds = [F.struct(F.min(name), F.max(name), F.approx_count_distinct(name)) for name in names]
+    *bounds, in_use = wanted.agg(*bounds, F.collect_set(bucket if PARTITION_KEY in names else F.lit(0))).first()
+    condition = F.col(BUCKET).isin(in_use) if PARTITION_KEY in names else F.lit(True)
+    for name, (least, greatest, count) in zip(names, bounds):
+        condition &= F.col(name).between(least, greatest)
+        if count <= LISTED_VALUES:
+            condition &= F.col(name).isin(wanted.agg(F.collect_set(name)).first()[0])
+    return condition
+
+
 class KeyedTable:
-    """One table of the store. The first write creates it; every write takes effect whole or not at all."""
+    """One table of the store. The first write creates it; every write takes effect whole or not at all.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    The number of ``buckets`` follows the data unless it is given. Writes give the row key and the
+    ``searchable`` properties Parquet Bloom filters, with which ``find`` skips row groups.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, searchable: Sequence[str] = ()):
         self.folder = Folder(spark, path)
-        self._new_buckets = buckets or default_buckets(spark)
+        self._new_buckets = buckets
+        self._bloom_filters = {f"parquet.bloom.filter.enabled#{name}": True for name in (ROW_KEY, *searchable)}
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -79,28 +101,44 @@ class KeyedTable:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.folder.scan(folders, StructType([*schema.fields]).add(DELETED, "boolean").add(BUCKET, "integer"))
 
+    def _entities(self, current: dict, wanted_keys: Column) -> DataFrame:
+        schema = StructType.fromJson(current["schema"])
+        snapshot_folder, *change_folders = current["folders"]
+        entities = self._scan([snapshot_folder], schema).where(wanted_keys)
+        if change_folders:
+            changes = self._scan(change_folders, schema).where(wanted_keys)
+            latest = changes if len(change_folders) == 1 else greatest_per_key(changes, KEYS, [WRITE])
+            entities = entities.join(changes.select(KEYS), KEYS, "left_anti").unionByName(latest.where(~F.col(DELETED)))
+        return entities.select(*schema.names)
+
     def read(self, partition: str | None = None, prefix: str | None = None) -> DataFrame:
         """All entities, or those of one partition, or those under a row key prefix."""
-        current = self.folder.current()
-        schema = StructType.fromJson(current["schema"])
-        wanted = F.lit(True)
+        current, wanted = self.folder.current(), F.lit(True)
         if partition is not None:
             wanted &= F.col(BUCKET) == bucket_of(F.lit(partition), current["buckets"])
             wanted &= F.col(PARTITION_KEY) == partition
         if prefix is not None:
             wanted &= in_prefix_range(F.col(ROW_KEY), prefix)
-
-        snapshot_folder, *change_folders = current["folders"]
-        entities = self._scan([snapshot_folder], schema).where(wanted)
-        if change_folders:
-            changes = self._scan(change_folders, schema).where(wanted)
-            latest = changes if len(change_folders) == 1 else greatest_per_key(changes, KEYS, [WRITE])
-            entities = entities.join(changes.select(KEYS), KEYS, "left_anti").unionByName(latest.where(~F.col(DELETED)))
-        return entities.select(*schema.names)
+        return self._entities(current, wanted)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored entities under the given keys."""
-        return self.read().join(keys.select(KEYS).distinct(), KEYS, "left_semi")
+        """The stored entities under the given keys. Only folders and row groups that can hold them are read."""
+        current, keys = self.folder.current(), keys.select(KEYS)
+        return self._entities(current, _scan_filter(keys, current["buckets"])).join(keys.distinct(), KEYS, "left_semi")
+
+    def find(self, values: DataFrame) -> DataFrame:
+        """Like ``lookup``, for the entities that have one of the ``values`` in one key or property."""
+        current, (name,) = self.folder.current(), values.columns
+        possible = _scan_filter(values, current["buckets"])
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return salted_join(rows, values.distinct(), [name], "left_semi", KEYS).select(rows.columns)
+
+        if name in KEYS or len(current["folders"]) == 1:
+            return matching(self._entities(current, possible))
+        # A later change may have altered the property, so any version's match is only a key to look up.
+        versions = self._scan(current["folders"], StructType.fromJson(current["schema"]))
+        return matching(self.lookup(save(matching(versions.where(possible)).select(KEYS))))
 
     def largest_partition(self) -> str | None:
         """The partition key with the most entities, the least one if several tie; None for an empty table."""
@@ -114,9 +152,9 @@ class KeyedTable:
         """
         changes = _as_changes(entities, deleted)
         schema = changes.drop(DELETED, IS_NEW).schema
-        blank = {"number": 0, "folders": [], "sizes": [], "buckets": self._new_buckets, "schema": schema.jsonValue()}
+        blank = {"number": 0, "folders": [], "sizes": [], "schema": schema.jsonValue()}
         current = self.folder.current() if self.exists() else blank
-        schema, buckets = _merged_schema(StructType.fromJson(current["schema"]), schema), current["buckets"]
+        schema = _merged_schema(StructType.fromJson(current["schema"]), schema)
 
         kept = _folders_to_keep(current["sizes"])
         folders, sizes = current["folders"][:kept], current["sizes"][:kept]
@@ -124,6 +162,7 @@ class KeyedTable:
             stacked = changes.unionByName(self._scan(folded, schema), allowMissingColumns=True)
             changes = greatest_per_key(stacked, KEYS, [IS_NEW, WRITE]).drop(WRITE)
 
+        buckets = current["buckets"] if folders else self._new_buckets or buckets_for(changes)
         folder = self.folder.new_subfolder()
         stored, changed = self._write(changes, folder, buckets, keep_deletions=bool(folders))
         if changed or folded or not folders:
@@ -144,6 +183,7 @@ class KeyedTable:
             .drop(IS_NEW)
             .sortWithinPartitions(*order)
             .write.partitionBy(BUCKET)
+            .options(**self._bloom_filters, **SIZED_BLOOM_FILTERS)
             .parquet(f"{self.folder.path}/{folder}")
         )
         return counts.get["stored"], counts.get["changed"]
@@ -156,6 +196,17 @@ class KeyedTable:
         others = [name for name in entities.columns if name not in (*KEYS, *prefer)]
         return self.apply(greatest_per_key(entities, KEYS, [*prefer, *others]))
 
+    def rehome(self, entities: DataFrame) -> int:
+        """Store entities that their row key alone identifies, and return their number.
+
+        One that now lies in another partition is removed from its old one in the same write.
+        """
+        if not self.exists():
+            return self.apply(entities)
+        entities, count = measuring(save, entities, F.count("*"))
+        self.apply(entities, self.find(entities.select(ROW_KEY)).join(entities.select(KEYS), KEYS, "left_anti"))
+        return count
+
     def newer(self, entities: DataFrame, by: Sequence[str]) -> DataFrame:
         """Each key's greatest offered row, unless the stored entity is at least as great in ``by``."""
         offered = greatest_per_key(entities, KEYS, by)
@@ -207,16 +258,23 @@ class KeyedStore:
         self.buckets = buckets
 
     def __getitem__(self, name: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/{name}", self.buckets)
+        return self.table(name)
+
+    def table(self, name: str, searchable: Sequence[str] = ()) -> KeyedTable:
+        """A table whose writes also prepare for finding entities by these properties."""
+        return KeyedTable(self.spark, f"{self.path}/{name}", self.buckets, searchable)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> KeyedStore:
         """An empty store in the shared working folder."""
         return cls(spark, scratch_path(spark, "store"))
 
-    def load(self, name: str, entities: DataFrame, rows_read: int) -> LoadReport:
-        """Store ``entities``, one per key, and report them against the source rows they were made from."""
-        report = LoadReport(name, rows_read, self[name].apply(entities))
+    def load(self, name: str, entities: DataFrame, rows_read: int, may_move: bool = False) -> LoadReport:
+        """Store ``entities``, one per key, and report them against the source rows they were made from.
+
+        Entities that ``may_move`` between partitions leave their old one.
+        """
+        report = LoadReport(name, rows_read, self[name].rehome(entities) if may_move else self[name].apply(entities))
         log.info("%s: read %d rows, wrote %d entities", *report)
         return report
 

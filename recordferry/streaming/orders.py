@@ -33,13 +33,12 @@ def _by_id(rows: DataFrame, id_column: str) -> DataFrame:
 
 def apply_orders_and_lines(orders: DataFrame, lines: DataFrame, store: KeyedStore) -> None:
     """Record the orders, then match again the lines that arrived and the stored lines of those orders."""
-    known, matched = store["known_orders"], store[MATCHED_LINES]
+    known, matched = store["known_orders"], store.table(MATCHED_LINES, searchable=["order_id"])
     known.apply(known.newer(_by_id(orders, "order_id"), [EDITED]))
 
     affected = _by_id(lines, "order_line_id")
     if matched.exists():
-        arrived = orders.select("order_id").distinct()
-        of_arrived = salted_join(matched.read(), arrived, ["order_id"], "left_semi", ["order_line_id"])
+        of_arrived = matched.find(orders.select("order_id"))
         affected = affected.unionByName(matched.lookup(affected).unionByName(of_arrived).select(*affected.columns))
     affected = save(latest_lines(affected))
 

@@ -51,16 +51,20 @@ class StreamedTables:
 
         Rows are partitioned by table name, with rejected changes in the quarantine partition. New rows
         and the removal of obsolete ones are one write. How far each record has come, deletes included,
-        is recorded only afterwards, so a batch that stopped in between is applied again.
+        is recorded only afterwards, so a batch that stopped in between is applied again. That record
+        also counts the rows in each table, so obsolete keys are computed and the stored rows never read.
         """
         newest = save(self._progress.newer(as_entities(changes), CHANGE_ORDER))
         keys = entity_keys(F.col("table_name"), composite_key(record_id(), "occurrence"))
         fresh, obsolete = save(to_rows(newest.drop(*KEYS)).select(*keys, "*")), None
-        if self._rows.exists():
-            replaced = self._rows.read().join(newest.select(RECORD), RECORD, "left_semi")
+        if self._progress.exists():
+            before = self._progress.lookup(newest).select(*RECORD, F.inline("row_counts"))
+            replaced = before.withColumn("occurrence", F.explode(F.sequence(F.lit(1), "rows"))).select(keys)
             obsolete = replaced.join(fresh.select(KEYS), KEYS, "left_anti")
         self._rows.apply(fresh, obsolete)
-        self._progress.apply(newest.select(*KEYS, *CHANGE_ORDER))
+        per_table = fresh.groupBy(*RECORD, "table_name").agg(F.max("occurrence").alias("rows"))
+        counts = per_table.groupBy(RECORD).agg(F.collect_list(F.struct("table_name", "rows")).alias("row_counts"))
+        self._progress.apply(newest.select(*KEYS, *RECORD, *CHANGE_ORDER).join(counts, RECORD, "left"))
 
 
 def keep_record_tables(feed: DataFrame, layouts: DataFrame, store: KeyedStore, run: Run) -> StreamingQuery:
