@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from recordferry.operators.ordering import number_rows
-from recordferry.operators.skew import join_lookup
+from recordferry.operators.skew import join_lookup, salted_join
+from recordferry.workspace import save
 
 PAGE = "page"
 
@@ -62,7 +63,9 @@ def _lists(rows: DataFrame, group: list[str], levels: Sequence[Level], tables: M
     members = [level.key, *level.columns]
     if deeper:
         inner = deeper[0].item
-        rows = rows.join(_lists(tables[inner], [level.key], deeper, tables), level.key, "left")
+        # Orphans go first, or an unknown parent with a large share of them would get a huge list for nothing.
+        placed = salted_join(tables[inner], rows.select(level.key), [level.key], "left_semi", [deeper[0].key])
+        rows = rows.join(_lists(placed, [level.key], deeper, tables), level.key, "left")
         members.append(F.coalesce(inner, F.array()).alias(inner))
     return rows.groupBy(group).agg(F.sort_array(F.collect_list(F.struct(*members))).alias(level.item))
 
@@ -81,6 +84,7 @@ def nest(tables: Mapping[str, DataFrame], hierarchy: Hierarchy) -> DataFrame:
 
     paged = below[0]
     children = tables[paged.item].select(root.key, paged.key, *paged.columns)
+    children = save(salted_join(children, tables[root.item].select(root.key), [root.key], "left_semi", [paged.key]))
     page = F.floor((F.col("_position") - 1) / hierarchy.page_size).cast("int")
     numbered = number_rows(children, [paged.key], [root.key], "_position").withColumn(PAGE, page)
     pages = join_lookup(_lists(numbered, [root.key, PAGE], below, tables), roots, [root.key], spread_by=[PAGE])

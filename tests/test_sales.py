@@ -3,6 +3,8 @@ from decimal import Decimal
 
 import pytest
 
+from recordferry.operators import nesting
+from recordferry.operators.frames import literal_table
 from recordferry.operators.nesting import flatten, nest
 from recordferry.plans.sales import loads, relations
 from recordferry.plans.sales.contract import HIERARCHY
@@ -105,3 +107,42 @@ def test_backorder_chains_complete_dangle_or_loop(spark):
             (6, "loop", None, None),
         ],
     )
+
+
+def test_a_reload_keeps_moved_entities_only_under_their_new_parent(spark, store):
+    def extract(day, parent):
+        return inputs(
+            spark,
+            customer_categories=[{"customer_category_id": number} for number in (1, 2)],
+            cities=[{"city_id": 8}],
+            trade_customers=[{"customer_id": n, "customer_category_id": parent, "delivery_city_id": 8} for n in (1, 2)],
+            trade_orders=[order(1, 1, day), order(2, parent, day)],
+            trade_order_lines=[line(5, parent, day, quantity=1, unit_price=Decimal(10))],
+        )
+
+    loads.load_sales(extract(1, 1), store)
+    reports = loads.load_sales(extract(2, 2), store)
+    assert [report.rows_written for report in reports] == [2, 2, 2, 1]
+    assert_rows(store["orders"].read().select("partition_key", "row_key"), [("1", "1"), ("2", "2")])
+    assert_rows(store["order_lines"].read().select("partition_key", "row_key"), [("2", "5")])
+    assert_rows(loads.control_totals(store).where("level = 'all'"), [("all", "", 2, 1, 1, Decimal(10))])
+
+
+def test_no_list_is_built_for_lines_that_will_not_be_nested(spark, large_inputs, monkeypatch):
+    lines = [(n, [1, 2, 99][n % 3], None, None, None) for n in range(90)]
+    schema = "order_line_id int, order_id int, stock_item_id int, quantity int, unit_price int"
+    levels = {
+        "categories": literal_table(spark, [], "customer_category_id int, category_name string"),
+        "customers": literal_table(spark, [(1, 1, "A")], "customer_id int, customer_category_id int, customer_name string"),
+        "orders": literal_table(spark, [(1, 1, None), (2, 77, None)], "order_id int, customer_id int, order_date date"),
+        "lines": literal_table(spark, lines, schema),
+    }
+    gathered, gather = set(), nesting._lists
+
+    def watched(rows, *arguments):
+        gathered.update(row.order_id for row in rows.collect())
+        return gather(rows, *arguments)
+
+    monkeypatch.setattr(nesting, "_lists", watched)
+    assert flatten(nest(levels, HIERARCHY), HIERARCHY).count() == 30
+    assert gathered == {1}
