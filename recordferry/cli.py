@@ -98,6 +98,14 @@ def delete_version(spark: SparkSession, args: Namespace) -> None:
     publishing.delete_version(KeyedStore(spark, args.store), args.version, args.mode, args.environment)
 
 
+@command("store", "environment")
+def list_versions(spark: SparkSession, args: Namespace) -> None:
+    """Print the published versions, the highest last."""
+    index = KeyedStore(spark, args.store)[publishing.VERSION_INDEX].read(args.environment)
+    for version in sorted(int(row.row_key) for row in index.collect()):
+        print(version)
+
+
 @command("store", "file", "version", "environment")
 def show_file(spark: SparkSession, args: Namespace) -> None:
     """Count what the store holds on one source file and show the first entities."""
@@ -264,8 +272,8 @@ def stream_messages(spark: SparkSession, args: Namespace) -> None:
 @command("folder", "store", "progress", "interval")
 def stream_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Ingest workbooks as they land, and keep a ledger of them."""
-    files, store = workbooks.arriving_workbooks(spark, args.folder), KeyedStore(spark, args.store)
-    workbooks.ingest_workbooks(files, store, Run(args.progress, args.interval)).awaitTermination()
+    store = KeyedStore(spark, args.store)
+    workbooks.ingest_workbooks(args.folder, store, Run(args.progress, args.interval)).awaitTermination()
 
 
 def parser() -> argparse.ArgumentParser:

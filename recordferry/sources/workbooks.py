@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from recordferry.operators.frames import is_small, literal_table
+from recordferry.operators.frames import is_small
 from recordferry.sources import xlsx
 from recordferry.sources.inputs import read_table
 from recordferry.workspace import on_file_system
@@ -21,23 +20,42 @@ NO_SHEET = "no_sheet"
 UNREADABLE = "unreadable"
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
+# Spark cannot hold a larger file in a row.
+MAX_FILE_BYTES = 2**31 - 2**10
 
 
 def as_workbooks(files: DataFrame) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source in the shape of the ``workbooks`` table."""
-    return files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content")
+    fitting = files.where(F.col("length") <= MAX_FILE_BYTES)
+    return fitting.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content")
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.xlsx`` files below a folder.
+def _scanned_files(spark: SparkSession, folder: str) -> DataFrame:
+    return as_workbooks(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True))
+
+
+def _all_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Hadoop's own listing, which hides nothing. Like Spark's file index, it stays in the JVM."""
+    jvm, (files, location) = spark._jvm, on_file_system(spark, folder)
+    collections = jvm.org.apache.commons.collections4
+    listed = jvm.org.apache.hadoop.util.functional.RemoteIterators.toList(files.listFiles(location, True))
+    for method in ("getPath", "toString"):
+        listed = collections.CollectionUtils.collect(listed, collections.TransformerUtils.invokerTransformer(method))
+    return DataFrame(spark._jsparkSession.createDataset(listed, jvm.Encoders.STRING()).toDF(), spark).toDF("path")
+
 
-    Spark's scan passes over files of zero bytes, so those are added from its listing to be reported too.
+def passed_over(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below a folder that Spark does not read, with no content, so that they are listed as unreadable.
+
+    These are empty or enormous, or their name or that of a subfolder starts with ``_`` or ``.``.
     """
-    files = as_workbooks(spark.read.format("binaryFile").options(**FOLDER_OPTIONS).load(folder))
-    listed = [(unquote(uri).replace(":///", ":/", 1), b"") for uri in files.inputFiles()]
-    empty = literal_table(spark, listed, "path string, content binary").join(files.select("path"), "path", "left_anti")
-    return files.unionByName(empty, allowMissingColumns=True)
+    unread = _all_paths(spark, folder).join(_scanned_files(spark, folder).select("path"), "path", "left_anti")
+    return unread.select("path", F.lit(None).cast("timestamp_ntz").alias("modified_at"), F.lit(b"").alias("content"))
+
+
+def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder. Its content, not its extension, decides whether it is a workbook."""
+    return _scanned_files(spark, folder).unionByName(passed_over(spark, folder))
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ UNREADABLE = (
     ValueError,
 )
 
+# The highest row number that the format allows.
+LAST_ROW = 2**20
+
 Cells = dict[int, str]
 
 
@@ -56,6 +59,8 @@ def _rows(sheet: io.BufferedIOBase, shared: list[str]) -> Iterator[tuple[int, Ce
         if not row.tag.endswith("}row"):
             continue
         number, index, cells = int(row.get("r", number + 1)), -1, {}
+        if not 1 <= number <= LAST_ROW:
+            raise ValueError(f"A sheet cannot have a row {number}")
         namespace = row.tag.removesuffix("row")
         for cell in row:
             index = _column_index(cell.attrib["r"]) if "r" in cell.attrib else index + 1

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from recordferry.functions.keys import KEYS, entity_keys
 from recordferry.plans.workbooks.sheets import data_rows, scan_by_header
 from recordferry.sources.keyed import KeyedStore
-from recordferry.sources.workbooks import BINARY_FILE_SCHEMA, FOLDER_OPTIONS, as_workbooks
+from recordferry.sources.workbooks import BINARY_FILE_SCHEMA, as_workbooks, passed_over
 from recordferry.streaming.arrivals import Run, file_stream
 from recordferry.workspace import save
 
@@ -18,9 +18,13 @@ LEDGER = "workbook_ledger"
 
 
 def arriving_workbooks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``.xlsx`` files that land below a folder, as a stream."""
+    """The files that land below a folder, as a stream."""
     files = file_stream(spark, files_per_batch).format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return as_workbooks(files.options(**FOLDER_OPTIONS).load(folder))
+    return as_workbooks(files.load(folder))
+
+
+def _by_path(rows: DataFrame) -> DataFrame:
+    return rows.select(*entity_keys(F.col("path"), F.lit("")), "*")
 
 
 def apply_workbooks(workbooks: DataFrame, store: KeyedStore) -> None:
@@ -30,12 +34,28 @@ def apply_workbooks(workbooks: DataFrame, store: KeyedStore) -> None:
     entries = scan.groupBy(path, "version_number", "status").agg(
         F.count("sheet_row").alias("row_count"), F.count_distinct("file").alias("file_count")
     )
-    store[LEDGER].apply(entries.select(*entity_keys(path, F.lit("")), "*"))
+    store[LEDGER].apply(_by_path(entries))
+
+
+def ingest_workbooks(folder: str, store: KeyedStore, run: Run, files_per_batch: int | None = None) -> StreamingQuery:
+    """Load each workbook that lands below a folder once. Any other file gets a ledger entry and stops nothing.
+
+    Files that Spark passes over start no batch, so they are looked for at the start and with every batch.
+    """
+
+    def list_passed_over() -> None:
+        files = _by_path(save(passed_over(store.spark, folder)))
+        if store[LEDGER].exists():
+            files = files.join(store[LEDGER].lookup(files), KEYS, "left_anti")
+        if not files.isEmpty():
+            apply_workbooks(files, store)
 
+    def apply(batch: DataFrame) -> None:
+        apply_workbooks(batch, store)
+        list_passed_over()
 
-def ingest_workbooks(workbooks: DataFrame, store: KeyedStore, run: Run) -> StreamingQuery:
-    """Load each arriving workbook once. A bad one gets a ledger entry and doesn't stop the stream."""
-    return run.start(workbooks, lambda batch: apply_workbooks(batch, store))
+    list_passed_over()
+    return run.start(arriving_workbooks(store.spark, folder, files_per_batch), apply)
 
 
 def ledger(store: KeyedStore) -> DataFrame:

@@ -17,13 +17,15 @@ def run(spark, data_root, tmp_path):
     return run_command
 
 
-def test_a_version_is_published_modelled_and_deleted(spark, run, store, tmp_path):
+def test_a_version_is_published_modelled_and_deleted(spark, run, store, tmp_path, capsys):
     run("publish-dictionary --input {input} --store {out}/store --all-versions --environment QA")
     run("build-model --store {out}/store --output {out}/model --environment QA --exclude WAYBILL")
     files = {row.file_source for row in Dataset(spark, tmp_path / "model" / "routes").read().collect()}
     assert files and "WAYBILL" not in files
     run("delete-version --store {out}/store --version 242 --mode from --environment QA")
     assert highest_version(store, "QA") == 241
+    run("list-versions --store {out}/store --environment QA")
+    assert capsys.readouterr().out.split() == ["99", "241"]
 
 
 def test_records_are_migrated_and_one_table_exported(spark, run, tmp_path):

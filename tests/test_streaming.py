@@ -141,7 +141,7 @@ def test_each_landed_workbook_is_ingested_once(spark, tmp_path, store, run, stop
     folder.mkdir()
 
     def start():
-        return workbooks.ingest_workbooks(workbooks.arriving_workbooks(spark, str(folder)), store, run)
+        return workbooks.ingest_workbooks(str(folder), store, run)
 
     content = workbook({SHEET_NAME: {1: ["FILE"], 2: ["A"], 3: ["A"], 4: [None, "x"]}})
     (folder / "v1.xlsx").write_bytes(content)
@@ -152,7 +152,13 @@ def test_each_landed_workbook_is_ingested_once(spark, tmp_path, store, run, stop
     os.utime(folder / "v3.xlsx", (0, 0))
     (folder / "other.xlsx").write_bytes(workbook({"Other": {}}))
     stop_and_resume(start, workbooks.SHEET_ROWS)
+    (folder / "empty4.xlsx").touch()
+    (folder / "notes5.txt").write_text("plain text")
+    start().awaitTermination()
+    (folder / "_draft6.xlsx").write_bytes(content)
+    start().awaitTermination()
     entries = [(1, "loaded", 3, 1), (2, "unreadable", 0, 0), (3, "loaded", 3, 1), (None, "no_sheet", 0, 0)]
+    entries += [(version, "unreadable", 0, 0) for version in (4, 5, 6)]
     assert_rows(workbooks.ledger(store).drop("path"), entries)
     assert store[workbooks.SHEET_ROWS].read().count() == 6
 

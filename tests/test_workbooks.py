@@ -30,6 +30,10 @@ FILES = {
     "empty é.xlsx": b"",
     "foreign.xlsx": b"plain text",
     "notes.txt": b"not a workbook",
+    "_draft.xlsx": workbook(REGULAR),
+    ".old/tucked away.xlsx": workbook(REGULAR),
+    "far row.xlsx": workbook({SHEET_NAME: {2**40: ["x"]}}),
+    "macros.xlsm": workbook({"Other": {}}),
 }
 
 
@@ -70,9 +74,10 @@ def test_first_sheets_are_read_by_position(spark, folder):
 
 def test_bad_workbooks_are_listed(spark, folder):
     skipped = sheets.skipped_workbooks(sheets.scan_by_header(read_workbooks(spark, folder))).collect()
-    unreadable = [(f"{name}.xlsx", "unreadable") for name in ("cut file", "cut sheet", "empty é", "foreign")]
+    names = ("cut file", "cut sheet", "empty é", "foreign", "_draft", "tucked away", "far row")
+    unreadable = [(f"{name}.xlsx", "unreadable") for name in names] + [("notes.txt", "unreadable")]
     by_name = [(path.split("/")[-1], status) for path, status in skipped]
-    assert_rows(by_name, [("renamed.xlsx", "no_sheet"), *unreadable])
+    assert_rows(by_name, [("renamed.xlsx", "no_sheet"), ("macros.xlsm", "no_sheet"), *unreadable])
 
 
 def test_combinations_keep_null_groups(spark, folder):
