@@ -30,11 +30,6 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once even if a lambda in the body uses it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _unused_name() -> str:
     return f"found_{uuid.uuid4().hex}"
 
