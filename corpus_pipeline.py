@@ -42,8 +42,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group, once. Rows without an id are in no group, and stay."""
-    grouped = jaccard.group_near_duplicates(_wrapped(docs))
-    return grouped.where("doc_id <=> component_id").select("row.*").distinct()
+    firsts = jaccard.group_near_duplicates(_wrapped(docs)).where("doc_id <=> component_id")
+    # Rows already lie together by id and text hash, so naming both spares the texts another shuffle.
+    return firsts.select("doc_id", F.hash("text"), "row").distinct().select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
