@@ -66,6 +66,23 @@ def set_occurrence(values: Column, occurrence: int, value: Column) -> Column:
     return F.transform(positions, lambda at: F.when(at == occurrence, value).otherwise(get_occurrence(values, at)))
 
 
+def set_pair(pairs: Column, name: str, occurrence: int, value: str | None) -> Column:
+    """``pairs`` with one occurrence of a field set in place, or else appended after nulls for those it lacks."""
+    if occurrence < 1:
+        raise ValueError(f"Occurrences count from 1, not {occurrence}")
+
+    def pair(text: str | None) -> Column:
+        return F.struct(F.lit(name).alias("name"), F.lit(text).cast("string").alias("value"))
+
+    def edited(places: Column) -> Column:
+        place = get_occurrence(places, occurrence)
+        replaced = F.transform(pairs, lambda old, index: F.when(index == place, pair(value)).otherwise(old))
+        appended = F.concat(pairs, F.array_repeat(pair(None), occurrence - 1 - F.size(places)), F.array(pair(value)))
+        return F.when(place.isNull(), appended).otherwise(replaced)
+
+    return let(F.array_compact(F.transform(pairs, lambda old, index: F.when(old["name"] == name, index))), edited)
+
+
 def lined_up(fields: Column, rows: Column) -> Column:
     """Transpose a list of fields into ``rows`` rows, one per occurrence, padding short fields with nulls."""
     return F.transform(

@@ -71,6 +71,11 @@ def whole_number(text: Column, type_name: str = "bigint") -> Column:
     return F.when(_spelled(text, _INTEGER), text.try_cast(type_name))
 
 
+def nearest_double(text: Column) -> Column:
+    """Trimmed text as a double, if it is spelled like a decimal of any length."""
+    return F.when(_spelled(text, _DECIMAL), text.try_cast("double"))
+
+
 def within_bits(number: Column, bits: int) -> Column:
     """Whether a number fits a signed integer of that width."""
     return number.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1)

@@ -7,12 +7,21 @@ record's own row, so the many values of a record are never shuffled to be put ba
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from recordferry.functions.occurrences import get_occurrence, lined_up, longest, set_occurrence, values_by_name
+from recordferry.functions.lists import let
+from recordferry.functions.occurrences import (
+    get_occurrence,
+    lined_up,
+    longest,
+    set_occurrence,
+    set_pair,
+    values_by_name,
+)
 from recordferry.operators.skew import join_lookup
 from recordferry.plans.records.feed import CHILD_AUDIT, RECORD
 from recordferry.plans.records.layouts import DESTINATION, LAYOUT, NO_LAYOUT, ROUTED, data_columns, layout_tables
@@ -114,6 +123,38 @@ def edit_occurrences(records: DataFrame, layouts: DataFrame, read_at: int, write
     )
 
 
+class FieldEdit(NamedTuple):
+    """Give a field a value. Naming an ``occurrence`` limits the edit to layouts in which the field repeats."""
+
+    field: str
+    value: str | None
+    occurrence: int | None = None
+
+
+def set_fields(records: DataFrame, layouts: DataFrame, edits: Sequence[FieldEdit]) -> DataFrame:
+    """Apply edits in order to the records whose layout has their field, and add whether each ``is_changed``.
+
+    The result is a feed of whole records, which can be split into tables as it is.
+    """
+
+    def applies(edit: FieldEdit) -> Column:
+        return F.bool_or((F.col("field_name") == edit.field) & (F.col("is_child") | F.lit(edit.occurrence is None)))
+
+    def edited(pairs: Column, number: int) -> Column:
+        field, value, occurrence = edits[number]
+        at, is_due = 1 if occurrence is None else occurrence, F.col("applies")[number]
+        return let(pairs, lambda pairs: F.when(is_due, set_pair(pairs, field, at, value)).otherwise(pairs))
+
+    named = data_columns(layouts).where(F.col("field_name").isin([edit.field for edit in edits]))
+    due = named.groupBy(LAYOUT).agg(F.array(*map(applies, edits)).alias("applies"))
+    before = after = F.coalesce("field_pairs", F.array())
+    for number in range(len(edits)):
+        after = edited(after, number)
+    changed = join_lookup(records, due, LAYOUT, "left", spread_by=["change_id"]).withColumn("after", after)
+    results = {"field_pairs": F.col("after"), "is_changed": F.col("after") != before}
+    return changed.withColumns(results).select(*records.drop("tag").columns, "is_changed")
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows that went to a table rather than to quarantine."""
     return rows.where(F.col("status") == ROUTED)

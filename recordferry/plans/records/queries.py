@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from recordferry.functions.conversions import STANDARD_CONVERSIONS, Conversions
 from recordferry.functions.names import routing_tag
 from recordferry.functions.typed_values import ColumnType
+from recordferry.plans.dictionary.queries import published_model
 from recordferry.plans.dictionary.vocabulary import DEFAULT_VERSION
 from recordferry.plans.records import assembly, feed, mapping, profiling, record_types, staging, tables, values
 from recordferry.plans.records.feed import AUDIT, RECORD
 from recordferry.plans.records.layouts import destinations, layout_columns, layout_tables
+from recordferry.plans.records.mapping import FieldEdit
 from recordferry.plans.records.tables import TableColumn
+from recordferry.plans.records.upgrades import upgrade_tables
 from recordferry.sources.datasets import Dataset
 from recordferry.sources.inputs import read_table
 from recordferry.sources.keyed import KeyedStore
@@ -37,6 +40,7 @@ WAYBILL_HEADER = (
     TableColumn("acct_ref", "ACCT_REF", ColumnType("decimal", 28, 0)),
     TableColumn("load_ts", "LOAD_TS", ColumnType("datetime2")),
 )
+HOLD_AS_MIXED_CARGO = (FieldEdit("HOLD_FLG", "Y"), FieldEdit("CARGO_CD", "MIX", occurrence=3))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,3 +208,25 @@ def record_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliably each file's changes were delivered."""
     return feed.audit(_feed(spark, data_dir))
+
+
+def record_set_fields(
+    spark: SparkSession, data_dir: str, edits: Sequence[FieldEdit] = HOLD_AS_MIXED_CARGO, version: int = DEFAULT_VERSION
+) -> DataFrame:
+    """Set fields across all records and store the records whole."""
+    edited = mapping.set_fields(_records(spark, data_dir), _layouts(spark, data_dir, version), edits)
+    stored = Dataset.scratch(spark, "records").replace(edited)
+    return stored.select(*RECORD, "record_type", *AUDIT, "field_pairs", "is_changed")
+
+
+def record_runtime_values(spark: SparkSession, data_dir: str, version: int = DEFAULT_VERSION) -> DataFrame:
+    """Every value in the type in which the published record model offers it to programs."""
+    accessors = published_model(spark, data_dir, version).accessors()
+    return values.runtime_values(_records(spark, data_dir), _layouts(spark, data_dir, version), accessors)
+
+
+def upgrade_record_tables(spark: SparkSession, data_dir: str, old: int = DEFAULT_VERSION, new: int = 243) -> DataFrame:
+    """Store the tables of one version, upgrade them in place to another, and account for every value."""
+    stored = _table_set(spark)
+    tables.split_records(_feed(spark, data_dir), _layouts(spark, data_dir, old), stored)
+    return upgrade_tables(stored, _layouts(spark, data_dir, new), stored)
