@@ -8,17 +8,19 @@ import logging
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from recordferry.functions.conversions import STANDARD_CONVERSIONS
+from recordferry.operators.contract_loads import load_under_contract
 from recordferry.plans.catalog import contract as catalog
 from recordferry.plans.dictionary import publishing, stage_contract
 from recordferry.plans.dictionary.entities import Release
 from recordferry.plans.dictionary.model import RecordModel
 from recordferry.plans.dictionary.vocabulary import DEFAULT_ENVIRONMENT, DEFAULT_VERSION
-from recordferry.plans.records import assembly, feed, staging, tables, values
+from recordferry.plans.records import assembly, feed, staging, tables, upgrades, values
 from recordferry.plans.records.layouts import layout_columns
 from recordferry.plans.sales import loads
 from recordferry.plans.workbooks import sheets
@@ -61,6 +63,10 @@ OPTIONS = {
     "stage": {"action": "store_true", "help": "the tables are stage tables"},
     "streamed": {"action": "store_true", "help": "the tables are in a store that a stream keeps"},
     "settings": {"required": True, "type": Path, "help": "JSON file with JDBC 'options' and 'queries' per table"},
+    "contract": {"required": True, "help": "folder of a stored contract, such as the rules of describe-catalog"},
+    "where": {"default": "true", "help": "SQL condition that picks the contract's datastore and schema"},
+    "items": {"required": True, "nargs": "+", "help": "tables to load, named like their items in the contract"},
+    "run-time": {"required": True, "type": datetime.fromisoformat, "help": "time for defaults; keep it in a rerun"},
     "query": {"required": True, "help": "subject and name of a query, such as records.record_feed_audit"},
 }
 COMMANDS: dict[Command, Sequence[str]] = {}
@@ -132,13 +138,23 @@ def describe_stage(spark: SparkSession, args: Namespace) -> None:
 
 @command("input", "output", "databases")
 def describe_catalog(spark: SparkSession, args: Namespace) -> None:
-    """Write the schema contracts of catalogued databases, as a table and as one text file each."""
+    """Write the schema contracts of catalogued databases: as a table, as load rules and as one text file each."""
     columns = InputFolder(spark, args.input)["catalog_columns"]
     contract = catalog.write_contract(columns, Dataset(spark, f"{args.output}/contract"), args.databases)
+    catalog.write_contract(columns, Dataset(spark, f"{args.output}/rules"), args.databases, catalog.load_rules)
     folder = catalog.export_schemas(catalog.item_texts(contract), Folder(spark, f"{args.output}/text"))
     log.info("The schema files are in %s", folder)
 
 
+@command("input", "items", "contract", "where", "run-time", "output")
+def load_tables(spark: SparkSession, args: Namespace) -> None:
+    """Load your own tables under a stored contract: fill defaults, quarantine bad rows and nest the rest."""
+    given = {item: spark.read.parquet(f"{args.input}/{item}.parquet") for item in args.items}
+    contract = Dataset(spark, args.contract).read().where(args.where)
+    load = load_under_contract(given, contract, args.output, args.run_time, args.run_time.isoformat())
+    log.info("Quarantined rows: %s", {item: rows.count() for item, rows in load.quarantine.items()})
+
+
 @command("input", "store", "loads")
 def load_sales(spark: SparkSession, args: Namespace) -> None:
     """Copy the sales schema into keyed tables."""
@@ -203,6 +219,13 @@ def export_table(spark: SparkSession, args: Namespace) -> None:
     read(streamed if args.streamed else TableSet(spark, args.tables), args.table).write.parquet(args.output)
 
 
+@command("tables", "input", "version!")
+def upgrade_tables(spark: SparkSession, args: Namespace) -> None:
+    """Bring stored typed tables to another dictionary version, and count what became of their values."""
+    stored, dictionary = TableSet(spark, args.tables), InputFolder(spark, args.input)["data_dictionary"]
+    upgrades.upgrade_tables(stored, layout_columns(dictionary, args.version), stored).groupBy("outcome").count().show()
+
+
 @command("tables", "output")
 def rebuild_records(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the records from their tables."""

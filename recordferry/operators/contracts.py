@@ -19,7 +19,8 @@ from recordferry.operators.ordering import number_rows
 
 CONTRACT_SCHEMA = """
     item string, ordinal int, attribute string, data_type string, length int, precision int, scale int,
-    default_value string, required boolean, key_position int, identity_seed bigint, identity_step bigint
+    default_value string, required boolean, key_position int, identity_seed bigint, identity_step bigint,
+    parent_item string, parent_attribute string
 """
 
 # Integer types by their length in bytes. One byte is unsigned, so it needs a smallint.
@@ -66,6 +67,8 @@ class Attribute(NamedTuple):
     key_position: int | None = None
     identity_seed: int | None = None
     identity_step: int | None = None
+    parent_item: str | None = None
+    parent_attribute: str | None = None
 
     def column_type(self) -> ColumnType:
         """The dictionary type that says which texts are valid for the attribute."""
@@ -131,7 +134,7 @@ def attributes_of(contract: DataFrame, item: str) -> list[Attribute]:
     return attributes
 
 
-def _checks(rows: DataFrame, attribute: Attribute) -> dict[str, Column]:
+def value_checks(rows: DataFrame, attribute: Attribute) -> dict[str, Column]:
     """The conditions under which a value breaks its attribute, by the name of the violation."""
     if attribute.attribute not in rows.columns:
         return {"missing": F.lit(True)} if attribute.required else {}
@@ -161,7 +164,7 @@ def violations(rows: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
     checks = [
         (broken, F.struct(*finding(attribute.attribute, violation)))
         for attribute in attributes
-        for violation, broken in _checks(rows, attribute).items()
+        for violation, broken in value_checks(rows, attribute).items()
     ]
     offending = rows.where(reduce(or_, [broken for broken, _ in checks], F.lit(False)))
     listed = F.array(*starmap(F.when, checks)).cast("array<struct<column_name: string, violation: string>>")

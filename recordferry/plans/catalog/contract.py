@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordferry.functions.type_maps import catalog_contract_type
+from recordferry.operators.contracts import RUN_TIME_DEFAULTS
+from recordferry.operators.dedupe import window_over
 from recordferry.operators.ordering import number_rows
 from recordferry.operators.skew import join_lookup
 from recordferry.sources.datasets import Dataset, Folder
@@ -16,6 +18,7 @@ from recordferry.sources.exports import export_documents
 TABLE = ["database_name", "schema_name", "table_name"]
 ITEM = ["datastore", "schema_name", "item"]
 AFTER_ALL_ITEMS = 2**31 - 1
+QUOTED = r"(?s)\AN?'(.*)'\z"
 
 
 def cleaned(catalog: DataFrame) -> DataFrame:
@@ -36,8 +39,8 @@ def table_columns(catalog: DataFrame) -> DataFrame:
     return cleaned(catalog.where(F.col("temporal_type") != "HISTORY_TABLE"))
 
 
-def catalog_contract(catalog: DataFrame) -> DataFrame:
-    """One contract row per table column."""
+def catalog_contract(catalog: DataFrame, *further: Column | str) -> DataFrame:
+    """One contract row per table column, with any ``further`` columns of the cleaned catalog."""
     return table_columns(catalog).select(
         F.col("database_name").alias("datastore"),
         "schema_name",
@@ -50,13 +53,50 @@ def catalog_contract(catalog: DataFrame) -> DataFrame:
         F.col("column_scale").alias("scale"),
         F.col("column_default").alias("default_value"),
         F.col("is_nullable").eqNullSafe("NO").alias("required"),
+        *further,
     )
 
 
-def write_contract(catalog: DataFrame, target: Dataset, databases: Sequence[str] | None = None) -> DataFrame:
+def _unwrapped(text: Column) -> Column:
+    """Text without the pairs of parentheses around it."""
+    pairs = F.length(text) - F.greatest(F.length(F.ltrim(text, F.lit("("))), F.length(F.rtrim(text, F.lit(")"))))
+    return F.substring(text, pairs + 1, F.length(text) - 2 * pairs)
+
+
+def load_rules(catalog: DataFrame) -> DataFrame:
+    """The contract with what loading a table needs: identity columns as its key, and defaults in their own case."""
+    written = catalog.withColumn("written", _unwrapped(F.rtrim("column_default")))
+    rows = catalog_contract(written, "written", F.col("type_name").endswith("IDENTITY").alias("is_identity"))
+    default, is_identity, limit = F.upper("written"), F.col("is_identity"), F.coalesce("precision", "length")
+    kind = (
+        F.when(default.isin(*RUN_TIME_DEFAULTS), "run_time")
+        .when(default == "NEWID()", "new_id")
+        .when(default.startswith("NEXT VALUE FOR"), "sequence")
+        .when(~default.isin("", "NONE"), "literal")
+    )
+    inside = F.replace(F.regexp_extract("written", QUOTED, 1), F.lit("''"), F.lit("'"))
+    literal = F.when(F.col("written").rlike(QUOTED), inside).otherwise(F.col("written"))
+    identities_so_far = F.count_if(is_identity).over(window_over(ITEM).orderBy("ordinal"))
+    rules = {
+        "default_value": F.when(kind.isNotNull(), F.col("written")),
+        "key_position": F.when(is_identity, identities_so_far.cast("int")),
+        **dict.fromkeys(["identity_seed", "identity_step"], F.when(is_identity, 1).cast("bigint")),
+        "max_characters": F.when(F.col("data_type").isin("String", "Character") & (limit > 0), limit),
+        "default_kind": kind,
+        "default_literal": F.when(kind == "literal", literal),
+    }
+    return rows.withColumns(rules).drop("written", "is_identity")
+
+
+def write_contract(
+    catalog: DataFrame,
+    target: Dataset,
+    databases: Sequence[str] | None = None,
+    describe: Callable[[DataFrame], DataFrame] = catalog_contract,
+) -> DataFrame:
     """Replace the stored contracts of these databases (default: all in the catalog) and keep those of others."""
     chosen = catalog if databases is None else catalog.where(F.col("database_name").isin(list(databases)))
-    contract = catalog_contract(chosen)
+    contract = describe(chosen)
     if target.exists():
         described = chosen.select(F.col("database_name").alias("datastore")).distinct()
         others = join_lookup(target.read(), described, ["datastore"], "left_anti", spread_by=["item"])

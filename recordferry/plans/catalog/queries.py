@@ -26,6 +26,13 @@ def catalog_contract(spark: SparkSession, data_dir: str, databases: Sequence[str
     return contract.write_contract(_catalog(spark, data_dir), Dataset.scratch(spark, "contract"), databases)
 
 
+def catalog_load_rules(spark: SparkSession, data_dir: str, databases: Sequence[str] | None = None) -> DataFrame:
+    """Write contracts that can validate and fill tables, and list their keys, counters, limits and defaults."""
+    target = Dataset.scratch(spark, "rules")
+    rules = contract.write_contract(_catalog(spark, data_dir), target, databases, contract.load_rules)
+    return rules.drop("data_type", "length", "precision", "scale", "default_value", "required")
+
+
 def catalog_schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one schema text file per database, and list the items in them."""
     items = save(contract.item_texts(contract.catalog_contract(_catalog(spark, data_dir))))

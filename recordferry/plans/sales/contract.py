@@ -118,3 +118,23 @@ def sales_contract(spark: SparkSession) -> DataFrame:
     """The contract table of the three extracts and of the warehouse's order lines."""
     extracts = [attribute for item in COMPOSITE_KEYS for attribute in _extract_attributes(item)]
     return literal_table(spark, [*extracts, *WAREHOUSE_LINE_ATTRIBUTES], CONTRACT_SCHEMA)
+
+
+def order_book_contract(spark: SparkSession) -> DataFrame:
+    """The contract of a plain order book, in which customers contain orders and orders contain line items."""
+
+    def number(item: str, ordinal: int, name: str, length: int = 8, **role: object) -> Attribute:
+        return Attribute(item, ordinal, name, "Integer", length, required=True, **role)
+
+    attributes = [
+        number("customer", 1, "c_custkey", key_position=1),
+        Attribute("customer", 2, "c_name", "String", required=True),
+        Attribute("customer", 3, "c_mktsegment", "String", precision=9),
+        number("orders", 1, "o_orderkey", key_position=1),
+        number("orders", 2, "o_custkey", parent_item="customer", parent_attribute="c_custkey"),
+        Attribute("orders", 3, "o_orderdate", "Datetime", required=True),
+        number("lineitem", 1, "l_orderkey", key_position=1, parent_item="orders", parent_attribute="o_orderkey"),
+        number("lineitem", 2, "l_linenumber", 4, key_position=2),
+        Attribute("lineitem", 3, "l_quantity", "Integer", 1, default_value="1"),
+    ]
+    return literal_table(spark, attributes, CONTRACT_SCHEMA)

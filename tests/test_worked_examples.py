@@ -1,16 +1,20 @@
 """Queries on a few made-up rows, with results that were worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from recordferry.cli import main
 from recordferry.plans.catalog import queries as catalog
 from recordferry.plans.dictionary import queries as dictionary
 from recordferry.plans.dictionary import step_queries as steps
 from recordferry.plans.records import queries as records
 from recordferry.plans.sales import queries as sales
+from recordferry.plans.sales.order_book import contract_load
+from recordferry.sources.datasets import Dataset
 from tests.support import assert_rows, change, column, inputs, line, order
 
 RULES = [
@@ -81,7 +85,7 @@ def test_the_model_tables_and_their_routes(given):
         [("F", "T_HDR", "THdr", "tHdr", "H", "Y", "Y", "Y", "N"), ("F", "U", "U", "u", "No Rectype", "N", "N", "Y", "N")],
     )
     assert_rows(run(steps.table_feature_flags), [("F", "T_HDR", "Y", "Y", "N"), ("F", "U", "N", "Y", "N")])
-    starts = run(steps.table_boundaries).select("table_name", "row_key")
+    starts = run(steps.table_boundaries).select("table_name", "first_row_key")
     assert_rows(starts, [("T_HDR", "242-F-T_HDR-002"), ("U", "242-F-U-001")])
     assert_rows(
         run(dictionary.field_routing_map).drop("file_source"),
@@ -303,3 +307,95 @@ def test_drift_between_catalog_and_dictionary(given):
             ("S", "T", "PLANNED", "not_deployed", "varchar", None),
         ],
     )
+
+
+def test_fields_are_set_in_place_or_appended(given):
+    run = given(
+        data_dictionary=[column("HOLD_FLG"), column("CARGO_CD", "T_REOCCUR"), column("CARGO_CD", record_type="FLAT")],
+        legacy_records=[
+            change(1, 1, ("CARGO_CD", "a"), None, ("HOLD_FLG", "N"), ("HOLD_FLG", "N")),
+            change(2, 2, ("HOLD_FLG", "Y"), *[("CARGO_CD", "MIX")] * 3),
+            change(3, 3, record_type="FLAT", field_pairs=None),
+        ],
+    )
+    edited = [("CARGO_CD", "a"), None, ("HOLD_FLG", "Y"), ("HOLD_FLG", "N"), ("CARGO_CD", None), ("CARGO_CD", "MIX")]
+    assert_rows(
+        run(records.record_set_fields).select("record_key", "field_pairs", "is_changed"),
+        [(1, edited, True), (2, [("HOLD_FLG", "Y"), *[("CARGO_CD", "MIX")] * 3], False), (3, [], False)],
+    )
+
+
+def test_runtime_values_follow_overrides(given):
+    pairs = [("N", " 7 "), ("N", "2147483648"), ("N", " "), ("C", " "), ("C", "ab"), ("D", "1.255")]
+    run = given(
+        stage_tables=[{"table_id": 1, "table_name": "T"}],
+        type_overrides=[{"file_source": "F", "column_name": "N", "data_type": "int"}],
+        data_dictionary=[
+            column("D", sql_type="decimal", column_length=3, decimal_places=1),
+            column("N", "T_REOCCUR"),
+            column("C", "T_REOCCUR", sql_type="char", column_length=1, sequence_number=2),
+        ],
+        legacy_records=[change(1, 1, *pairs)],
+    )
+    failed = [(*outcome, None, None, None) for outcome in [("int", "invalid"), ("int", "empty"), ("char", "invalid")]]
+    valid = [("int", "valid", 7, None, None), ("char", "valid", None, None, " "), ("double", "valid", None, 1.255, None)]
+    shown = ["runtime_type", "status", "long_value", "double_value", "text_value"]
+    assert_rows(run(records.record_runtime_values).select(shown), failed + valid)
+
+
+def test_an_upgrade_accounts_for_every_stored_value(given):
+    kept = column("K", sql_type="decimal", column_length=5, decimal_places=2)
+    before = [kept, column("GONE"), column("N", "T_REOCCUR"), column("X", "U")]
+    after = [kept, column("NEW"), column("N", "T_REOCCUR", sql_type="decimal", column_length=3, decimal_places=1)]
+    pairs = [("K", "10"), ("GONE", "g"), ("N", "07"), ("N", "1.25"), ("N", " "), ("X", "x")]
+    run = given(
+        data_dictionary=before + [row | {"version_number": 243} for row in after],
+        legacy_records=[change(1, 1, *pairs), change(2, 2, record_type="?")],
+    )
+    assert_rows(
+        run(records.upgrade_record_tables).drop("file_source", "is_history", "record_key"),
+        [
+            ("T", "K", 1, "kept", "10.00", "10.00"),
+            ("T", "GONE", 1, "dropped", "g", None),
+            ("U", "X", 1, "dropped", "x", None),
+            ("T_REOCCUR", "N", 1, "converted", "07", "7.0"),
+            ("T_REOCCUR", "N", 2, "invalid", "1.25", None),
+            ("T_REOCCUR", "N", 3, "empty", " ", None),
+        ],
+    )
+
+
+def test_refused_rows_take_their_descendants_along(spark, tmp_path):
+    tables = {
+        "customer": {"c_custkey": [1, 2, 3, 4], "c_name": ["", "b", None, "d"], "c_mktsegment": ["s", "x" * 10, "s", None]},
+        "orders": {"o_orderkey": [1, 2, 3, 3], "o_custkey": [1, 2, 1, 1], "o_orderdate": [datetime(2024, 1, 1)] * 4},
+        "lineitem": {"l_orderkey": [1, 1, 1, 1, 2], "l_linenumber": [1, 2, 3, 4, 1], "l_quantity": [5, None, 256, 0.5, 1]},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    customers = [(1, "loaded", 6), (2, "too_long", None), (3, "missing", None), (4, "loaded", 0)]
+    orders = [(1, "loaded", 6), (2, "orphan", None), *[(3, "duplicate_key", None)] * 2]
+    lines = [(1, 1, "loaded", 5), (1, 2, "loaded", 1), (1, 3, "wrong_type", None), (1, 4, "wrong_type", None)]
+    assert_rows(
+        contract_load(spark, str(tmp_path)),
+        [("customer", key, None, *result) for key, *result in customers]
+        + [("orders", key, None, *result) for key, *result in orders]
+        + [("lineitem", *result) for result in [*lines, (2, 1, "orphan", None)]],
+    )
+
+
+def test_rules_from_a_catalog_load_a_table(spark, given, tmp_path):
+    table = {"database_name": "D", "schema_name": "S", "table_name": "T", "temporal_type": "NON_TEMPORAL_TABLE"}
+    key = {"ordinal_position": 1, "column_name": "id", "type_name": "int Identity ", "column_length": 4}
+    text = {"ordinal_position": 2, "column_name": "note", "type_name": "varchar", "column_precision": 4}
+    run = given(catalog_columns=[table | key, table | text | {"column_default": "((N'It''s')) "}])
+    assert_rows(
+        run(catalog.catalog_load_rules),
+        [("D", "S", "T", 1, "id", 1, 1, 1, None, None, None), ("D", "S", "T", 2, "note", *[None] * 3, 4, "literal", "It's")],
+    )
+    pq.write_table(pa.table({"id": [2, None], "note": ["too long", None], "extra": [1, 2]}), tmp_path / "T.parquet")
+    main(f"describe-catalog --input {tmp_path} --output {tmp_path}".split())
+    options = f"--items T --contract {tmp_path}/rules --run-time 2025-01-01"
+    main(f"load-tables --input {tmp_path} --output {tmp_path} {options}".split())
+    assert_rows(Dataset(spark, tmp_path / "documents" / "T").read(), [(3, "It's", 2)])
+    assert_rows(Dataset(spark, tmp_path / "quarantine" / "T").read(), [(2, "too long", 1, "too_long")])
