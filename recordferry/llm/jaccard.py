@@ -45,6 +45,8 @@ POSTING = np.dtype([("shingle", "<u8"), ("set_id", "<u8")])
 # A rank is a shingle's place in the global order: a class of frequency in the top bits, then most of its hash.
 FREQUENCY_BITS = 6
 TOP_FREQUENCY = 2**FREQUENCY_BITS - 1
+# Before a set is paired with more sets of one label than this, it is compared with all of them pooled.
+POOLED_FROM = 16
 
 
 @dataclass(frozen=True)
@@ -221,12 +223,36 @@ class ShingleJoin:
         smaller = prefixes.where(self.settings.suffices(F.col("rest"), F.col("size"), F.col("size")))
         smaller = smaller.withColumn("other_label", F.col("label"))
         best_case = F.struct(F.min("size").alias("size"), F.max("rest").alias("rest")).alias("other")
-        summaries = smaller.groupBy("rank", "other_label").agg(best_case)
+        summaries = smaller.groupBy("rank", "other_label").agg(best_case, F.count("*").alias("holders"))
         met = salted_join(prefixes, summaries, ["rank"], "inner", ["set_id"])
-        met = met.where("label != other_label AND size >= other.size").where(self._could_link()).drop("other")
+        met = met.where("label != other_label AND size >= other.size").where(self._could_link())
+        met = self._within_reach(met, smaller.select("set_id", "other_label")).drop("other", "holders")
         others = smaller.select("rank", "other_label", F.struct("set_id", "label", "size", "rest").alias("other"))
         return met.join(others, ["rank", "other_label"]).where("(size, set_id) > (other.size, other.set_id)")
 
+    def _within_reach(self, met: DataFrame, members: DataFrame) -> DataFrame:
+        """Drop a set's meetings with a large family if even the union of its ``members`` shares too little with it.
+
+        The overlap with the union bounds that with each member. Families that share a passage without being
+        similar thus cost one comparison per set, not one per pair.
+        """
+        is_large = F.col("holders") > POOLED_FROM
+        met, large_meetings = measuring(save, met, F.count_if(is_large))
+        if not large_meetings:
+            return met
+        trial = ["set_id", "other_label"]
+
+        def with_ranks(sets: DataFrame) -> DataFrame:
+            return sets.join(self._ordered, "set_id").select(*trial, F.explode("ranks").alias("rank"))
+
+        trials = save(met.where(is_large).select(trial).distinct())
+        tried = salted_join(members, trials.select("other_label").distinct(), ["other_label"], "left_semi", ["set_id"])
+        unions = save(with_ranks(tried.distinct()).drop("set_id").distinct())
+        common = salted_join(with_ranks(trials), unions, ["other_label", "rank"], "left_semi", ["set_id"])
+        bounded = met.join(save(common.groupBy(trial).agg(F.count("*").alias("most"))), trial, "left")
+        most = F.coalesce("most", "size")
+        return bounded.where(self.settings.suffices(most, F.col("size"), F.col("other.size"))).drop("most")
+
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Count the overlap of each candidate pair fragment by fragment, and keep the pairs whose sum suffices."""
         own = ["set_id", "label", "size"]

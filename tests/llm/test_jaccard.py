@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from recordferry.llm import queries
+from recordferry.llm import jaccard, queries
 from recordferry.llm.jaccard import JoinSettings, ShingleJoin, group_near_duplicates
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows
@@ -70,21 +70,48 @@ def test_ties_and_odd_rows(spark):
     assert_clashing_columns_kept(result)
 
 
-def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
-    words = prose("family", 150).split()
-    rows = [(n, " ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]])) for n in range(600)]
-    compared, verify = [], ShingleJoin._verified
+def family(text, ids):
+    """Copies of a text, each with one word replaced."""
+    words = text.split()
+    return [(n, " ".join([*words[: n % len(words)], f"edit{n}", *words[n % len(words) + 1 :]])) for n in ids]
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs whose overlap each step of a join counts."""
+    counts, verify = [], ShingleJoin._verified
 
     def counting(join, candidates):
-        compared.append(candidates.select("set_id", "other.set_id").distinct().count())
+        counts.append(candidates.select("set_id", "other.set_id").distinct().count())
         return verify(join, candidates)
 
     monkeypatch.setattr(ShingleJoin, "_verified", counting)
+    return counts
+
+
+def test_a_large_family_is_not_compared_pair_by_pair(spark, compared):
+    rows = family(prose("family", 150), range(600))
     grouped = group_near_duplicates(documents(spark, rows), JoinSettings(waves=1))
     assert_rows(grouped.select("component_id").distinct(), [(0,)])
     assert sum(compared) < 10 * len(rows)
 
 
+def test_large_families_that_share_passages_are_not_compared_pair_by_pair(spark, compared):
+    halves = combinations([prose(f"passage {n}", 75) for n in range(3)], 2)
+    rows = [row for n, pair in enumerate(halves) for row in family(" ".join(pair), range(200 * n, 200 * n + 200))]
+    assert_rows(group_near_duplicates(documents(spark, rows), JoinSettings(waves=1)).drop("text"), brute_force(rows))
+    assert sum(compared) < 10 * len(rows)
+
+
+def test_pooling_families_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "POOLED_FROM", 0)
+    # With hubs for only half of the sets, many links have to be found across families.
+    hubs = ShingleJoin._hub_candidates
+    monkeypatch.setattr(ShingleJoin, "_hub_candidates", lambda join, rows: hubs(join, rows.where("set_id % 2 = 0")))
+    rows = drifting_families(2)
+    assert_rows(group_near_duplicates(documents(spark, rows), JoinSettings(waves=1)).drop("text"), brute_force(rows))
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
