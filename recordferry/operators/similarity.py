@@ -2,25 +2,27 @@
 
 Equal sets are compared once. The tokens of each set are ordered from rare to common, and two sets can
 reach the threshold only if they share two tokens near the front (prefix filtering; Xiao et al. 2008,
-and Wang, Li and Feng 2012). Sets therefore meet only under a common pair of rare tokens, which stays
-selective even when the vocabulary stops growing with the data.
+and Wang, Li and Feng 2012). Sets therefore meet only under a common pair of rare tokens. When the
+vocabulary stops growing with the data and such a pair gets crowded, further tokens are added to it.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordferry.operators.dedupe import greatest_per_key
+from recordferry.operators.frames import union_all
 from recordferry.operators.graphs import connected_components
 from recordferry.operators.skew import join_lookup, salted_join
 from recordferry.workspace import measuring, save
 
 # Sets larger than this are indexed by single tokens, because their pairs would be too many.
 WIDE_SET = 200
-# A signature that more sets share than this is not searched pair by pair when only families are wanted.
+# A signature that more sets share than this is lengthened, or searched through a hub if only families are wanted.
 CROWD = 32
 
 
@@ -35,6 +37,11 @@ def _at_least(size: Column, share: Fraction) -> Column:
     return F.floor((size.cast("bigint") * share.numerator + share.denominator - 1) / share.denominator).cast("int")
 
 
+def _least_overlaps(threshold: Fraction) -> tuple[Column, Column]:
+    """How many tokens a set of some ``size`` must share: as the larger one of a pair, and as the smaller one."""
+    return _at_least(F.col("size"), threshold), _at_least(F.col("size"), 2 * threshold / (1 + threshold))
+
+
 def _sets_and_copies(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct sets, each under its least item, and every item with that ``leader``."""
     members = members.select("item", "token").distinct()
@@ -55,19 +62,24 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     ``reach`` is the largest overlap still possible if the signature holds the first shared tokens.
     ``indexed`` marks the signatures under which the set can be the smaller one of a pair.
+    ``passed`` counts the set's tokens up to the signature's last.
     """
-    size = F.col("size")
-    as_larger, as_smaller = _at_least(size, threshold), _at_least(size, 2 * threshold / (1 + threshold))
+    size, (as_larger, as_smaller) = F.col("size"), _least_overlaps(threshold)
     firsts = sets.select("item", "size", F.slice("tokens", 1, size - as_larger + 2).alias("prefix")).select(
         "*", F.posexplode("prefix").alias("at", "first")
     )
     singles = firsts.where(size > WIDE_SET).select(
-        "item", "size", F.xxhash64("first").alias("signature"), (size - F.col("at")).alias("reach")
+        "item",
+        "size",
+        F.xxhash64("first").alias("signature"),
+        (size - F.col("at")).alias("reach"),
+        (F.col("at") + 1).alias("passed"),
     )
     pairs = (
         firsts.where(as_larger <= WIDE_SET)
         .select("*", F.posexplode(F.slice("prefix", F.col("at") + 2, size)).alias("gap", "second"))
         .withColumns({"signature": F.xxhash64("first", "second"), "reach": size - F.col("at") - F.col("gap")})
+        .withColumn("passed", F.col("at") + F.col("gap") + 2)
         .select(singles.columns)
     )
     in_reach = F.col("reach") >= as_smaller
@@ -75,6 +87,53 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return singles.withColumn("indexed", in_reach).unionByName(narrow_index)
 
 
+def _extensions(signatures: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``parent`` signature with every token that can be the next one that its set shares with a similar set.
+
+    The ``least_size`` of the sets indexed under a signature limits how many tokens can be skipped on the way.
+    """
+    (as_larger, as_smaller), passed = _least_overlaps(threshold), F.col("passed")
+    needed = F.greatest(as_larger, _at_least(F.col("size") + F.col("least_size"), threshold / (1 + threshold)))
+    following = F.posexplode(F.slice("tokens", passed + 1, F.col("reach") - needed + 1)).alias("gap", "token")
+    hopeful = signatures.where(F.col("reach") >= needed).join(sets.select("item", "tokens"), "item")
+    reach = F.col("reach") - F.col("gap")
+    return hopeful.select(*signatures.columns, following).select(
+        "item",
+        "size",
+        F.col("signature").alias("parent"),
+        F.xxhash64("signature", "token").alias("signature"),
+        reach.alias("reach"),
+        (passed + F.col("gap") + 1).alias("passed"),
+        (F.col("indexed") & (reach >= as_smaller)).alias("indexed"),
+    )
+
+
+def _lengthened(signatures: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Replace crowded signatures by their extensions, for as long as fewer sets meet under those.
+
+    Sets so small that they need share no further token keep the shorter signature too.
+    """
+    settled, meetings = [], (F.count("*").cast("double") * F.count_if("indexed")).alias("meetings")
+    least_size = F.min(F.when(F.col("indexed"), F.col("size"))).alias("least_size")
+    for length in count(2):
+        sizes = signatures.groupBy("signature").agg(F.count("*").alias("sets"), meetings, least_size)
+        crowds, crowded = measuring(save, sizes.where(F.col("sets") > CROWD), F.count("*"))
+        if not crowded:
+            break
+        in_crowds = salted_join(signatures, crowds.where("meetings > 0"), ["signature"], "inner", ["item"])
+        longer = save(_extensions(in_crowds, sets, threshold))
+        after = longer.groupBy("parent", "signature").agg(meetings).groupBy("parent").sum("meetings")
+        compared = crowds.withColumnRenamed("signature", "parent").join(after.toDF("parent", "after"), "parent", "left")
+        split, splits = measuring(save, compared.where("coalesce(after, 0) < meetings").select("parent"), F.count("*"))
+        if not splits:
+            break
+        marked = salted_join(signatures, split.withColumn("signature", split.parent), ["signature"], "left", ["item"])
+        stays = F.col("parent").isNull() | (_least_overlaps(threshold)[0] <= length)
+        settled.append(save(marked.where(stays).drop("parent")))
+        signatures = save(salted_join(longer, split, ["parent"], "left_semi", ["item"]).drop("parent"))
+    return union_all([*settled, signatures])
+
+
 def _candidates(probes: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a set ``a`` and a smaller set ``b`` that share a signature and may still be similar."""
     smaller = index.where("indexed").select("signature", F.struct("size", "item", "reach").alias("other"))
@@ -105,7 +164,7 @@ def similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
     """
     share = _checked(threshold)
     sets, copies = _sets_and_copies(members)
-    signatures = save(_signatures(sets, share))
+    signatures = _lengthened(save(_signatures(sets, share)), sets, share)
     equal = sets.select("item", "item", "size", F.lit(1.0)).toDF("a", "b", "shared", "similarity")
     found = _verified(_candidates(signatures, signatures, share), sets, share).unionByName(equal)
     firsts = save(copies.select("leader", "item").toDF("a", "item_a").join(found, "a").hint("rebalance", "item_a"))
