@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from recordferry.operators.frames import task_slots
 from recordferry.operators.ordering import number_rows
 from recordferry.sources.datasets import Dataset, Folder
 
+SECTIONS_PER_BLOCK = 256
+
 
 def export_in_order(rows: DataFrame, order_by: Sequence[str], target: Dataset) -> DataFrame:
     """Write files that, in the order of their names, hold the rows sorted, each with its ``position``.
@@ -35,8 +38,12 @@ def export_text_in_order(sections: DataFrame, order_by: Sequence[str], target: F
 def export_documents(sections: DataFrame, name: str, target: Folder) -> str:
     """Write one text file per value of the column ``name``, and return the folder that holds them.
 
-    A file has the ``text`` of its sections in ``position`` order. Sections are streamed to it from a
-    sort that can spill, so no document is ever held in memory.
+    A file has the ``text`` of its sections in ``position`` order. All tasks sort and join blocks of consecutive
+    sections. The task that writes a file only lines up its blocks, and can spill them, so no document is ever
+    held in memory.
     """
-    ordered = sections.repartition(task_slots(target.spark), name).sortWithinPartitions(name, "position")
+    block = F.floor(F.col("position") / SECTIONS_PER_BLOCK).alias("block")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
+    blocks = sections.groupBy(name, block).agg(F.array_join(in_order, "\n", "").alias("text"))
+    ordered = blocks.repartition(task_slots(target.spark), name).sortWithinPartitions(name, "block")
     return _write_text(ordered.select(name, "text").write.partitionBy(name), target)
