@@ -40,7 +40,7 @@ class Run:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, rows: DataFrame, apply: Callable[[DataFrame], object], mode: str = "append") -> StreamingQuery:
+    def start(self, rows: DataFrame, apply: Callable[[DataFrame], object]) -> StreamingQuery:
         """Start calling ``apply`` with each batch of ``rows``."""
 
         def apply_batch(batch: DataFrame, _number: int) -> None:
@@ -48,5 +48,5 @@ class Run:
                 apply(batch)
 
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(apply_batch).trigger(**trigger)
+        writer = rows.writeStream.foreachBatch(apply_batch).trigger(**trigger)
         return writer.option("checkpointLocation", str(self.checkpoint)).start()

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -98,23 +99,27 @@ def _add_to_days(changes: DataFrame, table: KeyedTable) -> None:
     table.apply(days)
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def count_changes(feed: DataFrame, table: KeyedTable, run: Run, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the number of changes per file and day, counting each change once however late it comes again.
 
-    A change is new if it has been seen in only one batch; batches are told apart by their time, which
-    a repeated batch keeps. Unlike ``dropDuplicates``, this aggregation merges copies before the shuffle.
-    Change ids are never forgotten, so the state lives in RocksDB rather than on the heap. The first run
-    fixes the number of ``state_partitions``, by default at the session's number of shuffle partitions.
+    The state holds only change ids. They are never forgotten, so it lives in RocksDB rather than on the heap.
+    Each task thins out its copies first, since ``dropDuplicates`` would send all those of a change to one task.
+    Batches are told apart by their time, which a repeated batch keeps. The first run fixes the number of
+    ``state_partitions``, by default at the session's number of shuffle partitions.
     """
-    stamped = feed.withColumn("batch", F.unix_micros(F.current_timestamp()))
-    sightings = stamped.groupBy("change_id", "file_source", "modify_ts", "source_deleted", "is_history").agg(
-        F.min("batch").alias("first_batch"), F.max("batch").alias("batch")
-    )
+    counted = feed.select("change_id", "file_source", "modify_ts", "source_deleted", "is_history")
+    unseen = counted.mapInArrow(_without_copies, counted.schema).dropDuplicates(["change_id"])
+    stamped = unseen.withColumn("batch", F.unix_micros(F.current_timestamp()))
     state = {STATE_STORE_SETTING: ROCKSDB}
     if state_partitions is not None:
         state["spark.sql.shuffle.partitions"] = str(state_partitions)
     with overridden(feed.sparkSession, state):
-        return run.start(sightings.where("first_batch = batch"), lambda new: _add_to_days(new, table), mode="update")
+        return run.start(stamped, lambda new: _add_to_days(new, table))
 
 
 def daily_counts(table: KeyedTable) -> DataFrame:
