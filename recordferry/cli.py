@@ -287,7 +287,7 @@ def stream_counts(spark: SparkSession, args: Namespace) -> None:
 @command("folder", "input", "store", "version", "progress", "interval")
 def stream_messages(spark: SparkSession, args: Namespace) -> None:
     """Shred arriving XML change messages into stage rows."""
-    queued, store = messages.arriving_messages(spark, args.folder), KeyedStore(spark, args.store)
+    queued, store = arriving_table(spark, args.folder, "stage_messages"), KeyedStore(spark, args.store)
     dictionary, run = InputFolder(spark, args.input)["data_dictionary"], Run(args.progress, args.interval)
     messages.shred_messages(queued, dictionary, args.version, store, run).awaitTermination()
 

@@ -22,6 +22,7 @@ from recordferry.plans.records.upgrades import upgrade_tables
 from recordferry.sources.datasets import Dataset
 from recordferry.sources.inputs import read_table
 from recordferry.sources.keyed import KeyedStore
+from recordferry.sources.messages import parse_messages
 from recordferry.sources.table_sets import TableSet
 from recordferry.workspace import scratch_path
 
@@ -230,3 +231,8 @@ def upgrade_record_tables(spark: SparkSession, data_dir: str, old: int = DEFAULT
     stored = _table_set(spark)
     tables.split_records(_feed(spark, data_dir), _layouts(spark, data_dir, old), stored)
     return upgrade_tables(stored, _layouts(spark, data_dir, new), stored)
+
+
+def stage_message_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every queued message once: the change that it carries, or its fault and its body."""
+    return parse_messages(read_table(spark, data_dir, "stage_messages").distinct())

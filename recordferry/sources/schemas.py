@@ -22,6 +22,8 @@ LEGACY_RECORDS = """
     field_pairs array<struct<name: string, value: string>>
 """
 
+STAGE_MESSAGES = "message_id bigint, body string"
+
 WORKBOOKS = "path string, modified_at timestamp_ntz, content binary"
 
 CATALOG_COLUMNS = """
@@ -69,6 +71,7 @@ BY_TABLE = {
     "type_overrides": TYPE_OVERRIDES,
     "stage_tables": STAGE_TABLES,
     "legacy_records": LEGACY_RECORDS,
+    "stage_messages": STAGE_MESSAGES,
     "workbooks": WORKBOOKS,
     "catalog_columns": CATALOG_COLUMNS,
     "customer_categories": CUSTOMER_CATEGORIES,

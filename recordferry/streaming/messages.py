@@ -1,81 +1,43 @@
-"""Shredding queued XML change messages into stage tables.
-
-A message is one change of the feed, with its header in attributes and its fields in order::
-
-    <change change_id="7" file_source="WAYBILL" record_key="12" is_history="false" modification_count="3"
-            source_deleted="false" modify_ts="2024-05-01 08:00:00" record_type="HDR">
-      <field name="SHIP_NAME" value="Aurora"/><field name="CARGO_CD"/>
-    </change>
-
-An absent attribute is null. Values are attributes too, so that their spaces survive and null differs
-from empty. A value with control characters, which XML cannot hold, comes in the attribute ``base64``.
-"""
+"""Shredding queued XML change messages into stage tables as they arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from recordferry.functions.conversions import base64_bytes, utf8_text
 from recordferry.functions.keys import entity_keys
 from recordferry.plans.records.staging import stage_rows, stage_tables
-from recordferry.sources import schemas
 from recordferry.sources.keyed import KeyedStore
-from recordferry.streaming.arrivals import Run, file_stream
+from recordferry.sources.messages import parse_messages
+from recordferry.streaming.arrivals import Run
 from recordferry.streaming.records import STAGE, StreamedTables
 from recordferry.workspace import measuring, save
 
 DEAD_LETTERS = "dead_letters"
-# The attributes without which a change cannot be placed or ordered.
-REQUIRED = ("change_id", "file_source", "record_key", "is_history", "modification_count", "source_deleted", "modify_ts")
-
-
-def arriving_messages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of ``message`` texts from files that hold one per line."""
-    return file_stream(spark, files_per_batch).text(folder).toDF("message")
-
-
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Each ``message`` as a row of the change feed. A message that isn't one comes back as ``malformed``."""
-    header = [field for field in StructType.fromDDL(schemas.LEGACY_RECORDS) if field.name != "field_pairs"]
-    attributes = ", ".join(f"_{field.name} string" for field in header)
-    shape = f"{attributes}, field array<struct<_name: string, _value: string, _base64: string>>, _corrupt_record string"
-    options = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "valueTag": "text"}
-    change = F.col("change")
-
-    def pair(field: Column) -> Column:
-        value = F.coalesce(field["_value"], utf8_text(base64_bytes(field["_base64"])))
-        return F.struct(field["_name"].alias("name"), value.alias("value"))
-
-    def is_garbled(field: Column) -> Column:
-        return field["_base64"].isNotNull() & pair(field)["value"].isNull()
-
-    values = {field.name: change[f"_{field.name}"].try_cast(field.dataType) for field in header}
-    is_sound = change["_corrupt_record"].isNull() & ~F.exists(change["field"], is_garbled).eqNullSafe(True)
-    for name, value in values.items():
-        is_sound &= value.isNotNull() if name in REQUIRED else value.isNotNull() | change[f"_{name}"].isNull()
-    return messages.withColumn("change", F.from_xml("message", shape, options)).select(
-        *[value.alias(name) for name, value in values.items()],
-        F.transform(change["field"], pair).alias("field_pairs"),
-        F.when(~is_sound, F.coalesce("message", F.lit(""))).alias("malformed"),
-    )
 
 
 def shred_messages(
-    messages: DataFrame, dictionary: DataFrame, version: int, store: KeyedStore, run: Run
+    queue: DataFrame,
+    dictionary: DataFrame,
+    version: int,
+    store: KeyedStore,
+    run: Run,
+    packed_attribute: str | None = None,
 ) -> StreamingQuery:
-    """Keep each record's latest message in its stage tables. Malformed messages go to ``dead_letters``."""
-    tables, malformed = StreamedTables(store, STAGE), F.col("malformed")
+    """Keep each record's latest message in its stage tables. Messages are read as ``parse_messages`` describes.
+
+    Those that carry no change go to ``dead_letters``, once each, partitioned by their fault.
+    """
+    tables, fault = StreamedTables(store, STAGE), F.col("fault")
     columns = tables.declare(stage_tables(dictionary, version))
 
     def apply(batch: DataFrame) -> None:
-        parsed, failures = measuring(save, parse_messages(batch), F.count(malformed))
+        parsed, failures = measuring(save, parse_messages(batch, packed_attribute), F.count(fault))
         if failures:
-            keys = entity_keys(F.lit("malformed"), F.sha2(malformed, 256))
-            store[DEAD_LETTERS].upsert(parsed.where(malformed.isNotNull()).select(*keys, malformed.alias("message")))
-        changes = parsed.where(malformed.isNull()).drop("malformed")
+            letters = parsed.where(fault.isNotNull()).select(F.col("change_id").alias("message_id"), fault, "body")
+            store[DEAD_LETTERS].upsert(letters.select(*entity_keys(fault, F.col("message_id")), "*"))
+        changes = parsed.where(fault.isNull()).drop("fault", "body")
         tables.apply(changes, lambda newest: stage_rows(newest, columns))
 
-    return run.start(messages, apply)
+    return run.start(queue, apply)

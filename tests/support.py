@@ -60,6 +60,14 @@ def change(change_id, key, *pairs, **changes):
     }
 
 
+def message(content="", **changes):
+    """The body of a queued change."""
+    flags = {"is_history": "false", "source_deleted": "false"}
+    header = {"file_source": "F", "record_key": 7, "modification_count": 1, "modify_ts": datetime(2024, 1, 1), **flags}
+    attributes = " ".join(f'{name}="{value}"' for name, value in (header | changes).items())
+    return f"<change {attributes}>{content}</change>"
+
+
 def order(order_id, customer_id, day, **changes):
     """An order as edited on a day of January."""
     return {"order_id": order_id, "customer_id": customer_id, "last_edited_when": datetime(2024, 1, day), **changes}

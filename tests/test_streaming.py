@@ -15,7 +15,7 @@ from recordferry.sources.datasets import Folder
 from recordferry.sources.table_sets import TableSet
 from recordferry.streaming import messages, orders, records, workbooks
 from recordferry.streaming.arrivals import Run, arriving_table
-from tests.support import assert_rows, change, column, line, order, table
+from tests.support import assert_rows, change, column, line, message, order, table
 from tests.workbook_files import workbook
 
 DICTIONARY = [column("A", sql_type="int"), column("N", "T_REOCCUR"), column("A", "U", record_type="U")]
@@ -134,6 +134,8 @@ def test_daily_counts_ignore_redeliveries_and_take_late_days(spark, tmp_path, st
     stop_and_resume(start, "days")
     counts = records.daily_counts(store["days"]).select("day", "change_count", "delete_count")
     assert_rows(counts, [(date(2024, 1, 1), 2, 1), (december.date(), 1, 0)])
+    remembered = spark.read.format("statestore").load(str(run.checkpoint))
+    assert_rows(remembered.select("key.*"), [(1,), (2,), (3,)])
 
 
 def test_each_landed_workbook_is_ingested_once(spark, tmp_path, store, run, stop_and_resume):
@@ -163,25 +165,24 @@ def test_each_landed_workbook_is_ingested_once(spark, tmp_path, store, run, stop
     assert store[workbooks.SHEET_ROWS].read().count() == 6
 
 
-def test_messages_are_shredded_and_malformed_ones_set_aside(spark, tmp_path, store, run):
-    header = (
-        'change_id="1" file_source="F" record_key="7" is_history="false" modification_count="1"'
-        ' source_deleted="false" modify_ts="2024-01-01 00:00:00"'
-    )
-    values = ['value=" a&amp;&#10;b "', 'value=""', "", 'base64="AQ=="', 'value="null"']
-    sound = f"<change {header}>" + "".join(f'<field name="N" {value}/>' for value in values) + "</change>"
+def test_messages_are_shredded_and_malformed_ones_set_aside(spark, tmp_path, store, run, stop_and_resume):
+    inbox, dictionary = Inbox(spark, tmp_path, "stage_messages"), table(spark, "data_dictionary", DICTIONARY)
+
+    def start():
+        return messages.shred_messages(inbox.stream, dictionary, 242, store, run, packed_attribute="base64")
+
+    values = ["> a&amp;&#10;b ", ">", ' null="true">', ' base64="AQ==">', ">null"]
+    sound = message("".join(f'<field name="N"{value}</field>' for value in values))
     # Made-up messages that are deliberately broken in different ways.
-    malformed = [
-        "not xml",
-        sound[:-4],
-        '<change change_id="2"/>',
-        f'<change {header} dts_dttmsp="soon"/>',
-        f'<change {header}><field name="N" base64="?"/></change>',
-    ]
-    (tmp_path / "queue").mkdir()
-    (tmp_path / "queue" / "messages.txt").write_text("\n".join([sound, *malformed] * 2))
-    queued = messages.arriving_messages(spark, str(tmp_path / "queue"))
-    messages.shred_messages(queued, table(spark, "data_dictionary", DICTIONARY), 242, store, run).awaitTermination()
+    faults = {
+        "not xml": "malformed",
+        sound[:-4]: "malformed",
+        '<change record_key="2"/>': "unusable",
+        message(dts_dttmsp="soon"): "unusable",
+        message('<field name="N" base64="?"/>'): "malformed",
+    }
+    inbox.receive(*[{"message_id": number, "body": body} for number, body in enumerate([sound, *faults])] * 2)
+    stop_and_resume(start, messages.DEAD_LETTERS)
     landed = records.StreamedTables(store, records.STAGE).rows("T_REOCCUR").select("occurrence", "cells.N")
     assert_rows(landed, enumerate([" a&\nb ", "", None, "\x01", "null"], 1))
-    assert_rows(store[messages.DEAD_LETTERS].read().select("message"), zip(malformed))
+    assert_rows(store[messages.DEAD_LETTERS].read().select("body", "fault"), faults.items())
