@@ -3,39 +3,33 @@
 A *tile* is a run of words that an item and a document have in common; no word is in two tiles. Tiles may
 stand in any order, so an item is still found when its sentences were shuffled or pulled apart.
 
-The benchmark is cut into blocks of bounded size, and each block travels to the tasks that scan the
-corpus, which is never shuffled. There, documents and items are joined on *seeds*, their shared windows of
-``min_match`` words. Seeds bound the coverage from above, so only pairs that could reach the threshold
-are tiled.
+Documents and items are first joined on their shared windows of ``min_match`` words; see ``seeds``. Those
+bound the coverage from above, so only pairs that could reach the threshold are tiled, and copies only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from recordferry.llm.arrays import GOLDEN, is_among, offsets_of, owners, ranges, runs, small_batches
-from recordferry.llm.documents import DOCUMENT_KEY, identified, valid_text, with_findings
-from recordferry.llm.words import plain_words, window_hashes
-from recordferry.operators.frames import union_all
+from recordferry.llm.arrays import GOLDEN, offsets_of, ranges
+from recordferry.llm.documents import DOCUMENT_KEY, with_findings
+from recordferry.llm.seeds import FILTER_BYTES, SeedJoin, excerpt_of
+from recordferry.llm.words import window_hashes
+from recordferry.operators.frames import task_slots
+from recordferry.operators.skew import salted_join
 from recordferry.workspace import save
 
-BLOCK_BYTES = 2**23
 INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
 TILE = pa.struct([(name, pa.int32()) for name in ("item_start", "doc_start", "length")])
-MATCH = pa.schema(
-    {"doc_id": pa.int64(), "text_key": pa.int32(), "item_id": pa.int64(), "coverage": pa.float64()}
-    | {"tiles": pa.list_(TILE)}
-)
+MATCH = pa.schema({"excerpt": pa.binary(), "passage": pa.binary(), "coverage": pa.float64(), "tiles": pa.list_(TILE)})
 
 
 class _Sequence:
@@ -85,104 +79,78 @@ def greedy_tiles(item_words: np.ndarray, document_words: np.ndarray, min_match:
     return tiles
 
 
-@dataclass(frozen=True)
-class _SeedIndex:
-    """A block of benchmark items, and its seeds in order of their hashes."""
-
-    item_ids: list[int | None]
-    words: np.ndarray
-    offsets: np.ndarray
-    seeds: np.ndarray
-    seed_places: np.ndarray
-    min_match: int
-
-    @staticmethod
-    def of(items: pa.RecordBatch, min_match: int) -> _SeedIndex:
-        words, offsets = plain_words(items["text"])
-        seeds, counts = window_hashes((words, offsets), min_match)
-        order = np.argsort(seeds)
-        places = ranges(offsets[:-1], counts)[order]
-        return _SeedIndex(items["item_id"].to_pylist(), words, offsets, seeds[order], places, min_match)
-
-    def promising_items(self, seeds: np.ndarray, threshold: float) -> np.ndarray:
-        """The items of which these seeds cover enough."""
-        seeds = np.unique(seeds)
-        low, high = np.searchsorted(self.seeds, seeds), np.searchsorted(self.seeds, seeds, "right")
-        places = np.sort(self.seed_places[ranges(low, high - low)])
-        newly_covered = np.minimum(np.diff(places, prepend=-self.min_match), self.min_match)
-        items = np.searchsorted(self.offsets, places, "right") - 1
-        firsts, _ = runs(items)
-        items, covered = items[firsts], np.add.reduceat(newly_covered, firsts)
-        return items[covered / (self.offsets[items + 1] - self.offsets[items]) >= threshold]
-
-    def matches(self, words: np.ndarray, places: np.ndarray, seeds: np.ndarray, threshold: float) -> Iterator[dict]:
-        """The matches of one document, which has these ``seeds`` at these ``places``."""
-        items = self.promising_items(seeds, threshold)
-        if not len(items):
-            return
-        # Only words under seeds can be in a tile. After each stretch of them, a word of no item keeps tiles apart.
-        seeded = np.unique(places[:, None] + np.arange(self.min_match))
-        gaps = np.flatnonzero(np.diff(seeded) > 1) + 1
-        excerpt, origins = np.insert(words[seeded], gaps, 0), np.insert(seeded, gaps, 0).tolist()
-        for item in items:
-            item_words = self.words[self.offsets[item] : self.offsets[item + 1]]
-            tiles = sorted(greedy_tiles(item_words, excerpt, self.min_match))
-            coverage = sum(length for _, _, length in tiles) / len(item_words)
+class _Excerpt:
+    """Words with their seeds sorted, so that tiling an item costs only as much as the two have in common."""
+
+    def __init__(self, words: np.ndarray, min_match: int):
+        self.words, self.min_match = words, min_match
+        seeds = self._seeds_of(words)
+        self._places = np.argsort(seeds)
+        self._seeds = seeds[self._places]
+
+    def _seeds_of(self, words: np.ndarray) -> np.ndarray:
+        return window_hashes((words, np.array([0, len(words)])), self.min_match)[0]
+
+    def tiles(self, item_words: np.ndarray) -> list[tuple[int, int, int]]:
+        """The tiles shared with an item, in the item's order."""
+        seeds = np.unique(self._seeds_of(item_words))
+        low, high = np.searchsorted(self._seeds, seeds), np.searchsorted(self._seeds, seeds, "right")
+        shared, origins = excerpt_of(self.words, self._places[ranges(low, high - low)], self.min_match)
+        tiles = greedy_tiles(item_words, shared, self.min_match)
+        return sorted((start, int(origins[place]), length) for start, place, length in tiles)
+
+
+def _tile(batches: Iterator[pa.RecordBatch], min_match: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Tile each passage against the excerpt that last came before it."""
+    excerpt = None
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            words = np.frombuffer(row.pop("words"), np.uint64)
+            if row["passage"] is None:
+                excerpt = _Excerpt(words, min_match)
+                continue
+            tiles = excerpt.tiles(words)
+            coverage = sum(length for _, _, length in tiles) / len(words)
             if coverage >= threshold:
-                tiles = [(start, origins[place], length) for start, place, length in tiles]
-                yield {"item_id": self.item_ids[item], "coverage": coverage, "tiles": tiles}
-
-
-def _scan(
-    batches: Iterator[pa.RecordBatch], block: Broadcast, min_match: int, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    index = _SeedIndex.of(block.value, min_match)
-    for batch in small_batches(batches):
-        words, offsets = plain_words(batch["text"])
-        windows, counts = window_hashes((words, offsets), min_match)
-        bounds, hits, found = offsets_of(counts), np.flatnonzero(is_among(windows, index.seeds)), []
-        rows = owners(bounds)[hits]
-        for first, count in zip(*runs(rows)):
-            row, own = rows[first], hits[first : first + count]
-            for match in index.matches(words[offsets[row] :], own - bounds[row], windows[own], threshold):
-                found.append({name: batch[name][row].as_py() for name in DOCUMENT_KEY} | match)
+                found.append(row | {"coverage": coverage, "tiles": tiles})
         yield pa.RecordBatch.from_pylist(found, MATCH)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The distinct items, fetched a partition at a time, in blocks of at most ``block_bytes`` or a single item."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), valid_text().alias("text")).distinct()
-    schema, block, size = pa.schema({"item_id": pa.int64(), "text": pa.string()}), [], 0
-    for item in items.withColumn("bytes", F.octet_length("text") + 8).toLocalIterator():
-        if block and size + item.bytes > block_bytes:
-            yield pa.RecordBatch.from_pylist(block, schema)
-            block, size = [], 0
-        block.append(item.asDict())
-        size += item.bytes
-    yield pa.RecordBatch.from_pylist(block, schema)
+def _matches(join: SeedJoin) -> DataFrame:
+    """The candidates that reach the threshold. One excerpt's are spread over tasks, each of which gets it once."""
+    part, key = F.pmod(F.hash("passage"), F.lit(task_slots(join.items.sparkSession))), ["excerpt", "part"]
+    pairs = save(join.candidates().withColumn("part", part))
+    excerpts = pairs.select(key).distinct().join(join.excerpts.select("excerpt", "words"), "excerpt")
+    passages = salted_join(pairs, join.passages.select("passage", "words"), ["passage"], "inner", ["excerpt"])
+    in_turn = excerpts.unionByName(passages, allowMissingColumns=True).repartition(*key)
+    tile = partial(_tile, min_match=join.width, threshold=join.threshold)
+    ordered = in_turn.sortWithinPartitions(*key, F.asc_nulls_first("passage"))
+    return save(ordered.mapInArrow(tile, from_arrow_schema(MATCH)))
+
+
+def _by_document(join: SeedJoin, matches: DataFrame) -> DataFrame:
+    """Hand an excerpt's matches to all its documents, with the tiles placed in each one's own text."""
+    held = salted_join(join.holders, save(matches), ["excerpt"], "inner", ["doc_id"])
+    tiles = F.transform("tiles", lambda tile: tile.withField("doc_start", F.col("origins")[tile["doc_start"]]))
+    return held.withColumn("tiles", tiles).drop("excerpt", "origins")
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, min_match: int = 5, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, min_match: int = 5, filter_bytes: int = FILTER_BYTES
 ) -> DataFrame:
     """One row per document and ``item_id`` whose tiles cover at least ``threshold`` of the item's words.
 
     ``coverage`` is that share, and ``tiles`` has the ``item_start``, ``doc_start`` and ``length`` of each tile,
-    in words from 0. The corpus is read once per ``block_bytes`` of benchmark text.
+    in words from 0. ``filter_bytes`` bounds what is broadcast of the benchmark, and affects only speed.
     """
-    if not 0 < threshold <= 1 or min_match < 1:
-        raise ValueError("The threshold must be in (0, 1] and min_match positive")
-    texts, found = identified(docs).withColumn("text", valid_text()), []
-    for items in _blocks(benchmark, block_bytes):
-        block = docs.sparkSession.sparkContext.broadcast(items)
-        scan = partial(_scan, block=block, min_match=min_match, threshold=threshold)
-        found.append(save(texts.mapInArrow(scan, from_arrow_schema(MATCH))))
-        block.destroy()
-    return union_all(found).distinct()
+    join = SeedJoin(docs, benchmark, threshold, min_match, filter_bytes)
+    by_item = salted_join(_matches(join), join.items, ["passage"], "inner", ["excerpt"])
+    return _by_document(join, by_item).select(*DOCUMENT_KEY, "item_id", "coverage", "tiles")
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, min_match: int = 5, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, min_match: int = 5, filter_bytes: int = FILTER_BYTES
 ) -> DataFrame:
     """Add ``contaminated``, ``n_items`` matched, and the best match's ``item_id``, ``coverage`` and ``tiles``.
 
@@ -194,12 +162,15 @@ def flag_contaminated(
     Texts of any length are searched whole. Repeated items count once and repeated rows get the same result.
     An empty table gives an empty table, and other columns are kept as ``documents`` describes.
     """
-    best = F.min(F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage", "tiles")).alias("best")
-    matches = benchmark_matches(docs, benchmark, threshold, min_match, block_bytes)
-    findings = matches.groupBy(*DOCUMENT_KEY).agg(F.count("*").alias("items"), best)
+    join = SeedJoin(docs, benchmark, threshold, min_match, filter_bytes)
+    copies = join.items.groupBy("passage").agg(F.count("*").alias("items"), F.min(F.struct("item_id")).alias("first"))
+    matches = salted_join(_matches(join), copies, ["passage"], "inner", ["excerpt"])
+    best = F.min(F.struct((-F.col("coverage")).alias("order"), "first.item_id", "coverage", "tiles")).alias("best")
+    summaries = matches.groupBy("excerpt").agg(F.sum("items").alias("items"), best)
+    findings = _by_document(join, summaries.select("excerpt", "items", "best.*"))
 
     def results(found: Column) -> dict[str, Column]:
         summary = {"contaminated": found.isNotNull(), "n_items": F.coalesce(found["items"], F.lit(0))}
-        return summary | {name: found["best"][name] for name in ("item_id", "coverage", "tiles")}
+        return summary | {name: found[name] for name in ("item_id", "coverage", "tiles")}
 
     return with_findings(docs, save(findings), results)

@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -7,7 +8,8 @@ from hypothesis import strategies as st
 
 from recordferry.llm import queries
 from recordferry.llm.arrays import scramble
-from recordferry.llm.tiling import flag_contaminated, greedy_tiles
+from recordferry.llm.seeds import FILTER_BYTES, SeedJoin
+from recordferry.llm.tiling import benchmark_matches, flag_contaminated, greedy_tiles
 from recordferry.operators.frames import literal_table
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows
@@ -46,8 +48,8 @@ def test_tiles_match_brute_force(item, document, min_match):
     assert greedy_tiles(*hashed, min_match) == brute_force_tiles(item, document, min_match)
 
 
-@pytest.mark.parametrize("block_bytes", [100, 2**23])
-def test_reordered_passages_ties_and_odd_rows(spark, block_bytes):
+@pytest.mark.parametrize("filter_bytes", [8, FILTER_BYTES])
+def test_reordered_passages_ties_and_odd_rows(spark, filter_bytes):
     whole = numbered(0, 20)
     items = [(7, whole), (7, whole), (8, whole), (9, "too short"), (10, None), (11, ""), (None, "z " * 30)]
     clean = (False, 0, None, None, None)
@@ -66,11 +68,39 @@ def test_reordered_passages_ties_and_odd_rows(spark, block_bytes):
         (None, whole, clean),
     ]
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]))
-    result = flag_contaminated(docs, with_clashing_columns(benchmark(spark, items)), block_bytes=block_bytes).collect()
+    result = flag_contaminated(docs, with_clashing_columns(benchmark(spark, items)), filter_bytes=filter_bytes).collect()
     assert_rows([(row.doc_id, row[-5:]) for row in result], [case[::2] for case in cases])
     assert_clashing_columns_kept(result)
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.7])
+def test_no_match_is_lost_where_seeds_are_common(spark, large_inputs, threshold):
+    chance, phrases = random.Random(0), [numbered(10 * n, 10 * n + 3 + n % 4) for n in range(30)]
+
+    def texts(count):
+        return [(n, " ".join(chance.choices(phrases, [0.8**rank for rank in range(30)], k=4))) for n in range(count)]
+
+    docs, items, expected = texts(150), texts(25), []
+    docs += [(n, f"{'x ' * n}{items[0][1]}") for n in range(150, 220)]
+    items += [(n, items[0][1]) for n in range(25, 35)]
+    for doc_id, text in docs:
+        for item_id, item in items:
+            tiles = sorted(brute_force_tiles(item.split(), text.split(), 3))
+            if (coverage := sum(tile[2] for tile in tiles) / len(item.split())) >= threshold:
+                expected.append((doc_id, item_id, coverage, tiles))
+    matches = benchmark_matches(documents(spark, docs), benchmark(spark, items), threshold, 3)
+    assert_rows(matches.drop("text_key"), expected)
+
+
+def test_a_stock_phrase_does_not_pair_all_items_with_all_documents(spark):
+    phrase, questions = numbered(0, 19), [numbered(100 * n, 100 * n + 21) for n in range(1, 201)]
+    items = benchmark(spark, [(n, f"{phrase} {question}") for n, question in enumerate(questions)])
+    docs = documents(spark, [(n, f"{question} x {phrase}") for n, question in enumerate(questions)])
+    join = SeedJoin(docs, items, 0.5, 5, FILTER_BYTES)
+    assert join.probes().groupBy("seed").count().where("count > 1").isEmpty()
+    assert join.candidates().count() == len(questions)
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, numbered(0, 9))])).collect() == []
     assert not flag_contaminated(documents(spark, [(1, numbered(0, 9))]), benchmark(spark, [])).first().contaminated
