@@ -34,6 +34,20 @@ def _sorted_fields(pairs: Column) -> Column:
     return F.transform(runs, lambda run: F.struct(run[0]["name"].alias("name"), run["value"].alias("values")))
 
 
+def is_wide(pairs: Column, names: Column) -> Column:
+    """Whether looking for these names is worth sorting the record."""
+    return (F.size(pairs) > FEW) & (F.size(names) > FEW)
+
+
+def first_values(pairs: Column, names: Column) -> Column:
+    """Occurrence 1 of each of a list of fields. Each search ends at its first hit, and runs no lambda per pair."""
+
+    def look_up(known: Column) -> Column:
+        return F.transform(names, lambda name: get_occurrence(pairs, F.array_position(known, name).cast("int"))["value"])
+
+    return let(pairs["name"], look_up)
+
+
 def values_by_name(pairs: Column, names: Column) -> Column:
     """``field_values`` for each of a list of names. A wide record is sorted once instead of scanned for each."""
 
@@ -41,7 +55,7 @@ def values_by_name(pairs: Column, names: Column) -> Column:
         return F.transform(names, lambda name: F.coalesce(find_sorted(fields, "name", name)["values"], F.array()))
 
     scanned = F.transform(names, lambda name: field_values(pairs, name))
-    return F.when((F.size(pairs) > FEW) & (F.size(names) > FEW), let(_sorted_fields(pairs), look_up)).otherwise(scanned)
+    return F.when(is_wide(pairs, names), let(_sorted_fields(pairs), look_up)).otherwise(scanned)
 
 
 def grouped_fields(pairs: Column) -> Column:

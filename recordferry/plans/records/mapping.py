@@ -15,7 +15,9 @@ from pyspark.sql.types import StringType
 
 from recordferry.functions.lists import let
 from recordferry.functions.occurrences import (
+    first_values,
     get_occurrence,
+    is_wide,
     lined_up,
     longest,
     set_occurrence,
@@ -73,16 +75,19 @@ def route(records: DataFrame, destinations: DataFrame, on: Sequence[str] = DESTI
 
 def table_rows(placed: DataFrame) -> DataFrame:
     """Rows of ``column_values`` for each record and table: one for a base table, one per occurrence for a child."""
-    count = F.when(F.col("is_child"), longest(F.col("fields"))).otherwise(1)
-    rows = F.posexplode(lined_up(F.col("fields"), count)).alias("index", "column_values")
-    unplaced_pairs = F.when(F.col("table_name") == QUARANTINE, F.col("field_pairs"))
-    base_count = F.when(~F.col("is_child"), F.col("modification_count"))
+    pairs, names, is_child = F.col("field_pairs"), F.col("columns.field_name"), F.col("is_child")
+    every_row = let(_column_fields(), lambda fields: lined_up(fields, F.when(is_child, longest(fields)).otherwise(1)))
+    lists = F.when(is_child | is_wide(pairs, names), every_row).otherwise(F.array(first_values(pairs, names)))
+    unplaced_pairs = F.when(F.col("table_name") == QUARANTINE, pairs)
+    base_count = F.when(~is_child, F.col("modification_count"))
     return (
-        placed.withColumn("fields", _column_fields())
+        placed.withColumn("lists", lists)
         .withColumns({"field_pairs": unplaced_pairs, "modification_count": base_count})
-        .select("*", rows)
+        # Exploding a plain column would add a filter on its size, which computes the lists a second time.
+        .select("*", F.posexplode_outer("lists").alias("index", "column_values"))
+        .where(F.col("index").isNotNull())
         .withColumn("occurrence", F.col("index") + 1)
-        .drop("index", "fields")
+        .drop("index", "lists")
     )
 
 
