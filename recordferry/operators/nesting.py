@@ -57,15 +57,20 @@ class Hierarchy:
         return StructType([*head, *plain, *nested])
 
 
-def _lists(rows: DataFrame, group: list[str], levels: Sequence[Level], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of the first level as one sorted list per group, each with the lists of the deeper levels."""
+def _lists(
+    rows: DataFrame, keys: DataFrame, group: list[str], levels: Sequence[Level], tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The rows of the first level as one sorted list per group, each with the lists of the deeper levels.
+
+    ``keys`` is the cheapest table that has the keys of those rows.
+    """
     level, *deeper = levels
     members = [level.key, *level.columns]
     if deeper:
         inner = deeper[0].item
         # Orphans go first, or an unknown parent with a large share of them would get a huge list for nothing.
-        placed = salted_join(tables[inner], rows.select(level.key), [level.key], "left_semi", [deeper[0].key])
-        rows = rows.join(_lists(placed, [level.key], deeper, tables), level.key, "left")
+        placed = salted_join(tables[inner], keys.select(level.key), [level.key], "left_semi", [deeper[0].key])
+        rows = rows.join(_lists(placed, placed, [level.key], deeper, tables), level.key, "left")
         members.append(F.coalesce(inner, F.array()).alias(inner))
     return rows.groupBy(group).agg(F.sort_array(F.collect_list(F.struct(*members))).alias(level.item))
 
@@ -87,8 +92,9 @@ def nest(tables: Mapping[str, DataFrame], hierarchy: Hierarchy) -> DataFrame:
     children = save(salted_join(children, tables[root.item].select(root.key), [root.key], "left_semi", [paged.key]))
     page = F.floor((F.col("_position") - 1) / hierarchy.page_size).cast("int")
     numbered = number_rows(children, [paged.key], [root.key], "_position").withColumn(PAGE, page)
-    pages = join_lookup(_lists(numbered, [root.key, PAGE], below, tables), roots, [root.key], spread_by=[PAGE])
-    childless = roots.join(numbered.select(root.key).distinct(), root.key, "left_anti")
+    lists = _lists(numbered, children, [root.key, PAGE], below, tables)
+    pages = join_lookup(lists, roots, [root.key], spread_by=[PAGE])
+    childless = roots.join(children.select(root.key).distinct(), root.key, "left_anti")
     documents = pages.unionByName(childless.withColumns({PAGE: F.lit(0), paged.item: F.array()}))
     return documents.select(root.key, PAGE, *plain, paged.item)
 
