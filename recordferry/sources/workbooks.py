@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from recordferry.operators.frames import is_small
+from recordferry.operators.frames import is_small, task_slots
 from recordferry.sources import xlsx
+from recordferry.sources.files import open_file, walk
 from recordferry.sources.inputs import read_table
 from recordferry.workspace import on_file_system
 
@@ -19,60 +23,63 @@ LOADED = "loaded"
 NO_SHEET = "no_sheet"
 UNREADABLE = "unreadable"
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark cannot hold a larger file in a row.
-MAX_FILE_BYTES = 2**31 - 2**10
+# A few megabytes of workbooks are minutes of parsing.
+TASK_BYTES = 2**23
 
 
-def as_workbooks(files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source in the shape of the ``workbooks`` table."""
-    fitting = files.where(F.col("length") <= MAX_FILE_BYTES)
-    return fitting.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content")
+class StorageFailure(Exception):
+    """The store did not deliver a file's bytes. That says nothing about the workbook, so the task is tried again."""
 
 
-def _scanned_files(spark: SparkSession, folder: str) -> DataFrame:
-    return as_workbooks(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True))
+class _StoredFile(io.RawIOBase):
+    """A file whose read errors cannot be mistaken for damage to its content."""
 
+    def __init__(self, file: pa.NativeFile):
+        self._file, self.seek, self.tell = file, file.seek, file.tell
 
-def _all_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """Hadoop's own listing, which hides nothing. Like Spark's file index, it stays in the JVM."""
-    jvm, (files, location) = spark._jvm, on_file_system(spark, folder)
-    collections = jvm.org.apache.commons.collections4
-    listed = jvm.org.apache.hadoop.util.functional.RemoteIterators.toList(files.listFiles(location, True))
-    for method in ("getPath", "toString"):
-        listed = collections.CollectionUtils.collect(listed, collections.TransformerUtils.invokerTransformer(method))
-    return DataFrame(spark._jsparkSession.createDataset(listed, jvm.Encoders.STRING()).toDF(), spark).toDF("path")
+    def readable(self) -> bool:
+        return True
 
+    def seekable(self) -> bool:
+        return True
 
-def passed_over(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a folder that Spark does not read, with no content, so that they are listed as unreadable.
-
-    These are empty or enormous, or their name or that of a subfolder starts with ``_`` or ``.``.
-    """
-    unread = _all_paths(spark, folder).join(_scanned_files(spark, folder).select("path"), "path", "left_anti")
-    return unread.select("path", F.lit(None).cast("timestamp_ntz").alias("modified_at"), F.lit(b"").alias("content"))
-
-
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder. Its content, not its extension, decides whether it is a workbook."""
-    return _scanned_files(spark, folder).unionByName(passed_over(spark, folder))
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto(buffer) if self._file.tell() < self._file.size() else 0
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files below ``<data_dir>/workbooks`` or, without that folder, the input table that holds their bytes."""
+    """The files below ``<data_dir>/workbooks`` or, without that folder, the input table that holds their bytes.
+
+    Only its content decides whether a file is a workbook, never its name or size.
+    """
     folder = f"{data_dir}/workbooks"
     files, location = on_file_system(spark, folder)
-    if files.exists(location):
-        return read_workbook_folder(spark, folder)
-    return read_table(spark, data_dir, "workbooks")
+    return walk(spark, folder) if files.exists(location) else read_table(spark, data_dir, "workbooks")
 
 
-def _read_sheet(content: bytes, sheet: str | None, wanted: Sequence[str | int]) -> tuple[str, list[int], list[list]]:
+@contextmanager
+def _opened(workbook: dict) -> Iterator[BinaryIO]:
+    """A row's ``content``, or else its file, of which only the parts in use are fetched. A missing one is empty."""
+    try:
+        file = None if "content" in workbook else open_file(workbook["path"])
+    except (FileNotFoundError, PermissionError):
+        file = None
+    if file is None:
+        yield io.BytesIO(workbook.get("content"))
+    else:
+        with file:
+            yield io.BufferedReader(_StoredFile(file), 2**20)
+
+
+def _read_sheet(file: BinaryIO, sheet: str | None, wanted: Sequence[str | int]) -> tuple[str, list[int], list[list]]:
     """A workbook's status with the numbers and wanted cells of its data rows. A damaged sheet gives none."""
     numbers, picked = [], []
     positions = [column if isinstance(column, int) else None for column in wanted]
     try:
-        rows = xlsx.sheet_rows(content, sheet)
+        rows = xlsx.sheet_rows(file, sheet)
         if rows is None:
             return NO_SHEET, [], []
         for number, cells in rows:
@@ -87,9 +94,20 @@ def _read_sheet(content: bytes, sheet: str | None, wanted: Sequence[str | int])
     return LOADED, numbers, picked
 
 
+def _spread(workbooks: DataFrame) -> DataFrame:
+    spark = workbooks.sparkSession
+    if "content" not in workbooks.columns:
+        count, size = workbooks.agg(F.count("*"), F.sum("length")).first()
+        tasks = max(task_slots(spark), (size or 0) // TASK_BYTES)
+        return workbooks.select("path").repartition(max(min(count, tasks), 1), "path")
+    files = workbooks.select("path", "content")
+    return files.repartition(spark.sparkContext.defaultParallelism, "path") if is_small(files) else files
+
+
 def scan_sheets(workbooks: DataFrame, columns: Mapping[str, str | int], sheet: str | None = None) -> DataFrame:
     """Read the sheet with that name, or else the first one, from every workbook.
 
+    ``workbooks`` has each ``path`` with its ``content``, or with its ``length`` if tasks are to open it.
     ``columns`` maps each output name to a header in row 1 or to a position from 0. The result has
     ``path``, ``status``, ``sheet_row`` and those columns: one row for each data row, and for each
     workbook one more with a null ``sheet_row``, so that files without rows are accounted for too.
@@ -100,15 +118,12 @@ def scan_sheets(workbooks: DataFrame, columns: Mapping[str, str | int], sheet: s
 
     def scan(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            for path, content in zip(chunk["path"].to_pylist(), chunk["content"]):
-                status, numbers, cells = _read_sheet(content.as_py(), sheet, wanted)
-                count = len(numbers) + 1
+            for workbook in chunk.to_pylist():
+                with _opened(workbook) as file:
+                    status, numbers, cells = _read_sheet(file, sheet, wanted)
+                path, count = workbook["path"], len(numbers) + 1
                 yield pa.record_batch([[path] * count, [status] * count, [None, *numbers], [None, *cells]], schema)
 
-    files = workbooks.select("path", "content")
-    if is_small(files):
-        # A few megabytes make one input split, yet are minutes of parsing.
-        files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
-    scanned = files.mapInArrow(scan, shape)
+    scanned = _spread(workbooks).mapInArrow(scan, shape)
     named = [F.col("cells")[index].alias(name) for index, name in enumerate(columns)]
     return scanned.select("path", "status", "sheet_row", *named)

@@ -7,6 +7,7 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 # What damaged archives, foreign files and malformed parts raise.
@@ -74,9 +75,9 @@ def _rows(sheet: io.BufferedIOBase, shared: list[str]) -> Iterator[tuple[int, Ce
         yield number, cells
 
 
-def sheet_rows(content: bytes, sheet_name: str | None) -> Iterator[tuple[int, Cells]] | None:
+def sheet_rows(file: BinaryIO, sheet_name: str | None) -> Iterator[tuple[int, Cells]] | None:
     """Row numbers and non-empty cells of the named sheet, or of the first tab; None if there is no such sheet."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
+    archive = zipfile.ZipFile(file)
     workbook = _related_parts(archive, "")["officeDocument"]
     parts = _related_parts(archive, workbook)
     tabs = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")

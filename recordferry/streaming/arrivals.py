@@ -30,6 +30,11 @@ def arriving_table(spark: SparkSession, folder: str, table: str, files_per_batch
     return file_stream(spark, files_per_batch).schema(schemas.BY_TABLE[table]).parquet(folder)
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one batch per trigger, for jobs that look for their own input."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 @dataclass(frozen=True)
 class Run:
     """Where a stream keeps its progress, and how often it looks for files.

@@ -1,63 +1,65 @@
-"""Ingesting dictionary workbooks as they land, with a ledger of what became of each."""
+"""Ingesting dictionary workbooks as they land, with a ledger of what became of each.
+
+At every trigger the executors walk the folder, and the files that the ledger lacks are the new ones. The ledger is
+thus the stream's progress. Unlike Spark's file source, this sees every name and keeps no list on the driver.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordferry.functions.keys import KEYS, entity_keys
 from recordferry.plans.workbooks.sheets import data_rows, scan_by_header
+from recordferry.sources.files import walk
 from recordferry.sources.keyed import KeyedStore
-from recordferry.sources.workbooks import BINARY_FILE_SCHEMA, as_workbooks, passed_over
-from recordferry.streaming.arrivals import Run, file_stream
-from recordferry.workspace import save
+from recordferry.sources.workbooks import UNREADABLE
+from recordferry.streaming.arrivals import Run, ticks
+from recordferry.workspace import measuring, save
 
 SHEET_ROWS = "sheet_rows"
 LEDGER = "workbook_ledger"
+FILE_STATE = ["length", "modified_at"]
 
 
-def arriving_workbooks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that land below a folder, as a stream."""
-    files = file_stream(spark, files_per_batch).format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return as_workbooks(files.load(folder))
-
+def new_files(folder: str, store: KeyedStore) -> DataFrame:
+    """The files that the ledger lacks, and unreadable ones that have changed since, such as a finished upload."""
+    files = walk(store.spark, folder)
+    if not store[LEDGER].exists():
+        return files
+    seen = store[LEDGER].read().select("path", "status", F.struct(*FILE_STATE).alias("state"))
+    has_changed = (F.col("status") == UNREADABLE) & (F.col("state") != F.struct(*FILE_STATE))
+    return files.join(seen, "path", "left").where(F.col("status").isNull() | has_changed).select(files.columns)
 
-def _by_path(rows: DataFrame) -> DataFrame:
-    return rows.select(*entity_keys(F.col("path"), F.lit("")), "*")
 
-
-def apply_workbooks(workbooks: DataFrame, store: KeyedStore) -> None:
-    """Add the workbooks' rows, then their ledger entries. Both are keyed by path, so a repeat adds nothing."""
-    scan, path = save(scan_by_header(workbooks)), F.col("path")
+def apply_workbooks(files: DataFrame, store: KeyedStore) -> None:
+    """Add the files' rows, then their ledger entries. Both are keyed by path, so a repeat adds nothing."""
+    scan, path = save(scan_by_header(files)), F.col("path")
     store[SHEET_ROWS].apply(data_rows(scan).select(*entity_keys(path, F.col("sheet_row")), "*"))
     entries = scan.groupBy(path, "version_number", "status").agg(
         F.count("sheet_row").alias("row_count"), F.count_distinct("file").alias("file_count")
     )
-    store[LEDGER].apply(_by_path(entries))
+    store[LEDGER].apply(entries.join(files, "path").select(*entity_keys(path, F.lit("")), "*"))
 
 
-def ingest_workbooks(folder: str, store: KeyedStore, run: Run, files_per_batch: int | None = None) -> StreamingQuery:
+def ingest_workbooks(folder: str, store: KeyedStore, run: Run, files_per_batch: int = 100_000) -> StreamingQuery:
     """Load each workbook that lands below a folder once. Any other file gets a ledger entry and stops nothing.
 
-    Files that Spark passes over start no batch, so they are looked for at the start and with every batch.
+    A backlog is stored in batches of about ``files_per_batch``, so that a stop loses the work of only one.
     """
 
-    def list_passed_over() -> None:
-        files = _by_path(save(passed_over(store.spark, folder)))
-        if store[LEDGER].exists():
-            files = files.join(store[LEDGER].lookup(files), KEYS, "left_anti")
-        if not files.isEmpty():
-            apply_workbooks(files, store)
-
-    def apply(batch: DataFrame) -> None:
-        apply_workbooks(batch, store)
-        list_passed_over()
+    def apply(_tick: DataFrame) -> None:
+        files, count = measuring(save, new_files(folder, store), F.count("*"))
+        batches = math.ceil(count / files_per_batch) or int(not store[LEDGER].exists())
+        for number in range(batches):
+            apply_workbooks(files.where(F.pmod(F.xxhash64("path"), F.lit(batches)) == number), store)
 
-    list_passed_over()
-    return run.start(arriving_workbooks(store.spark, folder, files_per_batch), apply)
+    return run.start(ticks(store.spark), apply)
 
 
 def ledger(store: KeyedStore) -> DataFrame:
     """Every workbook so far, with its status and how many rows and files it brought."""
-    return store[LEDGER].read().drop(*KEYS)
+    return store[LEDGER].read().drop(*KEYS, *FILE_STATE)

@@ -52,14 +52,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but through a written table.
+def save(rows: DataFrame, **options: Any) -> DataFrame:
+    """Like ``checkpoint``, but through a table written with these ``options``.
 
     A checkpoint inherits the planner's size estimate, which every join multiplies. A table is sized by
     its files and can be read by column, so loops and results of joins use this.
     """
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     if (written := _written_steps.get()) is not None:
         written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Streams end where a batch run would, whatever the order of arrival and wherever they were stopped."""
 
 import os
+import time
 import uuid
 from datetime import date, datetime
 
@@ -160,9 +161,34 @@ def test_each_landed_workbook_is_ingested_once(spark, tmp_path, store, run, stop
     (folder / "_draft6.xlsx").write_bytes(content)
     start().awaitTermination()
     entries = [(1, "loaded", 3, 1), (2, "unreadable", 0, 0), (3, "loaded", 3, 1), (None, "no_sheet", 0, 0)]
-    entries += [(version, "unreadable", 0, 0) for version in (4, 5, 6)]
+    entries += [(4, "unreadable", 0, 0), (5, "unreadable", 0, 0), (6, "loaded", 3, 1)]
     assert_rows(workbooks.ledger(store).drop("path"), entries)
-    assert store[workbooks.SHEET_ROWS].read().count() == 6
+    assert store[workbooks.SHEET_ROWS].read().count() == 9
+
+
+def test_a_running_stream_takes_a_backlog_in_batches_and_returns_to_a_finished_upload(tmp_path, store):
+    folder, content = tmp_path / "landing" / "_incoming", workbook({SHEET_NAME: {1: ["FILE"], 2: ["A"]}})
+    folder.mkdir(parents=True)
+    for version, size in enumerate([99, None, None]):
+        (folder / f".v{version}").write_bytes(content[:size])
+    stream = workbooks.ingest_workbooks(str(folder.parent), store, Run(tmp_path / "progress", "1 second"), 2)
+
+    def wait_for(statuses):
+        deadline = time.monotonic() + 180
+        while time.monotonic() < deadline and not stream.awaitTermination(1):
+            entries = workbooks.ledger(store).orderBy("path").collect() if store[workbooks.LEDGER].exists() else []
+            if [entry.status for entry in entries] == statuses:
+                return
+        pytest.fail(f"The ledger never showed {statuses}")
+
+    try:
+        wait_for(["unreadable", "loaded", "loaded"])
+        assert store[workbooks.LEDGER].folder.current()["number"] <= 2
+        (folder / ".v0").write_bytes(content)
+        wait_for(["loaded"] * 3)
+    finally:
+        stream.stop()
+    assert store[workbooks.SHEET_ROWS].read().count() == 3
 
 
 def test_messages_are_shredded_and_malformed_ones_set_aside(spark, tmp_path, store, run, stop_and_resume):

@@ -1,9 +1,13 @@
 """Workbooks written here are read back exactly."""
 
+import io
+
 import pytest
 
 from recordferry.plans.workbooks import queries, sheets
 from recordferry.plans.workbooks.sheets import HEADERS, SHEET_NAME
+from recordferry.sources import workbooks
+from recordferry.sources.files import walk
 from recordferry.sources.workbooks import read_workbooks
 from tests.support import assert_rows, column, table
 from tests.workbook_files import workbook
@@ -56,7 +60,7 @@ def test_sheets_are_read_by_name_and_columns_by_header(spark, folder):
     assert_rows(
         queries.workbook_sheet_scan(spark, folder).drop("path"),
         [
-            *[(number, version, *FULL_ROW) for number in (2, 7) for version in (1, 1001)],
+            *[(number, version, *FULL_ROW) for number in (2, 7) for version in (1, 1001, None, None)],
             (2, 242, *sparse(file="F", stype="INT", column_name="AB", table_name="T", len="12.0")),
             (3, 242, *sparse(file="F", stype="date", column_name="NEW", table_name="T")),
             (4, 242, *sparse()),
@@ -67,14 +71,14 @@ def test_sheets_are_read_by_name_and_columns_by_header(spark, folder):
 def test_first_sheets_are_read_by_position(spark, folder):
     kept = FULL_ROW[:4] + FULL_ROW[5:12] + FULL_ROW[15:]
     short = [(2, None, "remark", *[None] * 16), (2, "G", "5", *[None] * 16)]
-    assert_rows(queries.workbook_dictionary_shred(spark, folder).drop("path"), [(2, *kept), (7, *kept)] * 2 + short)
-    candidates = [FULL_ROW[:2]] * 4 + [(None, "remark"), ("G", "5")]
+    assert_rows(queries.workbook_dictionary_shred(spark, folder).drop("path"), [(2, *kept), (7, *kept)] * 4 + short)
+    candidates = [FULL_ROW[:2]] * 8 + [(None, "remark"), ("G", "5")]
     assert_rows(queries.sheet_to_sources(spark, folder), [("PROD", "1", *cells) for cells in candidates])
 
 
 def test_bad_workbooks_are_listed(spark, folder):
     skipped = sheets.skipped_workbooks(sheets.scan_by_header(read_workbooks(spark, folder))).collect()
-    names = ("cut file", "cut sheet", "empty é", "foreign", "_draft", "tucked away", "far row")
+    names = ("cut file", "cut sheet", "empty é", "foreign", "far row")
     unreadable = [(f"{name}.xlsx", "unreadable") for name in names] + [("notes.txt", "unreadable")]
     by_name = [(path.split("/")[-1], status) for path, status in skipped]
     assert_rows(by_name, [("renamed.xlsx", "no_sheet"), ("macros.xlsm", "no_sheet"), *unreadable])
@@ -82,7 +86,8 @@ def test_bad_workbooks_are_listed(spark, folder):
 
 def test_combinations_keep_null_groups(spark, folder):
     counts = queries.combination_counts(spark, folder, ("file",))
-    assert_rows(counts, [(1, FULL_ROW[0], 2), (1001, FULL_ROW[0], 2), (242, "F", 2), (242, None, 1)])
+    regular = [(1, FULL_ROW[0], 2), (1001, FULL_ROW[0], 2), (None, FULL_ROW[0], 4)]
+    assert_rows(counts, [*regular, (242, "F", 2), (242, None, 1)])
 
 
 def test_reconciling_covers_only_the_files_in_the_workbooks(spark, folder):
@@ -95,3 +100,42 @@ def test_reconciling_covers_only_the_files_in_the_workbooks(spark, folder):
 def test_a_table_of_workbook_bytes_is_read_like_a_folder(spark, data_dir):
     rows = queries.workbook_sheet_scan(spark, data_dir).count()
     assert sum(row["count"] for row in queries.combination_counts(spark, data_dir).collect()) == rows > 0
+
+
+def test_the_walk_finds_every_file_at_any_depth_and_under_any_name(spark, tmp_path):
+    names = ["_a", ".b", "c._COPYING_", "k=v/_d/.e/f", "[g]*{h}?/%41 é:#", *[f"many/{n % 7}/{n}" for n in range(50)]]
+    (tmp_path / "hollow" / "inside").mkdir(parents=True)
+    for size, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * size)
+    found = walk(spark, tmp_path).select("path", "length")
+    assert_rows(found, [(f"file:{tmp_path}/{name}", size) for size, name in enumerate(names)])
+    assert sheets.scan_by_header(walk(spark, tmp_path / "hollow")).collect() == []
+    with pytest.raises(NotADirectoryError):
+        walk(spark, tmp_path / "absent")
+
+
+def test_files_too_large_for_a_row_are_read_and_vanished_ones_listed(spark, tmp_path):
+    # Made-up files that start with a hole of 3 GB, which an archive may have before it.
+    for name, ending in {"large": workbook(REGULAR), "foreign": b"plain text", "vanishing": b""}.items():
+        with open(tmp_path / name, "wb") as file:
+            file.seek(3 * 2**30)
+            file.write(ending)
+    listed = walk(spark, tmp_path)
+    (tmp_path / "vanishing").unlink()
+    scan = sheets.scan_by_header(listed).selectExpr("substring_index(path, '/', -1)", "status", "sheet_row")
+    unreadable = [(name, "unreadable", None) for name in ("foreign", "vanishing")]
+    assert_rows(scan, [*[("large", "loaded", number) for number in (None, 2, 7)], *unreadable])
+
+
+def test_a_failing_store_is_not_taken_for_a_damaged_workbook(monkeypatch):
+    class Failing(io.BytesIO):
+        def size(self):
+            return len(self.getvalue())
+
+        def readinto(self, _buffer):
+            raise OSError("connection reset")
+
+    monkeypatch.setattr(workbooks, "open_file", lambda _path: Failing(workbook(REGULAR)))
+    with pytest.raises(workbooks.StorageFailure), workbooks._opened({"path": "any"}) as file:
+        workbooks._read_sheet(file, None, [0])
