@@ -1,4 +1,7 @@
-"""Nesting related tables into documents, and flattening them again."""
+"""Nesting a chain of tables into documents whose inner lists are whole, and flattening them again.
+
+Use ``trees`` where a parent has several child tables, or where an inner list may be too long for one row.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from recordferry.functions.columns import unused_name
 from recordferry.operators.ordering import number_rows
 from recordferry.operators.skew import join_lookup, salted_join
 from recordferry.workspace import save
 
-PAGE = "page"
-
 
 @dataclass(frozen=True)
 class Level:
@@ -38,6 +40,11 @@ class Hierarchy:
     start: str
     page_size: int = 100
 
+    @property
+    def page_column(self) -> str:
+        """``page``, unless one of the levels uses that name."""
+        return unused_name("page", [name for level in self.levels for name in (level.item, level.key, *level.columns)])
+
     def split(self) -> tuple[tuple[Level, ...], Level, tuple[Level, ...]]:
         """The levels above the start, the start, and the levels below it."""
         at = [level.item for level in self.levels].index(self.start)
@@ -52,7 +59,7 @@ class Hierarchy:
         for level in reversed(below):
             own = [schemas[level.item][name] for name in (level.key, *level.columns)]
             nested = StructType().add(level.item, ArrayType(StructType([*own, *nested]))).fields
-        head = StructType([schemas[root.item][root.key]]).add(PAGE, "integer").fields
+        head = StructType([schemas[root.item][root.key]]).add(self.page_column, "integer").fields
         plain = [schemas[level.item][name] for level in (root, *reversed(above)) for name in level.columns]
         return StructType([*head, *plain, *nested])
 
@@ -87,21 +94,21 @@ def nest(tables: Mapping[str, DataFrame], hierarchy: Hierarchy) -> DataFrame:
     plain = [name for level in (root, *reversed(above)) for name in level.columns]
     roots = roots.select(root.key, *plain)
 
-    paged = below[0]
+    paged, page = below[0], hierarchy.page_column
     children = tables[paged.item].select(root.key, paged.key, *paged.columns)
     children = save(salted_join(children, tables[root.item].select(root.key), [root.key], "left_semi", [paged.key]))
-    page = F.floor((F.col("_position") - 1) / hierarchy.page_size).cast("int")
-    numbered = number_rows(children, [paged.key], [root.key], "_position").withColumn(PAGE, page)
-    lists = _lists(numbered, children, [root.key, PAGE], below, tables)
-    pages = join_lookup(lists, roots, [root.key], spread_by=[PAGE])
+    number = F.floor((F.col("_position") - 1) / hierarchy.page_size).cast("int")
+    numbered = number_rows(children, [paged.key], [root.key], "_position").withColumn(page, number)
+    lists = _lists(numbered, children, [root.key, page], below, tables)
+    pages = join_lookup(lists, roots, [root.key], spread_by=[page])
     childless = roots.join(children.select(root.key).distinct(), root.key, "left_anti")
-    documents = pages.unionByName(childless.withColumns({PAGE: F.lit(0), paged.item: F.array()}))
-    return documents.select(root.key, PAGE, *plain, paged.item)
+    documents = pages.unionByName(childless.withColumns({page: F.lit(0), paged.item: F.array()}))
+    return documents.select(root.key, page, *plain, paged.item)
 
 
 def flatten(documents: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     """One row per innermost member. A parent without children gives one row with nulls for them."""
-    rows = documents.drop(PAGE)
+    rows = documents.drop(hierarchy.page_column)
     for level in hierarchy.split()[2]:
         rows = rows.select("*", F.inline_outer(level.item)).drop(level.item)
     return rows

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recordferry.functions.columns import named
 from recordferry.operators.frames import input_bytes
 from recordferry.workspace import on_file_system, scratch_path
 
@@ -117,10 +118,10 @@ class Dataset(Folder):
         folder = self.new_subfolder()
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         self.make_current([folder], schema=rows.schema.jsonValue(), **details)
-        return self.scan([folder], rows.schema).select(*rows.columns)
+        return self.scan([folder], rows.schema).select(*map(named, rows.columns))
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows of the last completed write, with the schema they were written with unless one is given."""
         current = self.current()
         schema = schema or StructType.fromJson(current["schema"])
-        return self.scan(current["folders"], schema).select(*schema.names)
+        return self.scan(current["folders"], schema).select(*map(named, schema.names))
