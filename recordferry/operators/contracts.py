@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, TimestampNTZType, TimestampType
 
+from recordferry.functions.columns import comparable_columns, named, unused_name
 from recordferry.functions.typed_values import ColumnType, canonical_text, is_invalid
 from recordferry.operators.ordering import number_rows
+from recordferry.sources.sequences import Counter, Sequences
 
 CONTRACT_SCHEMA = """
     item string, ordinal int, attribute string, data_type string, length int, precision int, scale int,
     default_value string, required boolean, key_position int, identity_seed bigint, identity_step bigint,
-    parent_item string, parent_attribute string
+    parent_item string, parent_attribute string, sort_position int
 """
 
 # Integer types by their length in bytes. One byte is unsigned, so it needs a smallint.
@@ -39,6 +41,7 @@ FLOATING_TYPES = ("FLOAT", "REAL")
 GUID = r"(?i)\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 FLOATING_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 RUN_TIME_DEFAULTS = ("GETDATE()", "SYSDATETIME()")
+SEQUENCE_DEFAULT = r'NEXT VALUE FOR(.*?\.)??\s*(?P<name>\[[^]]*\]|"[^"]*"|[^.]*)'
 
 
 def _spelling(value: Column, actual_type: DataType, wanted: str) -> Column:
@@ -53,7 +56,11 @@ def _spelling(value: Column, actual_type: DataType, wanted: str) -> Column:
 
 
 class Attribute(NamedTuple):
-    """One row of a contract. Catalog and stage contracts lack the last fields, which then don't apply."""
+    """One row of a contract. Catalog and stage contracts lack the last fields, which then don't apply.
+
+    An empty ``data_type`` leaves values as they are. An attribute with a ``parent_item`` repeats that item's
+    ``parent_attribute``. The children of one parent are ordered by ``sort_position``, or else by their key.
+    """
 
     item: str
     ordinal: int
@@ -69,6 +76,7 @@ class Attribute(NamedTuple):
     identity_step: int | None = None
     parent_item: str | None = None
     parent_attribute: str | None = None
+    sort_position: int | None = None
 
     def column_type(self) -> ColumnType:
         """The dictionary type that says which texts are valid for the attribute."""
@@ -87,6 +95,8 @@ class Attribute(NamedTuple):
 
     def typed(self, value: Column, actual_type: DataType) -> Column:
         """A value in the attribute's type; null if it is blank or does not fit. Nothing is rounded."""
+        if not self.data_type:
+            return value
         wanted, name = self.spark_type(), self.data_type.lower()
         text = _spelling(value, actual_type, wanted)
         if wanted == actual_type.simpleString() and name != "time":
@@ -113,13 +123,28 @@ class Attribute(NamedTuple):
             text = text[1:-1]
         return text
 
+    def has_default(self) -> bool:
+        """Whether a row without a value is meant to get one."""
+        return self.is_counted() or self.default().upper() not in ("", "NULL")
+
+    def sequence(self) -> str | None:
+        """The sequence that the default draws from, in upper case and without its schema or quotes."""
+        found = re.fullmatch(SEQUENCE_DEFAULT, self.default().upper(), re.DOTALL)
+        return found and found["name"].strip('[]" ')
+
     def is_counted(self) -> bool:
         """Whether values come from an identity or a sequence."""
-        return self.identity_seed is not None or self.default().upper().startswith("NEXT VALUE FOR")
+        return self.identity_seed is not None or self.sequence() is not None
 
-    def counter(self) -> tuple[int, int]:
+    def counter(self) -> Counter:
         """The first value and the step of a counted attribute."""
-        return 1 if self.identity_seed is None else self.identity_seed, self.identity_step or 1
+        return Counter(1 if self.identity_seed is None else self.identity_seed, self.identity_step or 1)
+
+
+def by_position(attributes: Sequence[Attribute], position: str = "key_position") -> tuple[str, ...]:
+    """The names of the attributes that have such a position, in its order."""
+    placed = [(getattr(attribute, position), attribute.attribute) for attribute in attributes]
+    return tuple(name for _, name in sorted(pair for pair in placed if pair[0]))
 
 
 def attributes_of(contract: DataFrame, item: str) -> list[Attribute]:
@@ -138,14 +163,15 @@ def value_checks(rows: DataFrame, attribute: Attribute) -> dict[str, Column]:
     """The conditions under which a value breaks its attribute, by the name of the violation."""
     if attribute.attribute not in rows.columns:
         return {"missing": F.lit(True)} if attribute.required else {}
-    value, checks = F.col(f"`{attribute.attribute}`"), {}
-    if attribute.required:
-        checks["missing"] = value.isNull()
+    value, checks = named(attribute.attribute), {}
+    typed = attribute.typed(value, rows.schema[attribute.attribute].dataType)
     if attribute.text_limit():
         checks["too_long"] = F.length(value.cast("string")) > attribute.text_limit()
-    typed = attribute.typed(value, rows.schema[attribute.attribute].dataType)
     if typed is not value:
         checks["wrong_type"] = is_invalid(value.cast("string"), typed)
+    if attribute.required:
+        # A blank is a value only in a text. In any other type it would be stored as null.
+        checks["missing"] = value.isNull() if typed is value else typed.isNull() & ~checks["wrong_type"]
     return checks
 
 
@@ -155,8 +181,7 @@ def violations(rows: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
     Violations are ``missing``, ``too_long``, ``wrong_type`` and, with an empty column name,
     ``duplicate_key``. Only offending rows and the keys themselves are shuffled.
     """
-    in_key = sorted((attribute for attribute in attributes if attribute.key_position), key=lambda a: a.key_position)
-    key = [attribute.attribute for attribute in in_key]
+    key = by_position(attributes)
 
     def finding(column_name: str, violation: str) -> list[Column]:
         return [F.lit(column_name).alias("column_name"), F.lit(violation).alias("violation")]
@@ -181,28 +206,47 @@ def _name_based_uuid(name: Column) -> Column:
     return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
 
 
-def _with_counter_continued(rows: DataFrame, attribute: Attribute, order_by: Sequence[str]) -> DataFrame:
-    """Number the nulls of a counted column, from its seed or past the furthest value in use."""
-    value, (seed, step) = F.col(f"`{attribute.attribute}`"), attribute.counter()
-    furthest = rows.agg((F.max if step > 0 else F.min)(value.try_cast("bigint"))).first()[0]
-    used_steps = 0 if furthest is None else max((furthest - seed) // step + 1, 0)
-    numbered = number_rows(rows.where(value.isNull()), order_by, name="_position")
-    counted = (seed + (used_steps + F.col("_position") - 1) * step).cast(rows.schema[attribute.attribute].dataType)
-    return rows.where(value.isNotNull()).union(numbered.withColumn(attribute.attribute, counted).drop("_position"))
+def _numbered(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """``number_rows`` for a table whose columns may have any names and types."""
+    keys = {f"key_{number}": key for number, key in enumerate(comparable_columns(rows, order_by))}
+    wrapped = rows.select(F.struct("*").alias("row"), *[key.alias(label) for label, key in keys.items()])
+    return number_rows(wrapped, list(keys)).select("row.*", F.col("position").alias(name))
 
 
-def _default_value(attribute: Attribute, run_time: datetime, run_id: str) -> Column:
-    default, position = attribute.default(), F.col("_position")
+def with_counter(
+    rows: DataFrame, attribute: Attribute, order_by: Sequence[str], run_id: str, sequences: Sequences | None = None
+) -> DataFrame:
+    """Number the rows that lack a value of a counted attribute by ``order_by``, past the furthest value in use.
+
+    With ``sequences`` the numbers are reserved there, under the attribute's sequence or else under its own name.
+    """
+    name, counter, position = attribute.attribute, attribute.counter(), unused_name("position", rows.columns)
+    if name not in rows.columns:
+        rows = rows.withColumn(name, F.lit(None).cast(attribute.spark_type()))
+        position = unused_name(position, [name])
+    value, waiting = named(name), rows.where(named(name).isNull())
+    furthest = rows.agg((F.max if counter.step > 0 else F.min)(value.try_cast("bigint"))).first()[0]
+    counter = counter.past(furthest)
+    if sequences is not None:
+        drawer = f"{attribute.item}.{name}"
+        identities = waiting.select(*map(named, order_by))
+        counter = sequences.reserve(attribute.sequence() or drawer, run_id, drawer, identities, counter)
+    counted = counter.value_at(named(position)).try_cast(rows.schema[name].dataType)
+    numbered = _numbered(waiting, order_by, position).withColumn(name, counted).drop(position)
+    return rows.where(value.isNotNull()).union(numbered)
+
+
+def _default_value(attribute: Attribute, position: Column, run_time: datetime, run_id: str) -> Column:
+    default = attribute.default()
     if attribute.is_counted():
-        seed, step = attribute.counter()
-        return seed + (position - 1) * step
+        return attribute.counter().value_at(position)
     if default.upper() == "NEWID()":
         return _name_based_uuid(F.concat(F.lit(f"{run_id}/{attribute.item}/{attribute.attribute}/"), position))
     if default.upper() in RUN_TIME_DEFAULTS:
         return F.lit(run_time.isoformat())
     if quoted := re.fullmatch(r"N?'(.*)'", default, re.DOTALL):
         return F.lit(quoted[1].replace("''", "'"))
-    return F.lit(None if default.upper() in ("", "NULL") else default)
+    return F.lit(default if attribute.has_default() else None)
 
 
 def with_defaults(
@@ -212,24 +256,28 @@ def with_defaults(
     run_time: datetime,
     run_id: str,
     fill_nulls: bool = False,
+    sequences: Sequences | None = None,
 ) -> DataFrame:
     """The contract's columns, with absent ones (and nulls, if asked) filled from their defaults.
 
-    A default is a literal, the run time, a new identifier, or a counter that follows ``order_by``.
-    A counter never repeats a value that is already there. Identifiers differ between runs as long as ``run_id`` does.
+    A default is a literal, the run time, a new identifier, or a counter that follows ``order_by``. One that does
+    not fit its type leaves a null. Identifiers differ between runs as long as ``run_id`` does. A counter never
+    repeats a value that is already in the rows. For a named sequence to avoid those of other tables and runs as
+    well, give all of them the same ``sequences``.
     """
-    columns, needs_positions = [], False
-    for attribute in attributes:
-        name, is_present = attribute.attribute, attribute.attribute in rows.columns
-        if is_present and fill_nulls and attribute.is_counted():
-            rows = _with_counter_continued(rows, attribute, order_by)
-        if is_present and (attribute.is_counted() or not (fill_nulls and attribute.default())):
-            columns.append(F.col(f"`{name}`"))
+    names, columns, needs_positions = [attribute.attribute for attribute in attributes], [], False
+    position = unused_name("position", [*names, *rows.columns])
+    for name, attribute in zip(names, attributes):
+        shared = sequences if attribute.sequence() else None
+        if attribute.is_counted() and (fill_nulls if name in rows.columns else shared is not None):
+            rows = with_counter(rows, attribute, order_by, run_id, shared)
+        is_present = name in rows.columns
+        if is_present and (attribute.is_counted() or not (fill_nulls and attribute.has_default())):
+            columns.append(named(name))
             continue
         needs_positions |= attribute.is_counted() or attribute.default().upper() == "NEWID()"
-        default = _default_value(attribute, run_time, run_id).cast(attribute.spark_type())
-        filled = F.coalesce(f"`{name}`", default.cast(rows.schema[name].dataType)) if is_present else default
+        default = _default_value(attribute, named(position), run_time, run_id).try_cast(attribute.spark_type())
+        filled = F.coalesce(named(name), default.try_cast(rows.schema[name].dataType)) if is_present else default
         columns.append(filled.alias(name))
-    used = {*order_by, *(attribute.attribute for attribute in attributes)}
-    rows = rows.drop(*[name for name in rows.columns if name not in used])
-    return (number_rows(rows, order_by, name="_position") if needs_positions else rows).select(*columns)
+    rows = rows.drop(*[name for name in rows.columns if name not in (*order_by, *names)])
+    return (_numbered(rows, order_by, position) if needs_positions else rows).select(*columns)

@@ -19,6 +19,9 @@ COMPOSITE_KEYS = {
     "trade_order_lines": ("order_id", "order_line_id"),
 }
 
+# The sequence that each item draws its surrogate key from.
+SEQUENCES = {"trade_customers": "CustomerID", "trade_orders": "TransactionID", "trade_order_lines": "TransactionID"}
+
 # Columns that may be null. All others are required.
 OPTIONAL_COLUMNS = (
     "buying_group_id",
@@ -138,3 +141,16 @@ def order_book_contract(spark: SparkSession) -> DataFrame:
         Attribute("lineitem", 3, "l_quantity", "Integer", 1, default_value="1"),
     ]
     return literal_table(spark, attributes, CONTRACT_SCHEMA)
+
+
+def sequence_contract(spark: SparkSession) -> DataFrame:
+    """The contract under which each extract gets a ``sequence_value``. Orders and their lines share a sequence."""
+    attributes = []
+    for item, sequence in SEQUENCES.items():
+        attributes += [
+            Attribute(item, 1, COMPOSITE_KEYS[item][-1], "Integer", 8, required=True, key_position=1),
+            Attribute(
+                item, 2, "sequence_value", "Integer", 8, default_value=f"(NEXT VALUE FOR [Sequences].[{sequence}])"
+            ),
+        ]
+    return literal_table(spark, attributes, CONTRACT_SCHEMA)
