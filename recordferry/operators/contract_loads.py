@@ -11,101 +11,149 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordferry.operators.contracts import Attribute, attributes_of, value_checks, with_defaults
-from recordferry.operators.nesting import Hierarchy, Level, nest
+from recordferry.functions.columns import comparable, named, unused_name
+from recordferry.operators.contracts import Attribute, attributes_of, by_position, value_checks, with_defaults
 from recordferry.operators.skew import salted_join
+from recordferry.operators.trees import PAGE_SIZE, Tree, nest_tree, nested_rows
 from recordferry.sources.datasets import Dataset
-from recordferry.workspace import save
+from recordferry.sources.sequences import Sequences
+from recordferry.workspace import save, side_by_side, temporary_steps
 
 LOADED = "loaded"
+ORPHAN = "orphan"
+# The last column of a quarantine.
 OUTCOME = "_outcome"
+# Why a row is refused for its own values. The first that applies counts.
+FAULTS = ("missing", "duplicate_key", "too_long", "wrong_type")
 
 
 class ContractLoad(NamedTuple):
     """What a load stored: the nested ``documents`` of each top item, and each item's ``quarantine``."""
 
+    trees: list[Tree]
     documents: dict[str, DataFrame]
     quarantine: dict[str, DataFrame]
 
-
-def _key(attributes: Sequence[Attribute]) -> list[Attribute]:
-    return sorted((attribute for attribute in attributes if attribute.key_position), key=lambda a: a.key_position)
-
-
-def _key_name(item: str) -> str:
-    return f"_{item}_key"
-
-
-def _chains(items: Mapping[str, Sequence[Attribute]]) -> list[list[str]]:
-    """The items as chains from a top item down."""
-    links = {(attribute.parent_item, item) for item in items for attribute in items[item] if attribute.parent_item}
-    child_of = dict(links)
-    chains = [[item] for item in items if item not in child_of.values()]
-    for chain in chains:
-        while chain[-1] in child_of:
-            chain.append(child_of.pop(chain[-1]))
-    if len(links) + len(chains) != len(items) or sum(map(len, chains)) != len(items):
-        raise ValueError("Items must form chains: every parent is loaded too, and contains one other item")
-    return chains
+    def rows(self, item: str) -> DataFrame:
+        """An item's ``nested_rows``, read from the stored documents."""
+        (tree,) = [tree for tree in self.trees if any(path[-1].item == item for path in tree.paths())]
+        return nested_rows(self.documents[tree.item], tree, item)
+
+
+def trees_of(items: Mapping[str, Sequence[Attribute]]) -> list[Tree]:
+    """The hierarchy that these items declare, as one tree per item without a parent."""
+    parents = {item: {attribute.parent_item for attribute in items[item]} - {None} for item in items}
+
+    def grow(item: str) -> Tree:
+        attributes, key = items[item], by_position(items[item])
+        link = tuple(
+            (attribute.attribute, attribute.parent_attribute) for attribute in attributes if attribute.parent_item
+        )
+        children = tuple(grow(child) for child in sorted(items) if parents[child] == {item})
+        return Tree(item, key, link, by_position(attributes, "sort_position") or key, children)
+
+    trees = [grow(item) for item in items if not parents[item]]
+    if unreached := sorted(items.keys() - {path[-1].item for tree in trees for path in tree.paths()}):
+        raise ValueError(
+            f"Each item needs at most one parent, which is loaded too and is not its descendant: {unreached}"
+        )
+    return trees
+
+
+def read_load(contract: DataFrame, items: Sequence[str], path: str) -> ContractLoad:
+    """What a load of these items stored below ``path``."""
+    trees, spark = trees_of({item: attributes_of(contract, item) for item in items}), contract.sparkSession
+    documents = {tree.item: Dataset(spark, f"{path}/documents/{tree.item}").read() for tree in trees}
+    return ContractLoad(trees, documents, {item: Dataset(spark, f"{path}/quarantine/{item}").read() for item in items})
+
+
+def _store(
+    judged: Mapping[str, DataFrame],
+    trees: Sequence[Tree],
+    path: str,
+    page_size: int,
+    stored_as: Mapping[str, Sequence[Column]] | None = None,
+) -> None:
+    """Nest the ``given`` rows that have no ``fault``, and quarantine the others together with the orphans."""
+    sound = {item: rows.where("fault IS NULL").select("given.*") for item, rows in judged.items()}
+    outputs, spark = {}, next(iter(judged.values())).sparkSession
+    for item, rows in judged.items():
+        outcome = F.col("fault").alias(unused_name(OUTCOME, sound[item].columns))
+        outputs[f"quarantine/{item}"] = rows.where("fault IS NOT NULL").select("given.*", outcome)
+    for tree in trees:
+        outputs[f"documents/{tree.item}"], orphans = nest_tree(sound, tree, page_size, stored_as)
+        for item, rows in orphans.items():
+            outputs[f"quarantine/{item}"] = outputs[f"quarantine/{item}"].union(rows.select("*", F.lit(ORPHAN)))
+    side_by_side(spark, lambda name: Dataset(spark, f"{path}/{name}").replace(outputs[name]), outputs)
+
+
+def nest_under_contract(
+    tables: Mapping[str, DataFrame], contract: DataFrame, path: str, page_size: int = PAGE_SIZE
+) -> ContractLoad:
+    """Nest tables unchanged along the contract's hierarchy, as ``trees`` describes, and quarantine only orphans."""
+    trees = trees_of({item: attributes_of(contract, item) for item in tables})
+    with temporary_steps(contract.sparkSession):
+        unjudged = {
+            item: rows.selectExpr("struct(*) AS given", "string(NULL) AS fault") for item, rows in tables.items()
+        }
+        _store(unjudged, trees, path, page_size)
+    return read_load(contract, list(tables), path)
 
 
-def _typed(rows: DataFrame, attribute: Attribute, name: str | None = None) -> Column:
-    name = name or attribute.attribute
-    return attribute.typed(F.col(f"`{name}`"), rows.schema[name].dataType).alias(attribute.attribute)
+def _typed(rows: DataFrame, attribute: Attribute) -> Column:
+    return attribute.typed(named(attribute.attribute), rows.schema[attribute.attribute].dataType)
 
 
-def _judged(rows: DataFrame, attributes: Sequence[Attribute], parents: DataFrame | None) -> DataFrame:
-    """Add each row's outcome. ``parents`` has the keys of the loaded parents, in a column that the rows share."""
+def _judged(rows: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+    """Each row, whose defaults have been filled, as ``given`` and with the first ``fault`` of its own."""
     checks = [value_checks(rows, attribute) for attribute in attributes]
-    flagged, key, flags = rows, _key_name(attributes[0].item), {}
-    if key in rows.columns:
-        flags["duplicate_key"] = rows.groupBy(key).count().where("count > 1").select(key)
-    if parents is not None:
-        flags["orphan"] = rows.select(parents.columns).subtract(parents)
-    for outcome, keys in flags.items():
-        marked = save(keys).withColumn(f"_{outcome}", F.lit(True))
-        flagged = salted_join(flagged, marked, keys.columns, "left", [attributes[0].attribute], keys_from=rows)
-        checks.append({outcome: F.col(f"_{outcome}")})
-    verdicts = [
-        F.when(reduce(or_, [check[outcome] for check in checks if outcome in check], F.lit(False)), outcome)
-        for outcome in ("missing", "duplicate_key", "too_long", "wrong_type", "orphan")
+    checks += [
+        {"wrong_type": named(attribute.attribute).isNull()} for attribute in attributes if attribute.has_default()
+    ]
+    found = [
+        reduce(or_, [check[fault] for check in checks if fault in check], F.lit(False)).alias(fault) for fault in FAULTS
     ]
-    return flagged.withColumn(OUTCOME, F.coalesce(*verdicts, F.lit(LOADED))).drop(*[f"_{name}" for name in flags])
+    flagged = rows.select(F.struct("*").alias("given"), *found)
+    if in_key := [attribute for attribute in attributes if attribute.key_position]:
+        typed = [_typed(rows, attribute) for attribute in in_key]
+        # Values that do not fit their type are told apart by their text.
+        misfits = [F.when(value.isNull(), named(part.attribute).cast("string")) for part, value in zip(in_key, typed)]
+        key = F.struct(*[part.alias(f"part_{number}") for number, part in enumerate([*typed, *misfits])])
+        keyed = rows.select(F.struct("*").alias("given"), *found, key.alias("key")).drop("duplicate_key")
+        keyed = keyed.withColumn("key", comparable(F.col("key"), keyed.schema["key"].dataType))
+        repeated = save(keyed.groupBy("key").agg((F.count("*") > 1).alias("duplicate_key")).where("duplicate_key"))
+        flagged = salted_join(keyed, repeated, ["key"], "left", ["key"])
+    return flagged.select("given", F.coalesce(*[F.when(F.col(fault), fault) for fault in FAULTS]).alias("fault"))
 
 
 def load_under_contract(
-    tables: Mapping[str, DataFrame], contract: DataFrame, path: str, run_time: datetime, run_id: str
+    tables: Mapping[str, DataFrame],
+    contract: DataFrame,
+    path: str,
+    run_time: datetime,
+    run_id: str,
+    page_size: int = PAGE_SIZE,
+    sequences: Sequences | None = None,
 ) -> ContractLoad:
     """Fill each table's defaults, quarantine the rows that break the contract, and nest the others below ``path``.
 
-    An attribute with a ``parent_item`` repeats that item's ``parent_attribute``, which makes the hierarchy.
-    A row's ``_outcome`` is the first of ``missing``, ``duplicate_key``, ``too_long``, ``wrong_type`` and ``orphan``
-    that applies, so a refused row takes its descendants along. Keys compare in their declared types, which
-    loaded rows are stored in. Columns that the contract does not name pass unchecked.
+    A row's ``_outcome`` is the first of the ``FAULTS`` that applies, or else ``orphan``, so a refused row takes its
+    descendants along. A blank counts as missing unless its type is text, and a row that needs a default which does
+    not fit has a wrong type. Keys and links compare in their declared types, which loaded rows are stored in.
+    Columns that the contract does not name pass unchecked. Named sequences are kept below ``path`` too, unless
+    loads into several locations share theirs.
     """
     items, spark = {item: attributes_of(contract, item) for item in tables}, contract.sparkSession
-    result = ContractLoad({}, {})
-    for chain in _chains(items):
-        loaded, levels = {}, []
-        for parent, item in zip([None, *chain], chain):
-            attributes, key = items[item], _key(items[item])
-            declared = {attribute.attribute for attribute in attributes}
-            others = [Attribute(item, 0, name, "") for name in tables[item].columns if name not in declared]
-            rows = with_defaults(tables[item], [*attributes, *others], tables[item].columns, run_time, run_id, True)
-            levels.append(Level(item, _key_name(item), tuple(rows.columns)))
-
-            keys = {item: [_typed(rows, attribute) for attribute in key]} if key else {}
-            if parent:
-                repeats = {attribute.parent_attribute: attribute.attribute for attribute in attributes}
-                keys[parent] = [_typed(rows, part, repeats[part.attribute]) for part in _key(items[parent])]
-            keyed = rows.withColumns({_key_name(name): F.struct(*parts) for name, parts in keys.items()})
-            judged = save(_judged(keyed, attributes, loaded[parent].select(_key_name(parent)) if parent else None))
-
-            is_loaded = F.col(OUTCOME) == LOADED
-            refused = judged.where(~is_loaded).drop(*map(_key_name, keys))
-            result.quarantine[item] = Dataset(spark, f"{path}/quarantine/{item}").replace(refused)
-            loaded[item] = judged.where(is_loaded).withColumns({a.attribute: _typed(rows, a) for a in attributes})
-        top = chain[0]
-        documents = nest(loaded, Hierarchy(tuple(levels), top)) if chain[1:] else loaded[top].drop(OUTCOME)
-        result.documents[top] = Dataset(spark, f"{path}/documents/{top}").replace(documents.drop(_key_name(top)))
-    return result
+    trees, sequences, judged, typed = trees_of(items), sequences or Sequences(spark, f"{path}/sequences"), {}, {}
+    with temporary_steps(spark):
+        for item, given in tables.items():
+            declared = {attribute.attribute for attribute in items[item]}
+            attributes = [
+                *items[item],
+                *[Attribute(item, 0, name, "") for name in given.columns if name not in declared],
+            ]
+            rows = with_defaults(given, attributes, given.columns, run_time, run_id, True, sequences)
+            judged[item] = save(_judged(rows, attributes))
+            typed[item] = [_typed(rows, attribute).alias(attribute.attribute) for attribute in attributes]
+        _store(judged, trees, path, page_size, typed)
+    return read_load(contract, list(tables), path)

@@ -32,13 +32,11 @@ def contract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     contract = Dataset.scratch(spark, "contract").replace(order_book_contract(spark))
     load = load_under_contract(tables, contract, scratch_path(spark, "order-book"), datetime.now(), "order-book")
 
-    quantity = F.aggregate("lineitem.l_quantity", F.lit(0).cast("bigint"), lambda total, value: total + value)
-    orders = load.documents["customer"].select("c_custkey", F.inline_outer("orders")).withColumn("quantity", quantity)
-    stored = {
-        "customer": orders.groupBy("c_custkey").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity")),
-        "orders": orders.where("o_orderkey IS NOT NULL"),
-        "lineitem": orders.select(F.inline("lineitem")).withColumnRenamed("l_quantity", "quantity"),
-    }
+    lines = load.rows("lineitem").select("root.c_custkey", F.col("row.l_orderkey").alias("o_orderkey"), "row.*")
+    stored = {"lineitem": lines.withColumnRenamed("l_quantity", "quantity")}
+    for item in ("customer", "orders"):
+        totals = lines.groupBy(ROW_IDS[item]).agg(F.sum("l_quantity").alias("quantity"))
+        stored[item] = load.rows(item).select(f"row.{ROW_IDS[item]}").join(totals, ROW_IDS[item], "left").fillna(0)
     loaded = [_described(item, rows, F.lit(LOADED), F.col("quantity")) for item, rows in stored.items()]
     refused = [_described(item, rows, F.col(OUTCOME), F.lit(None)) for item, rows in load.quarantine.items()]
     return union_all([*loaded, *refused])
