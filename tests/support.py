@@ -1,6 +1,7 @@
 """Builders of small inputs, and ways to compare results. All rows built with them are made up for the tests."""
 
 import inspect
+import re
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -104,6 +105,28 @@ def plan_of(rows):
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_columns(rows):
+    """The names of all columns that the plan shuffles."""
+    return set(re.findall(r"(\w+)#", "".join(re.findall(r"\) Exchange\nInput (.*)", plan_of(rows)))))
+
+
+def shuffled_rows(rows):
+    """Run a query and count the rows that all its shuffles wrote, those of subqueries too."""
+
+    def listed(sequence):
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    def written(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            return written(node.plan() if name.endswith("QueryStageExec") else node.executedPlan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        return own + sum(map(written, listed(node.children()) + listed(node.subqueries())))
+
+    rows.toArrow()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def stated_queries(*modules):
     """The query functions of these modules that have a SQL statement."""
     functions = [function for module in modules for _, function in inspect.getmembers(module, inspect.isfunction)]
@@ -113,7 +136,7 @@ def stated_queries(*modules):
 
 def assert_matches_statement(spark, query, data_dir):
     with duckdb.connect() as database:
-        for name in schemas.BY_TABLE:
+        for name in (*schemas.BY_TABLE, "nation", "supplier", "customer"):
             database.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir) / name}.parquet'")
         expected = database.sql(statement_for(query)).to_arrow_table()
     actual = query(spark, str(data_dir))

@@ -3,6 +3,7 @@
 import pytest
 
 from recordferry.plans.catalog import queries as catalog
+from recordferry.plans.contracts import queries as contracts
 from recordferry.plans.dictionary import queries as dictionary
 from recordferry.plans.dictionary import step_queries
 from recordferry.plans.records import queries as records
@@ -10,7 +11,7 @@ from recordferry.plans.sales import queries as sales
 from recordferry.plans.workbooks import queries as workbooks
 from tests.support import assert_matches_statement, stated_queries
 
-QUERIES = stated_queries(catalog, dictionary, step_queries, records, sales, workbooks)
+QUERIES = stated_queries(catalog, contracts, dictionary, step_queries, records, sales, workbooks)
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
