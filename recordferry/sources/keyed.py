@@ -6,6 +6,7 @@ most of the table is still written by many tasks.
 
 A table is a full snapshot followed by sets of changes, so that an upsert writes only what it changes.
 Many small sets are merged into one, and the snapshot is rewritten only once the changes outgrow it.
+Where keys are too many to broadcast, a Bloom filter of them decides which stored rows are joined at all.
 """
 
 from __future__ import annotations
@@ -18,8 +19,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recordferry.functions.columns import named
 from recordferry.functions.keys import KEYS, PARTITION_KEY, ROW_KEY, in_prefix_range
+from recordferry.operators.bloom import might_be_among
 from recordferry.operators.dedupe import greatest_per_key
+from recordferry.operators.frames import is_small
 from recordferry.operators.skew import join_lookup, salted_join
 from recordferry.sources.datasets import BUCKET, WRITE, Dataset, Folder, bucket_of, buckets_for
 from recordferry.workspace import checkpoint, measuring, save, scratch_path, side_by_side
@@ -69,17 +73,31 @@ def _folders_to_keep(sizes: Sequence[int]) -> int:
     return 1 if len(sizes) > MAX_CHANGE_SETS else len(sizes)
 
 
-def _scan_filter(wanted: DataFrame, buckets: int) -> Column:
-    """A condition that scans can push down, and that every row with one of the ``wanted`` values meets."""
-    names, bucket = wanted.columns, bucket_of(F.col(PARTITION_KEY), buckets)
+def _scan_filter(wanted: DataFrame, current: dict) -> Column:
+    """A condition that every row with one of the ``wanted`` values meets, and few others. Scans push it down."""
+    names, bucket = wanted.columns, bucket_of(F.col(PARTITION_KEY), current["buckets"])
     bounds = [F.struct(F.min(name), F.max(name), F.approx_count_distinct(name)) for name in names]
-    *bounds, in_use = wanted.agg(*bounds, F.collect_set(bucket if PARTITION_KEY in names else F.lit(0))).first()
+    buckets = F.collect_set(bucket if PARTITION_KEY in names else F.lit(0))
+    *bounds, in_use, size = wanted.agg(*bounds, buckets, F.count("*")).first()
     condition = F.col(BUCKET).isin(in_use) if PARTITION_KEY in names else F.lit(True)
     for name, (least, greatest, count) in zip(names, bounds):
         condition &= F.col(name).between(least, greatest)
         if count <= LISTED_VALUES:
             condition &= F.col(name).isin(wanted.agg(F.collect_set(name)).first()[0])
-    return condition
+    if all(count <= LISTED_VALUES for *_, count in bounds) or size >= sum(current["sizes"]) or is_small(wanted):
+        return condition
+    stored = StructType.fromJson(current["schema"])
+    return condition & might_be_among(
+        wanted.select([F.col(name).try_cast(stored[name].dataType) for name in names]), size
+    )
+
+
+def _unchanged(snapshot: DataFrame, changed: DataFrame, count: int) -> DataFrame:
+    """The rows whose key is not among the ``changed``. Those that certainly are not pass without a shuffle."""
+    if is_small(changed):
+        return snapshot.join(changed, KEYS, "left_anti")
+    is_suspect = might_be_among(changed, count)
+    return snapshot.where(~is_suspect).unionByName(snapshot.where(is_suspect).join(changed, KEYS, "left_anti"))
 
 
 class KeyedTable:
@@ -101,15 +119,17 @@ class KeyedTable:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.folder.scan(folders, StructType([*schema.fields]).add(DELETED, "boolean").add(BUCKET, "integer"))
 
-    def _entities(self, current: dict, wanted_keys: Column) -> DataFrame:
+    def _entities(self, current: dict, wanted_keys: Column, is_scan: bool = False) -> DataFrame:
         schema = StructType.fromJson(current["schema"])
         snapshot_folder, *change_folders = current["folders"]
         entities = self._scan([snapshot_folder], schema).where(wanted_keys)
         if change_folders:
             changes = self._scan(change_folders, schema).where(wanted_keys)
             latest = changes if len(change_folders) == 1 else greatest_per_key(changes, KEYS, [WRITE])
-            entities = entities.join(changes.select(KEYS), KEYS, "left_anti").unionByName(latest.where(~F.col(DELETED)))
-        return entities.select(*schema.names)
+            changed, count = changes.select(KEYS), sum(current["sizes"][1:])
+            kept = _unchanged(entities, changed, count) if is_scan else entities.join(changed, KEYS, "left_anti")
+            entities = kept.unionByName(latest.where(~F.col(DELETED)))
+        return entities.select(*map(named, schema.names))
 
     def read(self, partition: str | None = None, prefix: str | None = None) -> DataFrame:
         """All entities, or those of one partition, or those under a row key prefix."""
@@ -119,17 +139,17 @@ class KeyedTable:
             wanted &= F.col(PARTITION_KEY) == partition
         if prefix is not None:
             wanted &= in_prefix_range(F.col(ROW_KEY), prefix)
-        return self._entities(current, wanted)
+        return self._entities(current, wanted, is_scan=prefix is None)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored entities under the given keys. Only folders and row groups that can hold them are read."""
         current, keys = self.folder.current(), keys.select(KEYS)
-        return self._entities(current, _scan_filter(keys, current["buckets"])).join(keys.distinct(), KEYS, "left_semi")
+        return self._entities(current, _scan_filter(keys, current)).join(keys.distinct(), KEYS, "left_semi")
 
     def find(self, values: DataFrame) -> DataFrame:
         """Like ``lookup``, for the entities that have one of the ``values`` in one key or property."""
         current, (name,) = self.folder.current(), values.columns
-        possible = _scan_filter(values, current["buckets"])
+        possible = _scan_filter(values, current)
 
         def matching(rows: DataFrame) -> DataFrame:
             return salted_join(rows, values.distinct(), [name], "left_semi", KEYS).select(rows.columns)
@@ -170,6 +190,17 @@ class KeyedTable:
         self.folder.make_current(folders, current["number"], sizes=sizes, buckets=buckets, schema=schema.jsonValue())
         return changed
 
+    def compact(self) -> None:
+        """Fold all changes into the snapshot now, after which a read is a plain scan."""
+        current = self.folder.current()
+        if len(current["folders"]) > 1:
+            entities, folder = self._entities(current, F.lit(True), is_scan=True), self.folder.new_subfolder()
+            buckets = self._new_buckets or buckets_for(entities)
+            stored, _ = self._write(_as_changes(entities, None), folder, buckets, keep_deletions=False)
+            self.folder.make_current(
+                [folder], current["number"], sizes=[stored], buckets=buckets, schema=current["schema"]
+            )
+
     def _write(self, rows: DataFrame, folder: str, buckets: int, keep_deletions: bool) -> tuple[int, int]:
         """Write sorted key ranges; return the number of rows stored and the number of new changes."""
         order = [BUCKET, *KEYS]
@@ -225,7 +256,7 @@ class KeyedTable:
         offered = checkpoint(entities.withColumn("_offer", F.monotonically_increasing_id()))
         winners = greatest_per_key(offered, KEYS, [*prefer, "_offer"]).select(*KEYS, F.col("_offer").alias("_winner"))
         if self.exists():
-            winners = winners.join(self.read().select(KEYS), KEYS, "left_anti")
+            winners = winners.join(self.lookup(offered).select(KEYS), KEYS, "left_anti")
         status = (
             F.when(F.col("_winner").isNull(), "exists")
             .when(F.col("_winner") == F.col("_offer"), "accepted")

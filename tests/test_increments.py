@@ -1,7 +1,6 @@
 """A small change reads a small part of what is stored, and a large input is not read again and again."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from recordferry.operators.frames import literal_table
 from recordferry.plans.dictionary import publishing
