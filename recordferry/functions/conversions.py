@@ -3,15 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NO_RULE = "No Rule"
 
-Conversions = Mapping[str, Callable[[Column], Column]]
 
-# Extend with ``{**STANDARD_CONVERSIONS, "Name": function}``.
+class PythonConversion(NamedTuple):
+    """A conversion written as any Python function from one text to a text or None.
+
+    If it raises an error or returns anything else, only that value fails.
+    """
+
+    function: Callable[[str], str | None]
+
+    def attempt(self, data: bytes) -> tuple[bytes | None, bool]:
+        """The result for a text, both in UTF-8, and whether the function failed."""
+        try:
+            result = self.function(data.decode())
+            return None if result is None else str.encode(result), False
+        except MemoryError:
+            raise
+        except (Exception, SystemExit):
+            return None, True
+
+
+# A conversion is a function of a column, which is fastest, or else a ``PythonConversion``.
+Conversions = Mapping[str, Callable[[Column], Column] | PythonConversion]
+
+# Extend with ``{**STANDARD_CONVERSIONS, "Name": conversion}``.
 STANDARD_CONVERSIONS: Conversions = {
     "TrimSpaces": F.trim,
     "UpperCase": F.upper,
@@ -21,14 +45,46 @@ STANDARD_CONVERSIONS: Conversions = {
 }
 
 
+def python_conversions(conversions: Conversions) -> dict[str, PythonConversion]:
+    """The conversions whose values have to leave the JVM."""
+    return {name: conversion for name, conversion in conversions.items() if isinstance(conversion, PythonConversion)}
+
+
 def converted(text: Column, function_name: Column, conversions: Conversions) -> Column:
-    """``text`` after the conversion that ``function_name`` names; null if the name is unknown."""
+    """``text`` after the conversion that ``function_name`` names; null if that is unknown or written in Python."""
     choice = F.when(function_name == NO_RULE, text)
     for name, conversion in conversions.items():
-        choice = choice.when(function_name == name, conversion(text).cast("string"))
+        if not isinstance(conversion, PythonConversion):
+            choice = choice.when(function_name == name, conversion(text).cast("string"))
     return choice
 
 
+def converted_in_python(texts: Column, function_names: Column, conversions: Conversions) -> Column:
+    """For a list of texts: the ``value`` of each that a Python conversion takes, and whether that ``failed``.
+
+    All others are null in the result, and are already null when the list leaves the JVM. One call serves all
+    functions and a whole batch of rows, which Spark would not allow inside a lambda over the list.
+    """
+    functions = python_conversions(conversions)
+    result = pa.struct({"value": pa.string(), "failed": pa.bool_()})
+
+    @F.arrow_udf("array<struct<value: string, failed: boolean>>")
+    def dispatch(lists: pa.Array) -> pa.Array:
+        calls = lists.flatten()
+        results = pa.array(
+            [functions[call["name"]].attempt(call["data"]) for call in calls.drop_null().to_pylist()], result
+        )
+        places = pc.if_else(calls.is_valid(), pc.cumulative_sum(calls.is_valid().cast(pa.int64()), start=-1), None)
+        return pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), results.take(places))
+
+    def call(text: Column, name: Column) -> Column:
+        return F.when(
+            text.isNotNull() & name.isin(*functions), F.struct(name.alias("name"), text.cast("binary").alias("data"))
+        )
+
+    return dispatch(F.coalesce(F.zip_with(texts, function_names, call), F.array()))
+
+
 def is_known_function(function_name: Column, conversions: Conversions) -> Column:
     """Whether a conversion can be applied under that name."""
     return function_name.isin(NO_RULE, *conversions)

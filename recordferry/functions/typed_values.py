@@ -8,11 +8,14 @@ lenient: they drop digits, accept exponents and complete partial dates.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from recordferry.functions.lists import let
+
 INTEGER_BITS = {"smallint": 16, "int": 32, "bigint": 64}
 CONVERTED_TYPES = (*INTEGER_BITS, "decimal", "date", "time", "datetime2")
 MAX_DIGITS = 38
@@ -151,13 +154,25 @@ def is_too_long(raw: Column, spec: Column) -> Column:
     return F.coalesce(spec["sql_type"].isin("char", "varchar") & (limit > 0) & (F.length(raw) > limit), F.lit(False))
 
 
+def spark_type_name(spec: Column) -> Column:
+    """``ColumnType.spark_type`` for a type that is data."""
+    kind, (before, places) = spec["sql_type"], _decimal_shape(spec)
+    is_exact = (kind == "decimal") & (before + places).between(F.greatest(places, F.lit(1)), MAX_DIGITS)
+    choice = F.when(kind.isin(*INTEGER_BITS, "date"), kind).when(kind == "datetime2", "timestamp_ntz")
+    return choice.when(is_exact, F.format_string("decimal(%d,%d)", before + places, places)).otherwise("string")
+
+
+def _vacant_cell() -> dict[str, Column]:
+    return {slot: F.expr(f"CAST(NULL AS {data_type}) AS {slot}") for slot, data_type in CELL_SLOTS.items()}
+
+
 def typed_cell(raw: Column, spec: Column) -> Column:
     """The typed value in the one of the ``CELL_SLOTS`` that suits it; null wherever ``canonical_text`` is.
 
-    Cells let thousands of differently shaped tables share one typed Parquet schema. A decimal column
+    Cells let one plan carry the typed values of thousands of differently shaped tables. A decimal column
     that is too wide for the decimal slot keeps its exact text instead.
     """
-    vacant = {slot: F.lit(None).cast(data_type).alias(slot) for slot, data_type in CELL_SLOTS.items()}
+    vacant = _vacant_cell()
 
     def cell(slot: str, value: Column) -> Column:
         return F.struct(*(vacant | {slot: value.try_cast(CELL_SLOTS[slot]).alias(slot)}).values())
@@ -186,3 +201,17 @@ def cell_value(cell: Column, spark_type: str) -> Column:
     if spark_type.startswith("decimal"):
         return F.coalesce(cell["decimal"].cast(spark_type), cell["text"].cast(spark_type))
     return cell[{"date": "date", "timestamp_ntz": "timestamp"}.get(spark_type, "integer")].cast(spark_type)
+
+
+def cell_of(value: Column, spark_type: str) -> Column:
+    """The inverse of ``cell_value``."""
+    slot = {"string": "text", "date": "date", "timestamp_ntz": "timestamp"}.get(spark_type, "integer")
+    if spark_type.startswith("decimal"):
+        digits, places = map(int, re.findall(r"\d+", spark_type))
+        slot = "decimal" if digits - places <= MAX_DIGITS - CELL_PLACES and places <= CELL_PLACES else "text"
+    return F.struct(*(_vacant_cell() | {slot: value.try_cast(CELL_SLOTS[slot]).alias(slot)}).values())
+
+
+def spelled_cell(cell: Column, spec: Column) -> Column:
+    """The ``canonical_text`` of a typed cell."""
+    return let(cell_value(cell, "string"), lambda text: canonical_text(text, spec))

@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from recordferry.functions.lists import let
 from recordferry.functions.occurrences import (
@@ -97,14 +96,14 @@ def cells_of(values: str) -> Column:
     return F.map_filter(named, lambda _, value: value.isNotNull()).alias("cells")
 
 
-def raw_rows(placed: DataFrame, *extra: str) -> DataFrame:
-    """Table rows whose ``cells`` hold raw text."""
-    return table_rows(placed).select(*ROW_HEADER, *extra, cells_of("column_values"))
+def header_of(placed: DataFrame) -> list[str]:
+    """The ``ROW_HEADER``, and the ``slots`` of each row's table if it goes to a ``TableSet``."""
+    return [*ROW_HEADER, "slots"] if "slots" in placed.columns else ROW_HEADER
 
 
-def has_raw_cells(rows: DataFrame) -> bool:
-    """Whether stored rows hold raw text rather than typed values."""
-    return isinstance(rows.schema["cells"].dataType.valueType, StringType)
+def raw_rows(placed: DataFrame, *extra: str) -> DataFrame:
+    """Table rows whose ``cells`` hold raw text."""
+    return table_rows(placed).select(*header_of(placed), *extra, cells_of("column_values"))
 
 
 def child_rows(records: DataFrame, layouts: DataFrame) -> DataFrame:

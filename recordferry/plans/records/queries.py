@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordferry.functions.conversions import STANDARD_CONVERSIONS, Conversions
+from recordferry.functions.conversions import STANDARD_CONVERSIONS, Conversions, PythonConversion
 from recordferry.functions.names import routing_tag
 from recordferry.functions.typed_values import ColumnType
 from recordferry.plans.dictionary.queries import published_model
@@ -19,6 +20,7 @@ from recordferry.plans.records.layouts import destinations, layout_columns, layo
 from recordferry.plans.records.mapping import FieldEdit
 from recordferry.plans.records.tables import TableColumn
 from recordferry.plans.records.upgrades import upgrade_tables
+from recordferry.plans.records.warehouse import load_warehouse
 from recordferry.sources.datasets import Dataset
 from recordferry.sources.inputs import read_table
 from recordferry.sources.keyed import KeyedStore
@@ -65,7 +67,7 @@ def records_to_tables(
 ) -> DataFrame:
     """Split all records into typed base, child and history tables, and count what each table received."""
     target = _table_set(spark, output)
-    tables.split_records(_feed(spark, data_dir), _layouts(spark, data_dir, version), target)
+    tables.split_records(_feed(spark, data_dir), _layouts(spark, data_dir, version), target, version)
     return tables.table_counts(target)
 
 
@@ -107,7 +109,24 @@ def stage_envelope(spark: SparkSession, data_dir: str, version: int = 260) -> Da
     """Land every record in its stage tables, and list the envelope of each row."""
     target = _table_set(spark)
     staging.land_records(_feed(spark, data_dir), read_table(spark, data_dir, "data_dictionary"), version, target)
-    return staging.envelopes(target.rows())
+    return staging.envelopes(target.headers())
+
+
+def unpack_zoned(text: str) -> str:
+    """A conversion as a caller would write it: a number whose sign comes last gets it in front."""
+    if not re.search("[0-9]", text):
+        raise ValueError(f"{text!r} is not a zoned number")
+    return f"-{text[:-1]}" if text.endswith("-") else text
+
+
+def stage_to_warehouse(spark: SparkSession, data_dir: str, version: int = 260) -> DataFrame:
+    """Land the records, load the warehouse from the stage tables alone, and list what became of every value."""
+    stage, warehouse = _table_set(spark), _table_set(spark)
+    dictionary, rules = (read_table(spark, data_dir, name) for name in ("data_dictionary", "conversion_rules"))
+    conversions = {**STANDARD_CONVERSIONS, "UnpackZoned": PythonConversion(unpack_zoned)}
+    staging.land_records(_feed(spark, data_dir), dictionary, version, stage)
+    load_warehouse(stage, dictionary, version, rules, conversions, warehouse)
+    return tables.value_outcomes(warehouse)
 
 
 def record_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,8 +248,8 @@ def record_runtime_values(spark: SparkSession, data_dir: str, version: int = DEF
 def upgrade_record_tables(spark: SparkSession, data_dir: str, old: int = DEFAULT_VERSION, new: int = 243) -> DataFrame:
     """Store the tables of one version, upgrade them in place to another, and account for every value."""
     stored = _table_set(spark)
-    tables.split_records(_feed(spark, data_dir), _layouts(spark, data_dir, old), stored)
-    return upgrade_tables(stored, _layouts(spark, data_dir, new), stored)
+    tables.split_records(_feed(spark, data_dir), _layouts(spark, data_dir, old), stored, old)
+    return upgrade_tables(stored, read_table(spark, data_dir, "data_dictionary"), old, new, stored)
 
 
 def stage_message_changes(spark: SparkSession, data_dir: str) -> DataFrame:

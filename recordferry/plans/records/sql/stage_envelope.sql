@@ -1,10 +1,4 @@
--- uses: latest_changes, occurrences, dictionary/bookkeeping
-WITH stage_columns AS (
-  SELECT DISTINCT file_source AS source, legacy_table_name AS stage_table, legacy_column_name AS field_name
-  FROM data_dictionary
-  WHERE version_number = 260 AND legacy_table_name IS NOT NULL AND legacy_column_name NOT IN (FROM bookkeeping)
-    AND legacy_column_name NOT IN ('HistoryAsOfDate', 'PurgeAfterDate')
-    AND NOT ends_with(legacy_column_name, 'RECORD_KEY'))
+-- uses: latest_changes, occurrences, stage_columns
 SELECT file_source, is_history, record_key, stage_table, coalesce(o.occurrence, 1) AS occurrence,
   if(ends_with(stage_table, '_REOCCUR'), source || '_', '') || 'RECORD_KEY' AS key_column,
   record_type, source_deleted, dts_dttmsp, create_ts, modify_ts, modify_id, count(raw_value)::INT AS filled_columns

@@ -2,7 +2,8 @@
 
 Each statement is a file in the ``sql`` folder beside its query. A header line such as
 ``-- uses: live_records`` makes another file of that folder available to it as a table, and
-``records/live_records`` one of another subject.
+``records/live_records`` one of another subject. ``other as live_records`` puts another file in its place,
+also for all files that are used after it.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ def _gather(file: Path, found: dict[str, str]) -> str:
     """The text of ``file``. What it uses is added to ``found``, each part after those it needs."""
     text = file.read_text(encoding="utf-8")
     for name in [name for line in _USES.findall(text) for name in line.split(", ")]:
-        subject, _, part = name.rpartition("/")
-        if part not in found:
-            found[part] = _gather((_PLANS / subject / "sql" if subject else file.parent) / f"{part}.sql", found)
+        subject, _, stem = name.split(" as ")[0].rpartition("/")
+        if (part := name.partition(" as ")[2] or stem) not in found:
+            found[part] = _gather((_PLANS / subject / "sql" if subject else file.parent) / f"{stem}.sql", found)
     return text
 
 
@@ -32,7 +33,12 @@ def statement_file(query: Callable) -> Path:
 
 def statement_for(query: Callable) -> str:
     """The complete statement of a query function, over views named after the input tables."""
+    return statement_in(statement_file(query))
+
+
+def statement_in(file: Path) -> str:
+    """The statement in a file, with all that it uses."""
     parts: dict[str, str] = {}
-    body = _gather(statement_file(query), parts)
+    body = _gather(file, parts)
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in parts.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{body})" if parts else body

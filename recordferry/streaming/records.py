@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordferry.functions.keys import KEYS, composite_key, entity_keys
+from recordferry.functions.typed_values import cell_value
 from recordferry.plans.records.feed import CHANGE_ORDER, RECORD, as_entities, record_id, still_live
 from recordferry.plans.records.layouts import TYPE, destinations, layout_tables
 from recordferry.plans.records.mapping import route
@@ -17,6 +18,7 @@ from recordferry.plans.records.tables import typed_rows
 from recordferry.session import overridden
 from recordferry.sources.datasets import Dataset
 from recordferry.sources.keyed import KeyedStore, KeyedTable
+from recordferry.sources.slots import column_types, has_raw_cells
 from recordferry.streaming.arrivals import Run
 from recordferry.workspace import save
 
@@ -28,7 +30,10 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 class StreamedTables:
-    """Record tables that a stream keeps current. They are read with the same functions as a ``TableSet``."""
+    """Record tables that a stream keeps current. They are read with the same functions as a ``TableSet``.
+
+    Rows are replaced by key all the time, so they stay narrow and keep their values in cells rather than slots.
+    """
 
     def __init__(self, store: KeyedStore, layer: str = WAREHOUSE):
         self._rows = store[f"{layer}_rows"]
@@ -39,6 +44,18 @@ class StreamedTables:
         """The current rows of all tables and the quarantine, or those of one table."""
         return self._rows.read(table_name).drop(*KEYS)
 
+    def headers(self, table_name: str | None = None) -> DataFrame:
+        """The same rows with only the names of the cells that are ``filled``."""
+        return self.rows(table_name).withColumn("cells", F.map_keys("cells")).withColumnRenamed("cells", "filled")
+
+    def table(self, table_name: str) -> tuple[DataFrame, dict[str, Column]]:
+        """The rows of one table, and for each of its columns the expression that reads its cell."""
+        rows, declared = self.rows(table_name), self.columns().where(F.col("table_name") == table_name)
+        cells = {name: (F.col("cells")[name], kind) for _, name, kind in sorted(column_types(declared).collect())}
+        return rows, {
+            name: cell if has_raw_cells(rows) else cell_value(cell, kind) for name, (cell, kind) in cells.items()
+        }
+
     def columns(self) -> DataFrame:
         """The tables' column lists."""
         return self._columns.read()
