@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordferry.operators.frames import union_all
 from recordferry.operators.skew import salted_join
 from recordferry.workspace import measuring, save
 
@@ -71,7 +72,8 @@ def dependency_depths(edges: DataFrame) -> DataFrame:
     """For many graphs of ``graph``, ``child`` and ``parent``: each ``node`` with its longest path to a root.
 
     Nodes on or below a cycle have no ``depth`` and are left out. The edges are saved once. Each node counts
-    the parents it is still waiting for, and a pass settles one level of all graphs (Kahn, 1962).
+    the parents it is still waiting for, and a pass settles one level of all graphs (Kahn, 1962). Settled
+    nodes stay where that pass wrote them, so one deep graph does not rewrite the others.
     """
     edges, key = save(edges.select("graph", "child", F.col("parent").alias("node"))), ["graph", "node"]
     waiting = F.col("waiting")
@@ -79,14 +81,14 @@ def dependency_depths(edges: DataFrame) -> DataFrame:
     def children(links: DataFrame, change: int) -> DataFrame:
         return links.select("graph", F.col("child").alias("node"), F.lit(change).alias("waiting"))
 
-    nodes = edges.select(*key, F.lit(0).alias("waiting"), F.lit(None).cast("int").alias("depth"))
-    changes = children(edges, 1)
+    nodes, changes, levels = edges.select(*key, F.lit(0).alias("waiting")), children(edges, 1), []
     for level in count():
-        merged = nodes.unionByName(changes, allowMissingColumns=True).groupBy(key)
-        counted = merged.agg(F.sum(waiting).alias("waiting"), F.max("depth").alias("depth"))
-        placed = counted.withColumn("depth", F.coalesce("depth", F.when(waiting == 0, level)))
-        nodes, settled = measuring(save, placed, F.count_if(F.col("depth") == level))
-        if not settled:
-            return nodes.where(waiting == 0).drop("waiting")
-        newest = nodes.where(F.col("depth") == level).select(key)
+        counted = nodes.unionByName(changes).groupBy(key).agg(F.sum(waiting).alias("waiting"))
+        counted, (settled, unsettled) = measuring(
+            save, counted, F.array(F.count_if(waiting == 0), F.count_if(waiting > 0))
+        )
+        nodes, newest = counted.where(waiting > 0), counted.where(waiting == 0).select(key)
+        levels.append(newest.withColumn("depth", F.lit(level)))
+        if not (settled and unsettled):
+            return union_all(levels)
         changes = children(salted_join(edges, newest, key, "left_semi", ["child"]), -1)
