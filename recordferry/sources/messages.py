@@ -14,6 +14,7 @@ and comments are ignored. Tasks use Expat only to take a body apart; Spark types
 
 from __future__ import annotations
 
+import re
 from base64 import b64decode
 from typing import NoReturn
 from xml.etree.ElementTree import Element, TreeBuilder
@@ -52,11 +53,17 @@ def _refuse_document_type(*_declaration: object) -> NoReturn:
     raise ValueError("A document type could declare entities that expand without bound")
 
 
+def _check_version(version: str, *_declaration: object) -> None:
+    if not re.fullmatch(r"1\.[0-9]+", version):
+        raise ValueError(f"There is no XML version {version}")
+
+
 def _root(body: str) -> Element:
     """The root of a document. Namespaces are not resolved, so names stay as they are written."""
     tree, parser = TreeBuilder(), expat.ParserCreate()
     parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
     parser.CharacterDataHandler, parser.StartDoctypeDeclHandler = tree.data, _refuse_document_type
+    parser.XmlDeclHandler = _check_version
     parser.Parse(body, True)
     return tree.close()
 
