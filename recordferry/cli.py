@@ -11,26 +11,29 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from recordferry.functions.conversions import STANDARD_CONVERSIONS
-from recordferry.operators.contract_loads import load_under_contract
+from recordferry.operators import contract_loads, proposals
+from recordferry.operators.sequence_loads import SequencedStore
+from recordferry.operators.trees import PAGE_SIZE
 from recordferry.plans.catalog import contract as catalog
 from recordferry.plans.dictionary import publishing, stage_contract
 from recordferry.plans.dictionary.entities import Release
 from recordferry.plans.dictionary.model import RecordModel
 from recordferry.plans.dictionary.vocabulary import DEFAULT_ENVIRONMENT, DEFAULT_VERSION
-from recordferry.plans.records import assembly, feed, staging, tables, upgrades, values
+from recordferry.plans.records import assembly, feed, staging, tables, upgrades, values, warehouse
 from recordferry.plans.records.layouts import layout_columns
 from recordferry.plans.sales import loads
 from recordferry.plans.workbooks import sheets
 from recordferry.session import build_session
 from recordferry.sources.datasets import Dataset, Folder
+from recordferry.sources.files import walk
 from recordferry.sources.inputs import InputFolder
 from recordferry.sources.jdbc import DatabaseTables
-from recordferry.sources.keyed import KeyedStore
-from recordferry.sources.table_sets import TableSet
-from recordferry.sources.workbooks import read_workbook_folder
+from recordferry.sources.keyed import KeyedStore, KeyedTable
+from recordferry.sources.sequences import Sequences
+from recordferry.sources.table_sets import StoredTables, TableSet
 from recordferry.streaming import messages, orders, records, workbooks
 from recordferry.streaming.arrivals import Run, arriving_table
 
@@ -48,6 +51,7 @@ OPTIONS = {
     "progress": {"required": True, "help": "folder in which the stream keeps its progress"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
     "version": {"type": int, "default": DEFAULT_VERSION, "help": "dictionary version (default: %(default)s)"},
+    "old-version": {"type": int, "required": True, "help": "dictionary version that the tables follow now"},
     "environment": {"default": DEFAULT_ENVIRONMENT, "help": "store environment (default: %(default)s)"},
     "all-versions": {"action": "store_true", "help": "take every version instead of one"},
     "single-table": {"action": "store_true", "help": "also publish the folded stage tables"},
@@ -67,6 +71,11 @@ OPTIONS = {
     "where": {"default": "true", "help": "SQL condition that picks the contract's datastore and schema"},
     "items": {"required": True, "nargs": "+", "help": "tables to load, named like their items in the contract"},
     "run-time": {"required": True, "type": datetime.fromisoformat, "help": "time for defaults; keep it in a rerun"},
+    "run-id": {"required": True, "help": "name of this run; keep it in a rerun"},
+    "latest-by": {"nargs": "+", "default": (), "help": "columns that tell a later edit of a row from an earlier one"},
+    "sequences": {"help": "folder of sequences that several loads share (default: one inside the output)"},
+    "page-size": {"type": int, "default": PAGE_SIZE, "help": "most rows in a nested list (default: %(default)s)"},
+    "share": {"type": float, "default": 0.9, "help": "least share of rows with a parent (default: %(default)s)"},
     "query": {"required": True, "help": "subject and name of a query, such as records.record_feed_audit"},
 }
 COMMANDS: dict[Command, Sequence[str]] = {}
@@ -146,15 +155,58 @@ def describe_catalog(spark: SparkSession, args: Namespace) -> None:
     log.info("The schema files are in %s", folder)
 
 
-@command("input", "items", "contract", "where", "run-time", "output")
+def _own_tables(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+    return {item: spark.read.parquet(f"{args.input}/{item}.parquet") for item in args.items}
+
+
+def _contract(spark: SparkSession, args: Namespace) -> DataFrame:
+    return Dataset(spark, args.contract).read().where(args.where)
+
+
+@command("input", "items", "contract")
+def discover_keys(spark: SparkSession, args: Namespace) -> None:
+    """Find the minimal keys of your own tables, and write the shortest of each into a contract."""
+    proposals.propose_keys(_own_tables(spark, args), Dataset(spark, args.contract)).keys.show(100, truncate=False)
+
+
+@command("input", "items", "contract", "share")
+def discover_parents(spark: SparkSession, args: Namespace) -> None:
+    """Find which columns of your own tables refer to which, and write each table's parent into a contract."""
+    links = proposals.propose_parents(_own_tables(spark, args), Dataset(spark, args.contract), args.share).links
+    links.orderBy(~links.is_proposed, *links.columns).show(100, truncate=False)
+
+
+@command("input", "items", "contract", "where", "run-time", "output", "page-size", "sequences")
 def load_tables(spark: SparkSession, args: Namespace) -> None:
     """Load your own tables under a stored contract: fill defaults, quarantine bad rows and nest the rest."""
-    given = {item: spark.read.parquet(f"{args.input}/{item}.parquet") for item in args.items}
-    contract = Dataset(spark, args.contract).read().where(args.where)
-    load = load_under_contract(given, contract, args.output, args.run_time, args.run_time.isoformat())
+    given, contract, run = _own_tables(spark, args), _contract(spark, args), (args.run_time, args.run_time.isoformat())
+    sequences = args.sequences and Sequences(spark, args.sequences)
+    load = contract_loads.load_under_contract(given, contract, args.output, *run, args.page_size, sequences)
     log.info("Quarantined rows: %s", {item: rows.count() for item, rows in load.quarantine.items()})
 
 
+@command("input", "items", "contract", "where", "output", "page-size")
+def nest_tables(spark: SparkSession, args: Namespace) -> None:
+    """Store your own tables unchanged as paged documents along a contract's hierarchy, and quarantine orphans."""
+    given, contract = _own_tables(spark, args), _contract(spark, args)
+    load = contract_loads.nest_under_contract(given, contract, args.output, args.page_size)
+    log.info("Orphans: %s", {item: rows.count() for item, rows in load.quarantine.items()})
+
+
+@command("tables", "items", "contract", "where", "table", "output")
+def unnest_table(spark: SparkSession, args: Namespace) -> None:
+    """Write the rows of one item of nested documents as plain Parquet into a new folder."""
+    load = contract_loads.read_load(_contract(spark, args), args.items, args.tables)
+    load.rows(args.table).select("row.*").write.parquet(args.output)
+
+
+@command("input", "items", "contract", "where", "store", "run-id", "latest-by", "sequences")
+def merge_tables(spark: SparkSession, args: Namespace) -> None:
+    """Merge one run of your own tables into a store, giving new keys values from the contract's sequences."""
+    store = SequencedStore(KeyedStore(spark, args.store), args.sequences and Sequences(spark, args.sequences))
+    store.load(_own_tables(spark, args), _contract(spark, args), args.run_id, args.latest_by)
+
+
 @command("input", "store", "loads")
 def load_sales(spark: SparkSession, args: Namespace) -> None:
     """Copy the sales schema into keyed tables."""
@@ -195,7 +247,7 @@ def split_records(spark: SparkSession, args: Namespace) -> None:
     """Split the records into base, child and history tables."""
     inputs, target = InputFolder(spark, args.input), TableSet(spark, args.output)
     split = assembly.store_raw_tables if args.raw else tables.split_records
-    split(inputs["legacy_records"], layout_columns(inputs["data_dictionary"], args.version), target)
+    split(inputs["legacy_records"], layout_columns(inputs["data_dictionary"], args.version), target, args.version)
     log.info("%d records were quarantined", tables.rejected_records(target).count())
 
 
@@ -206,7 +258,24 @@ def migrate_records(spark: SparkSession, args: Namespace) -> None:
     layouts, rules = layout_columns(inputs["data_dictionary"], args.version), inputs["conversion_rules"]
     conversions = {**STANDARD_CONVERSIONS, **args.conversions}
     values.check_conversions(layouts, rules, conversions, args.strict)
-    tables.migrate_records(inputs["legacy_records"], layouts, rules, conversions, target)
+    tables.migrate_records(inputs["legacy_records"], layouts, rules, conversions, target, args.version)
+    log.info("%d values could not be stored", tables.failed_values(target).count())
+
+
+def _stored_tables(spark: SparkSession, args: Namespace, layer: str) -> StoredTables:
+    if args.streamed:
+        return records.StreamedTables(KeyedStore(spark, args.tables), layer)
+    return TableSet(spark, args.tables)
+
+
+@command("tables", "streamed", "input", "version", "conversions", "strict", "output")
+def load_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Load typed tables from stored stage tables, decoding and converting each value."""
+    inputs = InputFolder(spark, args.input)
+    stage, target = _stored_tables(spark, args, records.STAGE), TableSet(spark, args.output)
+    rules, conversions = inputs["conversion_rules"], {**STANDARD_CONVERSIONS, **args.conversions}
+    warehouse.load_warehouse(stage, inputs["data_dictionary"], args.version, rules, conversions, target, args.strict)
+    log.info("%d records were quarantined", tables.rejected_records(target).count())
     log.info("%d values could not be stored", tables.failed_values(target).count())
 
 
@@ -215,15 +284,16 @@ def export_table(spark: SparkSession, args: Namespace) -> None:
     """Write one table, with its own columns, as plain Parquet into a new folder."""
     layer = records.STAGE if args.stage else records.WAREHOUSE
     read = staging.read_stage_table if args.stage else tables.read_typed_table
-    streamed = records.StreamedTables(KeyedStore(spark, args.tables), layer)
-    read(streamed if args.streamed else TableSet(spark, args.tables), args.table).write.parquet(args.output)
+    read(_stored_tables(spark, args, layer), args.table).write.parquet(args.output)
 
 
-@command("tables", "input", "version!")
+@command("tables", "input", "old-version", "version!")
 def upgrade_tables(spark: SparkSession, args: Namespace) -> None:
     """Bring stored typed tables to another dictionary version, and count what became of their values."""
     stored, dictionary = TableSet(spark, args.tables), InputFolder(spark, args.input)["data_dictionary"]
-    upgrades.upgrade_tables(stored, layout_columns(dictionary, args.version), stored).groupBy("outcome").count().show()
+    upgrades.upgrade_tables(
+        stored, dictionary, args.old_version, args.version, stored
+    ).groupBy("outcome").count().show()
 
 
 @command("tables", "output")
@@ -235,7 +305,7 @@ def rebuild_records(spark: SparkSession, args: Namespace) -> None:
 @command("folder", "output")
 def scan_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Read the dictionary sheet of every workbook below a folder into one table."""
-    sheets.store_scan(sheets.scan_by_header(read_workbook_folder(spark, args.folder)), Dataset(spark, args.output))
+    sheets.store_scan(sheets.scan_by_header(walk(spark, args.folder)), Dataset(spark, args.output))
 
 
 @command("query", "input", "output")
@@ -247,6 +317,12 @@ def report(spark: SparkSession, args: Namespace) -> None:
     Dataset(spark, args.output).replace(query(spark, args.input)).show()
 
 
+@command("path")
+def compact_table(spark: SparkSession, args: Namespace) -> None:
+    """Fold all changes of a keyed table into its snapshot, so that reading it needs no join."""
+    KeyedTable(spark, args.path).compact()
+
+
 @command("path")
 def list_unused(spark: SparkSession, args: Namespace) -> None:
     """Print the subfolders of an output or keyed table that replaced or unfinished writes left behind."""
