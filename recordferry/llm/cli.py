@@ -8,7 +8,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordferry.llm import bpe, chat, jaccard, language, lines, sharding, suffixes, tiling, topk, warc
+from recordferry.llm import (
+    bpe,
+    chat,
+    filter_audit,
+    jaccard,
+    language,
+    lexical,
+    lines,
+    sharding,
+    signatures,
+    suffixes,
+    tiling,
+    token_files,
+    topk,
+    warc,
+)
 from recordferry.llm.jaccard import JoinSettings
 from recordferry.llm.vocabulary import Vocabulary
 from recordferry.session import build_session
@@ -38,6 +53,11 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     return bpe.decode_documents(encoded, Vocabulary.load(vocabulary))
 
 
+def read_token_files(folder: str) -> DataFrame:
+    """Decode a folder of token files into each document's ids."""
+    return token_files.read_token_files(token_files.read_block_index(SparkSession.active(), folder))
+
+
 OPERATORS: tuple[Operator, ...] = (
     identify_language,
     lines.remove_repeated_lines,
@@ -51,6 +71,12 @@ OPERATORS: tuple[Operator, ...] = (
     topk.top_k,
     warc.write_archives,
     warc.normalise_archives,
+    signatures.index_documents,
+    lexical.search_index,
+    lexical.rank_documents,
+    token_files.write_token_files,
+    read_token_files,
+    filter_audit.audit_filters,
 )
 # How a parameter of each type is given. Parameters of other types keep their defaults.
 OPTION_KINDS = {

@@ -8,13 +8,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordferry.llm import bpe, chat, jaccard, language, lines, sharding, suffixes, tiling, topk, warc
+from recordferry.llm import (
+    bpe,
+    chat,
+    filter_audit,
+    jaccard,
+    language,
+    lexical,
+    lines,
+    sharding,
+    suffixes,
+    tiling,
+    token_files,
+    topk,
+    warc,
+)
 from recordferry.llm.vocabulary import Vocabulary
 from recordferry.workspace import scratch_path
 
 SHARDS = 8
 QUERY_EVERY = 100
 FOLDS, HELD_OUT_FOLD = 4, 2
+END_ID = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -130,3 +145,21 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         raise OSError(f"{damaged.source} was damaged after it was written: {damaged.damage}")
     found = warc.resolve_revisits(warc.read_archives(warc.read_index(spark, f"{folder}/members")))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def signature_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that score highest for each benchmark item."""
+    return lexical.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token files, and describe each one's ids as they are read back."""
+    folder = scratch_path(spark, "tokens")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, END_ID)
+    found = token_files.read_token_files(token_files.read_block_index(spark, folder), packed=True)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of the five standard filters removes at each step of every order."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

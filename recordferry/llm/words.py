@@ -9,10 +9,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from recordferry.llm.arrays import GOLDEN, digits_of, offsets_of, ranges, run_sums, scramble, text_bytes
+from recordferry.llm.arrays import GOLDEN, cut_bytes, digits_of, offsets_of, ranges, run_sums, scramble, text_bytes
 
 LETTER, MARK, NUMBER, SPACE, OTHER = range(5)
 
+# The code points of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and Han.
+UNSPACED = (
+    range(0x0E00, 0x0F00),
+    range(0x1000, 0x10A0),
+    range(0x1780, 0x1800),
+    range(0x3040, 0x3100),
+    range(0x3400, 0xA000),
+    range(0xF900, 0xFB00),
+    range(0x20000, 0x40000),
+)
+WHOLE_WORD = OTHER + 1
+
 # The hash of every word, and the offsets at which each text's words start.
 Words = tuple[np.ndarray, np.ndarray]
 
@@ -34,13 +46,27 @@ def byte_kinds(data: np.ndarray, kind_of: Callable[[str], int] = unicode_kind) -
     return kinds
 
 
-def _hash_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
-    is_cut = np.zeros(len(data) + 1, bool)
+def _word_spans(in_word: np.ndarray, *breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs of bytes ``in_word``, which are also cut at the places in ``breaks``."""
+    is_cut = np.zeros(len(in_word) + 1, bool)
     is_cut[1:-1] = in_word[1:] != in_word[:-1]
-    is_cut[offsets] = True
+    for places in breaks:
+        is_cut[places] = True
     cuts = np.flatnonzero(is_cut)
     chosen = np.flatnonzero(in_word[cuts[:-1]])
-    starts, lengths = cuts[chosen], np.diff(cuts)[chosen]
+    return cuts[chosen], np.diff(cuts)[chosen]
+
+
+def cut_words(
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, *breaks: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """The words themselves rather than their hashes, and the offsets at which each text's words start."""
+    starts, lengths = _word_spans(in_word, offsets, *breaks)
+    return cut_bytes(data[in_word], offsets_of(lengths)), np.searchsorted(starts, offsets)
+
+
+def _hash_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, *breaks: np.ndarray) -> Words:
+    starts, lengths = _word_spans(in_word, offsets, *breaks)
     digits = digits_of(data)
 
     def mixed(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
@@ -61,10 +87,22 @@ def spaced_words(texts: pa.Array) -> Words:
     return _hash_words(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
 
 
+def _word_kind(character: str) -> int:
+    kind = unicode_kind(character)
+    return WHOLE_WORD if kind <= NUMBER and any(ord(character) in script for script in UNSPACED) else kind
+
+
 def plain_words(texts: pa.Array) -> Words:
-    """Words are runs of letters, marks and digits in lower case, so punctuation and spacing do not matter."""
+    """Words are runs of letters, marks and digits in lower case, so punctuation and spacing do not matter.
+
+    In the ``UNSPACED`` scripts, each of those characters is a word.
+    """
     data, offsets = text_bytes(pc.utf8_lower(texts))
-    return _hash_words(data, offsets, byte_kinds(data) <= NUMBER)
+    kinds = byte_kinds(data, _word_kind)
+    in_word, alone = kinds <= NUMBER, np.flatnonzero(kinds == WHOLE_WORD)
+    in_word[alone] = True
+    firsts = alone[data[alone] >= 0xC0]
+    return _hash_words(data, offsets, in_word, firsts, firsts + np.where(data[firsts] >= 0xF0, 4, 3))
 
 
 def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

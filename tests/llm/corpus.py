@@ -41,7 +41,7 @@ def sample_rows(data_dir, name, *columns):
 
 def assert_matches_sql(spark, query, data_dir):
     with duckdb.connect() as database:
-        for name in ("documents", "embeddings", "pages", "conversations"):
+        for name in ("documents", "embeddings", "pages", "conversations", "benchmark", "labels"):
             database.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir) / name}.parquet'")
         expected = database.sql(statement_for(query)).to_arrow_table()
     actual = query(spark, str(data_dir))
