@@ -11,12 +11,13 @@ Components are quantised to integers, which makes scores and ties exact and inde
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordferry.llm.arrays import ranges, runs
@@ -25,16 +26,24 @@ from recordferry.workspace import measuring, save
 SHARD_VALUES = 2**20
 # The most scores that a task holds at once.
 SCORE_CELLS = 2**21
-# Squared norms below this keep every score inside 64 bits.
-MAX_SQUARED_NORM = 2.0**62
 NO_SCORE = np.iinfo(np.int64).min
+# With either sign, this stands for a score of that size or more.
+OVERFLOW = np.iinfo(np.int64).max
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """All inner products. Floating point is much faster, and exact while every sum stays below 2**53."""
-    largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
-    exact_type = np.float64 if largest < 2.0**53 else np.int64
-    return (queries.astype(exact_type) @ vectors.astype(exact_type).T).astype(np.int64)
+    queries, vectors = queries.astype(np.float64, copy=False), vectors.astype(np.float64, copy=False)
+    largest = math.prod(max(float(np.abs(side).max(initial=0)), 1) for side in (queries, vectors)) * queries.shape[1]
+    if largest < 2.0**62:
+        exact_type = np.float64 if largest < 2.0**53 else np.int64
+        return (queries.astype(exact_type) @ vectors.astype(exact_type).T).astype(np.int64)
+    is_exact = np.abs(queries) @ np.abs(vectors).T < 2.0**52
+    products = np.where(is_exact, queries @ vectors.T, 0).astype(np.int64)
+    for query, row in zip(*np.nonzero(~is_exact)):
+        score = sum(int(left) * int(right) for left, right in zip(queries[query].tolist(), vectors[row].tolist()))
+        products[query, row] = max(-OVERFLOW, min(score, OVERFLOW))
+    return products
 
 
 class SortedLists:
@@ -82,7 +91,7 @@ class SortedLists:
                 break
             # An unseen vector that only ties with the kth may still have the smaller id.
             kth = scores[active, -1]
-            active = active[(kth == NO_SCORE) | (kth <= self._bounds(queries[active], depth))]
+            active = active[(kth == NO_SCORE) | ~(kth > self._bounds(queries[active], depth))]
         return scores, rows
 
 
@@ -97,7 +106,7 @@ def _best(scores: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.
 
 def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), dimensions), np.int64)
+    matrix = np.zeros((len(vectors), dimensions))
     matrix.ravel()[ranges(np.arange(len(vectors)) * dimensions, lengths)] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
@@ -110,18 +119,24 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, exclude_own: bool) -
     for start in range(0, len(block), step):
         queries = block.slice(start, step)
         ids = queries["vec_id"].to_numpy()
-        scores, rows = lists.search(ids if exclude_own else None, _matrix(queries["vector"], dimensions), k)
+        with np.errstate(over="ignore", invalid="ignore"):
+            scores, rows = lists.search(ids if exclude_own else None, _matrix(queries["vector"], dimensions), k)
         found = scores != NO_SCORE
         yield [np.repeat(ids, found.sum(axis=1)), lists.ids[rows[found]], scores[found]]
 
 
 def _quantised(rows: DataFrame, scale: int, shard_values: int) -> tuple[DataFrame, int]:
-    """The usable vectors as integers, one per id, and the number of parts that they need."""
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # A null component makes the norm null, and NaN compares as greater than any number.
-    is_usable = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < MAX_SQUARED_NORM
+    """The usable vectors as whole doubles, one per id, and the number of parts that they need."""
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        finite = F.greatest(F.lit(-sys.float_info.max), F.least(scaled, F.lit(sys.float_info.max)))
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(finite)
+
+    # NaN compares as greater than any number, and a null component makes the condition null.
+    is_usable = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
     usable = rows.where(F.col("vec_id").isNotNull() & is_usable)
-    vector = F.max(F.transform(scaled, lambda x: F.floor(x))).alias("vector")
+    vector = F.max(F.transform("embedding", whole)).alias("vector")
     distinct = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(vector)
     vectors, values = measuring(save, distinct, F.count("*") * (F.max(F.size("vector")) + 1))
     return vectors, math.ceil((values or 1) / shard_values)
@@ -148,10 +163,10 @@ def top_k(
     floor(``scale`` * x). Ties go to the smaller id. With ``exclude_own``, a query does not find its own id.
     A shard or block holds about ``shard_values`` components.
 
-    Rows take no part if their id or vector is null, a component is null or not finite, or the scaled norm
-    reaches 2**31, where scores could overflow. Shorter and empty vectors are padded with zeros. Rows that
-    share an id count once, with the greatest vector. A query with fewer than ``k`` candidates returns them
-    all, so an empty table on either side gives no rows.
+    Rows take no part if their id or vector is null, or a component is null or not finite. All others are scored
+    exactly however large they are, and the job fails only if a score that it would return does not fit 64 bits.
+    Shorter and empty vectors are padded with zeros. Rows that share an id count once, with the greatest vector.
+    A query with fewer than ``k`` candidates returns them all, so an empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -167,4 +182,8 @@ def top_k(
     by_block = _dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
     hits = by_shard.cogroup(by_block).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    error = F.raise_error(
+        F.format_string("The score of %d for query %d overflows; lower the scale", "vec_id", "query_id")
+    )
+    return best.withColumn("score", F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(error))

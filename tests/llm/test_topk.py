@@ -43,14 +43,34 @@ def test_many_shards_and_blocks_with_a_hot_vector(spark):
 
 
 def test_odd_rows(spark):
-    unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1e30, 1.0]]
-    rows = [(1, [1.0, 1.0]), (2, [2.0]), (2, [2.0]), (2, [1.0]), (3, []), (4, [-0.5, 0.5] + [1.0] * 5000), (None, [9.0])]
+    unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
+    rows = [
+        (1, [1.0, 1.0]),
+        (2, [2.0]),
+        (2, [2.0]),
+        (2, [1.0]),
+        (3, []),
+        (4, [-0.5, 0.5] + [1.0] * 5000),
+        (None, [9.0]),
+    ]
     table = with_clashing_columns(embeddings(spark, [*rows, *enumerate(unusable, 5)]))
     asked = table.where("vec_id = 1 OR vec_id > 4")
     assert_rows(top_k(table, asked, scale=1), [(1, 1, 2, 2), (1, 2, 3, 0), (1, 3, 4, -1)])
     assert_rows(top_k(table, asked, 1, scale=1, exclude_own=False), [(1, 1, 1, 2)])
 
 
+def test_every_finite_vector_is_scored_and_only_a_returned_overflow_fails(spark):
+    rows = [[1.0, 0.0], [3e6, 0.0], [2.0, 1e30], [1.0, -1.7e308], [-1e300, 0.0]]
+    table = embeddings(spark, enumerate(rows))
+    assert_rows(
+        top_k(table, table.where("vec_id = 0"), 3), [(0, 1, 1, 3_000_000 * 2**20), (0, 2, 2, 2**21), (0, 3, 3, 2**20)]
+    )
+    cancelling = embeddings(spark, [(0, [1e40, 1.0, 1e40]), (1, [1e40, 7.0, -1e40])])
+    assert_rows(top_k(cancelling, cancelling, scale=1), [(0, 1, 1, 7), (1, 1, 0, 7)])
+    with pytest.raises(Exception, match="score of 4 for query 0 overflows"):
+        top_k(table, table.where("vec_id = 0"), 4).collect()
+
+
 def test_empty_tables(spark):
     nothing, something = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     assert top_k(nothing, something).collect() == top_k(something, nothing).collect() == []
