@@ -30,7 +30,8 @@ UNDETERMINED = "und"
 SUBWORD_BYTES = range(2, 6)
 BOUNDARY = ord(" ")
 CHUNK_BYTES = 2**13
-MAX_LANGUAGES = 500
+# Thinning is by chance, so it aims at twice this many rows even for a smaller share, and loses no language.
+LEAST_DRAWN = 16
 CALIBRATION_EVERY = 5
 SNIPPETS_PER_ROW = 3
 SHORTEST_SNIPPET = 8
@@ -40,12 +41,14 @@ SURE_SCORE, SURE_FAMILIARITY = 0.9, 0.5
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Training sees at most ``rows_per_language`` excerpts of ``excerpt_chars`` for each of ``MAX_LANGUAGES``.
+    """Training sees at most ``rows_per_language`` excerpts of ``excerpt_chars``, and ``total_rows`` in all.
 
+    The more languages there are, the smaller their equal shares of that total.
     ``false_rejections`` is the share of correctly identified snippets that each of the two tests may reject.
     """
 
     rows_per_language: int = 2000
+    total_rows: int = 200_000
     excerpt_chars: int = 400
     steps_per_language: int = 8000
     learning_rate: float = 1.0
@@ -180,16 +183,16 @@ def _sample(labelled: DataFrame, settings: TrainingSettings) -> pa.Table:
     """The distinct excerpts with the least hashes in each language. Rows are thinned out before they are shuffled."""
     rows = labelled.where("lang IS NOT NULL AND text != ''").select(F.col("lang").cast("string"), "text")
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64(F.lit(settings.seed), "text"), F.lit(2**52)))
-    counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} different labels")
-    cutoffs = [(lang, 2.0**53 * settings.rows_per_language / count) for lang, count in counts]
+    counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(settings.total_rows + 1).collect()
+    if not (share := min(settings.rows_per_language, settings.total_rows // max(len(counts), 1))):
+        raise ValueError(f"A sample of {settings.total_rows} rows cannot hold one of every label; raise total_rows")
+    cutoffs = [(lang, 2.0**53 * max(share, LEAST_DRAWN) / count) for lang, count in counts]
     thinned = drawn.join(F.broadcast(literal_table(rows.sparkSession, cutoffs, "lang string, cutoff double")), "lang")
     start = F.col("draw") % F.greatest(F.length("text") - settings.excerpt_chars + 1, F.lit(1))
     excerpt = F.substring(valid_text(), start.cast("int") + 1, settings.excerpt_chars).alias("text")
     excerpts = thinned.where("draw < cutoff").select("lang", "draw", excerpt).distinct()
     ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-    chosen = ranked.where(F.col("rank") <= settings.rows_per_language).toArrow()
+    chosen = ranked.where(F.col("rank") <= share).toArrow()
     return chosen.sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 

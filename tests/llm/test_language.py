@@ -1,9 +1,13 @@
+import re
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from recordferry.llm import queries
+from recordferry.llm.arrays import GOLDEN
 from recordferry.llm.language import TrainingSettings, _sample, identify_language, train_language_model
 from recordferry.operators.frames import literal_table
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, sample_rows, with_clashing_columns
@@ -32,7 +36,9 @@ def model(examples):
 def held_out(model, words):
     cases = [(lang, prose(-n, words, syllables)) for lang, syllables in LANGUAGES.items() for n in range(1000, 1400)]
     predictions = model.predict(pa.array([text for _, text in cases])).to_pylist()
-    return [prediction | {"right": prediction["lang_pred"] == lang} for (lang, _), prediction in zip(cases, predictions)]
+    return [
+        prediction | {"right": prediction["lang_pred"] == lang} for (lang, _), prediction in zip(cases, predictions)
+    ]
 
 
 def test_unseen_texts_are_identified_and_kept(model):
@@ -49,7 +55,9 @@ def test_scores_of_short_texts_are_calibrated(model):
 def test_odd_texts_and_an_unknown_script(spark, model):
     mostly_cc = prose(1, 2000, LANGUAGES["aa"]) + " " + prose(2, 300_000, LANGUAGES["cc"]).upper()
     rows = [(1, None), (2, ""), (3, "12 + 3 ́"), (None, mostly_cc), (5, "совсем другой язык"), (2, "")]
-    result = identify_language(with_clashing_columns(documents(spark, rows)).withColumn("score", F.lit("x")), model).collect()
+    result = identify_language(
+        with_clashing_columns(documents(spark, rows)).withColumn("score", F.lit("x")), model
+    ).collect()
     by_id = {row.doc_id: (row.lang_pred, row.score, row.rejected) for row in result}
     assert len(result) == len(rows)
     assert by_id[1] == by_id[2] == by_id[3] == ("und", 0.0, True)
@@ -65,6 +73,39 @@ def test_the_sample_is_bounded_and_independent_of_layout(examples):
     assert sample.equals(_sample(examples.repartition(7), settings))
 
 
+def test_scores_equal_a_plain_loop_over_every_subword(model):
+    texts = [
+        prose(n, words, LANGUAGES["bb"] + LANGUAGES["aa"] * 3).title() + ", 12 Ö"
+        for n, words in enumerate([1, 3000, 2, 1500, 9])
+    ]
+    model = replace(model, scale=0.3, length_power=0.1)
+    for text, predicted in zip(texts, model.predict(pa.array(texts)).to_pylist()):
+        rows = []
+        for word in (f" {word} ".encode() for word in re.findall(r"[^\W\d_]+", text.lower())):
+            for subword in (
+                word[start : start + size] for size in range(2, 6) for start in range(len(word) - size + 1)
+            ):
+                hashed = 0
+                for byte in subword:
+                    hashed = (hashed + byte) * int(GOLDEN) % 2**64
+                rows.append((hashed >> 64 - QUICK.hash_bits) + 1)
+        odds = np.exp(model.table[rows, :-2].mean(axis=0, dtype=float) @ model.weights * 0.3 * len(rows) ** 0.1)
+        assert predicted["lang_pred"] == model.languages[odds.argmax()]
+        assert predicted["score"] == pytest.approx(odds.max() / odds.sum(), abs=1e-6) and predicted["score"] < 0.999
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    (tied,) = replace(model, weights=model.weights * 0).predict(pa.array(["schung"])).to_pylist()
+    assert (tied["lang_pred"], tied["score"]) == ("aa", pytest.approx(1 / 3))
+
+
+def test_any_number_of_labels_share_a_bounded_sample(spark):
+    rows = labelled(spark, [(f"l{n % 501}", prose(n, 6)) for n in range(2004)])
+    settings = TrainingSettings(total_rows=1200, steps_per_language=2, hash_bits=10)
+    assert len(_sample(rows, settings)) == 1002
+    assert len(train_language_model(rows, settings).languages) == 501
+
+
 def test_empty_and_tiny_training_sets(spark, model):
     docs = documents(spark, [(1, "words")])
     for rows, expected in [([], ("und", 0.0, True)), ([("aa", "a")], ("aa", 1.0, False))]:
