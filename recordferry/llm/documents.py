@@ -41,8 +41,13 @@ def with_results(rows: DataFrame, value: Column, results: Results) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, results: Results) -> DataFrame:
-    """Add the columns that ``results`` derives from each document's row of ``findings``, a null struct if none."""
-    name = _unused_name()
-    found = F.col(name)
-    is_own = (F.col("doc_id") == found["doc_id"]) & (F.hash("text") == found["text_key"])
-    return docs.join(findings.select(F.struct("*").alias(name)), is_own, "left").withColumns(results(found)).drop(name)
+    """Add the columns that ``results`` derives from each document's row of ``findings``, a null struct if none.
+
+    Texts are hashed before the join, so they are not shuffled unless they are wanted afterwards.
+    """
+    name, key = _unused_name(), _unused_name()
+    found, keyed = F.col(name), docs.withColumn(key, F.hash("text"))
+    is_own = (F.col("doc_id") == found["doc_id"]) & (F.col(key) == found["text_key"])
+    return keyed.join(
+        findings.select(F.struct("*").alias(name)), is_own, "left"
+    ).withColumns(results(found)).drop(name, key)

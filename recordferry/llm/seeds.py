@@ -1,6 +1,7 @@
 """The seed join that finds which documents could hold which benchmark items.
 
-A *seed* is a window of a few words. The corpus is read once, however large the benchmark, and never shuffled:
+A *seed* is a window of a few words, or a whole item that is shorter. The corpus is read once, however large the
+benchmark, and its texts are not shuffled:
 
 1. Items with the same words are one *passage*. Their seeds fill a Bloom filter of bounded size.
 2. Each document shrinks to its *excerpt*, the words under seeds that pass the filter. Documents with the
@@ -11,7 +12,7 @@ A *seed* is a window of a few words. The corpus is read once, however large the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,9 +21,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordferry.llm.arrays import cut_bytes, offsets_of, runs, small_batches
+from recordferry.llm.arrays import cut_bytes, offsets_of, owners, ranges, runs, small_batches
 from recordferry.llm.documents import DOCUMENT_KEY, identified, valid_text
-from recordferry.llm.words import plain_words, window_hashes
+from recordferry.llm.words import Words, plain_words, window_hashes
 from recordferry.operators.skew import salted_join
 from recordferry.workspace import measuring, save
 
@@ -37,9 +38,9 @@ GAP = 0
 EXCERPT = pa.schema({"words": pa.binary(), "seeds": pa.list_(pa.int64()), "origins": pa.list_(pa.int32())})
 
 
-def excerpt_of(words: np.ndarray, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def excerpt_of(words: np.ndarray, places: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words under the seeds at these places, with a ``GAP`` between stretches, and where each word stood."""
-    seeded = np.unique(places[:, None] + np.arange(width))
+    seeded = np.unique(ranges(places, widths))
     gaps = np.flatnonzero(np.diff(seeded) > 1) + 1
     return np.insert(words[seeded], gaps, GAP), np.insert(seeded, gaps, 0)
 
@@ -55,28 +56,41 @@ def _filter_bits(seeds: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]
 def _cut_items(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words, offsets = plain_words(batch["text"])
-        seeds, counts = window_hashes((words, offsets), width)
+        lengths = np.diff(offsets)
+        widths, bounds = np.minimum(lengths, width), offsets_of(np.maximum(lengths - width + 1, lengths > 0))
+        seeds = np.zeros(bounds[-1], np.uint64)
+        for own in np.unique(widths[widths > 0]):
+            hashes, counts = window_hashes((words, offsets), own)
+            seeds[widths[owners(bounds)] == own] = hashes[np.repeat(widths == own, counts)]
         packed = cut_bytes(words.view(np.uint8), offsets * words.itemsize).cast(pa.binary())
-        lists = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), seeds.view(np.int64))
-        yield pa.record_batch({"item_id": batch["item_id"], "words": packed, "seeds": lists})
+        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), seeds.view(np.int64))
+        yield pa.record_batch({"item_id": batch["item_id"], "words": packed, "seeds": lists, "width": widths})
+
+
+def _passing_seeds(words: Words, width: int, bloom: np.ndarray) -> np.ndarray:
+    """The text, the place in it, the width and the hash of every window that passes the filter, as four rows."""
+    seeds, counts = window_hashes(words, width)
+    cells, bits = _filter_bits(seeds, len(bloom))
+    bounds, hits = offsets_of(counts), np.flatnonzero(bloom[cells] & bits == bits)
+    rows = np.searchsorted(bounds, hits, "right") - 1
+    return np.array([rows, hits - bounds[rows], np.full(len(hits), width), seeds[hits].view(np.int64)])
 
 
 def _cut_documents(
-    batches: Iterator[pa.RecordBatch], bloom: Broadcast, width: int, least_words: int
+    batches: Iterator[pa.RecordBatch], bloom: Broadcast, widths: Sequence[int], least_words: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words, offsets = plain_words(batch["text"])
-        seeds, counts = window_hashes((words, offsets), width)
-        cells, bits = _filter_bits(seeds, len(bloom.value))
-        bounds, hits = offsets_of(counts), np.flatnonzero(bloom.value[cells] & bits == bits)
-        rows, kept, found = np.searchsorted(bounds, hits, "right") - 1, [], []
-        for first, count in zip(*runs(rows)):
-            row, own = rows[first], hits[first : first + count]
-            excerpt, origins = excerpt_of(words[offsets[row] :], own - bounds[row], width)
+        hits = np.hstack([_passing_seeds((words, offsets), width, bloom.value) for width in widths])
+        hits, kept, found = hits[:, np.argsort(hits[0], kind="stable")], [], []
+        for first, count in zip(*runs(hits[0])):
+            rows, places, sizes, seeds = hits[:, first : first + count]
+            excerpt, origins = excerpt_of(words[offsets[rows[0]] :], places, sizes)
             if len(excerpt) >= least_words:
-                kept.append(row)
-                distinct = np.unique(seeds[own]).view(np.int64)
-                found.append({"words": excerpt.tobytes(), "seeds": distinct, "origins": origins.astype(np.int32)})
+                kept.append(rows[0])
+                found.append(
+                    {"words": excerpt.tobytes(), "seeds": np.unique(seeds), "origins": origins.astype(np.int32)}
+                )
         if kept:
             columns = batch.select(DOCUMENT_KEY).take(kept).columns + pa.RecordBatch.from_pylist(found, EXCERPT).columns
             yield pa.record_batch(columns, [*DOCUMENT_KEY, *EXCERPT.names])
@@ -97,13 +111,14 @@ class SeedJoin:
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("The threshold must be in (0, 1] and a match at least one word long")
         self.threshold, self.width = threshold, width
-        items, totals = measuring(save, self._items(benchmark), F.struct(F.sum(F.size("seeds")), F.min("needed")))
+        summary = F.struct(F.collect_set("width"), F.sum(F.size("seeds")), F.min("needed"))
+        items, (widths, *totals) = measuring(save, self._items(benchmark), summary)
         self.items = items.select("item_id", "passage").distinct()
         self.passages = save(items.drop("item_id").dropDuplicates(["passage"]))
 
         seeds, least_words = (total or 0 for total in totals)
         bloom = docs.sparkSession.sparkContext.broadcast(self._bloom(min(seeds * CELLS_PER_SEED, filter_bytes // 8)))
-        cut = partial(_cut_documents, bloom=bloom, width=width, least_words=least_words)
+        cut = partial(_cut_documents, bloom=bloom, widths=list(widths) or [width], least_words=least_words)
         schema = "doc_id bigint, text_key int, words binary, seeds array<bigint>, origins array<int>"
         texts = identified(docs).withColumn("text", valid_text())
         found = save(texts.mapInArrow(cut, schema).withColumn("excerpt", _words_key()))
@@ -112,11 +127,12 @@ class SeedJoin:
         self.excerpts = save(found.select("excerpt", "words", "seeds").dropDuplicates(["excerpt"]))
 
     def _items(self, benchmark: DataFrame) -> DataFrame:
-        """The items that have a seed, with the number of their words ``needed`` for a match."""
+        """The items that have a word, with the ``width`` of their seeds and the words ``needed`` for a match."""
         texts = benchmark.select(F.col("item_id").cast("bigint"), valid_text().alias("text"))
-        cut = texts.mapInArrow(partial(_cut_items, width=self.width), "item_id bigint, words binary, seeds array<bigint>")
+        schema = "item_id bigint, words binary, seeds array<bigint>, width bigint"
+        cut = texts.mapInArrow(partial(_cut_items, width=self.width), schema)
         # A rounding error must not ask for a word too many.
-        needed = F.ceil((F.size("seeds") + self.width - 1) * (self.threshold * (1 - 1e-12)))
+        needed = F.greatest("width", F.ceil((F.size("seeds") + F.col("width") - 1) * (self.threshold * (1 - 1e-12))))
         return cut.where(F.size("seeds") > 0).withColumns({"passage": _words_key(), "needed": needed})
 
     def _bloom(self, most_cells: int) -> np.ndarray:
@@ -142,17 +158,17 @@ class SeedJoin:
         Seeds that no document holds are left out, and so are passages that the whole corpus cannot cover.
         """
         counts = save(self._held_seeds().groupBy("seed").agg(F.count("*").alias("holders")))
-        seeds = self.passages.select("passage", "needed", F.posexplode("seeds").alias("place", "seed"))
+        seeds = self.passages.select("passage", "needed", "width", F.posexplode("seeds").alias("place", "seed"))
         held = save(salted_join(seeds, counts, ["seed"], "inner", ["passage", "place"]))
 
-        words = held.withColumn("word", F.explode(F.sequence("place", F.col("place") + self.width - 1)))
+        words = held.withColumn("word", F.explode(F.sequence("place", F.col("place") + F.col("width") - 1)))
         commonest = words.groupBy("passage", "needed", "word").agg(F.max("holders").alias("holders"))
         ranked = commonest.groupBy("passage", "needed").agg(F.sort_array(F.collect_list("holders"), False).alias("all"))
         limited = ranked.withColumn("most", COMMON_FACTOR * F.get("all", F.col("needed").cast("int") - 1))
         given = F.size(F.filter("all", lambda holders: holders > F.col("most")))
         limits = limited.select("passage", "most", (F.col("needed") - given).alias("missing"))
         rare = held.join(limits, "passage").where("holders <= most")
-        return rare.groupBy("passage", "missing", "seed").agg((F.count("*") * self.width).alias("covers"))
+        return rare.groupBy("passage", "missing", "seed").agg(F.sum("width").alias("covers"))
 
     def candidates(self) -> DataFrame:
         """Every ``excerpt`` and ``passage`` whose shared seeds may cover enough of the passage."""

@@ -10,7 +10,7 @@ bound the coverage from above, so only pairs that could reach the threshold are
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,24 +79,31 @@ def greedy_tiles(item_words: np.ndarray, document_words: np.ndarray, min_match:
     return tiles
 
 
+def _seeds_of(words: np.ndarray, width: int) -> np.ndarray:
+    return window_hashes((words, np.array([0, len(words)])), width)[0]
+
+
+def _sorted_seeds(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    seeds = _seeds_of(words, width)
+    places = np.argsort(seeds)
+    return seeds[places], places
+
+
 class _Excerpt:
     """Words with their seeds sorted, so that tiling an item costs only as much as the two have in common."""
 
     def __init__(self, words: np.ndarray, min_match: int):
         self.words, self.min_match = words, min_match
-        seeds = self._seeds_of(words)
-        self._places = np.argsort(seeds)
-        self._seeds = seeds[self._places]
-
-    def _seeds_of(self, words: np.ndarray) -> np.ndarray:
-        return window_hashes((words, np.array([0, len(words)])), self.min_match)[0]
+        self._sorted_seeds = cache(partial(_sorted_seeds, words))
 
     def tiles(self, item_words: np.ndarray) -> list[tuple[int, int, int]]:
-        """The tiles shared with an item, in the item's order."""
-        seeds = np.unique(self._seeds_of(item_words))
-        low, high = np.searchsorted(self._seeds, seeds), np.searchsorted(self._seeds, seeds, "right")
-        shared, origins = excerpt_of(self.words, self._places[ranges(low, high - low)], self.min_match)
-        tiles = greedy_tiles(item_words, shared, self.min_match)
+        """The tiles shared with an item, in the item's order. An item that is shorter than a tile must match whole."""
+        width = min(self.min_match, len(item_words))
+        seeds, (own, places) = np.unique(_seeds_of(item_words, width)), self._sorted_seeds(width)
+        low, high = np.searchsorted(own, seeds), np.searchsorted(own, seeds, "right")
+        places = places[ranges(low, high - low)]
+        shared, origins = excerpt_of(self.words, places, np.full(len(places), width))
+        tiles = greedy_tiles(item_words, shared, width)
         return sorted((start, int(origins[place]), length) for start, place, length in tiles)
 
 
@@ -154,11 +161,13 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add ``contaminated``, ``n_items`` matched, and the best match's ``item_id``, ``coverage`` and ``tiles``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. A tie with the
-    threshold counts, and of equally covered items the smallest id is the best, null first.
+    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored, and in scripts without
+    spaces every character is a word. An item of fewer than ``min_match`` words matches wherever it stands whole, so
+    leave out bare answers such as "yes". A tie with the threshold counts, and of equally covered items the smallest
+    id is the best, null first.
 
-    Null and empty texts, rows without an id and items of fewer than ``min_match`` words match nothing, and
-    an empty benchmark leaves every document clean. Clean documents have null in the last three columns.
+    Null and wordless texts on either side and rows without an id match nothing, and an empty benchmark leaves
+    every document clean. Clean documents have null in the last three columns.
     Texts of any length are searched whole. Repeated items count once and repeated rows get the same result.
     An empty table gives an empty table, and other columns are kept as ``documents`` describes.
     """

@@ -11,8 +11,9 @@ from recordferry.llm.arrays import scramble
 from recordferry.llm.seeds import FILTER_BYTES, SeedJoin
 from recordferry.llm.tiling import benchmark_matches, flag_contaminated, greedy_tiles
 from recordferry.operators.frames import literal_table
+from recordferry.workspace import save
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, sample_rows, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_columns
 
 
 def benchmark(spark, rows):
@@ -60,15 +61,18 @@ def test_reordered_passages_ties_and_odd_rows(spark, filter_bytes):
         (2, numbered(5, 14), clean),
         (3, f"{numbered(0, 6)} " * 5, clean),
         (4, " x ".join(numbered(n, n + 4) for n in range(0, 20, 4)), clean),
-        (5, f"{prose(0, 300_000)} {whole}", (True, 2, 7, 1.0, [(0, 300_000, 20)])),
+        (5, f"{prose(0, 300_000, 'kalomé')} {whole}", (True, 2, 7, 1.0, [(0, 300_000, 20)])),
         (6, "z " * 100_000, (True, 1, None, 1.0, [(0, 0, 30)])),
-        (7, "too short", clean),
+        (7, "far too short", (True, 1, 9, 1.0, [(0, 1, 2)])),
+        (7, "too, too far short", clean),
         (8, None, clean),
         (9, "", clean),
         (None, whole, clean),
     ]
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]))
-    result = flag_contaminated(docs, with_clashing_columns(benchmark(spark, items)), filter_bytes=filter_bytes).collect()
+    result = flag_contaminated(
+        docs, with_clashing_columns(benchmark(spark, items)), filter_bytes=filter_bytes
+    ).collect()
     assert_rows([(row.doc_id, row[-5:]) for row in result], [case[::2] for case in cases])
     assert_clashing_columns_kept(result)
 
@@ -92,6 +96,28 @@ def test_no_match_is_lost_where_seeds_are_common(spark, large_inputs, threshold)
     assert_rows(matches.drop("text_key"), expected)
 
 
+def test_short_items_match_whole_and_unspaced_scripts_by_character(spark):
+    # Made-up questions.
+    items = [(1, "Name the fourth moon"), (2, "下列哪一条河流经过三个国家？请选择正确的答案。"), (3, "Zyzzyva"), (4, "𠀀の本")]
+    cases = [
+        ("Quiz: name the FOURTH moon!", 1, [(0, 1, 4)]),
+        ("name the fourth planet, not the fourth moon", None, None),
+        ("第3题请选择正确的答案：下列哪一条河流经过三个国家呢", 2, [(0, 11, 13), (13, 3, 8)]),
+        ("下列哪一条路最短", None, None),
+        ("甲虫zyzzyva很小", 3, [(0, 2, 1)]),
+        ("zyzzyvas x𠀀の本y", 4, [(0, 2, 3)]),
+    ]
+    flagged = flag_contaminated(
+        documents(spark, [(n, case[0]) for n, case in enumerate(cases)]), benchmark(spark, items)
+    )
+    assert_rows(flagged.select("text", "item_id", "tiles"), cases)
+
+
+def test_flags_are_attached_without_shuffling_the_texts(spark, large_inputs):
+    docs = save(documents(spark, [(1, numbered(0, 9))]))
+    assert "text" not in shuffled_columns(flag_contaminated(docs, benchmark(spark, [(1, numbered(0, 9))])).drop("text"))
+
+
 def test_a_stock_phrase_does_not_pair_all_items_with_all_documents(spark):
     phrase, questions = numbered(0, 19), [numbered(100 * n, 100 * n + 21) for n in range(1, 201)]
     items = benchmark(spark, [(n, f"{phrase} {question}") for n, question in enumerate(questions)])
