@@ -16,7 +16,7 @@ import re
 import string
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
@@ -32,12 +32,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from recordferry.llm import warc_records as records
 from recordferry.llm.arrays import SLICE_BYTES, text_slices
 from recordferry.llm.parcels import save_and_release
+from recordferry.operators.bloom import might_be_among
+from recordferry.operators.frames import is_small
 from recordferry.operators.skew import salted_join
-from recordferry.workspace import measuring, on_file_system, save
+from recordferry.sources.files import new_file, new_folder, open_file, qualified
+from recordferry.workspace import measuring, save
 
 ARCHIVE_BYTES = 2**30
-# Tells zlib to write and expect the gzip container.
-GZIP_MEMBER = 16 + zlib.MAX_WBITS
+DAMAGE = (records.DamagedArchive, gzip.BadGzipFile, EOFError, zlib.error)
 # The standard's name for a revisit that was recognised by its payload digest.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -54,14 +56,6 @@ RECORD = pa.schema(
 )
 
 
-def _new_folder(spark: SparkSession, folder: str) -> str:
-    files, location = on_file_system(spark, folder)
-    if files.exists(location):
-        raise FileExistsError(f"{folder} already exists")
-    files.mkdirs(location)
-    return files.makeQualified(location).toString()
-
-
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """``page_id``, ``url`` and ``payload``, and for a revisit the ``original`` page that holds its payload."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -72,7 +66,15 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     groups = digests.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("pages"))
     copies = salted_join(digests, groups.where("pages > 1"), ["digest"], "inner", ["page_id"])
     revisits = copies.where("page_id IS DISTINCT FROM original").selectExpr("(page_id, digest) AS key", "original")
-    return keyed.join(save(revisits), "key", "left").select("key.page_id", "url", "payload", "original")
+    revisits, count = measuring(save, revisits, F.count("*"))
+    if is_small(revisits):
+        joined = keyed.join(revisits, "key", "left")
+    else:
+        # Only the pages that may be revisits go through the shuffle.
+        is_suspect = might_be_among(revisits.select("key.page_id"), count)
+        keyed = keyed.withColumn("page_id", F.col("key.page_id"))
+        joined = keyed.where(is_suspect).join(revisits, "key", "left").unionByName(keyed.where(~is_suspect), True)
+    return joined.select("key.page_id", "url", "payload", "original")
 
 
 def _page_record(page_id: int | None, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
@@ -100,7 +102,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str, archive_by
     pages = (page for batch in batches for rows in text_slices(batch["payload"]) for page in batch[rows].to_pylist())
     for number, first in enumerate(pages):
         path, count = f"{folder}/pages-{TaskContext.get().partitionId():05d}-{number:03d}.warc.gz", 0
-        with records.new_file(path) as file, gzip.GzipFile("", "wb", zlib.Z_BEST_SPEED, file, mtime=0) as stream:
+        with new_file(path) as file, gzip.GzipFile("", "wb", zlib.Z_BEST_SPEED, file, mtime=0) as stream:
             for page in chain([first], pages):
                 stream.write(_page_record(**page, date=date))
                 count += 1
@@ -128,27 +130,47 @@ def write_archives(
     ignored, and an empty table gives an empty folder.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write, folder=_new_folder(pages.sparkSession, folder), date=date, archive_bytes=archive_bytes)
+    write = partial(_write, folder=new_folder(pages.sparkSession, folder), date=date, archive_bytes=archive_bytes)
     return save_and_release(_with_originals(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(WRITTEN)))
 
 
+def _write_members(found: Iterable[records.Record], folder: str, name: str, level: int) -> int:
+    count = 0
+    # The index gets its name last, so it never points into an archive that is not there.
+    with new_file(f"{folder}/{name}.idx") as index, new_file(f"{folder}/{name}") as archive:
+        for count, record in enumerate(found, 1):
+            member = zlib.compress(record.head + record.block + records.BLANK_LINE, level, records.GZIP_MEMBER)
+            entry = {"archive": name, "offset": archive.tell(), "length": len(member)}
+            entry |= {column: record.fields.get(field) for column, field in INDEXED_FIELDS.items()}
+            archive.write(member)
+            index.write(f"{json.dumps(entry)}\n".encode())
+    return count
+
+
+def _salvaged(file: pa.NativeFile) -> Iterator[records.Record]:
+    """The whole records within sound members. After anything else, reading resumes at the next line."""
+    for stretch in records.sound_stretches(file):
+        stream = gzip.GzipFile(mode="rb", fileobj=file.get_stream(stretch.start, len(stretch)))
+        while True:
+            try:
+                yield from records.read_records(stream)
+                break
+            except records.DamagedArchive:
+                continue
+            except DAMAGE:
+                break
+
+
 def _normalise_file(source: str, folder: str, level: int) -> dict:
+    """A sound file is inflated once. At the first damage that attempt is given up, since a checksum comes last."""
     stem = re.sub(r"(\.warc)?(\.gz)?$", "", source.rpartition("/")[2])
-    name, count, damage = f"{xxhash.xxh3_64_hexdigest(source.encode())}-{stem}.warc.gz", 0, None
-    path = f"{folder}/{name}"
-    # The index gets its name last, so it never points into an archive that is not there.
-    with records.open_file(source) as file, records.new_file(f"{path}.idx") as index, records.new_file(path) as archive:
+    name, damage = f"{xxhash.xxh3_64_hexdigest(source.encode())}-{stem}.warc.gz", None
+    with open_file(source) as file:
         try:
-            for record in records.read_records(gzip.GzipFile(mode="rb", fileobj=file)):
-                member = zlib.compress(record.head + record.block + records.BLANK_LINE, level, GZIP_MEMBER)
-                entry = {"archive": name, "offset": archive.tell(), "length": len(member)}
-                entry |= {column: record.fields.get(field) for column, field in INDEXED_FIELDS.items()}
-                archive.write(member)
-                index.write(f"{json.dumps(entry)}\n".encode())
-                count += 1
-        except (records.DamagedArchive, gzip.BadGzipFile, EOFError, zlib.error) as error:
-            damage = str(error)
-    return {"source": source, "path": path, "records": count, "damage": damage}
+            count = _write_members(records.read_records(gzip.GzipFile(mode="rb", fileobj=file)), folder, name, level)
+        except DAMAGE as error:
+            count, damage = _write_members(_salvaged(file), folder, name, level), str(error)
+    return {"source": source, "path": f"{folder}/{name}", "records": count, "damage": damage}
 
 
 def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
@@ -156,10 +178,13 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
 
     Headers and blocks stay as they are, byte for byte. The sidecar ``<archive>.idx`` has a JSON line per record.
     Returns each ``source`` with its new ``path`` and number of ``records``. A source may already consist of
-    several members. If it is cut off or corrupt, the records before that point are kept and ``damage`` says
-    what was found. Null paths are skipped, repeated ones are read once, and an empty file has no records.
+    several members. If it is not sound, ``damage`` says what was found first. A member that fails its checksum
+    loses all its records, even if it is the whole file, and every other whole record is kept, also in a file that
+    is cut off. Headers may have any length.
+
+    Null paths are skipped, repeated ones are read once, and an empty file has no records.
     """
-    folder = _new_folder(archives.sparkSession, folder)
+    folder = new_folder(archives.sparkSession, folder)
     sources, count = measuring(save, archives.select("path").dropna().distinct(), F.count("*"))
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,17 +197,18 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecars of a normalised folder, with the full path of each ``archive``. Filter it to read less."""
-    files, location = on_file_system(spark, folder)
     index = spark.read.schema(INDEX_SCHEMA).json(folder, pathGlobFilter="*.idx", mode="FAILFAST")
-    return index.withColumn("archive", F.concat(F.lit(f"{files.makeQualified(location).toString()}/"), "archive"))
+    return index.withColumn("archive", F.concat(F.lit(f"{qualified(spark, folder)}/"), "archive"))
 
 
 def _members(entries: pa.RecordBatch) -> Iterator[records.Record]:
     for archive, group in groupby(entries.to_pylist(), key=lambda entry: entry["archive"]):
-        with io.BufferedReader(records.open_file(archive), records.BUFFER_BYTES) as file:
+        with io.BufferedReader(open_file(archive), records.BUFFER_BYTES) as file:
             for entry in group:
                 file.seek(entry["offset"])
-                yield from records.read_records(io.BytesIO(zlib.decompress(file.read(entry["length"]), GZIP_MEMBER)))
+                yield from records.read_records(
+                    io.BytesIO(zlib.decompress(file.read(entry["length"]), records.GZIP_MEMBER))
+                )
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

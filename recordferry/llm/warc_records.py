@@ -1,21 +1,22 @@
-"""The WARC record format (ISO 28500), and access to archive files from inside tasks."""
+"""The WARC record format (ISO 28500), and the gzip members that archives consist of."""
 
 from __future__ import annotations
 
 import base64
 import hashlib
 import re
-import uuid
+import zlib
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
 
-from pyarrow import NativeFile, fs
+from pyarrow import NativeFile
 
 BLANK_LINE = b"\r\n\r\n"
-MAX_HEADER_BYTES = 2**24
 BUFFER_BYTES = 2**20
+# The first bytes of a gzip member, and what tells zlib to write and expect that container.
+MEMBER_START, GZIP_MEMBER = b"\x1f\x8b\x08", 16 + zlib.MAX_WBITS
+# Deflated bytes grow at most a thousandfold, so they are tested this many at a time.
+PROBE_BYTES = 2**13
 
 
 class DamagedArchive(ValueError):
@@ -61,14 +62,14 @@ def _read_block(stream: BinaryIO, length: int) -> bytes:
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of an inflated stream, one at a time. Blocks are skipped by length, never searched."""
-    while version := stream.readline(MAX_HEADER_BYTES):
+    while version := stream.readline(BUFFER_BYTES):
         if version.isspace():
             continue
         if not version.startswith(b"WARC/"):
             raise DamagedArchive(f"Expected a record but found {version[:20]!r}")
         head = bytearray(version)
         while not head.endswith((b"\n\r\n", b"\n\n")):
-            if not (line := stream.readline(MAX_HEADER_BYTES - len(head))):
+            if not (line := stream.readline()):
                 raise DamagedArchive("A record's header does not end")
             head += line
         unfolded = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace"))
@@ -79,23 +80,40 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
         yield Record(fields, bytes(head), _read_block(stream, int(fields["content-length"])))
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop spells paths with a scheme but without escapes, which Arrow needs."""
-    store, rest = re.fullmatch(r"(\w+:(?://[^/]*)?|)(.*)", path, re.DOTALL).groups()
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", store or "file://") + quote(rest))
-
-
-def open_file(path: str) -> NativeFile:
-    """Open a file for reading, with random access."""
-    files, location = _locate(path)
-    return files.open_input_file(location)
-
-
-@contextmanager
-def new_file(path: str) -> Iterator[NativeFile]:
-    """Write a file under a hidden name and rename it when it is whole, so a task can be lost or run twice."""
-    files, location = _locate(path)
-    hidden = f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}.partial"
-    with files.open_output_stream(hidden, compression=None, buffer_size=BUFFER_BYTES) as stream:
-        yield stream
-    files.move(hidden, location)
+def _member_end(file: NativeFile, start: int) -> int | None:
+    """Where the member at ``start`` ends; None if the file ends first. One that fails its checksum raises an error."""
+    inflater, position = zlib.decompressobj(GZIP_MEMBER), start
+    while not inflater.eof and position < file.size():
+        chunk = file.read_at(PROBE_BYTES, position)
+        inflater.decompress(chunk)
+        position += len(chunk)
+    return position - len(inflater.unused_data) if inflater.eof else None
+
+
+def _next_member(file: NativeFile, position: int) -> int:
+    for start in range(position, file.size(), PROBE_BYTES):
+        if (found := file.read_at(PROBE_BYTES + len(MEMBER_START), start).find(MEMBER_START)) >= 0:
+            return start + found
+    return file.size()
+
+
+def sound_stretches(file: NativeFile) -> Iterator[range]:
+    """The runs of gzip members that match their checksums, and a last member that is merely cut off."""
+    start, position, cut_off = 0, 0, None
+    while position < file.size():
+        try:
+            end, is_corrupt = _member_end(file, position), False
+        except zlib.error:
+            end, is_corrupt = None, True
+        if end is not None:
+            # A sound member after one that never ended shows that the latter was corrupt.
+            if cut_off is not None:
+                yield cut_off
+            position, cut_off = end, None
+            continue
+        if cut_off is None and not is_corrupt:
+            cut_off = range(start, position)
+        elif start < position:
+            yield range(start, position)
+        start = position = _next_member(file, position + 1)
+    yield range(start if cut_off is None else cut_off.start, file.size())

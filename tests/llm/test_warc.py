@@ -5,13 +5,14 @@ import gzip
 import hashlib
 import json
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from recordferry.llm import queries, warc
 from recordferry.operators.frames import literal_table
 from tests.llm.corpus import prose, sample_rows, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_rows
 
 
 def pages(spark, rows):
@@ -50,7 +51,9 @@ def test_odd_and_hot_pages_survive_the_round_trip(spark, large_inputs, tmp_path,
     rows += [(4, "u", prose(0, 500_000)), rows[0], rows[189], (3, "u", "same id")]
     table = with_clashing_columns(pages(spark, rows))
     found = round_trip(table, tmp_path, min_revisit_bytes=min_revisit_bytes, archive_bytes=10_000)
-    resolved = warc.resolve_revisits(found).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    resolved = warc.resolve_revisits(found).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
     assert_rows(resolved, brute_force(rows, min_revisit_bytes))
     tricky = found.where("page_id = 3 AND url != 'u'").select("url", "payload")
     assert_rows(tricky, [("http://example.org/%C3%A9%20%0D%0APage-ID:%209", forged.encode())])
@@ -85,11 +88,56 @@ def test_damage_is_reported_and_the_records_before_it_are_kept(spark, tmp_path):
     for name, (content, _, _) in files.items():
         (tmp_path / name).write_bytes(content)
     listed = literal_table(spark, [(str(tmp_path / name),) for name in files], "path string")
-    report = warc.normalise_archives(listed, str(tmp_path / "out")).selectExpr("source", "records", "damage IS NOT NULL")
+    report = warc.normalise_archives(listed, str(tmp_path / "out")).selectExpr(
+        "source", "records", "damage IS NOT NULL"
+    )
     assert_rows(report, [(str(tmp_path / name), *outcome) for name, (_, *outcome) in files.items()])
     assert warc.read_archives(warc.read_index(spark, str(tmp_path / "out"))).count() == 7
 
 
+def normalised(spark, tmp_path, files):
+    """For each file, whether damage was reported and what its new archive inflates to."""
+    for name, content in files.items():
+        (tmp_path / str(name)).write_bytes(content)
+    listed = literal_table(spark, [(str(tmp_path / str(name)),) for name in files], "path string")
+    report = {row.source: row for row in warc.normalise_archives(listed, str(tmp_path / "out")).collect()}
+    assert not list((tmp_path / "out").glob(".*"))
+    rows = [report[str(tmp_path / str(name))] for name in files]
+    return [(bool(row.damage), gzip.decompress(Path(row.path.removeprefix("file:")).read_bytes())) for row in rows]
+
+
+def test_a_corrupt_member_loses_its_own_record_and_no_other(spark, tmp_path):
+    originals = [resource(n) for n in range(100)]
+    members, files = [gzip.compress(record) for record in originals], {}
+    for place in (0, 11, 40, len(members[2]) // 2, -20, -6, -1):
+        flipped = bytearray(members[2])
+        flipped[place] ^= 0x10
+        files[place] = b"".join([*members[:2], flipped, *members[3:]])
+    assert normalised(spark, tmp_path, files) == [(True, b"".join(originals[:2] + originals[3:]))] * len(files)
+
+
+def test_members_that_end_inside_records_or_never_end(spark, tmp_path):
+    first, second, third = map(resource, range(3))
+    stored = gzip.compress(second, compresslevel=0)
+    files = {
+        "inside": gzip.compress(first + second[:50]) + b"lost" + gzip.compress(second[-500:] + third),
+        "endless": gzip.compress(first) + stored[:-6000] + gzip.compress(third),
+        "whole": stored.replace(b"ka", b"ko", 1),
+    }
+    assert normalised(spark, tmp_path, files) == [(True, first + third), (True, first + third), (True, b"")]
+
+
+def test_a_very_long_header_loses_no_record(spark, tmp_path):
+    rows = [(n, "u" * (2**24 + 1 if n == 2 else 1), f"page {n}") for n in range(5)]
+    found = round_trip(pages(spark, rows).coalesce(1), tmp_path)
+    assert_rows(found.selectExpr("page_id", "length(url)"), [(n, len(url)) for n, url, _ in rows])
+
+
+def test_only_possible_revisits_are_shuffled_with_their_payloads(spark, large_inputs):
+    table = spark.range(20_000).selectExpr("id AS page_id", "'u' AS url", "string(least(id, 19900)) AS html")
+    assert shuffled_rows(warc._with_originals(table, 0)) < 1000
+
+
 def test_an_empty_table_and_a_folder_in_use(spark, tmp_path):
     assert warc.resolve_revisits(round_trip(pages(spark, []), tmp_path)).collect() == []
     with pytest.raises(FileExistsError):
