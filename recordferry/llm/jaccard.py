@@ -228,7 +228,8 @@ class ShingleJoin:
         met = met.where("label != other_label AND size >= other.size").where(self._could_link())
         met = self._within_reach(met, smaller.select("set_id", "other_label")).drop("other", "holders")
         others = smaller.select("rank", "other_label", F.struct("set_id", "label", "size", "rest").alias("other"))
-        return met.join(others, ["rank", "other_label"]).where("(size, set_id) > (other.size, other.set_id)")
+        paired = salted_join(others, met, ["rank", "other_label"], "inner", ["other.set_id"])
+        return paired.where("(size, set_id) > (other.size, other.set_id)")
 
     def _within_reach(self, met: DataFrame, members: DataFrame) -> DataFrame:
         """Drop a set's meetings with a large family if even the union of its ``members`` shares too little with it.
@@ -294,6 +295,12 @@ def _relabel(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("component", "label")).drop("component")
 
 
+def component_labels(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The key of every document with a shingle, the ``size`` of its set and the ``label`` of its component."""
+    join = ShingleJoin(docs, settings)
+    return salted_join(join.members, join.components(), ["set_id", "size"], "inner", ["doc_id"])
+
+
 def group_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Add ``n_shingles``, and ``component_id``: the smallest id reachable through similar documents.
 
@@ -306,10 +313,8 @@ def group_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings
     separately, but components with the same smallest id are one. An empty table gives an empty table, and
     other columns are kept as ``documents`` describes.
     """
-    join = ShingleJoin(docs, settings)
-    labelled = salted_join(join.members, join.components(), ["set_id", "size"], "inner", ["doc_id"])
 
     def results(found: Column) -> dict[str, Column]:
         return {"n_shingles": F.coalesce(found["size"], F.lit(0)), "component_id": F.coalesce(found["label"], "doc_id")}
 
-    return with_findings(docs, labelled, results)
+    return with_findings(docs, component_labels(docs, settings), results)

@@ -30,11 +30,12 @@ PROBES_PER_BUCKET = 32
 # Bounds the list that travels with each task at 8 MB. A key beyond it has under a millionth of the records,
 # and is handled like any ordinary key.
 MAX_CROWDED_KEYS = 2**20
+RELEASING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def save_and_release(rows: DataFrame) -> DataFrame:
     """``save`` the rows, and free their shuffle files now rather than at some later garbage collection."""
-    with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with overridden(rows.sparkSession, RELEASING_SHUFFLES):
         return save(rows)
 
 
