@@ -1,7 +1,7 @@
 """From raw documents to token ids: identify languages, remove duplicates and benchmark leaks, and encode.
 
-Every stage takes the documents that the one before it kept, and the folder of input tables. All but the
-last return the columns that they were given.
+Every stage takes the documents that the one before it kept, and the folder of input tables. Documents need only
+``doc_id`` and ``text``. All but the last stage return the columns that they were given, whatever their names and types.
 """
 
 from __future__ import annotations
@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordferry.functions.columns import row_hash
 from recordferry.llm import bpe, jaccard, language, lines, tiling
-from recordferry.llm.parcels import save_and_release
+from recordferry.llm.documents import DOCUMENT_KEY
+from recordferry.llm.parcels import RELEASING_SHUFFLES
 from recordferry.llm.queries import read_table
 from recordferry.llm.vocabulary import Vocabulary
+from recordferry.session import overridden
+from recordferry.sources.datasets import Dataset
+from recordferry.workspace import save, scratch_path, temporary_steps
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -23,38 +28,60 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model trained on the labelled documents rejects, and fill in missing labels.
 
-    Null and letterless texts are always rejected, and so is every text if no document has a label.
+    Null, empty and letterless texts are always rejected, and so is every text if no document has a ``lang``. Texts
+    of any length are read whole, a tie goes to the language that sorts first, and repeated rows share their fate.
+    An empty table stays empty.
     """
-    identified = language.identify_language(_wrapped(docs), language.train_language_model(docs))
-    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    has_labels = "lang" in docs.columns
+    model = language.train_language_model(docs if has_labels else docs.selectExpr("text", "string(NULL) AS lang"))
+    row = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")) if has_labels else F.col("row")
     # A filter would be pushed below the prediction, which would then run twice.
-    return identified.select(F.inline(F.when(~F.col("rejected"), F.array(labelled))))
+    return language.identify_language(_wrapped(docs), model).select(F.inline(F.when(~F.col("rejected"), F.array(row))))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated three-line windows and bring ``n_chars`` up to date. Documents that this empties go."""
-    cleaned = lines.remove_repeated_lines(_wrapped(docs))
-    is_cut = F.size("removed_lines") > 0
-    length = F.when(is_cut, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", length).alias("row")
-    return cleaned.where(~is_cut | F.col("text").rlike(lines.VISIBLE)).select(row).select("row.*")
+    """Cut repeated three-line windows and bring any ``n_chars`` up to date. Documents that this empties go.
+
+    Null and empty texts and rows without an id stay as they are. Texts of any length are searched whole. A window
+    stays in the document with the smallest id, and repeated rows are cut alike. An empty table stays empty.
+    """
+    cleaned, is_cut = lines.remove_repeated_lines(_wrapped(docs)), F.size("removed_lines") > 0
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(is_cut, length).otherwise(F.col("row.n_chars")))
+    return cleaned.where(~is_cut | F.col("text").rlike(lines.VISIBLE)).select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group, once. Rows without an id are in no group, and stay."""
-    firsts = jaccard.group_near_duplicates(_wrapped(docs)).where("doc_id <=> component_id")
-    # Rows already lie together by id and text hash, so naming both spares the texts another shuffle.
-    return firsts.select("doc_id", F.hash("text"), "row").distinct().select("row.*")
+    """Keep the document with the smallest id of each group of near duplicates. A tie with the threshold links.
+
+    Null and wordless texts and rows without an id are in no group, and stay. Texts of any length are compared
+    whole, as the stage before left them. Rows that are equal in every column stay once. An empty table stays empty.
+    """
+    copies = save(jaccard.component_labels(docs).where("doc_id != label").select(DOCUMENT_KEY))
+    keyed = docs.select(
+        "doc_id", F.hash("text").alias("text_key"), row_hash(docs).alias("content"), F.struct("*").alias("row")
+    )
+    return keyed.join(copies, DOCUMENT_KEY, "left_anti").dropDuplicates([*DOCUMENT_KEY, "content"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold half of an item of the folder's benchmark, or more.
+
+    Null and empty texts and rows without an id stay. Texts of any length are searched whole, and repeated rows
+    share their fate. An empty benchmark drops nothing, and an empty table stays empty.
+    """
     flagged = tiling.flag_contaminated(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
     return flagged.where("NOT contaminated").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids`` and their number."""
+    """Each row's ``doc_id``, ``token_ids`` and their number.
+
+    Null and empty texts have no ids, and texts of any length are encoded whole. Rows are encoded alone, so null,
+    tied and repeated ids pass through. An empty table gives an empty table.
+    """
     encoded = bpe.encode_documents(docs, Vocabulary.load())
     return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
 
@@ -68,9 +95,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save_and_release(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written below ``output`` and read again.
+
+    A stage's own working tables are removed once its result is stored. A stage whose result is already there is
+    skipped, so a stopped run resumes if it is given the same ``output``. The default is a new shared folder.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or scratch_path(spark, "corpus")
+    for name, stage in STAGES:
+        result = Dataset(spark, f"{output}/{name}")
+        if not result.exists():
+            with temporary_steps(spark):
+                kept = stage(spark, docs, sf_dir)
+                with overridden(spark, RELEASING_SHUFFLES):
+                    result.replace(kept, source=str(sf_dir))
+        if (source := result.current()["source"]) != str(sf_dir):
+            raise ValueError(f"{output} holds a run over {source}")
+        docs = result.read()
     return docs
