@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from recordferry import workspace
 from recordferry.llm import bpe
 from recordferry.llm.vocabulary import Vocabulary
 from recordferry.operators.frames import literal_table
@@ -23,7 +24,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     texts = {n: prose(n, 80) for n in range(10, 60)}
     texts |= {1: None, 2: "", 3: "12 34", 4: f"{prose(4, 50)}\n{FOOTER}", 5: f"{prose(5, 50)}\n{FOOTER}", 6: FOOTER}
     texts |= {60: f"{texts[10]} ka", 61: f"{prose(61, 50)} {ITEM}", 62: prose(62, 200_000), None: prose("no id", 50)}
-    rows = [(n, text, None if n == 11 else "xx", None, len(text or "")) for n, text in [*texts.items(), (12, texts[12])]]
+    rows = [
+        (n, text, None if n == 11 else "xx", None, len(text or "")) for n, text in [*texts.items(), (12, texts[12])]
+    ]
     docs = with_clashing_columns(literal_table(spark, rows, DOCUMENTS)).selectExpr("*", "7 AS rejected", "8 AS coverage")
 
     columns, remaining = docs.dtypes, set(texts)
@@ -32,7 +35,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
         assert docs.dtypes == columns
         assert {row.doc_id for row in docs.select("doc_id").collect()} == remaining
     assert_clashing_columns_kept(docs.drop("text").collect())
-    assert_rows(docs.selectExpr("lang", "n_chars = length(text)", "rejected", "coverage").distinct(), [("xx", True, 7, 8)])
+    assert_rows(
+        docs.selectExpr("lang", "n_chars = length(text)", "rejected", "coverage").distinct(), [("xx", True, 7, 8)]
+    )
 
     decoded = bpe.decode_documents(corpus_pipeline.STAGES[-1][1](spark, docs, folder), Vocabulary.load())
     texts[5] = prose(5, 50)
@@ -48,3 +53,28 @@ def test_later_stages_keep_null_and_empty_texts(spark, folder):
 def test_an_empty_corpus(spark, folder):
     literal_table(spark, [], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_stopped_run_over_a_table_with_a_map_resumes_and_leaves_no_steps(spark, folder, tmp_path, monkeypatch):
+    rows = [(n, prose(n, 80), "xx") for n in range(30)]
+    docs = literal_table(
+        spark, rows + rows[:1], "doc_id int, text string, lang string"
+    ).selectExpr("*", "map(1, doc_id) AS tags")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    output, stages = f"{folder}/output", corpus_pipeline.STAGES
+    monkeypatch.setattr(workspace, "shared_folder", lambda _spark: f"{folder}/shared")
+
+    def stop(*_arguments):
+        raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], (stages[3][0], stop)])
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        corpus_pipeline.run(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stop) for name, _ in stages[:3]] + stages[3:])
+    assert_rows(corpus_pipeline.run(spark, folder, output).select("doc_id"), zip(range(30)))
+    assert not list(tmp_path.glob("shared/step-*"))
+
+
+def test_without_a_column_of_labels_no_language_is_known(spark, folder):
+    kept = corpus_pipeline.keep_identified_languages(spark, spark.sql("SELECT 1 AS doc_id, 'word' AS text"), folder)
+    assert (kept.columns, kept.count()) == (["doc_id", "text"], 0)
