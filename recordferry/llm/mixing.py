@@ -1,118 +1,122 @@
-"""Predicting the next token id by mixing what followed the last two ids, the last id, and any id.
+"""Predicting the next token id by mixing what followed any id, the last id, and the last two ids.
 
-Every order spends a part of a context's probability on its own counts, each less one, and lends the discounted
-part to the order below (Kneser and Ney, 1995). Below order 0, all ids are equally likely. The mixing weights
-thus adapt per context: one that keeps bringing new ids leans on the shorter contexts.
+The commonest ids are the *head* and all others the *tail*. Each of the commonest contexts of orders 1 and 2
+counts which ids of the head followed it, and how often the tail did. Its counts are mixed with the prediction of
+the order below, which weighs more the more different ids the context has brought (Witten and Bell, 1991). A rarer
+context takes the order below as it is. The tail's probability is divided by order 0 and leaves no id out.
 
-A probability is an interval of integers, and an id's interval holds its share of all orders at once. Only
-integers are used, so any machine decodes what any other encoded. A *gram* is a context and an id in one number.
+A probability is an interval of integers, and finding it takes table lookups but no search. All arithmetic is
+exact, so any machine decodes what any other encoded.
 """
 
 from __future__ import annotations
 
-import numpy as np
-
-from recordferry.llm.arrays import offsets_of, runs
-
-# A context and a point in its intervals must fit one signed 64-bit number. Longer contexts lose their oldest bits.
-INTERVAL_BITS = CONTEXT_BITS = 31
-ORDERS = 3
-MAX_ID_BITS = INTERVAL_BITS - 2 * ORDERS
-LAST = np.iinfo(np.int64).max
-
-
-def _low_bits(values: np.ndarray, bits: int) -> np.ndarray:
-    return values & (1 << bits) - 1
-
-
-def _first_above(table: np.ndarray, values: np.ndarray, bits: int) -> np.ndarray:
-    """The place of the first entry above each value. Sorting the values roughly makes that twice as fast."""
-    index_bits, places = len(values).bit_length(), np.empty(len(values), np.intp)
-    order = _low_bits(np.sort(values << 63 - bits & -1 << index_bits | np.arange(len(values))), index_bits)
-    places[order] = table.searchsorted(values[order], "right")
-    return places
+from functools import cached_property
 
+import numpy as np
 
-class _EvenOdds:
-    """The prediction below order 0."""
+from recordferry.llm.arrays import offsets_of
 
-    def __init__(self, id_bits: int):
-        self.id_bits = self.bits = id_bits
+MAX_ID_BITS = 21
+# The intervals of a context fill 2**INTERVAL_BITS. The tail comes first, and the head gets the rest in whole slots.
+INTERVAL_BITS, SLOT_BITS = 25, 12
+SLOTS = 2 ** (INTERVAL_BITS - SLOT_BITS)
+# In a context, all ids of the tail count as one, whose rank follows those of the head.
+HEAD_IDS = 511
+RANKS = HEAD_IDS + 1
+# At most this many contexts of an order have counts of their own, and only those that came often enough.
+CONTEXTS, LEAST_VISITS = 512, 16
+# What the probabilities of one prediction add up to while they are mixed.
+CERTAINTY = 2**20
 
-    def intervals(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _low_bits(grams, self.id_bits), np.ones_like(grams)
 
-    def find(self, _contexts: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return points, points, np.ones_like(points)
+def _commonest(counts: np.ndarray, number: int) -> np.ndarray:
+    """The places of the greatest counts, greatest first and ties by place."""
+    return np.sort(-counts << 32 | np.arange(len(counts)))[:number] & 2**32 - 1
 
 
-class Mixture:
-    """One order mixed with all lower ones. The intervals of each context fill ``2**bits`` in the order of their ids.
+def _mixed(contexts: np.ndarray, ranks: np.ndarray, rows: np.ndarray, predictions: np.ndarray) -> np.ndarray:
+    """Add the predictions of an order in which these ``ranks`` followed these ``contexts``.
 
-    Those of the grams that came more than once are tabulated. Any other is the lower order's, scaled into a gap.
+    ``rows`` says which prediction the order below has for each context, and is pointed to the new ones.
     """
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, context_bits: int, lower: Mixture | _EvenOdds):
-        self.lower, self.context_bits, self.id_bits = lower, context_bits, lower.id_bits
-        weight_bits = (INTERVAL_BITS - self.id_bits) // ORDERS
-        self.bits, self._full_weight = lower.bits + weight_bits, 1 << weight_bits
-
-        firsts, distinct = runs(grams >> self.id_bits)
-        discounted, repeated = offsets_of(counts - 1), np.flatnonzero(counts > 1)
-        own = discounted[firsts + distinct] - discounted[firsts]
-        lent = -(-distinct * self._full_weight // (own + distinct))
-        context, grams = np.repeat(np.arange(len(firsts)), distinct)[repeated], grams[repeated]
-        before, own, lent = discounted[firsts][context], own[context], lent[context]
-        room = (self._full_weight - lent) << lower.bits
-        below, through = ((discounted[edge] - before) * room // own for edge in (repeated, repeated + 1))
-
-        lower_starts, lower_widths = lower.intervals(grams)
-        starts, widths = below + lent * lower_starts, through - below + lent * lower_widths
-        ends = (grams >> self.id_bits << self.bits) + starts + widths
-        self._grams, self._ends = np.append(grams, LAST), np.append(ends, LAST)
-        self._starts, self._widths, self._below, self._lent = (np.append(c, 0) for c in (starts, widths, below, lent))
-
-    def _gaps(self, contexts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The offset and the weight of the lower order in the gaps before these entries."""
-        is_next, is_last = (self._grams[near] >> self.id_bits == contexts for near in (places, places - 1))
-        lent = np.where(is_next | is_last, self._lent[places - is_last], self._full_weight)
-        return np.where(is_next, self._below[places], (self._full_weight - lent) << self.lower.bits), lent
-
-    def intervals(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and width of each gram's interval."""
-        grams = _low_bits(grams, self.context_bits + self.id_bits)
-        places = _first_above(self._grams, grams - 1, self.context_bits + self.id_bits)
-        starts, widths = self._starts[places], self._widths[places]
-        if len(new := np.flatnonzero(self._grams[places] != grams)):
-            offsets, weights = self._gaps(grams[new] >> self.id_bits, places[new])
-            lower_starts, lower_widths = self.lower.intervals(grams[new])
-            starts[new], widths[new] = offsets + weights * lower_starts, weights * lower_widths
+    visits = np.bincount(contexts.ravel())
+    frequent = np.flatnonzero(visits >= LEAST_VISITS)
+    chosen = frequent[_commonest(visits[frequent], CONTEXTS)]
+    places = np.full(len(rows), len(chosen) * RANKS, np.int32)
+    places[chosen] = np.arange(len(chosen)) * RANKS
+    counts = np.bincount((places.take(contexts) + ranks).ravel(), minlength=(len(chosen) + 1) * RANKS)
+    counts = counts.reshape(-1, RANKS)[:-1]
+
+    lent = np.count_nonzero(counts, axis=1, keepdims=True)
+    scale = 2**40 // (visits[chosen, None] + lent)
+    own = (counts * CERTAINTY + lent * predictions[rows[chosen]]) * scale >> 40
+    rows[chosen] = len(predictions) + np.arange(len(chosen))
+    return np.vstack([predictions, own])
+
+
+class ContextMixture:
+    """What the ``seen`` ids, by step and lane, predict of further ids below ``2**id_bits``."""
+
+    def __init__(self, seen: np.ndarray, id_bits: int):
+        counts = np.bincount(seen.ravel(), minlength=max(2**id_bits, RANKS))
+        self._head, self.ranks = _commonest(counts, HEAD_IDS), np.full(len(counts), HEAD_IDS, np.int32)
+        self.ranks[self._head] = np.arange(HEAD_IDS)
+        self._tail_bits = min(max(id_bits, 16) + 3, INTERVAL_BITS - 2)
+
+        ranks = self.ranks.take(seen)
+        order_0 = np.append(counts[self._head], seen.size - counts[self._head].sum() + RANKS)
+        predictions, rows = order_0[None] * CERTAINTY // order_0.sum(), np.zeros(RANKS, np.int32)
+        predictions = _mixed(ranks[:-1], ranks[1:], rows, predictions)
+        self._rows = np.tile(rows, RANKS)
+        self._divide_slots(_mixed(ranks[:-2] * RANKS + ranks[1:-1], ranks[2:], self._rows, predictions))
+        self._divide_tail(counts)
+
+    def _divide_slots(self, predictions: np.ndarray) -> None:
+        """Give each prediction a factor for the units of the tail, and the edges between the slots of the head."""
+        slots_per_factor = 2 ** (self._tail_bits - SLOT_BITS)
+        nearest = (2 * SLOTS // slots_per_factor * predictions[:, -1:] // CERTAINTY + 1) // 2
+        factors = np.clip(nearest, 1, (SLOTS - HEAD_IDS) // slots_per_factor)
+        edges, sums = factors * slots_per_factor + np.arange(RANKS), (predictions[:, :-1] + 1).cumsum(axis=1)
+        edges[:, 1:] += sums * ((SLOTS - edges[:, -1:] << 32) // sums[:, -1:]) >> 32
+        edges[:, -1] = SLOTS
+        self._factors, self._edges = factors.ravel().astype(np.int32), edges.astype(np.int32)
+        # A first slot and a number of slots in one integer. The tail's rank has neither.
+        self._slots = np.pad(self._edges[:, :-1] << 16 | np.diff(self._edges), ((0, 0), (0, 1)))
+
+    def _divide_tail(self, counts: np.ndarray) -> None:
+        in_tail = self.ranks == HEAD_IDS
+        # Ids that came once tell how often an unseen one will come.
+        novelty = np.count_nonzero(counts == 1) + 1
+        floor = max(2**self._tail_bits * novelty // (counts @ in_tail + novelty) // len(counts), 1)
+        shares = offsets_of(counts * in_tail if counts @ in_tail else in_tail)
+        edges = floor * offsets_of(in_tail) + shares * (2**self._tail_bits - floor * in_tail.sum()) // shares[-1]
+        self._tail_starts, self._tail_widths = (edges[:-1] * in_tail).astype(np.int32), np.diff(edges).astype(np.int32)
+
+    def predict(self, second_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The number of the prediction that holds after ids of these ranks."""
+        return self._rows.take(second_last * RANKS + last)
+
+    def intervals(self, predicted: np.ndarray, ids: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and width of the interval of each id, given with its rank."""
+        slots, in_tail = self._slots.take(predicted * RANKS + ranks), np.flatnonzero(ranks == HEAD_IDS)
+        starts, widths = slots >> 16 << SLOT_BITS, (slots & 0xFFFF) << SLOT_BITS
+        factors, rare = self._factors.take(predicted[in_tail]), ids[in_tail]
+        starts[in_tail], widths[in_tail] = factors * self._tail_starts[rare], factors * self._tail_widths[rare]
         return starts, widths
 
-    def find(self, contexts: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """In each context, the id whose interval holds the point, and the start and width of that interval."""
-        contexts = _low_bits(contexts, self.context_bits)
-        origins = contexts << self.bits
-        places = _first_above(self._ends, origins + points, self.context_bits + self.bits)
-        ids, widths = _low_bits(self._grams[places], self.id_bits), self._widths[places]
-        starts = self._ends[places] - widths - origins
-        if len(new := np.flatnonzero(starts > points)):
-            offsets, weights = self._gaps(contexts[new], places[new])
-            ids[new], lower_starts, lower_widths = self.lower.find(contexts[new], (points[new] - offsets) // weights)
-            starts[new], widths[new] = offsets + weights * lower_starts, weights * lower_widths
-        return ids, starts, widths
-
-
-def next_grams(grams: np.ndarray, ids: np.ndarray, id_bits: int) -> np.ndarray:
-    """The grams that these ids form when they follow those grams."""
-    return _low_bits(grams, min(2 * id_bits, CONTEXT_BITS)) << id_bits | ids
-
-
-def learn(seen: np.ndarray, id_bits: int, order: int = ORDERS - 1) -> Mixture:
-    """The mixture that the ``seen`` grams support. A lower order counts in how many longer contexts an id came."""
-    context_bits = min(order * id_bits, CONTEXT_BITS)
-    ordered = _low_bits(seen, context_bits + id_bits).ravel()
-    ordered.sort()
-    firsts, counts = runs(ordered)
-    grams = ordered[firsts]
-    return Mixture(grams, counts, context_bits, learn(grams, id_bits, order - 1) if order else _EvenOdds(id_bits))
+    @cached_property
+    def _slot_owners(self) -> np.ndarray:
+        ranks = np.tile(np.roll(np.arange(RANKS, dtype=np.int16), 1), len(self._edges))
+        return np.repeat(ranks, np.diff(self._edges, prepend=0).ravel())
+
+    @cached_property
+    def _unit_owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.ranks), dtype=np.int32), self._tail_widths)
+
+    def find(self, predicted: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The ids whose intervals hold these points."""
+        ranks = self._slot_owners.take(predicted * SLOTS + (points >> SLOT_BITS))
+        ids, in_tail = self._head.take(ranks, mode="clip"), np.flatnonzero(ranks == HEAD_IDS)
+        ids[in_tail] = self._unit_owners.take(points[in_tail] // self._factors.take(predicted[in_tail]))
+        return ids

@@ -2,7 +2,7 @@
 
 A block of ids is cut into *lanes*, consecutive stretches that each have a range coder of their own. All lanes
 take their next id in the same *step*, which makes a step a few array operations. They share one model that
-starts empty and is brought up to date whenever the number of steps has doubled. The decoder repeats these
+starts empty and is brought up to date at ever longer intervals. The decoder repeats these
 updates from the ids it has found, so no model is stored and no block depends on another.
 
 A coder keeps the lowest 64 bits of its interval, and shifts out a 32-bit word when the width falls below one.
@@ -10,13 +10,14 @@ A coder keeps the lowest 64 bits of its interval, and shifts out a 32-bit word w
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from recordferry.llm.mixing import MAX_ID_BITS, Mixture, learn, next_grams
+from recordferry.llm.mixing import INTERVAL_BITS, MAX_ID_BITS, ContextMixture
 
 LANE_IDS = 256
+UPDATE_STEPS = (0, 1, 4, 16, 64)
 WORD_BITS = 32
 WORD = 2**WORD_BITS
 
@@ -27,12 +28,20 @@ def _shape(count: int) -> tuple[int, int]:
     return -(-count // max(lanes, 1)), lanes
 
 
-def _models(grams: np.ndarray, id_bits: int) -> Iterator[Mixture]:
-    """The model of each step. It is learned from the earlier rows of ``grams`` at the time it is asked for."""
-    for step in range(len(grams)):
-        if step.bit_count() <= 1:
-            model = learn(grams[:step], id_bits)
-        yield model
+def _intervals(
+    by_step: np.ndarray, id_bits: int, find: Callable[[ContextMixture, np.ndarray], np.ndarray] | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts and widths of each step's ids. A decoder has to ``find`` those first, and gets them filled in."""
+    for step, ids in enumerate(by_step):
+        if step in UPDATE_STEPS:
+            model = ContextMixture(by_step[:step], id_bits)
+            second_last, last = model.ranks.take(np.pad(by_step[:step][-2:], ((2, 0), (0, 0)))[-2:])
+        predicted = model.predict(second_last, last)
+        if find:
+            ids[:] = find(model, predicted)
+        second_last, last = last, model.ranks.take(ids)
+        starts, widths = model.intervals(predicted, ids, last)
+        yield starts.astype(np.uint64), widths.astype(np.uint64)
 
 
 def encode_ids(ids: np.ndarray, id_bits: int) -> bytes:
@@ -41,18 +50,17 @@ def encode_ids(ids: np.ndarray, id_bits: int) -> bytes:
         raise ValueError(f"Ids must fit {id_bits} bits, and those must be at most {MAX_ID_BITS}")
     steps, lanes = _shape(len(ids))
     by_step = np.pad(ids, (0, steps * lanes - len(ids))).reshape(lanes, steps).T.copy()
-    grams, words = np.zeros((steps, lanes), np.int64), np.zeros((steps + 1) * lanes, np.uint64)
+    words = np.zeros((steps + 1) * lanes, np.uint64)
     low, width, slots = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64), np.arange(lanes)
 
     def advance(distance: np.ndarray | int) -> None:
         np.add(low, distance, out=low)
         words[slots[low < distance] - lanes] += 1
 
-    for step, model in enumerate(_models(grams, id_bits)):
-        grams[step] = next_grams(grams[step - 1], by_step[step], id_bits)
-        (starts, widths), unit = model.intervals(grams[step]), width >> model.bits
-        advance(unit * starts.view(np.uint64))
-        width = unit * widths.view(np.uint64)
+    for starts, widths in _intervals(by_step, id_bits):
+        unit = width >> INTERVAL_BITS
+        advance(unit * starts)
+        width = unit * widths
         narrow = np.flatnonzero(width < WORD)
         words[slots[narrow]] = low[narrow] >> WORD_BITS
         slots[narrow] += lanes
@@ -75,16 +83,17 @@ def decode_ids(code: bytes, count: int, id_bits: int) -> np.ndarray:
     lengths = np.frombuffer(code, "<u2", lanes)
     words = np.zeros((lengths.max(initial=1) + 1, lanes), np.uint64)
     words.T[np.arange(len(words)) < lengths[:, None]] = np.frombuffer(code, "<u4", offset=lengths.nbytes)
-    grams, by_step = np.zeros((steps, lanes), np.int64), np.zeros((steps, lanes), np.int32)
+    by_step = np.zeros((steps, lanes), np.int32)
     distance, width = words[0] << WORD_BITS | words[1], np.full(lanes, 2**64 - 1, np.uint64)
     words, slots = words.ravel(), np.arange(lanes) + 2 * lanes
 
-    for step, model in enumerate(_models(grams, id_bits)):
-        unit = width >> model.bits
-        ids, starts, widths = model.find(grams[step - 1], (distance // unit).view(np.int64))
-        by_step[step], grams[step] = ids, next_grams(grams[step - 1], ids, id_bits)
-        distance -= unit * starts.view(np.uint64)
-        width = unit * widths.view(np.uint64)
+    def find(model: ContextMixture, predicted: np.ndarray) -> np.ndarray:
+        return model.find(predicted, (distance // (width >> INTERVAL_BITS)).astype(np.int32))
+
+    for starts, widths in _intervals(by_step, id_bits, find):
+        unit = width >> INTERVAL_BITS
+        distance -= unit * starts
+        width = unit * widths
         narrow = np.flatnonzero(width < WORD)
         distance[narrow] = distance[narrow] << WORD_BITS | words[slots[narrow]]
         slots[narrow] += lanes

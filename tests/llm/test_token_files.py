@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from recordferry.llm import queries
-from recordferry.llm.mixing import learn, next_grams
+from recordferry.llm.mixing import INTERVAL_BITS, MAX_ID_BITS, ContextMixture
 from recordferry.llm.range_coder import decode_ids, encode_ids
 from recordferry.llm.token_files import read_block_index, read_token_files, unpack_block, write_token_files
 from recordferry.llm.tokenizing import DEFAULT_FILE, TokenizerFile
@@ -53,16 +53,17 @@ def test_every_latin_character_is_encoded_like_the_library_does_beside_any_kind(
 
 
 def test_the_intervals_of_a_context_fill_the_range_and_are_found_again():
-    ids, every = np.random.default_rng(0).choice(16, 3000, p=np.arange(16) ** 2 / 1240), np.arange(16)
-    model = learn(next_grams(next_grams(ids[:-2], ids[1:-1], 4), ids[2:], 4), 4)
-    for context in range(256):
-        starts, widths = model.intervals(context << 4 | every)
-        assert widths.min() > 0 and [*starts, 2**model.bits] == [0, *np.cumsum(widths)]
+    seen, every = np.random.default_rng(0).zipf(1.3, (6, 3000)) % 1024, np.arange(1024)
+    model = ContextMixture(seen, 10)
+    for context in model.ranks[seen[:2, :256]].T:
+        predicted = model.predict(*np.repeat(context[:, None], len(every), axis=1))
+        starts, widths = model.intervals(predicted, every, model.ranks)
+        assert widths.min() > 0 and [*sorted(starts), 2**INTERVAL_BITS] == [0, *np.cumsum(widths[np.argsort(starts)])]
         for points in (starts, starts + widths - 1):
-            assert np.array_equal(model.find(np.full(16, context), points), [every, starts, widths])
+            assert np.array_equal(model.find(predicted, points), every)
 
 
-@pytest.mark.parametrize("id_bits", [1, 7, 16, 18, 25])
+@pytest.mark.parametrize("id_bits", [1, 7, 16, 18, MAX_ID_BITS])
 @pytest.mark.parametrize("count", [0, 1, 257, 40_000])
 def test_any_ids_come_back(id_bits, count):
     chance, largest = np.random.default_rng(count), 2**id_bits - 1
