@@ -120,6 +120,7 @@ def _write(
             entries.append((name, file.tell(), len(block), start, len(ids), len(batch), *bounds))
             file.write(block)
             start += len(ids)
+    pa.default_memory_pool().release_unused()
     yield pa.record_batch(list(zip(*entries)), WRITTEN)
 
 

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from recordferry.llm.arrays import offsets_of, row_slices, text_bytes, text_slices
@@ -141,6 +142,9 @@ class TokenizerFile:
         tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if isinstance(tokenizer.model, BPE):
+            # The library's cache of words outlives its tokenizer, and would grow with every task that a worker runs.
+            tokenizer.model._resize_cache(0)
         if self.is_wordwise:
             return _WordwiseEncoder(tokenizer, self._ends_word)
         return lambda texts: (_encode_whole(tokenizer, texts[rows]) for rows in text_slices(texts))
