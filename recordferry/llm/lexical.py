@@ -23,6 +23,7 @@ from recordferry.llm.arrays import offsets_of, owners, ranges, row_slices, run_s
 from recordferry.llm.signatures import Block, cut_terms, index_documents, term_hashes
 from recordferry.operators.frames import union_all
 from recordferry.operators.skew import salted_join
+from recordferry.session import overridden
 from recordferry.workspace import measuring, save
 
 # About this much query text is broadcast for one pass over the index.
@@ -32,6 +33,8 @@ PANEL_TERMS, MARGIN = 2**10, 1 + 2**-10
 MERGE_WAYS = 16
 # Blocks are large rows, so the writer must look at the size of its row group after each one.
 LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 2**25, "parquet.enable.dictionary": False}
+# For the same reason, only a few are read and handed to Python at a time.
+FEW_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "2", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 @dataclass(frozen=True)
@@ -148,7 +151,8 @@ def _search_pass(index: DataFrame, terms: DataFrame, scoring: Scoring, k: int) -
         }
         yield pa.record_batch(hits)
 
-    hits = save(index.drop("holders").mapInArrow(search_blocks, "item_id bigint, doc_id bigint, score bigint"))
+    with overridden(index.sparkSession, FEW_ROWS):
+        hits = save(index.drop("holders").mapInArrow(search_blocks, "item_id bigint, doc_id bigint, score bigint"))
     shipped.destroy()
     return hits
 

@@ -27,10 +27,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from recordferry.llm.arrays import offsets_of, owners, row_slices, scramble, text_bytes
 from recordferry.llm.words import cut_words, spaced_words
 
-BLOCK_BYTES, BLOCK_DOCUMENTS = 2**21, 2**11
-BITS_PER_KEY, PROBES = 16, 4
+BLOCK_BYTES, BLOCK_DOCUMENTS = 2**20, 2**10
+BITS_PER_KEY, PROBES = 16, 6
 # The least number of occurrences in each frequency tier.
-TIERS = (1, 2, 3, 4, 6, 10, 20)
+TIERS = (1, 2, 3, 5, 9, 17)
 # Terms are runs of ASCII letters and digits and of any characters beyond ASCII.
 IN_TERM = np.array([byte >= 0x80 or chr(byte) in string.ascii_letters + string.digits for byte in range(256)])
 
