@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import defaultdict
 from dataclasses import replace
 from itertools import product
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from recordferry.llm import chat, queries
 from recordferry.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, Role, format_conversations
 from recordferry.operators.frames import literal_table
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import sample_rows, with_clashing_columns
 from tests.support import assert_rows, plan_of
 
 
@@ -100,3 +101,17 @@ def test_ambiguous_templates_are_refused(markers):
 
 def test_an_empty_table(spark):
     assert queries.chat_digests(format_conversations(turns(spark, []))).collect() == []
+
+
+def test_all_sample_conversations_read_back_as_they_were_given(spark, data_dir):
+    said = defaultdict(list)
+    for conv_id, turn, role, text in sample_rows(data_dir, "conversations", "conv_id", "turn", "role", "text"):
+        said[conv_id].append((turn, role, text or ""))
+    expected = []
+    for conv_id, turns in said.items():
+        spelled = "".join(f"{role}\n{text}\n" for _, role, text in sorted(turns))
+        answers = "".join(text for _, role, text in sorted(turns) if role == "assistant")
+        hashes = [hashlib.sha256(text.encode()).hexdigest() for text in (spelled, answers)]
+        expected.append((conv_id, len(turns), *hashes))
+    digests = queries.chat_digests(format_conversations(queries.read_table(spark, data_dir, "conversations")))
+    assert_rows(digests.select("conv_id", "n_turns", "turns_sha256", "loss_sha256"), expected)

@@ -11,7 +11,8 @@ from tests.support import assert_rows
 @pytest.mark.parametrize("operator", cli.OPERATORS, ids=lambda operator: operator.__name__)
 def test_every_required_parameter_is_an_option(operator):
     parameters = inspect.signature(operator).parameters.values()
-    required = [f"--{parameter.name}=1" for parameter in parameters if parameter.default is parameter.empty]
+    names = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    required = [f"--{name.replace('_', '-')}=1" for name in names]
     args = cli.parser().parse_args([operator.__name__.replace("_", "-"), "--output=result", *required])
     assert args.operator is operator
 

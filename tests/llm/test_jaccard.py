@@ -7,8 +7,9 @@ import pytest
 
 from recordferry.llm import jaccard, queries
 from recordferry.llm.jaccard import JoinSettings, ShingleJoin, group_near_duplicates
+from recordferry.workspace import save
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, sample_rows, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_columns
 
 
 def shingles(text, width):
@@ -118,3 +119,8 @@ def test_an_empty_table(spark):
 
 def test_the_query_matches_brute_force(spark, data_dir):
     assert_rows(queries.jaccard_join(spark, data_dir), brute_force(sample_rows(data_dir, "documents", "doc_id", "text")))
+
+
+def test_components_are_attached_without_shuffling_the_texts(spark, large_inputs):
+    docs = save(documents(spark, [(1, "one text")]))
+    assert "text" not in shuffled_columns(group_near_duplicates(docs).drop("text"))
