@@ -71,3 +71,9 @@ def test_the_queue_gives_one_row_per_message_and_agrees_with_a_document_parser(s
     found = queries.stage_message_changes(spark, data_dir)
     actual = found.selectExpr("change_id", "array_size(field_pairs)", "fault <=> 'malformed'")
     assert_rows(actual, [(number, count, count is None) for number, count in counts.items()])
+
+
+def test_only_xml_of_version_one_is_well_formed(spark):
+    bodies = [f'<?xml version="{version}"?>{message()}' for version in ("1.0", "9")]
+    queue = table(spark, "stage_messages", [{"message_id": number, "body": body} for number, body in enumerate(bodies)])
+    assert_rows(parse_messages(queue).select("change_id", "fault"), [(0, None), (1, "malformed")])
