@@ -1,9 +1,12 @@
 """Exact top-k inner product search with the threshold algorithm (Fagin, Lotem and Naor, 2001).
 
-Vectors are dealt into shards and queries into blocks, both of bounded size, and one task searches a shard
-for a block. It sorts the shard by every dimension and walks down these lists. No vector that it has not
-seen yet can score more than the values at the current depth would together, so a query stops once its
-kth best result beats that bound. Each shard's k best are then merged.
+Vectors are grouped into cells of near neighbours, and cells are cut into shards of bounded size. A task searches
+one shard for a block of queries. It sorts the shard by every dimension and walks down these lists. No vector that
+it has not seen yet can score more than the values at the current depth would together, so a query stops once its
+kth best result beats that bound.
+
+A query first searches one shard of its most promising cell. It then takes its kth score only to the cells whose
+bounds can reach it. On vectors without any clusters, that may be all of them.
 
 Components are quantised to integers, which makes scores and ties exact and independent of summation order.
 """
@@ -20,12 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordferry.llm.arrays import ranges, runs
+from recordferry.llm.arrays import offsets_of, runs
+from recordferry.llm.cells import MATRIX_VALUES, ROUNDING, Cells, group_into_cells, matrix, with_matrices
+from recordferry.operators.skew import salted_join
 from recordferry.workspace import measuring, save
 
 SHARD_VALUES = 2**20
-# The most scores that a task holds at once.
-SCORE_CELLS = 2**21
+SHARD = ["cell", "part"]
 NO_SCORE = np.iinfo(np.int64).min
 # With either sign, this stands for a score of that size or more.
 OVERFLOW = np.iinfo(np.int64).max
@@ -59,7 +63,7 @@ class SortedLists:
         dimensions = np.arange(self.vectors.shape[1])
         lowest, highest = (self.vectors[self.order[place], dimensions] for place in (depth, -1 - depth))
         terms = queries * np.where(queries > 0, highest, lowest).astype(np.float64)
-        return terms.sum(axis=1) + 1e-9 * np.abs(terms).sum(axis=1)
+        return terms.sum(axis=1) + ROUNDING * np.abs(terms).sum(axis=1)
 
     def _accessed(self, queries: np.ndarray, start: int, stop: int) -> np.ndarray:
         """The rows between two depths: from the top of a list for positive weights, from its bottom for negative."""
@@ -67,11 +71,13 @@ class SortedLists:
         from_bottom = self.order[start:stop, (queries < 0).any(axis=0)]
         return np.concatenate([from_top.ravel(), from_bottom.ravel()])
 
-    def search(self, query_ids: np.ndarray | None, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query_ids: np.ndarray | None, queries: np.ndarray, k: int, floors: np.ndarray | int = NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The scores and row numbers of each query's ``k`` best, padded with ``NO_SCORE``.
 
-        A query does not find the row with its own id. Queries walk in step, to depths that double, and share
-        their random accesses, so that scoring is one matrix product per step.
+        A query finds neither the row with its own id nor rows that score below its floor. Queries walk in step,
+        to depths that double, and share their random accesses, so that scoring is one matrix product per step.
         """
         scores, rows = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
         seen, active, depth = np.zeros(len(self.ids), bool), np.arange(len(queries)), 0
@@ -90,9 +96,9 @@ class SortedLists:
             if seen.all():
                 break
             # An unseen vector that only ties with the kth may still have the smaller id.
-            kth = scores[active, -1]
+            kth = np.maximum(scores[:, -1], floors)[active]
             active = active[(kth == NO_SCORE) | ~(kth > self._bounds(queries[active], depth))]
-        return scores, rows
+        return np.where(scores >= np.reshape(floors, (-1, 1)), scores, NO_SCORE), rows
 
 
 def _best(scores: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,29 +110,22 @@ def _best(scores: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.
     return scores[chosen], rows[chosen]
 
 
-def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix.ravel()[ranges(np.arange(len(vectors)) * dimensions, lengths)] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, exclude_own: bool) -> Iterator[list[np.ndarray]]:
     shard = shard.sort_by("vec_id")
     dimensions = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (shard, block))
-    lists = SortedLists(shard["vec_id"].to_numpy(), _matrix(shard["vector"], dimensions))
-    step = max(1, SCORE_CELLS // (len(shard) + k))
+    lists = SortedLists(shard["vec_id"].to_numpy(), matrix(shard["vector"], dimensions))
+    step = max(1, MATRIX_VALUES // (len(shard) + k))
     for start in range(0, len(block), step):
         queries = block.slice(start, step)
-        ids = queries["vec_id"].to_numpy()
+        ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
         with np.errstate(over="ignore", invalid="ignore"):
-            scores, rows = lists.search(ids if exclude_own else None, _matrix(queries["vector"], dimensions), k)
+            scores, rows = lists.search(ids if exclude_own else None, matrix(queries["vector"], dimensions), k, floors)
         found = scores != NO_SCORE
         yield [np.repeat(ids, found.sum(axis=1)), lists.ids[rows[found]], scores[found]]
 
 
-def _quantised(rows: DataFrame, scale: int, shard_values: int) -> tuple[DataFrame, int]:
-    """The usable vectors as whole doubles, one per id, and the number of parts that they need."""
+def _quantised(rows: DataFrame, scale: int) -> tuple[DataFrame, int, int]:
+    """The usable vectors as whole doubles, one per id; their number; and the length of the longest, at least 1."""
 
     def whole(x: Column) -> Column:
         scaled = x.cast("double") * scale
@@ -138,14 +137,51 @@ def _quantised(rows: DataFrame, scale: int, shard_values: int) -> tuple[DataFram
     usable = rows.where(F.col("vec_id").isNotNull() & is_usable)
     vector = F.max(F.transform("embedding", whole)).alias("vector")
     distinct = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(vector)
-    vectors, values = measuring(save, distinct, F.count("*") * (F.max(F.size("vector")) + 1))
-    return vectors, math.ceil((values or 1) / shard_values)
+    vectors, (count, longest) = measuring(save, distinct, F.array(F.count("*"), F.max(F.size("vector"))))
+    return vectors, count, longest or 1
+
+
+def _first_cells(queries: DataFrame, cells: Cells) -> DataFrame:
+    """Add the ``first_cell`` that each query searches."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, points in with_matrices(batches, cells.centres):
+            yield rows.append_column("first_cell", pa.array(cells.most_promising(points)))
+
+    return save(queries.mapInArrow(choose, f"{queries.schema.toDDL()}, first_cell bigint"))
+
+
+def _open_cells(queries: DataFrame, cells: Cells) -> DataFrame:
+    """Repeat each query for every ``cell`` in which its ``floor`` might be reached."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, points in with_matrices(batches, cells.centres):
+            is_open = cells.within_reach(points, rows["floor"].to_numpy())
+            lists = pa.ListArray.from_arrays(offsets_of(is_open.sum(axis=1)).astype(np.int32), np.nonzero(is_open)[1])
+            yield rows.append_column("cell", lists)
+
+    listed = save(queries.mapInArrow(choose, f"{queries.schema.toDDL()}, cell array<bigint>"))
+    return listed.withColumn("cell", F.explode("cell"))
+
 
+def _searched(vectors: DataFrame, visits: DataFrame, block_rows: int, k: int, exclude_own: bool) -> DataFrame:
+    """The ``k`` best hits of every visit that a query pays to a shard.
 
-def _dealt(vectors: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
-    """Put each vector in one part of its ``own`` side, and repeat it for every part of the ``other``."""
-    placed = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)).cast("int"))
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
+    A shard is shuffled once for each block of its visitors, so not at all if it has none.
+    """
+    hit = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        found = _search_shard(shard, block, k, exclude_own) if len(shard) and len(block) else []
+        return pa.Table.from_batches([pa.record_batch(columns, hit) for columns in found], hit)
+
+    demand = save(visits.groupBy(SHARD).agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    vectors, visits = (salted_join(side, demand, SHARD, "inner", ["vec_id"]) for side in (vectors, visits))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    own_block = F.pmod(F.xxhash64("vec_id", "blocks"), F.col("blocks"))
+    by_shard = vectors.select(*SHARD, every_block.alias("block"), "vec_id", "vector").groupBy(*SHARD, "block")
+    by_block = visits.select(*SHARD, own_block.alias("block"), "vec_id", "vector", "floor").groupBy(*SHARD, "block")
+    return by_shard.cogroup(by_block).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
 
 
 def top_k(
@@ -161,7 +197,7 @@ def top_k(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A component x counts as
     floor(``scale`` * x). Ties go to the smaller id. With ``exclude_own``, a query does not find its own id.
-    A shard or block holds about ``shard_values`` components.
+    A shard or block holds about ``shard_values`` components, however many copies of one vector there are.
 
     Rows take no part if their id or vector is null, or a component is null or not finite. All others are scored
     exactly however large they are, and the job fails only if a score that it would return does not fit 64 bits.
@@ -170,17 +206,25 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    vectors, shards = _quantised(vectors, scale, shard_values)
-    queries, blocks = _quantised(queries, scale, shard_values)
-    hit = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = _search_shard(shard, block, k, exclude_own) if len(shard) and len(block) else []
-        return pa.Table.from_batches([pa.record_batch(columns, hit) for columns in found], hit)
+    vectors, count, longest = _quantised(vectors, scale)
+    queries, _, longest_query = _quantised(queries, scale)
+    dimensions = max(longest, longest_query)
+    shard_rows = max(1, shard_values // (dimensions + 1))
+    vectors, cells = group_into_cells(vectors, count, dimensions, max(1, math.ceil(count / shard_rows)))
+    parts = F.lit([max(1, math.ceil(size / shard_rows)) for size in cells.sizes.tolist()]).cast("array<bigint>")
+    parts = parts[F.col("cell").cast("int")]
+    own_part = F.pmod(F.xxhash64("vec_id"), parts)
+    vectors, queries = vectors.withColumn("part", own_part), _first_cells(queries, cells)
+
+    visits = queries.withColumnRenamed("first_cell", "cell").withColumns({"part": own_part, "floor": F.lit(NO_SCORE)})
+    hits = save(_searched(vectors, visits, shard_rows, k, exclude_own))
+    kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    floors = hits.groupBy("query_id").agg(kth).withColumnRenamed("query_id", "vec_id")
+    queries = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+    visits = _open_cells(queries, cells).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    visits = visits.where((F.col("cell") != F.col("first_cell")) | (F.col("part") != own_part))
+    hits = hits.unionByName(_searched(vectors, visits, shard_rows, k, exclude_own))
 
-    by_shard = _dealt(vectors, "shard", shards, "block", blocks).groupBy("shard", "block")
-    by_block = _dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
-    hits = by_shard.cogroup(by_block).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
     error = F.raise_error(

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from recordferry.llm import queries
+from recordferry.llm import queries, topk
+from recordferry.llm.cells import group_into_cells
 from recordferry.llm.topk import NO_SCORE, SortedLists, top_k
 from recordferry.operators.frames import literal_table
 from tests.llm.corpus import assert_matches_sql, with_clashing_columns
@@ -42,6 +43,39 @@ def test_many_shards_and_blocks_with_a_hot_vector(spark):
     assert_rows(top_k(table, table.where("vec_id < 100"), scale=1, shard_values=200), expected)
 
 
+def test_clustered_vectors_skip_most_shards(spark, large_inputs, monkeypatch):
+    chance = np.random.default_rng(2)
+    vectors = (chance.normal(0, 1000, (20, 32))[np.arange(2000) % 20] + chance.normal(0, 100, (2000, 32))).astype(int)
+    met, search = [], topk._searched
+
+    def counting(shards, visits, *options):
+        met.append(shards.select(topk.SHARD).join(visits.select(topk.SHARD), topk.SHARD).count())
+        return search(shards, visits, *options)
+
+    monkeypatch.setattr(topk, "_searched", counting)
+    table = embeddings(spark, enumerate(vectors.astype(float).tolist()))
+    expected = [(q, rank, *hit) for q in range(40) for rank, hit in enumerate(brute_force(vectors, q, 10), 1)]
+    assert_rows(top_k(table, table.where("vec_id < 40"), scale=1, shard_values=3300), expected)
+    assert sum(met) < 0.1 * 40 * len(vectors)
+
+
+def test_a_cell_stays_within_reach_of_every_score_of_its_members(spark):
+    vectors = np.random.default_rng(3).integers(-(10**9), 10**9, (60, 3))
+    table = literal_table(spark, enumerate(vectors.astype(float).tolist()), "vec_id bigint, vector array<double>")
+    placed, cells = group_into_cells(table, len(vectors), 3, 40)
+    assert cells.sizes.sum() == len(vectors)
+    for row in placed.collect():
+        assert cells.within_reach(vectors.astype(float), vectors @ vectors[row.vec_id])[:, row.cell].all()
+
+
+def test_huge_and_tied_vectors_in_shards_of_their_own(spark):
+    rows = [[1.0, 0.0], [2.0, 1e30], [2.0, -1.7e308], [2.0], [2.0, 5.0], [-1e300, 0.0], [3.0, 1.7e308]]
+    table = embeddings(spark, enumerate(rows))
+    for k in (1, 3):
+        found = top_k(table, table.where("vec_id = 0"), k, scale=1, shard_values=1)
+        assert_rows(found, [(0, 1, 6, 3), (0, 2, 1, 2), (0, 3, 2, 2)][:k])
+
+
 def test_odd_rows(spark):
     unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [
