@@ -4,7 +4,9 @@
 2. All shingles are counted and put in one global order, rarest first. Those of a single set add to no
    overlap, so only their number is kept.
 3. Two similar sets must share a shingle near the start of both, which yields the candidate pairs.
-4. The global order is cut into fragments, and so every set into segments. A pair's overlap is counted in
+4. Each set has a *parity*: one bit per class of shingles, for whether it holds an odd number of them. Two sets
+   differ in at least as many shingles as bits, which rules out most candidates where they meet (Sandes et al., 2020).
+5. The global order is cut into fragments, and so every set into segments. A pair's overlap is counted in
    each fragment separately, and the parts are summed.
 
 Sets, shingles and words are identified by 64-bit hashes.
@@ -47,6 +49,8 @@ FREQUENCY_BITS = 6
 TOP_FREQUENCY = 2**FREQUENCY_BITS - 1
 # Before a set is paired with more sets of one label than this, it is compared with all of them pooled.
 POOLED_FROM = 16
+# The 64-bit words of a parity. At a threshold of 0.75, these tell unlike sets of up to some 1,500 shingles apart.
+PARITY_WORDS = [f"word_{number}" for number in range(16)]
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,7 @@ class JoinSettings:
     def suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether two sets with this overlap are linked, in exact arithmetic."""
         least = Fraction(self.threshold).limit_denominator(10**6)
-        return least.denominator * overlap >= least.numerator * (size + other_size - overlap)
+        return (least.denominator + least.numerator) * overlap >= least.numerator * (size + other_size)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,6 +164,7 @@ class ShingleJoin:
         ranks = self._shared_ranks(texts.select("text"), total or 0, crowded_keys(described))
         self._ordered = save_and_release(self._linkable_sets(ranks))
         self._segments = save(self._cut_into_fragments())
+        self._parities = save(self._fold_into_parities())
 
     def _shared_ranks(self, texts: DataFrame, postings: int, crowded: np.ndarray) -> DataFrame:
         settings = self.settings
@@ -196,6 +201,13 @@ class ShingleJoin:
         cut = self._ordered.select("set_id", F.posexplode_outer(segments).alias("fragment", "segment"))
         return cut.where(F.size("segment") > 0)
 
+    def _fold_into_parities(self) -> DataFrame:
+        """Each set's ``parity``, with the number of ``shared`` shingles in it. A rank's low bits are its class."""
+        word, bit = F.shiftright("rank", 6) % len(PARITY_WORDS), F.expr("shiftleft(1L, int(rank % 64))")
+        words = [F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(name) for n, name in enumerate(PARITY_WORDS)]
+        ranks = self._ordered.select("set_id", F.explode("ranks").alias("rank"))
+        return ranks.groupBy("set_id").agg(F.struct(F.count("*").alias("shared"), *words).alias("parity"))
+
     def _prefixes(self) -> DataFrame:
         """Each ``rank`` that could be the first that a set shares with a linked one, and the ``rest`` from there on."""
         ranked = self._ordered.select("*", F.posexplode("ranks").alias("place", "rank"))
@@ -207,29 +219,54 @@ class ShingleJoin:
         overlap = F.least("rest", "other.rest")
         return self.settings.suffices(overlap, F.col("size"), F.col("other.size"))
 
+    def _parities_allow(self) -> Column:
+        own, other = F.col("parity"), F.col("other.parity")
+        differing = sum(F.bit_count(own[word].bitwiseXOR(other[word])) for word in PARITY_WORDS)
+        overlap = F.shiftright(own["shared"] + other["shared"] - differing, 1)
+        return self.settings.suffices(overlap, F.col("size"), F.col("other.size"))
+
     def _hub_candidates(self, prefixes: DataFrame) -> DataFrame:
         """Pair each holder of a rank with just one other: the holder with the least share of rarer shingles."""
         closeness = (F.col("rest") / F.col("size")).alias("closeness")
         hub = F.max(F.struct(closeness, "set_id", "label", "size", "rest")).alias("other")
         hubs = prefixes.groupBy("rank").agg(hub, F.count("*").alias("holders")).where("holders > 1")
-        return salted_join(prefixes, hubs, ["rank"], "inner", ["set_id"]).where("set_id != other.set_id")
+        met = salted_join(prefixes, hubs, ["rank"], "inner", ["set_id"]).where("set_id != other.set_id")
+        other = F.col("other").dropFields("closeness", "rest").alias("other")
+        pairs = save(met.where(self._could_link()).select("set_id", "label", "size", other).distinct())
+        pairs = pairs.withColumn("hub", F.col("other.set_id"))
+        halves, hub_parities = pairs.join(self._parities, "set_id"), self._parities.toDF("hub", "hub_parity")
+        pairs = salted_join(halves, hub_parities, ["hub"], "inner", ["set_id"], keys_from=pairs)
+        pairs = pairs.withColumn("other", F.col("other").withField("parity", F.col("hub_parity")))
+        return pairs.where(self._parities_allow())
+
+    def _contested(self, prefixes: DataFrame) -> DataFrame:
+        """The prefixes at ranks that more than one label holds, each with its set's ``parity``."""
+        ranks = prefixes.groupBy("rank").agg((F.min("label") != F.max("label")).alias("is_contested"))
+        contested = salted_join(prefixes, save(ranks.where("is_contested")), ["rank"], "left_semi", ["set_id"])
+        return contested.join(self._parities, "set_id")
 
     def _cross_candidates(self, prefixes: DataFrame) -> DataFrame:
-        """Pair the holders of a rank that have different labels.
+        """Pair the holders of a rank that have different labels. Parities are compared within that join.
 
-        A set first meets one summary per label and only then that label's sets, so sets with the same label
-        never meet. The smaller set of a pair needs a longer rest, which shortens the side that is looked up.
+        A set meets the summary of a large family before its members, so those never meet each other. The
+        smaller set of a pair needs a longer rest, which shortens the side that is looked up.
         """
+        prefixes, family = save(self._contested(prefixes)), ["rank", "other_label"]
         smaller = prefixes.where(self.settings.suffices(F.col("rest"), F.col("size"), F.col("size")))
         smaller = smaller.withColumn("other_label", F.col("label"))
+        others = smaller.select(*family, F.struct("set_id", "label", "size", "rest", "parity").alias("other"))
         best_case = F.struct(F.min("size").alias("size"), F.max("rest").alias("rest")).alias("other")
-        summaries = smaller.groupBy("rank", "other_label").agg(best_case, F.count("*").alias("holders"))
-        met = salted_join(prefixes, summaries, ["rank"], "inner", ["set_id"])
-        met = met.where("label != other_label AND size >= other.size").where(self._could_link())
-        met = self._within_reach(met, smaller.select("set_id", "other_label")).drop("other", "holders")
-        others = smaller.select("rank", "other_label", F.struct("set_id", "label", "size", "rest").alias("other"))
-        paired = salted_join(others, met, ["rank", "other_label"], "inner", ["other.set_id"])
-        return paired.where("(size, set_id) > (other.size, other.set_id)")
+        summaries = smaller.groupBy(family).agg(best_case, F.count("*").alias("holders"))
+        summaries, large_families = measuring(save, summaries.where(F.col("holders") > POOLED_FROM), F.count("*"))
+        unpooled = salted_join(others, summaries.select(family), family, "left_anti", ["other.set_id"])
+        paired = salted_join(prefixes, unpooled, ["rank"], "inner", ["set_id"]).where("label != other_label")
+        if large_families:
+            met = salted_join(prefixes, summaries, ["rank"], "inner", ["set_id"])
+            met = save(met.where("label != other_label AND size >= other.size").where(self._could_link()))
+            met = self._within_reach(met, smaller.select("set_id", "other_label")).drop("other", "holders")
+            paired = paired.unionByName(salted_join(others, met, family, "inner", ["other.set_id"]))
+        ordered = paired.where("size > other.size OR size = other.size AND set_id > other.set_id")
+        return ordered.where(self._could_link()).where(self._parities_allow())
 
     def _within_reach(self, met: DataFrame, members: DataFrame) -> DataFrame:
         """Drop a set's meetings with a large family if even the union of its ``members`` shares too little with it.
@@ -237,28 +274,25 @@ class ShingleJoin:
         The overlap with the union bounds that with each member. Families that share a passage without being
         similar thus cost one comparison per set, not one per pair.
         """
-        is_large = F.col("holders") > POOLED_FROM
-        met, large_meetings = measuring(save, met, F.count_if(is_large))
-        if not large_meetings:
+        if met.isEmpty():
             return met
         trial = ["set_id", "other_label"]
 
         def with_ranks(sets: DataFrame) -> DataFrame:
             return sets.join(self._ordered, "set_id").select(*trial, F.explode("ranks").alias("rank"))
 
-        trials = save(met.where(is_large).select(trial).distinct())
+        trials = save(met.select(trial).distinct())
         tried = salted_join(members, trials.select("other_label").distinct(), ["other_label"], "left_semi", ["set_id"])
         unions = save(with_ranks(tried.distinct()).drop("set_id").distinct())
         common = salted_join(with_ranks(trials), unions, ["other_label", "rank"], "left_semi", ["set_id"])
-        bounded = met.join(save(common.groupBy(trial).agg(F.count("*").alias("most"))), trial, "left")
-        most = F.coalesce("most", "size")
-        return bounded.where(self.settings.suffices(most, F.col("size"), F.col("other.size"))).drop("most")
+        bounded = met.join(save(common.groupBy(trial).agg(F.count("*").alias("most"))), trial)
+        return bounded.where(self.settings.suffices(F.col("most"), F.col("size"), F.col("other.size"))).drop("most")
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Count the overlap of each candidate pair fragment by fragment, and keep the pairs whose sum suffices."""
         own = ["set_id", "label", "size"]
         others = [F.col("other")[name].alias(f"other_{name}") for name in own]
-        pairs = save(candidates.where(self._could_link()).select(*own, *others).distinct())
+        pairs = save(candidates.select(*own, *others).distinct())
         other_segments = self._segments.toDF("other_set_id", "fragment", "other_segment")
         halves = pairs.join(self._segments, "set_id")
         parts = salted_join(halves, other_segments, ["other_set_id", "fragment"], "inner", ["set_id"])

@@ -104,6 +104,13 @@ def test_large_families_that_share_passages_are_not_compared_pair_by_pair(spark,
     assert sum(compared) < 10 * len(rows)
 
 
+def test_templated_texts_are_not_compared_pair_by_pair(spark, compared):
+    chance, slots = random.Random(0), [[prose(f"phrase {slot} {n}", 20) for n in range(4)] for slot in range(10)]
+    rows = [(n, " ".join(map(chance.choice, slots))) for n in range(600)]
+    assert_rows(group_near_duplicates(documents(spark, rows), JoinSettings(waves=1)).drop("text"), brute_force(rows))
+    assert 0 < sum(compared) < len(rows)
+
+
 def test_pooling_families_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "POOLED_FROM", 0)
     # With hubs for only half of the sets, many links have to be found across families.
