@@ -39,6 +39,7 @@ from recordferry.llm.parcels import (
     wave_of,
 )
 from recordferry.llm.words import spaced_words, window_hashes
+from recordferry.operators.frames import task_slots
 from recordferry.operators.graphs import connected_components
 from recordferry.operators.skew import salted_join
 from recordferry.workspace import measuring, save
@@ -243,7 +244,8 @@ class ShingleJoin:
         """The prefixes at ranks that more than one label holds, each with its set's ``parity``."""
         ranks = prefixes.groupBy("rank").agg((F.min("label") != F.max("label")).alias("is_contested"))
         contested = salted_join(prefixes, save(ranks.where("is_contested")), ["rank"], "left_semi", ["set_id"])
-        return contested.join(self._parities, "set_id")
+        # Few bytes of prefixes can make many pairs, so they are spread over all tasks whatever their size.
+        return contested.repartition(task_slots(prefixes.sparkSession), "set_id").join(self._parities, "set_id")
 
     def _cross_candidates(self, prefixes: DataFrame) -> DataFrame:
         """Pair the holders of a rank that have different labels. Parities are compared within that join.
