@@ -36,6 +36,7 @@ from recordferry.sources.sequences import Sequences
 from recordferry.sources.table_sets import StoredTables, TableSet
 from recordferry.streaming import messages, orders, records, workbooks
 from recordferry.streaming.arrivals import Run, arriving_table
+from recordferry.streaming.warehouse import LiveWarehouse
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +64,7 @@ OPTIONS = {
     "loads": {"nargs": "+", "choices": loads.LOADS, "default": list(loads.LOADS), "help": "default: all"},
     "conversions": {"type": pkgutil.resolve_name, "default": {}, "help": "further conversions, as module:mapping"},
     "strict": {"action": "store_true", "help": "stop if the dictionary names an unknown conversion"},
+    "migrate": {"action": "store_true", "help": "also keep the warehouse tables, decoded and converted"},
     "raw": {"action": "store_true", "help": "keep values as raw text, so that records come back exactly"},
     "stage": {"action": "store_true", "help": "the tables are stage tables"},
     "streamed": {"action": "store_true", "help": "the tables are in a store that a stream keeps"},
@@ -353,6 +355,19 @@ def stream_records(spark: SparkSession, args: Namespace) -> None:
     records.keep_record_tables(changes, layouts, store, Run(args.progress, args.interval)).awaitTermination()
 
 
+def _live_warehouse(spark: SparkSession, args: Namespace) -> LiveWarehouse:
+    inputs, conversions = InputFolder(spark, args.input), {**STANDARD_CONVERSIONS, **args.conversions}
+    layouts = layout_columns(inputs["data_dictionary"], args.version)
+    return LiveWarehouse(KeyedStore(spark, args.store), layouts, inputs["conversion_rules"], conversions, args.strict)
+
+
+@command("folder", "input", "store", "version", "conversions", "strict", "progress", "interval")
+def stream_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Keep typed tables current from the arriving change feed, decoding and converting each value."""
+    changes = arriving_table(spark, args.folder, "legacy_records")
+    _live_warehouse(spark, args).follow(changes, Run(args.progress, args.interval)).awaitTermination()
+
+
 @command("folder", "store", "progress", "interval")
 def stream_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep daily counts of the arriving change feed."""
@@ -360,12 +375,13 @@ def stream_counts(spark: SparkSession, args: Namespace) -> None:
     records.count_changes(changes, store["daily_changes"], Run(args.progress, args.interval)).awaitTermination()
 
 
-@command("folder", "input", "store", "version", "progress", "interval")
+@command("folder", "input", "store", "version", "migrate", "conversions", "strict", "progress", "interval")
 def stream_messages(spark: SparkSession, args: Namespace) -> None:
     """Shred arriving XML change messages into stage rows."""
     queued, store = arriving_table(spark, args.folder, "stage_messages"), KeyedStore(spark, args.store)
     dictionary, run = InputFolder(spark, args.input)["data_dictionary"], Run(args.progress, args.interval)
-    messages.shred_messages(queued, dictionary, args.version, store, run).awaitTermination()
+    live = _live_warehouse(spark, args) if args.migrate else None
+    messages.shred_messages(queued, dictionary, args.version, store, run, warehouse=live).awaitTermination()
 
 
 @command("folder", "store", "progress", "interval")

@@ -12,6 +12,7 @@ from recordferry.sources.keyed import KeyedStore
 from recordferry.sources.messages import parse_messages
 from recordferry.streaming.arrivals import Run
 from recordferry.streaming.records import STAGE, StreamedTables
+from recordferry.streaming.warehouse import LiveWarehouse
 from recordferry.workspace import measuring, save
 
 DEAD_LETTERS = "dead_letters"
@@ -24,10 +25,12 @@ def shred_messages(
     store: KeyedStore,
     run: Run,
     packed_attribute: str | None = None,
+    warehouse: LiveWarehouse | None = None,
 ) -> StreamingQuery:
     """Keep each record's latest message in its stage tables. Messages are read as ``parse_messages`` describes.
 
-    Those that carry no change go to ``dead_letters``, once each, partitioned by their fault.
+    Those that carry no change go to ``dead_letters``, once each, partitioned by their fault. The others also go on
+    to any ``warehouse``. Each layer records its own progress, so a batch that stopped between the two is completed.
     """
     tables, fault = StreamedTables(store, STAGE), F.col("fault")
     columns = tables.declare(stage_tables(dictionary, version))
@@ -39,5 +42,7 @@ def shred_messages(
             store[DEAD_LETTERS].upsert(letters.select(*entity_keys(fault, F.col("message_id")), "*"))
         changes = parsed.where(fault.isNull()).drop("fault", "body")
         tables.apply(changes, lambda newest: stage_rows(newest, columns))
+        if warehouse:
+            warehouse.apply(changes)
 
     return run.start(queue, apply)

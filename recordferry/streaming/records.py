@@ -62,7 +62,12 @@ class StreamedTables:
 
     def declare(self, columns: DataFrame) -> DataFrame:
         """Store the column lists on the first run and return the stored ones, so that all rows follow the same."""
-        return self.columns() if self._columns.exists() else self._columns.replace(columns)
+        if not self._columns.exists():
+            return self._columns.replace(columns)
+        stored = self.columns()
+        if stored.dtypes != columns.dtypes:
+            raise ValueError(f"{self._columns.path} was begun by another kind of job; continue that or use a new store")
+        return stored
 
     def apply(self, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> None:
         """Replace all stored rows of each record that ``changes`` brings further than it was.

@@ -9,17 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from recordferry.functions.conversions import STANDARD_CONVERSIONS, PythonConversion
 from recordferry.plans.records import tables
-from recordferry.plans.records.layouts import layout_columns
+from recordferry.plans.records.layouts import TYPE, destinations, layout_columns, layout_tables
+from recordferry.plans.records.values import UnknownConversionError
 from recordferry.plans.workbooks.sheets import SHEET_NAME
 from recordferry.sources.datasets import Folder
 from recordferry.sources.table_sets import TableSet
 from recordferry.streaming import messages, orders, records, workbooks
 from recordferry.streaming.arrivals import Run, arriving_table
+from recordferry.streaming.warehouse import LiveWarehouse
 from tests.support import assert_rows, change, column, line, message, order, table
 from tests.workbook_files import workbook
 
 DICTIONARY = [column("A", sql_type="int"), column("N", "T_REOCCUR"), column("A", "U", record_type="U")]
+CONVERSIONS = {**STANDARD_CONVERSIONS, "FromHex": PythonConversion(lambda text: str(int(text, 16)))}
 
 
 class Inbox:
@@ -123,6 +127,64 @@ def test_streamed_tables_equal_a_split_of_the_whole_feed(spark, tmp_path, store,
     assert_rows(tables.rejected_records(streamed).select("change_id"), [(14,)])
 
 
+@pytest.fixture
+def layouts_and_rules(spark):
+    dictionary = [
+        column("A", sql_type="int", translation_rule="FromHex"),
+        column("N", "T_REOCCUR", translation_rule="UpperCase", is_base64=1),
+    ]
+    rules = [{"conversion_rule": name, "function_name": name} for name in ("FromHex", "UpperCase")]
+    return layout_columns(table(spark, "data_dictionary", dictionary), 242), table(spark, "conversion_rules", rules)
+
+
+def test_a_live_warehouse_equals_a_migration_of_the_whole_feed(
+    spark, tmp_path, store, run, stop_and_resume, layouts_and_rules
+):
+    inbox, streamed = Inbox(spark, tmp_path, "legacy_records"), records.StreamedTables(store)
+
+    def start():
+        return LiveWarehouse(store, *layouts_and_rules, CONVERSIONS).follow(inbox.stream, run)
+
+    def failures():
+        return tables.failed_values(streamed).select("record_key", "reason", "raw_value")
+
+    # Made-up values, some deliberately neither hexadecimal nor base64.
+    first = [change(1, 1, ("A", "ff"), ("N", "YQ==")), change(2, 2, ("A", "oops")), change(3, 3, ("N", "?"))]
+    second = [change(12, 2, ("A", "10")), change(13, 3, source_deleted=True), change(14, 4, ("A", "f" * 9))]
+    inbox.receive(*first)
+    start().awaitTermination()
+    assert_rows(failures(), [(2, "conversion_error", "oops"), (3, "bad_encoding", "?")])
+    inbox.receive(*second, *first)
+    stop_and_resume(start, "warehouse_rows")
+    assert_rows(failures(), [(4, "invalid_value", "f" * 9)])
+    assert_rows(tables.read_typed_table(streamed, "T").select("record_key", "A"), [(1, 255), (2, 16), (4, None)])
+    whole = TableSet(spark, tmp_path / "whole")
+    tables.migrate_records(table(spark, "legacy_records", first + second), *layouts_and_rules, CONVERSIONS, whole)
+    assert_rows(streamed.rows(), whole.rows())
+
+
+def test_messages_reach_the_live_warehouse_after_a_stop_between_the_layers(
+    spark, tmp_path, store, run, stop_and_resume, layouts_and_rules
+):
+    inbox, dictionary = Inbox(spark, tmp_path, "stage_messages"), table(spark, "data_dictionary", DICTIONARY)
+    live = LiveWarehouse(store, *layouts_and_rules, CONVERSIONS)
+    inbox.receive({"message_id": 1, "body": message('<field name="A">1f</field>')}, {"message_id": 2, "body": ""})
+    stop_and_resume(
+        lambda: messages.shred_messages(inbox.stream, dictionary, 242, store, run, warehouse=live), "stage_progress"
+    )
+    assert_rows(records.StreamedTables(store, records.STAGE).rows("T").select("cells.A"), [("1f",)])
+    assert_rows(tables.read_typed_table(live.tables, "T").select("A"), [(31,)])
+
+
+def test_a_live_warehouse_refuses_unknown_conversions_and_unconverted_tables(store, layouts_and_rules):
+    with pytest.raises(UnknownConversionError, match="FromHex"):
+        LiveWarehouse(store, *layouts_and_rules, STANDARD_CONVERSIONS, strict=True)
+    assert not os.path.exists(store.path)
+    records.StreamedTables(store).declare(destinations(layout_tables(layouts_and_rules[0], *TYPE)))
+    with pytest.raises(ValueError, match="another kind of job"):
+        LiveWarehouse(store, *layouts_and_rules, CONVERSIONS)
+
+
 def test_daily_counts_ignore_redeliveries_and_take_late_days(spark, tmp_path, store, run, stop_and_resume):
     inbox, december = Inbox(spark, tmp_path, "legacy_records"), datetime(2024, 12, 31, 23, 59)
 
