@@ -6,13 +6,19 @@ it and notes *all* the columns that each pair agrees in. No key lies within such
 ruled out without ever being tested (Papenbrock and Naumann, "A Hybrid Approach for Efficient Unique Column
 Combination Discovery", 2017).
 
+Most of the sets that are left share a few selective columns, their *core*. A row that is alone in a core is alone
+in every set that contains it. So the few rows that are not alone are saved once, and such sets are tested on those
+rows only (the stripped partitions of Huhtala et al., "TANE", 1999).
+
 Rows are grouped by a fingerprint, yet the result is exact: a set is accepted only if no two fingerprints agree,
 and ruled out only by real values. The driver holds column sets, never rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,12 +26,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from recordferry.functions.columns import comparable_columns
+from recordferry.operators.frames import union_all
+from recordferry.operators.skew import salted_join
 from recordferry.workspace import measuring, save, temporary_steps
 
 # A pass shuffles at most one short record per row and tested set, and fetches so many pairs for each set.
 SETS_PER_PASS, PAIRS_PER_SET = 32, 512
+# The sets of a pass that use a column are the bits of one positive long.
+MOST_SETS = 63
+# A core pays off once so many sets share it, and if it leaves at most this share of the rows.
+SETS_PER_CORE, CORE_SHARE = 3, 0.25
+# Cores are proposed from a sample of about this size; smaller tables need none. This never changes a result.
+PLANNING_ROWS = 2**16
 
 Columns = frozenset[int]
+WHOLE_TABLE: Columns = frozenset()
 
 
 def beyond(candidates: set[Columns], agreement: Columns, usable: Collection[int]) -> set[Columns]:
@@ -41,15 +56,107 @@ def _hashable(table: DataFrame, name: str) -> Column:
     return F.struct(name, F.to_json(name)) if is_nested else F.col(name)
 
 
-def _test(
-    table: DataFrame, usable: Sequence[int], trials: Sequence[Columns], seed: int
-) -> tuple[set[Columns], set[Columns]]:
+def _lists(lists: Iterable[Iterable[int]]) -> Column:
+    spelled = [f"array({', '.join(map(str, values))})" for values in lists]
+    return F.expr(f"array({', '.join(spelled)})")
+
+
+def _fingerprints(rows: DataFrame, sets: Sequence[Columns], numbers: Column, seeds: Mapping[str, int]) -> DataFrame:
+    """Each row's ``serial`` once per ``number`` of a set, with one named hash of its values in that set per seed.
+
+    A value is hashed once, however many sets hold it. A set's hash is the exclusive or of its columns' hashes.
+    """
+    columns = sorted(frozenset().union(*sets))
+    hashes = [
+        F.xxhash64(F.lit(seed), F.lit(column), _hashable(rows, f"c{column}")).alias(f"{name}_{column}")
+        for name, seed in seeds.items()
+        for column in columns
+    ]
+
+    def mask(column: int) -> str:
+        uses = sum(1 << (MOST_SETS - 1 - number) for number, members in enumerate(sets) if column in members)
+        return f"shiftright(shiftleft(shiftleft({uses}L, 1), number), {MOST_SETS})"
+
+    def combined(name: str) -> str:
+        return " ^ ".join(f"({name}_{column} & {mask(column)})" for column in columns) + f" AS {name}"
+
+    hashed = rows.select("serial", numbers.alias("numbers"), *hashes)
+    return hashed.withColumn("number", F.explode("numbers")).selectExpr("serial", "number", *map(combined, seeds))
+
+
+def _repeated(rows: DataFrame, sets: Sequence[Columns]) -> DataFrame:
+    """For each set's ``number``, the fingerprints that several rows share, and how many ``members`` they have."""
+    hashed = _fingerprints(rows, sets, _lists([range(len(sets))])[0], {"fingerprint": 0})
+    return hashed.groupBy("number", "fingerprint").agg(F.count("*").alias("members")).where("members > 1")
+
+
+class Suspects:
+    """For some cores, the rows that agree in it with another row. Together they never outnumber the table's rows."""
+
+    def __init__(self, table: DataFrame, size: int, usable: Sequence[int]):
+        self.table, self.size, self.usable = table, size, usable
+        self.counts = {WHOLE_TABLE: size}
+        self._saved = [({WHOLE_TABLE}, table.withColumn("core", F.lit(0)))]
+        self._considered = {WHOLE_TABLE}
+
+    @cached_property
+    def _chances(self) -> dict[int, float]:
+        """For each column, the estimated chance that two rows agree in it."""
+        sample = self.table.sample(PLANNING_ROWS / self.size, seed=0)
+        values = sample.select(F.posexplode(F.array(*[F.xxhash64(f"c{column}") for column in self.usable])))
+        counts = values.groupBy("pos", "col").count()
+        pairs = dict(counts.groupBy("pos").agg(F.expr("1 + sum(count * (count - 1))")).collect())
+        return {column: pairs[place] / PLANNING_ROWS**2 for place, column in enumerate(self.usable)}
+
+    def _proposal(self, candidate: Columns) -> Columns:
+        """A candidate's most selective columns: as many as should leave few rows, were they independent."""
+        columns, partners = sorted(sorted(candidate), key=self._chances.get), self.size
+        for taken, column in enumerate(columns, 1):
+            partners *= self._chances[column]
+            if partners <= CORE_SHARE:
+                return frozenset(columns[:taken])
+        return WHOLE_TABLE
+
+    def core_of(self, candidate: Columns) -> Columns:
+        """Of the saved cores within a candidate, that with the fewest rows."""
+        return min((core for core in self.counts if core <= candidate), key=self.counts.get)
+
+    def prepare(self, candidates: Iterable[Columns], limit: int) -> None:
+        """Count the rows of up to ``limit`` new cores that the candidates share, and save those that prove few."""
+        unserved = [columns for columns in candidates if len(columns) > 1 and not self.core_of(columns)]
+        if len(unserved) < SETS_PER_CORE or self.size <= PLANNING_ROWS:
+            return
+        proposals = Counter(core for core in map(self._proposal, unserved) if core not in self._considered)
+        if not (cores := [core for core, sets in proposals.most_common(limit) if sets >= SETS_PER_CORE]):
+            return
+        self._considered.update(cores)
+        repeated = save(_repeated(self.table, cores))
+        counts = Counter(dict(repeated.groupBy("number").sum("members").collect()))
+        places = {}
+        for number in sorted(range(len(cores)), key=counts.__getitem__):
+            if counts[number] <= min(CORE_SHARE * self.size, 2 * self.size - sum(self.counts.values())):
+                places[number], self.counts[cores[number]] = len(self.counts), counts[number]
+        if places:
+            hashed = _fingerprints(self.table, cores, _lists([places])[0], {"fingerprint": 0})
+            found = salted_join(hashed, repeated, ["number", "fingerprint"], "inner", ["serial"])
+            place = _lists([[places.get(number, 0) for number in range(len(cores))]])[0][F.col("number")]
+            members = save(found.select("serial", place.alias("core")))
+            self._saved.append(({cores[number] for number in places}, save(self.table.join(members, "serial"))))
+
+    def rows_for(self, trials: Sequence[Columns]) -> DataFrame:
+        """All rows that could refute any of these sets, each with the numbers of those ``trials``."""
+        cores = [self.core_of(trial) for trial in trials]
+        served = _lists([number for number, used in enumerate(cores) if used == core] for core in self.counts)
+        needed = [rows for held, rows in self._saved if not held.isdisjoint(cores)]
+        return union_all([rows.select(*self.table.columns, served[F.col("core")].alias("trials")) for rows in needed])
+
+
+def _test(suspects: Suspects, trials: Sequence[Columns], seed: int) -> tuple[set[Columns], set[Columns]]:
     """Those of the ``trials`` that are keys, and the agreements of some row pairs that refute the others."""
-    memberships = ", ".join(f"array({', '.join(str(column in trial) for column in usable)})" for trial in trials)
-    tried = table.select("*", F.posexplode(F.expr(f"array({memberships})")).alias("trial", "uses"))
-    values = [F.when(F.col("uses")[place], _hashable(table, f"c{column}")) for place, column in enumerate(usable)]
-    fingerprint = [F.xxhash64(F.lit(2 * seed + half), *values).alias(f"half_{half}") for half in (0, 1)]
-    groups = tried.groupBy("trial", *fingerprint).agg(F.min("serial").alias("one"), F.max("serial").alias("other"))
+    table, usable = suspects.rows_for(trials), suspects.usable
+    halves = {f"half_{half}": 2 * seed + half for half in (0, 1)}
+    tried = _fingerprints(table, trials, F.col("trials"), halves).withColumnRenamed("number", "trial")
+    groups = tried.groupBy("trial", *halves).agg(F.min("serial").alias("one"), F.max("serial").alias("other"))
     pick = F.row_number().over(Window.partitionBy("trial").orderBy("half_0"))
     picked = groups.where("one != other").withColumn("pick", pick).where(F.col("pick") <= PAIRS_PER_SET)
     wanted = picked.select("trial", "pick", F.explode(F.array("one", "other")).alias("serial"))
@@ -67,6 +174,8 @@ def minimal_keys(rows: DataFrame, sets_per_pass: int = SETS_PER_PASS) -> list[tu
     Rows that are equal in every column count once. Values compare exactly, except that NaN equals NaN and
     -0.0 equals 0.0. A table without rows has no key.
     """
+    if not 1 <= sets_per_pass <= MOST_SETS:
+        raise ValueError(f"A pass tests between 1 and {MOST_SETS} sets")
     values = [value.alias(f"c{number}") for number, value in enumerate(comparable_columns(rows, rows.columns))]
     distinct = rows.select(values).distinct()
     counts = F.array(F.count("*"), *map(F.count, distinct.columns))
@@ -74,10 +183,12 @@ def minimal_keys(rows: DataFrame, sets_per_pass: int = SETS_PER_PASS) -> list[tu
         table, (size, *filled) = measuring(save, distinct.withColumn("serial", F.monotonically_increasing_id()), counts)
         usable = [column for column, present in enumerate(filled) if present == size > 0]
         candidates, keys = {frozenset([column]) for column in usable}, set()
+        suspects = Suspects(table, size, usable)
         for seed in count():
-            if not (trials := sorted(candidates - keys, key=_precedence)[:sets_per_pass]):
+            if not (untested := sorted(candidates - keys, key=_precedence)):
                 break
-            accepted, agreements = _test(table, usable, trials, seed)
+            suspects.prepare(untested, sets_per_pass)
+            accepted, agreements = _test(suspects, untested[:sets_per_pass], seed)
             keys |= accepted
             for agreement in sorted(agreements, key=len, reverse=True):
                 candidates = beyond(candidates, agreement, usable)

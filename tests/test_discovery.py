@@ -8,17 +8,23 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from recordferry.operators import unique_keys
 from recordferry.operators.contract_loads import load_under_contract
 from recordferry.operators.contracts import CONTRACT_SCHEMA, Attribute
 from recordferry.operators.frames import literal_table
 from recordferry.operators.inclusions import inclusions
 from recordferry.operators.proposals import propose_keys, propose_parents
-from recordferry.operators.unique_keys import minimal_keys
+from recordferry.operators.unique_keys import WHOLE_TABLE, Suspects, minimal_keys
 from recordferry.plans.contracts.queries import TRADE_TABLES, discover_table_keys
 from recordferry.sources.datasets import Dataset
 from tests.support import assert_rows
 
 
+@pytest.fixture
+def with_cores(monkeypatch):
+    monkeypatch.setattr(unique_keys, "PLANNING_ROWS", 500)
+
+
 def keys_by_brute_force(rows, names):
     rows, keys = set(rows), []
     usable = [column for column in range(len(names)) if rows and all(row[column] is not None for row in rows)]
@@ -40,12 +46,37 @@ def test_keys_match_brute_force(spark, seed, sets_per_pass):
     assert minimal_keys(table, sets_per_pass) == expected
 
 
-def test_a_key_of_many_columns_in_a_wide_table(spark, large_inputs):
+def test_a_key_of_many_columns_in_a_wide_table(spark, large_inputs, with_cores):
     bits = [f"shiftright(id, {n}) & 1 AS bit{n}" for n in range(9)]
     table = spark.range(512).selectExpr(*[f"0 AS constant{n}" for n in range(62)], *bits)
     assert minimal_keys(table) == [tuple(f"bit{n}" for n in range(9))]
 
 
+def test_keys_around_a_selective_column_match_brute_force(spark, with_cores):
+    chance, names = random.Random(4), "abcdefg"
+    rows = [tuple(chance.randrange(values) for values in (4, 5, 6, 7, 8, 300, 9000)) for _ in range(900)]
+    table = literal_table(spark, rows, ", ".join(f"{name} int" for name in names)).repartition(3)
+    assert minimal_keys(table) == keys_by_brute_force(rows, names)
+
+
+def test_sets_that_share_a_core_are_tested_only_on_the_rows_that_repeat_it(spark, any_size, with_cores):
+    coarse = [f"id % {n + 1} AS c{n}" for n in (1, 2, 3)]
+    table = spark.range(1000).selectExpr("id % 990 AS c0", *coarse, "id AS serial")
+    suspects, trials = Suspects(table, 1000, range(4)), [frozenset([0, column]) for column in (1, 2, 3)]
+    suspects.prepare(trials, limit=8)
+    repeating = [(serial, [0, 1, 2]) for serial in (*range(10), *range(990, 1000))]
+    assert sorted(map(tuple, suspects.rows_for(trials).select("serial", "trials").collect())) == repeating
+    assert suspects.rows_for([frozenset([1, 2])]).count() == 1000
+
+
+def test_a_core_of_dependent_columns_is_not_saved(spark, with_cores):
+    twins = ["id % 100 AS c0", "id % 100 AS c1"]
+    table = spark.range(1000).selectExpr(*twins, *[f"id % {n} AS c{n}" for n in (2, 3, 4)], "id AS serial")
+    suspects = Suspects(table, 1000, range(5))
+    suspects.prepare([frozenset([0, 1, column]) for column in (2, 3, 4)], limit=8)
+    assert suspects.counts == {WHOLE_TABLE: 1000}
+
+
 def test_how_values_compare(spark):
     pairs = {
         "`upper.case`": ("'a'", "'A'"),
