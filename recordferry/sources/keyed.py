@@ -23,7 +23,7 @@ from recordferry.functions.columns import named
 from recordferry.functions.keys import KEYS, PARTITION_KEY, ROW_KEY, in_prefix_range
 from recordferry.operators.bloom import might_be_among
 from recordferry.operators.dedupe import greatest_per_key
-from recordferry.operators.frames import is_small
+from recordferry.operators.frames import are_few, is_small
 from recordferry.operators.skew import join_lookup, salted_join
 from recordferry.sources.datasets import BUCKET, WRITE, Dataset, Folder, bucket_of, buckets_for
 from recordferry.workspace import checkpoint, measuring, save, scratch_path, side_by_side
@@ -35,6 +35,8 @@ IS_NEW = "_new"
 MAX_CHANGE_SETS = 32
 # About this many wanted values are named in a scan's filter. More are only bounded there, and all are joined.
 LISTED_VALUES = 256
+# A deletion of many keys that are at least this share of a table writes the remaining entities instead.
+REWRITE_SHARE = 1 / 8
 # Parquet sizes each Bloom filter to its row group, choosing among this many sizes.
 SIZED_BLOOM_FILTERS = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.bloom.filter.candidates.number": 8}
 
@@ -92,12 +94,17 @@ def _scan_filter(wanted: DataFrame, current: dict) -> Column:
     )
 
 
+def _without(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """The rows that have none of these at most ``count`` keys, which are broadcast only if they are few."""
+    return rows.join(keys if are_few(rows.sparkSession, count) else keys.hint("merge"), KEYS, "left_anti")
+
+
 def _unchanged(snapshot: DataFrame, changed: DataFrame, count: int) -> DataFrame:
     """The rows whose key is not among the ``changed``. Those that certainly are not pass without a shuffle."""
-    if is_small(changed):
-        return snapshot.join(changed, KEYS, "left_anti")
+    if are_few(snapshot.sparkSession, count) and is_small(changed):
+        return _without(snapshot, changed, count)
     is_suspect = might_be_among(changed, count)
-    return snapshot.where(~is_suspect).unionByName(snapshot.where(is_suspect).join(changed, KEYS, "left_anti"))
+    return snapshot.where(~is_suspect).unionByName(_without(snapshot.where(is_suspect), changed, count))
 
 
 class KeyedTable:
@@ -127,7 +134,7 @@ class KeyedTable:
             changes = self._scan(change_folders, schema).where(wanted_keys)
             latest = changes if len(change_folders) == 1 else greatest_per_key(changes, KEYS, [WRITE])
             changed, count = changes.select(KEYS), sum(current["sizes"][1:])
-            kept = _unchanged(entities, changed, count) if is_scan else entities.join(changed, KEYS, "left_anti")
+            kept = _unchanged(entities, changed, count) if is_scan else _without(entities, changed, count)
             entities = kept.unionByName(latest.where(~F.col(DELETED)))
         return entities.select(*map(named, schema.names))
 
@@ -194,12 +201,13 @@ class KeyedTable:
         """Fold all changes into the snapshot now, after which a read is a plain scan."""
         current = self.folder.current()
         if len(current["folders"]) > 1:
-            entities, folder = self._entities(current, F.lit(True), is_scan=True), self.folder.new_subfolder()
-            buckets = self._new_buckets or buckets_for(entities)
-            stored, _ = self._write(_as_changes(entities, None), folder, buckets, keep_deletions=False)
-            self.folder.make_current(
-                [folder], current["number"], sizes=[stored], buckets=buckets, schema=current["schema"]
-            )
+            self._rewrite(current, self._entities(current, F.lit(True), is_scan=True))
+
+    def _rewrite(self, current: dict, entities: DataFrame) -> None:
+        """Make ``entities`` the new snapshot, without any changes after it."""
+        folder, buckets = self.folder.new_subfolder(), self._new_buckets or buckets_for(entities)
+        stored, _ = self._write(_as_changes(entities, None), folder, buckets, keep_deletions=False)
+        self.folder.make_current([folder], current["number"], sizes=[stored], buckets=buckets, schema=current["schema"])
 
     def _write(self, rows: DataFrame, folder: str, buckets: int, keep_deletions: bool) -> tuple[int, int]:
         """Write sorted key ranges; return the number of rows stored and the number of new changes."""
@@ -270,7 +278,15 @@ class KeyedTable:
 
     def delete(self, partition: str, condition: Column) -> int:
         """Remove the entities of a partition that meet ``condition``, and return their number."""
-        return self.apply(deleted=self.read(partition).where(condition)) if self.exists() else 0
+        if not self.exists():
+            return 0
+        current, doomed = self.folder.current(), self.read(partition).where(condition)
+        size, spark = sum(current["sizes"]), self.folder.spark
+        if are_few(spark, size) or are_few(spark, count := doomed.count()) or count < REWRITE_SHARE * size:
+            return self.apply(deleted=doomed)
+        is_doomed = ((F.col(PARTITION_KEY) == partition) & condition).eqNullSafe(True)
+        self._rewrite(current, self._entities(current, F.lit(True), is_scan=True).where(~is_doomed))
+        return count
 
     def replace_partition(self, partition: str, entities: DataFrame) -> None:
         """Make ``entities``, which need no partition key of their own, the whole content of a partition."""
