@@ -10,6 +10,10 @@ Most of the sets that are left share a few selective columns, their *core*. A ro
 in every set that contains it. So the few rows that are not alone are saved once, and such sets are tested on those
 rows only (the stripped partitions of Huhtala et al., "TANE", 1999).
 
+A large table is first dealt into buckets by a *pivot*, a column without frequent values. Rows that agree in it
+share a bucket, so one shuffle decides all sets that contain the pivot, however many they are. Only the sets that
+are left go through the passes above.
+
 Rows are grouped by a fingerprint, yet the result is exact: a set is accepted only if no two fingerprints agree,
 and ruled out only by real values. The driver holds column sets, never rows.
 """
@@ -17,45 +21,44 @@ and ruled out only by real values. The driver holds column sets, never rows.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
-from itertools import count
+from itertools import compress, count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from recordferry.functions.columns import comparable_columns
-from recordferry.operators.frames import union_all
+from recordferry.operators.agreements import PAIRS_PER_SET, WITNESSES, BucketSearch, Columns, beyond
+from recordferry.operators.frames import literal_table, union_all
 from recordferry.operators.skew import salted_join
 from recordferry.workspace import measuring, save, temporary_steps
 
-# A pass shuffles at most one short record per row and tested set, and fetches so many pairs for each set.
-SETS_PER_PASS, PAIRS_PER_SET = 32, 512
+# A pass shuffles at most one short record per row and tested set.
+SETS_PER_PASS = 32
 # The sets of a pass that use a column are the bits of one positive long.
 MOST_SETS = 63
 # A core pays off once so many sets share it, and if it leaves at most this share of the rows.
 SETS_PER_CORE, CORE_SHARE = 3, 0.25
 # Cores are proposed from a sample of about this size; smaller tables need none. This never changes a result.
 PLANNING_ROWS = 2**16
+# A task holds the hashes of about so many values of a pivot's bucket.
+BUCKET_VALUES = 2**22
 
-Columns = frozenset[int]
 WHOLE_TABLE: Columns = frozenset()
 
 
-def beyond(candidates: set[Columns], agreement: Columns, usable: Collection[int]) -> set[Columns]:
-    """The minimal column sets that contain one of the ``candidates`` and do not lie within the ``agreement``."""
-    kept = {candidate for candidate in candidates if not candidate <= agreement}
-    grown = {candidate | {column} for candidate in candidates - kept for column in usable if column not in agreement}
-    return kept | {candidate for candidate in grown if not any(smaller <= candidate for smaller in kept)}
-
-
 def _hashable(table: DataFrame, name: str) -> Column:
     """Spark's hash skips the nulls and the boundaries inside a nested value, but not those in its JSON text."""
     is_nested = isinstance(table.schema[name].dataType, ArrayType | StructType)
     return F.struct(name, F.to_json(name)) if is_nested else F.col(name)
 
 
+def _hash(rows: DataFrame, column: int, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.lit(column), _hashable(rows, f"c{column}"))
+
+
 def _lists(lists: Iterable[Iterable[int]]) -> Column:
     spelled = [f"array({', '.join(map(str, values))})" for values in lists]
     return F.expr(f"array({', '.join(spelled)})")
@@ -67,11 +70,7 @@ def _fingerprints(rows: DataFrame, sets: Sequence[Columns], numbers: Column, see
     A value is hashed once, however many sets hold it. A set's hash is the exclusive or of its columns' hashes.
     """
     columns = sorted(frozenset().union(*sets))
-    hashes = [
-        F.xxhash64(F.lit(seed), F.lit(column), _hashable(rows, f"c{column}")).alias(f"{name}_{column}")
-        for name, seed in seeds.items()
-        for column in columns
-    ]
+    hashes = [_hash(rows, column, seed).alias(f"{name}_{column}") for name, seed in seeds.items() for column in columns]
 
     def mask(column: int) -> str:
         uses = sum(1 << (MOST_SETS - 1 - number) for number, members in enumerate(sets) if column in members)
@@ -100,19 +99,36 @@ class Suspects:
         self._considered = {WHOLE_TABLE}
 
     @cached_property
-    def _chances(self) -> dict[int, float]:
-        """For each column, the estimated chance that two rows agree in it."""
+    def _sampled(self) -> dict[int, Row]:
+        """For each column, the ``pairs`` of a sample's rows that agree in it, and the ``most`` rows with one value."""
         sample = self.table.sample(PLANNING_ROWS / self.size, seed=0)
         values = sample.select(F.posexplode(F.array(*[F.xxhash64(f"c{column}") for column in self.usable])))
         counts = values.groupBy("pos", "col").count()
-        pairs = dict(counts.groupBy("pos").agg(F.expr("1 + sum(count * (count - 1))")).collect())
-        return {column: pairs[place] / PLANNING_ROWS**2 for place, column in enumerate(self.usable)}
+        found = counts.groupBy("pos").agg(F.expr("sum(count * (count - 1)) AS pairs"), F.max("count").alias("most"))
+        return {self.usable[row.pos]: row for row in found.collect()}
+
+    @cached_property
+    def chances(self) -> dict[int, float]:
+        """For each column, the estimated chance that two rows agree in it."""
+        return {column: (1 + self._sampled[column].pairs) / PLANNING_ROWS**2 for column in self.usable}
+
+    @cached_property
+    def buckets(self) -> int:
+        """Into how many buckets a pivot deals the table."""
+        cores = self.table.sparkSession.sparkContext.defaultParallelism
+        return max(self.size * len(self.usable) // BUCKET_VALUES + 1, cores)
+
+    @cached_property
+    def pivots(self) -> Columns:
+        """The columns none of whose values would overfill a bucket."""
+        most = 1 + PLANNING_ROWS / self.buckets
+        return frozenset(column for column, sampled in self._sampled.items() if sampled.most <= most)
 
     def _proposal(self, candidate: Columns) -> Columns:
         """A candidate's most selective columns: as many as should leave few rows, were they independent."""
-        columns, partners = sorted(sorted(candidate), key=self._chances.get), self.size
+        columns, partners = sorted(sorted(candidate), key=self.chances.get), self.size
         for taken, column in enumerate(columns, 1):
-            partners *= self._chances[column]
+            partners *= self.chances[column]
             if partners <= CORE_SHARE:
                 return frozenset(columns[:taken])
         return WHOLE_TABLE
@@ -151,6 +167,74 @@ class Suspects:
         return union_all([rows.select(*self.table.columns, served[F.col("core")].alias("trials")) for rows in needed])
 
 
+def _agreements(table: DataFrame, wanted: DataFrame, usable: Sequence[int]) -> list[tuple[int, Columns]]:
+    """For the two rows whose ``serial`` is wanted for a ``trial`` and ``pick``: the trial and their real agreement."""
+    pairs = table.join(F.broadcast(wanted), "serial").groupBy("trial", "pick")
+    compared = pairs.agg(F.array(*[F.min(f"c{column}") == F.max(f"c{column}") for column in usable]).alias("agrees"))
+    return [(trial, frozenset(compress(usable, agrees))) for trial, _, agrees in compared.collect()]
+
+
+def _beyond_all(candidates: set[Columns], agreements: Iterable[Columns], usable: Sequence[int]) -> set[Columns]:
+    for agreement in sorted(set(agreements), key=len, reverse=True):
+        candidates = beyond(candidates, agreement, usable)
+    return candidates
+
+
+def _verified(suspects: Suspects, witnesses: DataFrame) -> dict[Columns, Columns]:
+    """For each agreement that hashes claim, the real one of a pair of rows for which they claim it."""
+    claims = witnesses.groupBy("agreement").agg(F.min(F.array("one", "other")).alias("pair")).collect()
+    if not claims:
+        return {}
+    serials = [(number, 0, serial) for number, claim in enumerate(claims) for serial in claim.pair]
+    wanted = literal_table(witnesses.sparkSession, serials, "trial int, pick int, serial bigint")
+    found = _agreements(suspects.table, wanted, suspects.usable)
+    return {frozenset(claims[number].agreement): agreement for number, agreement in found}
+
+
+def _in_slices(suspects: Suspects, candidates: set[Columns]) -> DataFrame:
+    """Witnesses from a few values of each pivot, and from a few rows of any values. They only rule sets out."""
+    table, slices = suspects.table, suspects.size // PLANNING_ROWS + 1
+    search = BucketSearch(sorted(suspects.usable, key=suspects.chances.get), candidates)
+    names = ["serial", *[f"c{pivot}" for pivot in suspects.pivots]]
+    chosen = F.array(*[F.when(F.xxhash64(name) % slices == 0, number) for number, name in enumerate(names)])
+    hashes = {f"h{column}": _hash(table, column, 0) for column in search.columns}
+    sliced = table.withColumn("slice", F.explode(chosen)).where("slice IS NOT NULL").withColumns(hashes)
+    groups = sliced.select("slice", "serial", *hashes).groupBy("slice")
+    return groups.applyInArrow(lambda rows: search.in_table(rows.drop_columns("slice")), WITNESSES)
+
+
+def _in_buckets(table: DataFrame, search: BucketSearch, buckets: int, seed: int) -> DataFrame:
+    """Witnesses from all rows, dealt by the search's first column. Values of unbounded size travel as hashes."""
+    names = {column: f"c{column}" for column in search.columns}
+    unbounded = {
+        name: _hash(table, column, seed)
+        for column, name in names.items()
+        if isinstance(table.schema[name].dataType, StringType | BinaryType | ArrayType | StructType)
+    }
+    dealt = table.withColumns(unbounded).repartition(buckets, names[search.columns[0]])
+    hashes = [_hash(dealt, column, seed).alias(name) for column, name in names.items()]
+    return dealt.select("serial", *hashes).mapInArrow(lambda batches: search.in_batches(batches), WITNESSES)
+
+
+def _settle_pivots(suspects: Suspects, candidates: set[Columns], settled: Columns) -> tuple[set[Columns], Columns]:
+    """The candidates that are left, and the ``settled`` pivots: any candidate that has one of these is a key."""
+    table, usable, pivots, buckets = suspects.table, suspects.usable, suspects.pivots, suspects.buckets
+    columns = sorted(usable, key=suspects.chances.get)
+    for seed in count(1):
+        undecided = [candidate for candidate in candidates if not candidate & settled]
+        uses = Counter(pivot for candidate in undecided for pivot in candidate & pivots)
+        if not (useful := [column for column in columns if uses[column] >= SETS_PER_CORE]):
+            return candidates, settled
+        # Sets that have no other pivot weigh most, since their pivot will be needed anyway.
+        pivot = max(useful, key=lambda one: sum(len(held & pivots) ** -4 for held in undecided if one in held))
+        others = [column for column in columns if column != pivot and column not in settled]
+        search = BucketSearch([pivot, *others], beyond(set(undecided), frozenset(others), [pivot]))
+        found = _verified(suspects, _in_buckets(table, search, buckets, seed))
+        candidates = _beyond_all(candidates, found.values(), usable)
+        if all(claimed <= real for claimed, real in found.items()):
+            settled |= {pivot}
+
+
 def _test(suspects: Suspects, trials: Sequence[Columns], seed: int) -> tuple[set[Columns], set[Columns]]:
     """Those of the ``trials`` that are keys, and the agreements of some row pairs that refute the others."""
     table, usable = suspects.rows_for(trials), suspects.usable
@@ -160,12 +244,8 @@ def _test(suspects: Suspects, trials: Sequence[Columns], seed: int) -> tuple[set
     pick = F.row_number().over(Window.partitionBy("trial").orderBy("half_0"))
     picked = groups.where("one != other").withColumn("pick", pick).where(F.col("pick") <= PAIRS_PER_SET)
     wanted = picked.select("trial", "pick", F.explode(F.array("one", "other")).alias("serial"))
-
-    pairs = table.join(F.broadcast(wanted), "serial").groupBy("trial", "pick")
-    compared = pairs.agg(F.array(*[F.min(f"c{column}") == F.max(f"c{column}") for column in usable]).alias("agrees"))
-    found = compared.select("trial", "agrees").collect()
-    agreements = {frozenset(column for column, agrees in zip(usable, pair.agrees) if agrees) for pair in found}
-    return set(trials) - {trials[pair.trial] for pair in found}, agreements
+    found = _agreements(table, wanted, usable)
+    return set(trials) - {trials[trial] for trial, _ in found}, {agreement for _, agreement in found}
 
 
 def minimal_keys(rows: DataFrame, sets_per_pass: int = SETS_PER_PASS) -> list[tuple[str, ...]]:
@@ -183,15 +263,19 @@ def minimal_keys(rows: DataFrame, sets_per_pass: int = SETS_PER_PASS) -> list[tu
         table, (size, *filled) = measuring(save, distinct.withColumn("serial", F.monotonically_increasing_id()), counts)
         usable = [column for column, present in enumerate(filled) if present == size > 0]
         candidates, keys = {frozenset([column]) for column in usable}, set()
-        suspects = Suspects(table, size, usable)
+        suspects, settled = Suspects(table, size, usable), frozenset()
+        if is_large := bool(usable) and size > PLANNING_ROWS:
+            candidates = _beyond_all(candidates, _verified(suspects, _in_slices(suspects, candidates)).values(), usable)
         for seed in count():
+            if is_large:
+                candidates, settled = _settle_pivots(suspects, candidates, settled)
+            keys |= {candidate for candidate in candidates if candidate & settled}
             if not (untested := sorted(candidates - keys, key=_precedence)):
                 break
             suspects.prepare(untested, sets_per_pass)
             accepted, agreements = _test(suspects, untested[:sets_per_pass], seed)
             keys |= accepted
-            for agreement in sorted(agreements, key=len, reverse=True):
-                candidates = beyond(candidates, agreement, usable)
+            candidates = _beyond_all(candidates, agreements, usable)
     return [tuple(rows.columns[column] for column in sorted(key)) for key in sorted(keys, key=_precedence)]
 
 
