@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from recordferry.operators import skew
-from recordferry.plans.records import assembly
+from recordferry.plans.records import assembly, tables
 from recordferry.plans.records.layouts import layout_columns
 from recordferry.sources.table_sets import TableSet
 from tests.support import assert_rows, change, column, plan_of, table
@@ -79,3 +79,11 @@ def test_storing_and_rebuilding(feed, layouts, stored, written):
     rebuilt = assembly.rebuild_records(stored)
     assert value_shuffles(*written, rebuilt) == 2
     assert_rows(rebuilt.selectExpr("record_key", "inline(fields)"), [(1, "N", ["x"]), (1, "P", ["1.5"])])
+
+
+def test_stored_values_are_spelled_without_shuffling_typed_cells(feed, layouts, stored, monkeypatch):
+    tables.split_records(feed, layouts, stored)
+    joined, join = [], tables.join_lookup
+    monkeypatch.setattr(tables, "join_lookup", lambda *args, **more: joined.append(args[0]) or join(*args, **more))
+    assert_rows(tables.value_outcomes(stored).select("column_name", "stored_value"), [("P", "1.50"), ("N", None)])
+    assert [dict(rows.dtypes)["cells"] for rows in joined] == ["map<string,string>"]
