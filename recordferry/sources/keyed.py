@@ -24,7 +24,7 @@ from recordferry.functions.keys import KEYS, PARTITION_KEY, ROW_KEY, in_prefix_r
 from recordferry.operators.bloom import might_be_among
 from recordferry.operators.dedupe import greatest_per_key
 from recordferry.operators.frames import are_few, is_small
-from recordferry.operators.skew import join_lookup, salted_join
+from recordferry.operators.skew import PIECE, join_lookup, piece_of, salted_join
 from recordferry.sources.datasets import BUCKET, WRITE, Dataset, Folder, bucket_of, buckets_for
 from recordferry.workspace import checkpoint, measuring, save, scratch_path, side_by_side
 
@@ -172,16 +172,20 @@ class KeyedTable:
         largest = self.read().groupBy(PARTITION_KEY).count().orderBy(F.desc("count"), PARTITION_KEY).first()
         return largest and largest[PARTITION_KEY]
 
+    def _state_for(self, changes: DataFrame) -> tuple[dict, StructType]:
+        """The last write, or a blank one before the first, and the schema that the table has after ``changes``."""
+        schema = changes.drop(DELETED, IS_NEW).schema
+        blank = {"number": 0, "folders": [], "sizes": [], "schema": schema.jsonValue()}
+        current = self.folder.current() if self.exists() else blank
+        return current, _merged_schema(StructType.fromJson(current["schema"]), schema)
+
     def apply(self, entities: DataFrame | None = None, deleted: DataFrame | None = None) -> int:
         """Store whole ``entities`` and remove the ``deleted`` keys, and return how many changes that were.
 
         No key may occur twice in the two together; ``upsert`` is for rows that may repeat one.
         """
         changes = _as_changes(entities, deleted)
-        schema = changes.drop(DELETED, IS_NEW).schema
-        blank = {"number": 0, "folders": [], "sizes": [], "schema": schema.jsonValue()}
-        current = self.folder.current() if self.exists() else blank
-        schema = _merged_schema(StructType.fromJson(current["schema"]), schema)
+        current, schema = self._state_for(changes)
 
         kept = _folders_to_keep(current["sizes"])
         folders, sizes = current["folders"][:kept], current["sizes"][:kept]
@@ -197,6 +201,33 @@ class KeyedTable:
         self.folder.make_current(folders, current["number"], sizes=sizes, buckets=buckets, schema=schema.jsonValue())
         return changed
 
+    def supersede(self, entities: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
+        """Store ``entities`` and remove those of the ``replaced`` keys that they lack; return them as computed.
+
+        Entities from ``gather`` are sorted and written by the tasks that hold them, unless folders are due to be
+        folded. The key ranges of their files may then overlap, which suits tables that are read by partition.
+        """
+        rows = entities.drop(PIECE)
+        changes = _as_changes(rows, None)
+        current, schema = self._state_for(changes)
+        folders, sizes = current["folders"], current["sizes"]
+        if not piece_of(entities) or _folders_to_keep(sizes) < len(sizes):
+            rows, count = measuring(save, rows, F.count("*"))
+            self.apply(rows, None if replaced is None else _without(replaced, rows.select(KEYS), count))
+            return rows
+
+        buckets = current["buckets"] if folders else self._new_buckets or buckets_for(changes)
+        folder = self.folder.new_subfolder()
+        count, _ = self._write(changes, folder, buckets, keep_deletions=False, in_place=True)
+        written = self._scan([folder], schema).select(*map(named, rows.columns))
+        if folders and replaced is not None:
+            obsolete = _as_changes(None, _without(replaced, written.select(KEYS), count))
+            count += self._write(obsolete, folder, buckets, keep_deletions=True)[0]
+        if count or not folders:
+            folders, sizes = [*folders, folder], [*sizes, count]
+        self.folder.make_current(folders, current["number"], sizes=sizes, buckets=buckets, schema=schema.jsonValue())
+        return self._scan([folder], schema).where(~F.col(DELETED)).select(*map(named, rows.columns))
+
     def compact(self) -> None:
         """Fold all changes into the snapshot now, after which a read is a plain scan."""
         current = self.folder.current()
@@ -209,21 +240,23 @@ class KeyedTable:
         stored, _ = self._write(_as_changes(entities, None), folder, buckets, keep_deletions=False)
         self.folder.make_current([folder], current["number"], sizes=[stored], buckets=buckets, schema=current["schema"])
 
-    def _write(self, rows: DataFrame, folder: str, buckets: int, keep_deletions: bool) -> tuple[int, int]:
+    def _write(
+        self, rows: DataFrame, folder: str, buckets: int, keep_deletions: bool, in_place: bool = False
+    ) -> tuple[int, int]:
         """Write sorted key ranges; return the number of rows stored and the number of new changes."""
         order = [BUCKET, *KEYS]
         kept = F.lit(keep_deletions) | ~F.col(DELETED)
         counts = Observation()
+        bucketed = rows.withColumn(BUCKET, bucket_of(F.col(PARTITION_KEY), buckets))
         (
-            rows.withColumn(BUCKET, bucket_of(F.col(PARTITION_KEY), buckets))
-            .repartitionByRange(*order)
+            (bucketed if in_place else bucketed.repartitionByRange(*order))
             .observe(counts, F.count(F.when(kept, 1)).alias("stored"), F.count(IS_NEW).alias("changed"))
             .where(kept)
             .drop(IS_NEW)
             .sortWithinPartitions(*order)
             .write.partitionBy(BUCKET)
             .options(**self._bloom_filters, **SIZED_BLOOM_FILTERS)
-            .parquet(f"{self.folder.path}/{folder}")
+            .parquet(f"{self.folder.path}/{folder}", mode="append")
         )
         return counts.get["stored"], counts.get["changed"]
 

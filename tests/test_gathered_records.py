@@ -7,8 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from recordferry.operators import skew
 from recordferry.plans.records import assembly, tables
-from recordferry.plans.records.layouts import layout_columns
+from recordferry.plans.records.feed import still_live
+from recordferry.plans.records.layouts import destinations, layout_columns, layout_tables
+from recordferry.plans.records.mapping import raw_rows, route
 from recordferry.sources.table_sets import TableSet
+from recordferry.streaming.records import StreamedTables
 from tests.support import assert_rows, change, column, plan_of, table
 
 pytestmark = pytest.mark.usefixtures("large_inputs")
@@ -87,3 +90,13 @@ def test_stored_values_are_spelled_without_shuffling_typed_cells(feed, layouts,
     monkeypatch.setattr(tables, "join_lookup", lambda *args, **more: joined.append(args[0]) or join(*args, **more))
     assert_rows(tables.value_outcomes(stored).select("column_name", "stored_value"), [("P", "1.50"), ("N", None)])
     assert [dict(rows.dtypes)["cells"] for rows in joined] == ["map<string,string>"]
+
+
+def test_applying_batches(feed, layouts, store, written):
+    streamed, places = StreamedTables(store), destinations(layout_tables(layouts))
+    latest = [("T", 1, 2), ("T_REOCCUR", 1, 2)]
+    for change_id, expected in [(1, [("T", 1, 1), ("T_REOCCUR", 1, 1), ("T_REOCCUR", 2, 1)]), (2, latest), (1, latest)]:
+        written.clear()
+        streamed.apply(feed.where(f"change_id = {change_id}"), lambda new: raw_rows(route(still_live(new), places)))
+        assert value_shuffles(*written) == 1
+        assert_rows(streamed.rows().select("table_name", "occurrence", "change_id"), expected)
