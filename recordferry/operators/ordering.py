@@ -24,7 +24,8 @@ SERIAL = "_serial"
 ONE_TASK_BYTES = 2**20
 
 
-def _groups_fit_tasks(rows: DataFrame, within: Sequence[str]) -> bool:
+def groups_fit_tasks(rows: DataFrame, within: Sequence[str]) -> bool:
+    """Whether a plain window per group keeps the tasks balanced."""
     is_tiny = estimated_bytes(rows) <= min(ONE_TASK_BYTES, broadcast_limit(rows.sparkSession))
     return bool(within) and (is_tiny or not hot_keys(rows, within))
 
@@ -54,7 +55,7 @@ def number_rows(
     rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
     """Add each row's place in its group, from 1, in ascending order with nulls first."""
-    if _groups_fit_tasks(rows, within):
+    if groups_fit_tasks(rows, within):
         return rows.withColumn(name, F.row_number().over(window_over(within).orderBy(*order_by)).cast("bigint"))
     ranged = _sorted_ranges(rows, [*within, *order_by])
     pieces = ranged.groupBy(RANGE, *within).agg(F.count("*").alias("_rows"), F.min(SERIAL).alias("_first"))
@@ -80,7 +81,7 @@ def with_earlier_max(
     rows: DataFrame, value: str, order_by: Sequence[str], within: Sequence[str], name: str
 ) -> DataFrame:
     """Add the greatest ``value`` among the earlier rows of the group; null for the first row."""
-    if _groups_fit_tasks(rows, within):
+    if groups_fit_tasks(rows, within):
         return rows.withColumn(name, F.max(value).over(_earlier(within, order_by)))
     ranged = _sorted_ranges(rows, [*within, *order_by], PIECES_PER_TASK)
     peaks = ranged.groupBy(RANGE, *within).agg(F.max(value).alias("_peak"))
@@ -102,7 +103,7 @@ def with_previous(
     def lagged(column: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
         return F.lag(column).over(window_over(groups).orderBy(*order))
 
-    if _groups_fit_tasks(rows, within):
+    if groups_fit_tasks(rows, within):
         previous_place = F.struct(*[F.col(name)[key].alias(key) for key in order_by])
         is_copy = F.col(name).isNotNull() & previous_place.eqNullSafe(F.struct(*order_by))
         return rows.withColumn(name, lagged(image, within, order_by)).where(~is_copy)

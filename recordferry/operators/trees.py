@@ -14,15 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordferry.functions.columns import comparable, named, row_hash, unused_name
-from recordferry.operators.dedupe import first_per_key
-from recordferry.operators.frames import union_all
-from recordferry.operators.ordering import number_rows
+from recordferry.operators.dedupe import first_per_key, window_over
+from recordferry.operators.ordering import groups_fit_tasks, number_rows
 from recordferry.operators.skew import salted_join
 from recordferry.workspace import save
 
@@ -65,89 +65,144 @@ def _fields(row: Column, names: Sequence[str]) -> list[Column]:
 
 
 def _wrapped(rows: DataFrame, tree: Tree, stored: Sequence[Column]) -> DataFrame:
-    """The ``row`` to store, the row as ``given``, and its ``rank`` among its siblings. No name can clash with these."""
-    wrapped = rows.select(F.struct(*stored).alias("row"), F.struct("*").alias("given"), row_hash(rows).alias("tie"))
+    """Add to each row as ``given`` the ``row`` to store and its ``rank`` among its siblings. No name can clash."""
+    given = rows.select("given.*")
+    held = unused_name("held", given.columns)
+    opened = rows.select("given.*", F.struct("*").alias(held))
+    wrapped = opened.select(f"{held}.*", F.struct(*stored).alias("row"), row_hash(given).alias("tie"))
     types = wrapped.schema["row"].dataType
     order = [comparable(F.col("row")[name], types[name].dataType).alias(f"by_{n}") for n, name in enumerate(tree.order)]
-    return wrapped.select("row", "given", F.struct(*order, "tie").alias("rank"))
+    return wrapped.withColumn("rank", F.struct(*order, "tie")).drop("tie")
 
 
-def _under_parents(rows: DataFrame, parents: DataFrame, path: Sequence[Tree]) -> DataFrame:
-    """Add the serial of each row's ``parent`` and the identities of all rows ``above`` it; null for an orphan.
+def _under_parents(rows: DataFrame, parents: DataFrame, path: Sequence[Tree], stored: Sequence[Column]) -> DataFrame:
+    """``_wrapped`` rows with their ``position`` among their siblings and, unless they are orphans, their place.
 
+    That is the serial of their ``parent``, its ``document``, and the identities of all rows ``above`` them.
     Of parents that agree in the linked columns, the first takes all children, so that none is repeated.
     """
     *_, parent, tree = path
-    row, on = F.col("row"), [f"link_{number}" for number in range(len(tree.link))]
+    row, on, wrapped = F.col("row"), [f"link_{n}" for n in range(len(tree.link))], _wrapped(rows, tree, stored)
     own, theirs = ([row[pair[side]].alias(name) for name, pair in zip(on, tree.link)] for side in (0, 1))
-    common = rows.select(own).union(parents.select(theirs)).schema
+    common = wrapped.select(own).union(parents.select(theirs)).schema
 
     def linked(side: DataFrame, values: Sequence[Column]) -> DataFrame:
         return side.withColumns({field.name: value.try_cast(field.dataType) for field, value in zip(common, values)})
 
     identity = F.struct(*_fields(row, parent.identity())).alias(f"level_{len(path) - 2}")
-    higher = ["above"] if "above" in parents.columns else []
-    holders = linked(parents, theirs).select(
-        *on, "serial", "rank", F.struct(*[f"{name}.*" for name in higher], identity).alias("above")
-    )
-    firsts = first_per_key(holders, on, ["above", "rank", "serial"]).select(
-        *on, "above", F.col("serial").alias("parent")
-    )
-    return salted_join(linked(rows, own), firsts, on, "left", ["rank"]).drop(*on)
+    above = F.struct(*(["above.*"] if "above" in parents.columns else []), identity).alias("above")
+    precedence = ["rank", "page", "place", "serial"]
+    holders = linked(parents, theirs).select(*on, *precedence, "document", above)
+    firsts = first_per_key(holders, on, ["above", *precedence]).selectExpr(*on, "above", "document", "serial AS parent")
+    children = linked(wrapped, own).select("given", *on)
+    if groups_fit_tasks(children, on):
+        # One shuffle of the rows as given serves both the numbering and the join.
+        siblings = _wrapped(children.repartition(*on), tree, stored)
+        position = F.row_number().over(window_over(on).orderBy("rank"))
+        return siblings.withColumn("position", position).join(firsts, on, "left")
+    ranked = _wrapped(children, tree, stored).select("given", *on, "rank", F.spark_partition_id().alias("origin"))
+    numbered = number_rows(ranked, ["rank", "origin"], on).drop("rank", "origin")
+    return _wrapped(salted_join(numbered, firsts, on, "left", ["position"], children), tree, stored)
+
+
+def _members(is_member: Column, node: str) -> Column:
+    """The nodes of a group's members, by their ``place`` in the page."""
+    entries = F.collect_list(F.when(is_member, F.struct("place", F.col(node).alias("node"))))
+    return F.array_sort(entries, lambda left, right: left["place"] - right["place"])["node"]
 
 
 class _Builder:
-    """Places the rows of each item from the top down, then gathers them into pages from the bottom up."""
+    """Places the rows of each item from the top down, then shuffles them once to build each document in its task.
 
-    def __init__(self, page_size: int):
-        self.page_size, self.placed, self.orphans, self.pages = page_size, {}, {}, {}
+    A ``document`` is known by a hash, which only chooses that task. Rows find their parents by serial.
+    """
+
+    def __init__(self, paths: Sequence[Sequence[Tree]], page_size: int):
+        self.paths, self.page_size, self.placed, self.orphans, self.list_types = paths, page_size, {}, {}, {}
+        self.numbers = {path[-1].item: number for number, path in enumerate(paths)}
 
-    def place(self, rows: DataFrame, path: Sequence[Tree]) -> None:
-        item, serial, is_placed = path[-1].item, F.monotonically_increasing_id(), F.col("parent").isNotNull()
+    def place(self, table: DataFrame, path: Sequence[Tree], stored: Sequence[Column]) -> None:
+        tree, rows, serial = path[-1], table.select(F.struct("*").alias("given")), F.monotonically_increasing_id()
+        new_document = F.hash(F.lit(self.numbers[tree.item]), "parent", "page")
         if len(path) == 1:
-            self.placed[item] = save(rows.drop("given").withColumn("serial", serial))
+            roots = save(_wrapped(rows, tree, stored).drop("given").withColumn("serial", serial))
+            alone = roots.selectExpr("*", "serial AS parent", "0 AS page", "0 AS place")
+            self.placed[tree.item] = alone.withColumn("document", new_document)
             return
-        forms = {"row": F.when(is_placed, F.col("row")), "given": F.when(~is_placed, F.col("given")), "serial": serial}
-        judged = save(_under_parents(rows, self.placed[path[-2].item], path).withColumns(forms))
-        self.placed[item] = judged.where(is_placed).drop("given")
-        self.orphans[item] = judged.where(~is_placed).select("given.*")
+        paged = _under_parents(rows, self.placed[path[-2].item], path, stored).selectExpr(
+            "*", f"int((position - 1) DIV {self.page_size}) AS page", f"int((position - 1) % {self.page_size}) AS place"
+        )
+        is_placed, continues = F.col("parent").isNotNull(), F.col("page") > 0
+        forms = {
+            "row": F.when(is_placed, F.col("row")),
+            "given": F.when(~is_placed, F.col("given")),
+            "document": F.when(continues, new_document).otherwise(F.col("document")),
+            "above": F.when(continues | F.lit(bool(tree.children)), F.col("above")),
+        }
+        if tree.children:
+            forms |= {"rank": F.col("rank"), "serial": serial}
+        judged = save(paged.withColumns(forms).select("parent", "page", "place", *forms))
+        self.placed[tree.item] = judged.where(is_placed).drop("given")
+        self.orphans[tree.item] = judged.where(~is_placed).select("given.*")
 
     def _node(self, tree: Tree, values: Mapping[str, Column], lists: Mapping[str, Column]) -> Column:
         """A nested row. Columns that are not among the ``values`` are null, and other lists than these are empty."""
         own = self.placed[tree.item].schema["row"].dataType
         fields = {field.name: values.get(field.name, F.lit(None).cast(field.dataType)) for field in own}
         for child in tree.children:
-            empty = F.array().cast(self.pages[child.item].schema["members"].dataType)
-            fields[unused_name(child.item, fields)] = F.coalesce(lists.get(child.item, empty), empty)
+            fields[unused_name(child.item, fields)] = lists.get(child.item, F.array().cast(self.list_types[child.item]))
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    def with_nodes(self, rows: DataFrame, tree: Tree) -> DataFrame:
-        """Add each row as a ``node`` with the first page of all its lists. Every join is one to one."""
-        lists = {child.item: F.col(f"list_{number}") for number, child in enumerate(tree.children)}
-        for number, item in enumerate(lists):
-            first_pages = self.pages[item].where("page = 0").selectExpr("parent AS serial", f"members AS list_{number}")
-            rows = rows.join(first_pages, "serial", "left")
-        values = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}
-        return rows.withColumn("node", self._node(tree, values, lists))
-
-    def cut_into_pages(self, tree: Tree) -> None:
-        numbered = number_rows(self.placed[tree.item], ["rank", "serial"], ["parent"])
-        page, place = F.expr(f"int((position - 1) DIV {self.page_size})"), F.expr(
-            f"int((position - 1) % {self.page_size})"
+    def _parts(self, path: Sequence[Tree]) -> DataFrame:
+        """An item's placed rows, with its number in the names of all columns whose types are its own."""
+        tree, number = path[-1], self.numbers[path[-1].item]
+        own = ["serial", f"row AS row_{number}"] if tree.children else [f"row AS node_{number}"]
+        own += [f"IF(page > 0 AND place = 0, above, NULL) AS above_{number}"] if len(path) > 1 else []
+        return self.placed[tree.item].selectExpr("document", f"{number} AS item", "parent", "page", "place", *own)
+
+    def _folded(self, parts: DataFrame, tree: Tree) -> DataFrame:
+        """Turn an item's rows into nodes that take in the first page of all their lists. Other parts pass through."""
+        number, item = self.numbers[tree.item], F.col("item")
+        children = {child.item: self.numbers[child.item] for child in tree.children}
+        is_member = item.isin(*children.values()) & (F.col("page") == 0)
+        holder = F.when(is_member, F.col("parent")).when(item == number, F.col("serial"))
+        apart = [F.when(holder.isNull(), F.col(name)).alias(f"_{name}") for name in ("parent", "item", "page", "place")]
+        kept = parts.drop("document").columns
+        lists = {name: f"list_{child}" for name, child in children.items()}
+        groups = parts.groupBy("document", holder.alias("holder"), *apart).agg(
+            F.first(F.when(~is_member, F.struct(*kept)), ignorenulls=True).alias("own"),
+            *[_members(is_member & (item == n), f"node_{n}").alias(lists[name]) for name, n in children.items()],
         )
-        entries = F.collect_list(F.struct(place.alias("place"), "node"))
-        members = F.array_sort(entries, lambda left, right: left["place"] - right["place"])["node"].alias("members")
-        groups = self.with_nodes(numbered, tree).groupBy("parent", page.alias("page"))
-        self.pages[tree.item] = save(groups.agg(F.first("above").alias("above"), members))
-
-    def continuations(self, path: Sequence[Tree]) -> DataFrame:
-        members = F.col("members")
+        self.list_types |= {name: groups.schema[column].dataType for name, column in lists.items()}
+        row = f"row_{number}"
+        values = {name: F.col("own")[row][name] for name in parts.schema[row].dataType.names}
+        node = self._node(tree, values, {name: F.col(column) for name, column in lists.items()})
+        built = F.when(F.col("own.item") == number, node).alias(f"node_{number}")
+        return groups.select("document", "own.*", built).drop(row)
+
+    def _continuation(self, path: Sequence[Tree]) -> Column:
+        number = self.numbers[path[-1].item]
+        members, above = F.col(f"list_{number}"), F.col(f"above_{number}")
         for depth in reversed(range(len(path) - 1)):
-            identity = {name: F.col("above")[f"level_{depth}"][name] for name in path[depth].identity()}
+            identity = {name: above[f"level_{depth}"][name] for name in path[depth].identity()}
             node = self._node(path[depth], identity, {path[depth + 1].item: members})
             members = F.array(node)
-        item = path[-1].item
-        return self.pages[item].where("page > 0").select(F.lit(item).alias("continues"), "page", node.alias("node"))
+        return node
+
+    def documents(self) -> DataFrame:
+        """Every document as a ``node``, with the item that it ``continues`` and that list's ``page``."""
+        stacked = reduce(lambda left, right: left.unionByName(right, True), map(self._parts, self.paths))
+        parents = [path[-1] for path in sorted(self.paths, key=len, reverse=True) if path[-1].children]
+        parts, item = reduce(self._folded, parents, stacked.repartition("document")), F.col("item")
+        below = dict(enumerate(self.paths[1:], 1))
+        pages = parts.groupBy("document", "item", "parent", "page").agg(
+            F.first("node_0").alias("root"),
+            *[F.first(f"above_{number}", ignorenulls=True).alias(f"above_{number}") for number in below],
+            *[_members(item == number, f"node_{number}").alias(f"list_{number}") for number in below],
+        )
+        continues = F.coalesce(*[F.when(item == number, path[-1].item) for number, path in below.items()])
+        node = F.coalesce("root", *[F.when(item == number, self._continuation(path)) for number, path in below.items()])
+        return pages.select(continues.alias("continues"), "page", node.alias("node"))
 
 
 def nest_tree(
@@ -164,19 +219,14 @@ def nest_tree(
     """
     if page_size < 1:
         raise ValueError("A page must hold at least one row")
-    paths, builder = list(tree.paths()), _Builder(page_size)
-    stored = {item: (stored_as or {}).get(item, [F.col("*")]) for item in tables}
+    builder = _Builder(list(tree.paths()), page_size)
+    stored = {item: (stored_as or {}).get(item, list(map(named, rows.columns))) for item, rows in tables.items()}
     if not tree.children:
         return Nested(tables[tree.item].select(*stored[tree.item]), {})
-    for path in paths:
-        builder.place(_wrapped(tables[path[-1].item], path[-1], stored[path[-1].item]), path)
-    for path in reversed(paths[1:]):
-        builder.cut_into_pages(path[-1])
-
-    firsts = builder.with_nodes(builder.placed[tree.item], tree).selectExpr(
-        "string(NULL) AS continues", "0 AS page", "node"
-    )
-    documents = union_all([firsts, *map(builder.continuations, paths[1:])])
+    for path in builder.paths:
+        builder.place(tables[path[-1].item], path, stored[path[-1].item])
+
+    documents = builder.documents()
     taken = documents.schema["node"].dataType.names
     marks = [F.col(name).alias(unused_name(name, taken)) for name in ("continues", "page")]
     return Nested(documents.select(*marks, "node.*"), builder.orphans)
