@@ -10,6 +10,7 @@ from recordferry.plans.records import assembly, tables
 from recordferry.plans.records.feed import still_live
 from recordferry.plans.records.layouts import destinations, layout_columns, layout_tables
 from recordferry.plans.records.mapping import raw_rows, route
+from recordferry.plans.records.upgrades import upgrade_tables
 from recordferry.sources.table_sets import TableSet
 from recordferry.streaming.records import StreamedTables
 from tests.support import assert_rows, change, column, plan_of, table
@@ -100,3 +101,11 @@ def test_applying_batches(feed, layouts, store, written):
         streamed.apply(feed.where(f"change_id = {change_id}"), lambda new: raw_rows(route(still_live(new), places)))
         assert value_shuffles(*written) == 1
         assert_rows(streamed.rows().select("table_name", "occurrence", "change_id"), expected)
+
+
+def test_upgrading(feed, dictionary, layouts, stored, written):
+    tables.split_records(feed, layouts, stored)
+    written.clear()
+    report = upgrade_tables(stored, dictionary, 242, 243, stored)
+    assert value_shuffles(*written) == 1
+    assert_rows(report.select("column_name", "outcome", "old_value", "new_value"), [("P", "converted", "1.50", "1.50")])
