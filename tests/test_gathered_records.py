@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from recordferry.operators import skew
-from recordferry.plans.records import assembly, tables
+from recordferry.plans.records import assembly, staging, tables
 from recordferry.plans.records.feed import still_live
 from recordferry.plans.records.layouts import destinations, layout_columns, layout_tables
 from recordferry.plans.records.mapping import raw_rows, route
 from recordferry.plans.records.upgrades import upgrade_tables
+from recordferry.plans.records.warehouse import load_warehouse
 from recordferry.sources.table_sets import TableSet
 from recordferry.streaming.records import StreamedTables
 from tests.support import assert_rows, change, column, plan_of, table
@@ -109,3 +110,11 @@ def test_upgrading(feed, dictionary, layouts, stored, written):
     report = upgrade_tables(stored, dictionary, 242, 243, stored)
     assert value_shuffles(*written) == 1
     assert_rows(report.select("column_name", "outcome", "old_value", "new_value"), [("P", "converted", "1.50", "1.50")])
+
+
+def test_landing_and_loading_the_warehouse(spark, feed, dictionary, stored, written, tmp_path):
+    warehouse = TableSet(spark, tmp_path / "warehouse")
+    staging.land_records(feed, dictionary, 242, stored)
+    load_warehouse(stored, dictionary, 242, table(spark, "conversion_rules"), {}, warehouse)
+    assert value_shuffles(*written) == 2
+    assert_rows(tables.value_outcomes(warehouse).select("column_name", "stored_value"), [("P", "1.50"), ("N", None)])
