@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from recordferry.operators.frames import literal_table
 from recordferry.operators.trees import Tree, nest_tree, nested_rows
@@ -29,3 +30,13 @@ def test_each_table_is_saved_once_and_all_documents_take_one_shuffle(spark, larg
     assert len(plans) == 4
     assert len(re.findall(r"\) Exchange", plan_of(documents))) == 1
     assert_rows(nested_rows(documents, tree, "d").select("row.*"), one)
+
+
+def test_a_row_is_not_shuffled_both_as_given_and_as_stored(spark, large_inputs, plans):
+    tree = Tree("a", ("id",), children=(child("b"),))
+    rows = {"a": literal_table(spark, [(1, 0, 0.0)], ROW), "b": literal_table(spark, [(1, 1, 2.0), (2, 9, 3.0)], ROW)}
+    documents, orphans = nest_tree(rows, tree, stored_as={"b": ["id", "up", F.expr("string(amount) AS amount")]})
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert not any("given#" in columns and "row#" in columns for columns in shuffled)
+    assert_rows(nested_rows(documents, tree, "b").select("row.*"), [(1, 1, "2.0")])
+    assert_rows(orphans["b"], [(2, 9, 3.0)])
