@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordferry.operators.frames import union_all
+from recordferry.operators.frames import are_few, union_all
 from recordferry.operators.skew import salted_join
 from recordferry.workspace import measuring, save
 
@@ -91,4 +91,5 @@ def dependency_depths(edges: DataFrame) -> DataFrame:
         levels.append(newest.withColumn("depth", F.lit(level)))
         if not (settled and unsettled):
             return union_all(levels)
+        newest = newest if are_few(edges.sparkSession, settled) else newest.hint("merge")
         changes = children(salted_join(edges, newest, key, "left_semi", ["child"]), -1)

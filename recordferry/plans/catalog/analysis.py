@@ -55,6 +55,7 @@ def load_levels(catalog: DataFrame) -> DataFrame:
     A parent is another table of the database whose identity column shares its name with a plain column
     here. Links run from a table to a kind of parent and on to that kind's tables, so a key name shared
     by thousands of tables costs thousands of links rather than millions. Each level is two such links.
+    The joins are sorted: names compress so well that the planner would broadcast all columns of a large catalog.
     """
     tables = save(_tables_by_kind(catalog))
     kinds = tables.groupBy("database_name", F.col("kind").alias("parent_kind"), "keys").count()
@@ -62,7 +63,7 @@ def load_levels(catalog: DataFrame) -> DataFrame:
     wanted = tables.select("database_name", "node", "kind", F.explode("others").alias("name"))
     others = F.col("count") - (F.col("kind") == F.col("parent_kind")).cast("int")
     links = save(
-        salted_join(wanted, offered, ["database_name", "name"], "inner", ["node"])
+        salted_join(wanted, offered.hint("merge"), ["database_name", "name"], "inner", ["node"])
         .select("database_name", "node", "parent_kind", others.alias("parents"))
         .where("parents > 0")
         .distinct()
@@ -73,5 +74,5 @@ def load_levels(catalog: DataFrame) -> DataFrame:
     table = ["database_name", "node"]
     counts = links.groupBy(table).agg(F.sum("parents").cast("int").alias("parent_count"))
     level = F.when(F.col("parent_count").isNull(), 0).otherwise((F.col("depth") / 2).cast("int"))
-    placed = tables.join(counts, table, "left").join(depths, table, "left")
+    placed = tables.join(counts.hint("merge"), table, "left").join(depths.hint("merge"), table, "left")
     return placed.select(*TABLE, "parent_count", level.alias("load_level")).fillna({"parent_count": 0})
