@@ -118,3 +118,10 @@ def test_landing_and_loading_the_warehouse(spark, feed, dictionary, stored, writ
     load_warehouse(stored, dictionary, 242, table(spark, "conversion_rules"), {}, warehouse)
     assert value_shuffles(*written) == 2
     assert_rows(tables.value_outcomes(warehouse).select("column_name", "stored_value"), [("P", "1.50"), ("N", None)])
+
+
+def test_storing_history_beside_current_records(spark, feed, layouts, stored, written):
+    history = table(spark, "legacy_records", [change(4, 1, ("N", "1"), ("N", "2"), is_history=True)])
+    tables.split_records(feed.union(history), layouts, stored)
+    assert value_shuffles(*written) == 1
+    assert_rows(tables.current_beside_history(stored), [("F", 1, "both", "T", 2, 1, "T_HIST", 1, 2)])
