@@ -16,6 +16,7 @@ from recordferry.functions.names import folded_stage_table, or_default
 from recordferry.operators.dedupe import greatest_per_key
 from recordferry.operators.frames import is_small, union_all
 from recordferry.operators.ordering import number_rows
+from recordferry.operators.skew import PIECE, gather, piece_of
 from recordferry.plans.dictionary import lookups
 from recordferry.plans.dictionary.vocabulary import (
     DEFAULT_ENVIRONMENT,
@@ -56,9 +57,11 @@ class Release:
         """The release with its distinct rows saved, unless reading them again is cheaper, and its number of rows."""
         if is_small(self.rows()):
             return self, self.rows().count()
-        read = Observation()
-        copies = self.rows().groupBy(self.rows().columns).count().observe(read, F.sum("count").alias("rows"))
-        return replace(self, saved_rows=save(copies.drop("count"))), read.get["rows"] or 0
+        # A file's rows stay together, so that later steps can merge them before they shuffle.
+        read, rows = Observation(), gather(self.rows(), lookups.FILE_VERSION, self.rows().columns)
+        copies = rows.groupBy(rows.columns).count().observe(read, F.sum("count").alias("rows"))
+        in_order = copies.sortWithinPartitions(*piece_of(rows), "table_name", "sequence_number")
+        return replace(self, saved_rows=save(in_order.drop("count", PIECE))), read.get["rows"] or 0
 
     def keys(self, *parts: Column | str) -> list[Column]:
         """Entity keys whose row key is the version, the file and ``parts``."""
