@@ -125,3 +125,11 @@ def test_storing_history_beside_current_records(spark, feed, layouts, stored, wr
     tables.split_records(feed.union(history), layouts, stored)
     assert value_shuffles(*written) == 1
     assert_rows(tables.current_beside_history(stored), [("F", 1, "both", "T", 2, 1, "T_HIST", 1, 2)])
+
+
+def test_splitting(feed, layouts, stored, written):
+    tables.split_records(feed, layouts, stored)
+    assert value_shuffles(*written) == 1
+    assert skew.PIECE not in stored.rows().columns
+    counts = [("F", "T", 1, 1, 1, 0), ("F", "T_REOCCUR", 1, 1, 0, 1), ("G", "", 1, 1, 0, 0)]
+    assert_rows(tables.table_counts(stored), counts)
