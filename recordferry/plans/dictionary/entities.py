@@ -151,10 +151,14 @@ def single_table_entities(release: Release) -> DataFrame:
     return greatest_per_key(single_table_candidates(release), KEYS)
 
 
-def warehouse_columns(release: Release) -> DataFrame:
-    """The distinct legacy dictionary rows with their group flags, conversion function and program type."""
+def warehouse_columns(release: Release, gathered: bool = False) -> DataFrame:
+    """The distinct legacy dictionary rows with their group flags, conversion function and program type.
+
+    Rows that are ``gathered`` by file and version meet further lookups of their file without a shuffle.
+    """
     plain = release.distinct_rows(LEGACY_SOURCE)
-    rows = lookups.with_function_name(lookups.with_group_flags(plain), release.tables["conversion_rules"], plain)
+    rows = gather(plain, lookups.FILE_VERSION, plain.columns) if gathered else plain
+    rows = lookups.with_function_name(lookups.with_group_flags(rows, plain), release.tables["conversion_rules"], plain)
     return lookups.with_program_type(rows, release.tables["type_overrides"], plain)
 
 
@@ -191,7 +195,8 @@ def warehouse_entities(release: Release) -> DataFrame:
 
     Only a row's greatest history table and program type can win, so the others are never joined.
     """
-    rows = lookups.with_history_table(warehouse_columns(release), release.rows(), release.distinct_rows(LEGACY_SOURCE))
+    columns = warehouse_columns(release, gathered=release.saved_rows is not None)
+    rows = lookups.with_history_table(columns, release.rows(), release.distinct_rows(LEGACY_SOURCE))
     return greatest_per_key(rows.select(warehouse_properties(release)), KEYS)
 
 

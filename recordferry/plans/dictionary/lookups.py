@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordferry.functions.conversions import NO_RULE
-from recordferry.functions.names import HISTORY_SUFFIX, or_default, suffixed
+from recordferry.functions.names import HISTORY_SUFFIX, or_default, suffixed, without_history_suffix
 from recordferry.operators.dedupe import window_over
 from recordferry.operators.skew import join_lookup
 from recordferry.plans.dictionary.vocabulary import NO_RECTYPE, RECTYPE_COLUMN
@@ -67,7 +67,9 @@ def with_history_table(rows: DataFrame, among: DataFrame, keys_from: DataFrame |
     """Add ``history_table_name``: the greatest of the tables in ``among`` that keep the column's history."""
     tables = offering_history(among).groupBy(HISTORY_MATCH).agg(F.max("table_name").alias("history_table_name"))
     keys, varying = seeking_history(rows if keys_from is None else keys_from), ["file_source", "table_name"]
-    joined = join_lookup(seeking_history(rows), tables, HISTORY_MATCH, "left", spread_by=varying, keys_from=keys)
+    tables = tables.withColumn("file_source", without_history_suffix(F.col("history_file")))
+    on = ["file_source", *HISTORY_MATCH]
+    joined = join_lookup(seeking_history(rows), tables, on, "left", spread_by=varying, keys_from=keys)
     return joined.drop("history_file", "history_type")
 
 
@@ -80,14 +82,15 @@ def with_repeating_flag(rows: DataFrame) -> DataFrame:
     return joined.fillna({"dw_rectype_reoccur": 0})
 
 
-def with_group_flags(rows: DataFrame) -> DataFrame:
+def with_group_flags(rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add ``Y``/``N`` flags that describe each row's record type and file.
 
     ``rectype_reoccur_yn`` and ``is_memory_optimized`` are per raw record type, ``stage_reoccur_yn`` per
     file. They are aggregated and joined back, because a window over the rows would send a large file to one task.
     """
     keyed = rows.withColumn("_raw_type", F.struct("record_type"))
-    per_type = keyed.groupBy(*FILE_VERSION, "_raw_type").agg(
+    among = keyed if keys_from is None else keys_from.withColumn("_raw_type", F.struct("record_type"))
+    per_type = among.groupBy(*FILE_VERSION, "_raw_type").agg(
         yes_no(F.bool_or(F.col("table_name").endswith("REOCCUR"))).alias("rectype_reoccur_yn"),
         yes_no(F.bool_or(F.col("is_memory_optimized") == 1)).alias("is_memory_optimized"),
         F.bool_or(F.col("legacy_table_name").endswith("REOCCUR")).alias("stage_reoccur_yn"),

@@ -1,7 +1,10 @@
 """A large dictionary is published with the rows of each file and version held together."""
 
+import re
+
 from recordferry.plans.dictionary import entities
-from tests.support import column, inputs
+from recordferry.session import overridden
+from tests.support import assert_rows, column, inputs, plan_of
 
 
 def test_a_prepared_release_has_each_small_file_in_one_place(spark, large_inputs):
@@ -9,3 +12,13 @@ def test_a_prepared_release_has_each_small_file_in_one_place(spark, large_inputs
     release, rows_read = entities.Release(inputs(spark, data_dictionary=rows)).prepared()
     assert (rows_read, release.rows().count()) == (1800, 1200)
     assert release.saved_rows.select("file_source", "_metadata.file_name").distinct().count() == 600
+
+
+def test_warehouse_columns_meet_their_flags_and_history_in_one_shuffle(spark):
+    rows = [column(f"C{number}", has_history_group="Y", sequence_number=number) for number in range(40)]
+    rows += [column(f"C{number}", "OLD", file_source="F_HIST", is_history_table="Y") for number in range(39)]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
+        release, _ = entities.Release(inputs(spark, data_dictionary=rows)).prepared()
+        found = entities.warehouse_entities(release)
+        assert len(re.findall(r"\) Exchange\nInput .*mfd_easy_data_type#", plan_of(found))) == 1
+        assert_rows(found.where("file_source = 'F'").select("history_table_name"), [("OLD",)] * 39 + [(None,)])
