@@ -133,3 +133,9 @@ def test_splitting(feed, layouts, stored, written):
     assert skew.PIECE not in stored.rows().columns
     counts = [("F", "T", 1, 1, 1, 0), ("F", "T_REOCCUR", 1, 1, 0, 1), ("G", "", 1, 1, 0, 0)]
     assert_rows(tables.table_counts(stored), counts)
+
+
+def test_migrating(spark, feed, layouts, stored, written):
+    counts = tables.migrate_records(feed, layouts, table(spark, "conversion_rules"), {}, stored)
+    assert value_shuffles(*written) == 1
+    assert_rows(counts.select("column_name", "invalid_value", "loaded"), [("P", 0, 1), ("N", 1, 0)])
