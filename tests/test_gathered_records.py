@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from recordferry.operators import skew
-from recordferry.plans.records import assembly, staging, tables
+from recordferry.plans.records import assembly, staging, tables, values
 from recordferry.plans.records.feed import still_live
 from recordferry.plans.records.layouts import destinations, layout_columns, layout_tables
 from recordferry.plans.records.mapping import raw_rows, route
@@ -139,3 +139,10 @@ def test_migrating(spark, feed, layouts, stored, written):
     counts = tables.migrate_records(feed, layouts, table(spark, "conversion_rules"), {}, stored)
     assert value_shuffles(*written) == 1
     assert_rows(counts.select("column_name", "invalid_value", "loaded"), [("P", 0, 1), ("N", 1, 0)])
+
+
+def test_screening(feed, layouts, written, tmp_path):
+    violations, passed, _ = values.screen_records(feed, layouts, str(tmp_path))
+    assert value_shuffles(*written) == 1
+    assert_rows(violations.select("column_name", "violation"), [("N", "invalid_value")])
+    assert_rows(passed, feed.where("file_source = 'G'"))
