@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from recordferry.operators import skew
-from recordferry.plans.records import assembly, staging, tables, values
+from recordferry.plans.records import assembly, queries, staging, tables, values
 from recordferry.plans.records.feed import still_live
 from recordferry.plans.records.layouts import destinations, layout_columns, layout_tables
 from recordferry.plans.records.mapping import raw_rows, route
@@ -146,3 +146,8 @@ def test_screening(feed, layouts, written, tmp_path):
     assert value_shuffles(*written) == 1
     assert_rows(violations.select("column_name", "violation"), [("N", "invalid_value")])
     assert_rows(passed, feed.where("file_source = 'G'"))
+
+
+def test_reading_runtime_values(spark, data_root):
+    rows = queries.record_runtime_values(spark, str(data_root / "sf0.001"))
+    assert value_shuffles(rows) == 1
