@@ -58,7 +58,8 @@ class Release:
         if is_small(self.rows()):
             return self, self.rows().count()
         # A file's rows stay together, so that later steps can merge them before they shuffle.
-        read, rows = Observation(), gather(self.rows(), lookups.FILE_VERSION, self.rows().columns)
+        # Gathering counts them first, so it works on a copy: the source may be costly to read.
+        read, rows = Observation(), gather(save(self.rows()), lookups.FILE_VERSION, self.rows().columns)
         copies = rows.groupBy(rows.columns).count().observe(read, F.sum("count").alias("rows"))
         in_order = copies.sortWithinPartitions(*piece_of(rows), "table_name", "sequence_number")
         return replace(self, saved_rows=save(in_order.drop("count", PIECE))), read.get["rows"] or 0
