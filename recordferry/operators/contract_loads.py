@@ -8,13 +8,14 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordferry.functions.columns import comparable, named, unused_name
 from recordferry.operators.contracts import Attribute, attributes_of, by_position, value_checks, with_defaults
+from recordferry.operators.ordering import groups_fit_tasks
 from recordferry.operators.skew import salted_join
-from recordferry.operators.trees import PAGE_SIZE, Tree, nest_tree, nested_rows
+from recordferry.operators.trees import PAGE_SIZE, Judge, Tree, nest_tree, nested_rows
 from recordferry.sources.datasets import Dataset
 from recordferry.sources.sequences import Sequences
 from recordferry.workspace import save, side_by_side, temporary_steps
@@ -73,6 +74,7 @@ def _store(
     path: str,
     page_size: int,
     stored_as: Mapping[str, Sequence[Column]] | None = None,
+    judges: Mapping[str, Judge] | None = None,
 ) -> None:
     """Nest the ``given`` rows that have no ``fault``, and quarantine the others together with the orphans."""
     sound = {item: rows.where("fault IS NULL").select("given.*") for item, rows in judged.items()}
@@ -81,22 +83,25 @@ def _store(
         outcome = F.col("fault").alias(unused_name(OUTCOME, sound[item].columns))
         outputs[f"quarantine/{item}"] = rows.where("fault IS NOT NULL").select("given.*", outcome)
     for tree in trees:
-        outputs[f"documents/{tree.item}"], orphans = nest_tree(sound, tree, page_size, stored_as)
+        outputs[f"documents/{tree.item}"], orphans = nest_tree(sound, tree, page_size, stored_as, judges)
         for item, rows in orphans.items():
-            outputs[f"quarantine/{item}"] = outputs[f"quarantine/{item}"].union(rows.select("*", F.lit(ORPHAN)))
+            columns, width = list(map(named, rows.columns)), len(sound[item].columns)
+            left_out = rows.select(*columns[:width], F.coalesce(*columns[width:], F.lit(ORPHAN)))
+            outputs[f"quarantine/{item}"] = outputs[f"quarantine/{item}"].union(left_out)
     side_by_side(spark, lambda name: Dataset(spark, f"{path}/{name}").replace(outputs[name]), outputs)
 
 
+def _unjudged(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("struct(*) AS given", "string(NULL) AS fault")
+
+
 def nest_under_contract(
     tables: Mapping[str, DataFrame], contract: DataFrame, path: str, page_size: int = PAGE_SIZE
 ) -> ContractLoad:
     """Nest tables unchanged along the contract's hierarchy, as ``trees`` describes, and quarantine only orphans."""
     trees = trees_of({item: attributes_of(contract, item) for item in tables})
     with temporary_steps(contract.sparkSession):
-        unjudged = {
-            item: rows.selectExpr("struct(*) AS given", "string(NULL) AS fault") for item, rows in tables.items()
-        }
-        _store(unjudged, trees, path, page_size)
+        _store({item: _unjudged(rows) for item, rows in tables.items()}, trees, path, page_size)
     return read_load(contract, list(tables), path)
 
 
@@ -104,26 +109,58 @@ def _typed(rows: DataFrame, attribute: Attribute) -> Column:
     return attribute.typed(named(attribute.attribute), rows.schema[attribute.attribute].dataType)
 
 
-def _judged(rows: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
-    """Each row, whose defaults have been filled, as ``given`` and with the first ``fault`` of its own."""
-    checks = [value_checks(rows, attribute) for attribute in attributes]
+def _flagged(rows: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+    """Add to rows as ``given`` a flag for each fault that a row shows alone, and their ``key`` if they have one."""
+    given = rows.select("given.*")
+    checks = [value_checks(given, attribute) for attribute in attributes]
     checks += [
         {"wrong_type": named(attribute.attribute).isNull()} for attribute in attributes if attribute.has_default()
     ]
     found = [
         reduce(or_, [check[fault] for check in checks if fault in check], F.lit(False)).alias(fault) for fault in FAULTS
     ]
-    flagged = rows.select(F.struct("*").alias("given"), *found)
     if in_key := [attribute for attribute in attributes if attribute.key_position]:
-        typed = [_typed(rows, attribute) for attribute in in_key]
+        typed = [_typed(given, attribute) for attribute in in_key]
         # Values that do not fit their type are told apart by their text.
         misfits = [F.when(value.isNull(), named(part.attribute).cast("string")) for part, value in zip(in_key, typed)]
         key = F.struct(*[part.alias(f"part_{number}") for number, part in enumerate([*typed, *misfits])])
-        keyed = rows.select(F.struct("*").alias("given"), *found, key.alias("key")).drop("duplicate_key")
-        keyed = keyed.withColumn("key", comparable(F.col("key"), keyed.schema["key"].dataType))
+        found.append(comparable(key, given.select(key).schema[0].dataType).alias("key"))
+    held = unused_name("held", given.columns)
+    return rows.select("given.*", F.struct("*").alias(held)).select(f"{held}.*", *found)
+
+
+def _first_fault() -> Column:
+    return F.coalesce(*[F.when(F.col(fault), fault) for fault in FAULTS]).alias("fault")
+
+
+def _judged(rows: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+    """Each row, whose defaults have been filled, as ``given`` and with the first ``fault`` of its own."""
+    flagged = _flagged(rows.select(F.struct("*").alias("given")), attributes)
+    if "key" in flagged.columns:
+        keyed = flagged.drop("duplicate_key")
         repeated = save(keyed.groupBy("key").agg((F.count("*") > 1).alias("duplicate_key")).where("duplicate_key"))
-        flagged = salted_join(keyed, repeated, ["key"], "left", ["key"])
-    return flagged.select("given", F.coalesce(*[F.when(F.col(fault), fault) for fault in FAULTS]).alias("fault"))
+        if not repeated.isEmpty():
+            flagged = salted_join(keyed, repeated, ["key"], "left", ["key"])
+    return flagged.select("given", _first_fault())
+
+
+def _sibling_judge(rows: DataFrame, attributes: Sequence[Attribute]) -> Judge | None:
+    """What finds the faults of ``_judged`` while rows meet their parents, which spares a shuffle and a copy of them.
+
+    That takes a key which includes the link, so that its repeats are siblings, and no parent that overfills a task.
+    """
+    link = {f"link_{attribute.ordinal}": attribute for attribute in attributes if attribute.parent_item}
+    if not link or not all(attribute.key_position for attribute in link.values()):
+        return None
+    if not groups_fit_tasks(rows.select([_typed(rows, part).alias(name) for name, part in link.items()]), list(link)):
+        return None
+
+    def judge(siblings: DataFrame) -> DataFrame:
+        same_key = Window.partitionBy(*siblings.drop("given").columns, "key")
+        flagged = _flagged(siblings, attributes).withColumn("duplicate_key", F.count("*").over(same_key) > 1)
+        return flagged.select(*siblings.columns, _first_fault())
+
+    return judge
 
 
 def load_under_contract(
@@ -144,7 +181,8 @@ def load_under_contract(
     loads into several locations share theirs.
     """
     items, spark = {item: attributes_of(contract, item) for item in tables}, contract.sparkSession
-    trees, sequences, judged, typed = trees_of(items), sequences or Sequences(spark, f"{path}/sequences"), {}, {}
+    trees, sequences = trees_of(items), sequences or Sequences(spark, f"{path}/sequences")
+    judged, judges, typed = {}, {}, {}
     with temporary_steps(spark):
         for item, given in tables.items():
             declared = {attribute.attribute for attribute in items[item]}
@@ -153,7 +191,10 @@ def load_under_contract(
                 *[Attribute(item, 0, name, "") for name in given.columns if name not in declared],
             ]
             rows = with_defaults(given, attributes, given.columns, run_time, run_id, True, sequences)
-            judged[item] = save(_judged(rows, attributes))
+            if judge := _sibling_judge(rows, attributes):
+                judged[item], judges[item] = _unjudged(rows), judge
+            else:
+                judged[item] = save(_judged(rows, attributes), compression="zstd")
             typed[item] = [_typed(rows, attribute).alias(attribute.attribute) for attribute in attributes]
-        _store(judged, trees, path, page_size, typed)
+        _store(judged, trees, path, page_size, typed, judges)
     return read_load(contract, list(tables), path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recordferry.operators.dedupe import first_per_key, window_over
 from recordferry.operators.frames import broadcast_limit, estimated_bytes, literal_table, task_slots
-from recordferry.operators.skew import PIECES_PER_TASK, hot_keys
+from recordferry.operators.skew import PIECES_PER_TASK, has_hot_keys
 from recordferry.workspace import checkpoint
 
 RANGE = "_range"
@@ -27,7 +27,7 @@ ONE_TASK_BYTES = 2**20
 def groups_fit_tasks(rows: DataFrame, within: Sequence[str]) -> bool:
     """Whether a plain window per group keeps the tasks balanced."""
     is_tiny = estimated_bytes(rows) <= min(ONE_TASK_BYTES, broadcast_limit(rows.sparkSession))
-    return bool(within) and (is_tiny or not hot_keys(rows, within))
+    return bool(within) and (is_tiny or not has_hot_keys(rows, within))
 
 
 def _sorted_ranges(rows: DataFrame, keys: Sequence[str], per_task: int | None = None) -> DataFrame:

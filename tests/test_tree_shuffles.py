@@ -6,9 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from recordferry.operators import skew, trees
+from recordferry.operators.contract_loads import load_under_contract
+from recordferry.operators.contracts import CONTRACT_SCHEMA, Attribute
 from recordferry.operators.frames import literal_table
+from recordferry.operators.ordering import groups_fit_tasks
 from recordferry.operators.trees import Tree, nest_tree, nested_rows
 from tests.support import assert_rows, plan_of
+from tests.test_contract_loads import NOW, key, link
 from tests.test_trees import ROW, child
 
 
@@ -40,3 +45,50 @@ def test_a_row_is_not_shuffled_both_as_given_and_as_stored(spark, large_inputs,
     assert not any("given#" in columns and "row#" in columns for columns in shuffled)
     assert_rows(nested_rows(documents, tree, "b").select("row.*"), [(1, 1, "2.0")])
     assert_rows(orphans["b"], [(2, 9, 3.0)])
+
+
+@pytest.mark.parametrize("other_orders", [0, 1000])
+def test_repeated_keys_are_found_while_rows_meet_their_parents(spark, large_inputs, plans, tmp_path, other_orders):
+    attributes = [key("order"), key("line"), link("line", "order")._replace(key_position=2)]
+    contract = literal_table(spark, [*attributes, Attribute("line", 3, "fault", "Integer", 1)], CONTRACT_SCHEMA)
+    others = range(10, 10 + other_orders)
+    refused = [
+        (None, "1", "1", "missing"),
+        (None, "1", "1", "missing"),
+        ("1", "1", "256", "duplicate_key"),
+        ("01", "+1", "1", "duplicate_key"),
+        ("1", None, "1", "duplicate_key"),
+        ("1", None, "2", "duplicate_key"),
+        ("3", "1", "256", "wrong_type"),
+        ("1", "x", "1", "wrong_type"),
+        ("1", "y", "1", "wrong_type"),
+        ("1", "2", "1", "orphan"),
+        ("2", None, "1", "orphan"),
+    ]
+    loaded = [(2, 1, 7, 0), (4, 1, 7, 0), (5, 1, 7, 1), *[(1, number, 7, 0) for number in others]]
+    lines = [row[:3] for row in refused] + [tuple(map(str, row[:3])) for row in loaded]
+    tables = {
+        "order": literal_table(spark, [(number,) for number in (1, *others)], "id int"),
+        "line": literal_table(spark, lines, "id string, up string, fault string"),
+    }
+    load = load_under_contract(tables, contract, tmp_path, NOW, "run", 2)
+    assert_rows(load.quarantine["line"], refused)
+    assert_rows(load.rows("line").select("row.*", "page"), loaded)
+    # Without other orders, the first holds too large a share of the lines for one task.
+    if other_orders:
+        assert sum("given#" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", "".join(plans))) == 1
+
+
+def test_the_tasks_that_build_documents_grow_with_the_rows(spark, large_inputs, monkeypatch):
+    monkeypatch.setattr(trees, "PARTS_PER_TASK", 250)
+    rows = spark.range(2000).selectExpr("id", "id AS up", "0D AS amount")
+    documents = nest_tree({"a": rows, "b": rows}, Tree("a", ("id",), children=(child("b"),))).documents
+    assert documents.rdd.getNumPartitions() == 16
+
+
+def test_even_groups_are_known_to_fit_without_a_count_per_key(spark, large_inputs, monkeypatch):
+    rows = spark.range(4000).selectExpr("id", "least(id, 3700) AS crowded")
+    assert not groups_fit_tasks(rows, ["crowded"])
+    monkeypatch.setattr(skew, "hot_keys", None)
+    assert groups_fit_tasks(rows, ["id"])
+    assert groups_fit_tasks(rows.where("id < 0"), ["id"])
