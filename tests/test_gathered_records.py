@@ -4,10 +4,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from recordferry.operators import skew
 from recordferry.plans.records import assembly, queries, staging, tables, values
-from recordferry.plans.records.feed import still_live
+from recordferry.plans.records.feed import by_file, gathered_changes, still_live
 from recordferry.plans.records.layouts import destinations, layout_columns, layout_tables
 from recordferry.plans.records.mapping import raw_rows, route
 from recordferry.plans.records.upgrades import upgrade_tables
@@ -79,6 +80,22 @@ def test_a_large_group_is_spread_and_a_large_unit_is_not_gathered(spark, monkeyp
     assert skew.gather(rows, ["g"], ["crowded"]) is rows
 
 
+def test_pairs_are_shuffled_as_text_unless_that_would_change_them(spark, monkeypatch):
+    plain = [[], [("N", "7"), ("P", " 📦,\n"), ("N", "8")], [("", "")], [("N", None), ("N", ""), ("N", None)]]
+    awkward = [[(None, None)], [("N", "1"), None], [("N", "a\x1fb")], [("\x1f", "")], [("N", "\x1e")], [("\x1e", "")]]
+    changes = [change(number, number, *pairs) for number, pairs in enumerate([*plain, *awkward])]
+    feed = table(spark, "legacy_records", [*changes, change(10, 10), change(11, 11, field_pairs=None)])
+    # Made up for the test: a value that is deliberately not valid UTF-8.
+    corrupt = "array(named_struct('name', 'N', 'value', string(X'41FF')))"
+    feed, shuffled = feed.withColumn("field_pairs", F.expr(f"IF(change_id = 10, {corrupt}, field_pairs)")), []
+    monkeypatch.setattr("recordferry.plans.records.feed.by_file", lambda rows: shuffled.append(rows) or by_file(rows))
+    gathered = gathered_changes(feed).drop(skew.PIECE)
+    exact = F.col("field_pairs").cast("array<struct<name: binary, value: binary>>")
+    assert gathered.schema == feed.schema
+    assert_rows(gathered.withColumn("field_pairs", exact), feed.withColumn("field_pairs", exact))
+    assert_rows(shuffled[0].where("field_pairs IS NOT NULL").select("change_id"), [(n,) for n in range(4, 11)])
+
+
 def test_storing_and_rebuilding(feed, layouts, stored, written):
     assembly.store_raw_tables(feed, layouts, stored)
     rebuilt = assembly.rebuild_records(stored)
